@@ -72,7 +72,8 @@ def _best_swaps(costs: DataFrame, places: DataFrame, chosen: DataFrame, count: i
         F.struct((F.col(f"without{s}") - F.col(f"saves{s}")).alias("total"), F.lit(s).alias("slot"), "candidate")
         for s in slots
     ]
-    best = savings.join(totals, PANEL, "left").groupBy(*PANEL, "now").agg(F.min(F.array_min(F.array(swaps))).alias("swap"))
+    best_swap = F.min(F.array_min(F.array(swaps))).alias("swap")
+    best = savings.join(totals, PANEL, "left").groupBy(*PANEL, "now").agg(best_swap)
     worthwhile = best.where(F.col("swap.total") < (1 - MIN_SAVING) * F.col("now"))
     return worthwhile.select(*PANEL, "swap.slot", "swap.candidate")
 
@@ -103,7 +104,8 @@ def _choose_by_joins(scores: DataFrame, count: int) -> DataFrame:
 
     offers = places.join(chosen, PANEL).join(costs, [*PANEL, "locale", "comp_locale"], "left")
     offer = F.struct(~is_self, order_key("cost"), F.col("comp_locale").alias("representative"), "cost")
-    best = offers.withColumn("cost", F.coalesce("cost", "penalty")).groupBy(*PANEL, "locale").agg(F.min(offer).alias("offer"))
+    priced = offers.withColumn("cost", F.coalesce("cost", "penalty"))
+    best = priced.groupBy(*PANEL, "locale").agg(F.min(offer).alias("offer"))
     return best.select(*PANEL, "locale", "offer.representative", "offer.cost")
 
 

@@ -4,17 +4,20 @@ One new value moves every z-score of its cross-section, and no other indicator's
 therefore the unit that is scored again and replaced.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placekin.config import JobConfig
+from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
-from placekin.operators.cells import indicators_of, of_indicators
+from placekin.operators.cells import accepted, indicators_of, of_indicators, rejected
 from placekin.operators.similarity import panel_tiles, weighted_distances
 from placekin.operators.versions import current_files, from_files
 from placekin.options import DEFAULT_SCORING, ScoringOptions
-from placekin.schema import SCORES_TABLE
+from placekin.schema import REJECTS_TABLE, SCORES_TABLE
 from placekin.scratch import materialize
 from placekin.sinks.revisions import RevisedTables
+from placekin.sources.tsv import read_tsv
 
 # The table that says which files stand behind the stored scores of each indicator.
 SOURCES_TABLE = "scored_files"
@@ -39,6 +42,14 @@ def score_open_indicators(
         store.replace(indicators, result_tables(of_indicators(observations, indicators), options))
 
 
+def resume_source_files(spark: SparkSession, config: JobConfig) -> None:
+    """Score the tab-separated source files in waves, going on where an earlier run stopped."""
+    lines = parse_once(read_tsv(spark, config.source.path, config.source.glob), config.source.strict)
+    root = f"{config.output.path}/resumable"
+    RevisedTables(spark, f"{root}/intake").commit({REJECTS_TABLE: rejected(lines)}, token="source-files")
+    score_open_indicators(accepted(lines), RevisedTables(spark, f"{root}/results"), options=config.scoring)
+
+
 def refresh_to_listing(
     observations: DataFrame, listing: DataFrame, store: RevisedTables, options: ScoringOptions = DEFAULT_SCORING
 ) -> None:

@@ -1,5 +1,7 @@
 """Types of place: k-means on the profiles of every class."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from placekin.scratch import materialize
 MEMBER = [*CLASS, "locale"]
 CLUSTER = [*CLASS, "cluster_id"]
 RESTARTS = 12
+DRAWS = 3
 # Lloyd's iteration ends when reassigning the places would save less than this share.
 MIN_SAVING = 0.001
 
@@ -67,22 +70,6 @@ def _cluster_fitting(entries: DataFrame, count: int) -> DataFrame:
     return per_group(entries, CLASS, lambda matrix: _cluster_in_task(matrix, count), columns)
 
 
-def _starting_clusters(entries: DataFrame, count: int, max_values: int) -> DataFrame:
-    """Cluster a draw of distinct places that fits a task. Places far from average are drawn more readily."""
-    fingerprint = F.bit_xor(F.when(order_key("value") != 0, F.xxhash64("feature", order_key("value"))))
-    distinct = (
-        entries.groupBy(MEMBER)
-        .agg(fingerprint.alias("fingerprint"), F.sum(F.col("value") ** 2).alias("squares"))
-        .groupBy(*CLASS, "fingerprint")
-        .agg(F.min("locale").alias("locale"), F.sum(1 + F.col("squares")).alias("odds"))
-    )
-    uniform = F.xxhash64("locale") / 2.0**64 + 0.5
-    size = max(count, int((max_values / MIN_SHRINKAGE) ** 0.5))
-    drawn = first_rows(distinct, CLASS, [-F.log(uniform) / F.col("odds"), "locale"], size)
-    fitting, _ = split_by_shape(entries.join(drawn, MEMBER, "left_semi"), MIN_SHRINKAGE * size**2)
-    return _cluster_fitting(fitting, count)
-
-
 def _distances_to_means(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``squared`` distance of every place from the mean of each cluster of its class."""
     sizes = labels.groupBy(CLUSTER).agg(F.count("*").alias("size"), F.min("locale").alias("first_member"))
@@ -105,9 +92,33 @@ def _distances_to_means(entries: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _starting_clusters(entries: DataFrame, count: int, max_values: int) -> DataFrame:
+    """Cluster a draw of distinct places that fits a task.
+
+    As in k-means||, the draw grows in steps that favour the places far from all means so far, so
+    that a small or remote type of place is not missed.
+    """
+    fingerprint = F.bit_xor(F.when(order_key("value") != 0, F.xxhash64("feature", order_key("value"))))
+    places = entries.groupBy(MEMBER).agg(fingerprint.alias("fingerprint"))
+    distinct = places.groupBy(*CLASS, "fingerprint").agg(F.min("locale").alias("locale"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct-places")
+    per_draw = max(count, math.isqrt(max_values // MIN_SHRINKAGE) // DRAWS)
+    undrawn, labels = distinct.withColumn("squared", F.lit(1.0)), distinct.limit(0)
+    for draw in range(DRAWS):
+        uniform = F.xxhash64("locale", F.lit(draw)) / 2.0**64 + 0.5
+        priority = F.try_divide(F.col("copies") * F.col("squared"), -F.log(uniform))
+        drawn = first_rows(undrawn, CLASS, [priority.desc(), "locale"], per_draw).select(MEMBER)
+        chosen = entries.join(drawn.union(labels.select(MEMBER)), MEMBER, "left_semi")
+        fitting, _ = split_by_shape(chosen, MIN_SHRINKAGE * (DRAWS * per_draw) ** 2)
+        labels = materialize(_cluster_fitting(fitting, count).select(*MEMBER, "cluster_id"), "clusters")
+        remoteness = _distances_to_means(entries, labels).groupBy(MEMBER).agg(F.min("squared").alias("squared"))
+        undrawn = distinct.join(labels, MEMBER, "left_anti").join(remoteness, MEMBER)
+    return labels
+
+
 def _cluster_by_joins(entries: DataFrame, count: int, max_values: int) -> DataFrame:
     """Lloyd's iteration over all places. Each cluster keeps its most content member, so none runs empty."""
-    labels = materialize(_starting_clusters(entries, count, max_values).select(*MEMBER, "cluster_id"), "clusters")
+    labels = _starting_clusters(entries, count, max_values)
     while True:
         own = labels.withColumnRenamed("cluster_id", "own_id")
         offer = F.struct("squared", "cluster_id", "first_member")
@@ -118,8 +129,8 @@ def _cluster_by_joins(entries: DataFrame, count: int, max_values: int) -> DataFr
             .agg(F.min(offer).alias("best"), F.min(F.when(F.col("cluster_id") == F.col("own_id"), offer)).alias("own"))
         )
         options = materialize(options, "options")
-        regret = F.col("own.squared") - F.col("best.squared")
-        keepers = options.dropna().groupBy(*CLASS, "own.cluster_id").agg(F.min(F.struct(regret, "locale")).alias("keeper"))
+        least_regret = F.min(F.struct(F.col("own.squared") - F.col("best.squared"), "locale"))
+        keepers = options.dropna().groupBy(*CLASS, "own.cluster_id").agg(least_regret.alias("keeper"))
         stays = keepers.select(*CLASS, "keeper.locale", F.lit(True).alias("stays"))
         moves = options.join(stays, MEMBER, "left").withColumn("next", F.nvl2("stays", "own", "best"))
         settled = (F.count("own") == F.count("*")) & (F.sum("next.squared") >= (1 - MIN_SAVING) * F.sum("own.squared"))

@@ -126,8 +126,8 @@ class LandmarkSearch:
             i, j = np.indices(tile.shape).reshape(2, -1)
             yield tile.name_pairs(i, j) | {"cost": cost(tile).ravel()}
 
-        costs = tiling.between(_sides(cells, cells.join(landmarks, self._key, "left_semi"))).map(all_costs, "cost double")
-        ranked = _merge_shortlists(costs, tiling, self.max_landmarks)
+        tiles = tiling.between(_sides(cells, cells.join(landmarks, self._key, "left_semi")))
+        ranked = _merge_shortlists(tiles.map(all_costs, "cost double"), tiling, self.max_landmarks)
         return ranked.select(*self._key, F.col(tiling.partner).alias("landmark"), "rank")
 
     def _filing_depths(self, cells: DataFrame, members: DataFrame, affinities: DataFrame, count: int) -> DataFrame:

@@ -9,13 +9,15 @@ from placekin.config import JobConfig
 from placekin.jobs.adjacency import adjacency_rows, parse_csv_files
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
-from placekin.operators.cells import accepted, fail_on_rejects, indicators_of, of_indicators, rejected, usable
+from placekin.operators.cells import accepted, indicators_of, of_indicators, rejected, usable
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.schema import ADJACENCY_TABLE, CELL, REJECTS_TABLE, SCORES_TABLE
 from placekin.scratch import materialize
 from placekin.sinks.revisions import RevisedTables
+from placekin.sources.files import stream_lines
+from placekin.sources.tsv import parse_tsv
 from placekin.streaming.runner import run_available
 
 ROWS_TABLE = "rows"
@@ -88,6 +90,22 @@ class SimilarityRefresh(IndicatorRefresh):
         return tables
 
 
+def _sort_out_lines(parsed: DataFrame, strict: bool) -> dict[str, DataFrame]:
+    parsed = parse_once(parsed, strict)
+    return {ROWS_TABLE: accepted(parsed).drop("line_text"), REJECTS_TABLE: rejected(parsed)}
+
+
+class SourceFileRefresh(SimilarityRefresh):
+    """Both result tables from a stream of tab-separated lines."""
+
+    def __init__(self, spark: SparkSession, config: JobConfig) -> None:
+        super().__init__(spark, f"{config.output.path}/similarity_refresh", options=config.scoring)
+        self.strict = config.source.strict
+
+    def take_in(self, batch: DataFrame) -> dict[str, DataFrame]:
+        return _sort_out_lines(parse_tsv(batch.drop("split_start")), self.strict)
+
+
 class AdjacencyRefresh(IndicatorRefresh):
     """The adjacency table from a stream of CSV lines, with the number of files behind each indicator."""
 
@@ -96,10 +114,7 @@ class AdjacencyRefresh(IndicatorRefresh):
         self.config = config
 
     def take_in(self, batch: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse_once(parse_csv_files(batch, self.config.source))
-        if self.config.source.strict:
-            fail_on_rejects(parsed)
-        return {ROWS_TABLE: accepted(parsed).drop("line_text"), REJECTS_TABLE: rejected(parsed)}
+        return _sort_out_lines(parse_csv_files(batch, self.config.source), self.config.source.strict)
 
     def compute(self, rows: DataFrame) -> dict[str, DataFrame]:
         scores = adjacency_rows(rows, self.config)
@@ -140,3 +155,13 @@ class ArrivalMonitor(IndicatorRefresh):
             )
         )
         return {ARRIVALS_TABLE: volumes.join(novelty, day)}
+
+
+def refresh_scores(spark: SparkSession, config: JobConfig) -> None:
+    """The daily run: take in new tab-separated files and bring both result tables up to date."""
+    SourceFileRefresh(spark, config).run(stream_lines(spark, config.source.path, config.source.glob))
+
+
+def refresh_adjacency(spark: SparkSession, config: JobConfig) -> None:
+    """Take in new CSV files and bring the adjacency table up to date."""
+    AdjacencyRefresh(spark, config).run(stream_lines(spark, config.source.path, config.source.glob))

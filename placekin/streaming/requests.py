@@ -26,7 +26,8 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     asked = scores.join(questions.select(PLACE).distinct(), PLACE, "left_semi")
     entries = rank_peers(asked).unionByName(asked.select(PLACE).distinct(), allowMissingColumns=True)
     lists = entries.groupBy(PLACE).agg(by_peer_rank("comp_locale", "weighted_distance").alias("peers"))
-    answers = questions.join(lists, PLACE).withColumn("peers", F.slice("peers", 1, F.least("peer_count", F.size("peers"))))
+    wanted = F.slice("peers", 1, F.least("peer_count", F.size("peers")))
+    answers = questions.join(lists, PLACE).withColumn("peers", wanted)
     return requests.join(answers, question, "left").select(
         "request_id",
         F.when(~valid, "invalid").when(F.isnull("peers"), "unknown").otherwise("ok").alias("status"),
