@@ -9,9 +9,9 @@ CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 NEEDS_QUOTES = r'\A(?i:null)?\z|[{},"\\\s]'
 
 
-def is_filled(column: str) -> Column:
-    """Whether a text column is neither null nor empty. Never null itself."""
-    return F.col(column).isNotNull() & (F.col(column) != "")
+def is_filled(*columns: str) -> Column:
+    """Whether all the text columns are neither null nor empty. Never null itself."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` != ''" for name in columns))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -65,7 +65,7 @@ def _with_registered(rows: DataFrame, register: DataFrame) -> DataFrame:
 def dimension_directory(observations: DataFrame) -> DataFrame:
     """Every indicator's dimensions without their study, and how many ids share each such path."""
     dimensions = (
-        observations.where(is_filled("indicator_id") & is_filled("dimension_id"))
+        observations.where(is_filled("indicator_id", "dimension_id"))
         .groupBy("indicator_id", "dimension_id")
         .agg(clean_dimension("dimension_id").alias("clean_dimension"), F.count("*").alias("n_rows"))
     )

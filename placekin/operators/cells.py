@@ -1,8 +1,5 @@
 """From raw observations to one trusted value per cell."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ class RejectedRowError(ValueError):
 
 def has_keys() -> Column:
     """Whether a row names its indicator, locale, interval and dimension."""
-    return reduce(and_, map(is_filled, CELL))
+    return is_filled(*CELL)
 
 
 def reject_reason() -> Column:

@@ -144,7 +144,13 @@ class Tiles:
         meetings = self.blocks.withColumn("other", F.explode(F.sequence("first_partner", "last_partner")))
         corners = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
         tile_key = [*group, *corners]
-        # A tile's work far exceeds its bytes, so these partitions must not be merged by size.
-        n_partitions = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = meetings.withColumns(corners).repartition(n_partitions, *tile_key).groupBy(tile_key)
-        return pairs.applyInArrow(compare, schema).withColumnsRenamed({"member": member, "partner": tiling.partner})
+        pairs = _spread(meetings.withColumns(corners), tile_key).groupBy(tile_key).applyInArrow(compare, schema)
+        return pairs.withColumnsRenamed({"member": member, "partner": tiling.partner})
+
+
+def _spread(meetings: DataFrame, tile_key: Sequence[str]) -> DataFrame:
+    """A tile's work far exceeds its bytes, so partitions may be merged by size only if there are plenty."""
+    spark = meetings.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plenty = n_partitions > 4 * spark.sparkContext.defaultParallelism
+    return meetings if plenty else meetings.repartition(n_partitions, *tile_key)

@@ -20,7 +20,7 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     Most requests ask the same few things, so each distinct question is answered once.
     """
     question = [*PLACE, "peer_count"]
-    valid = is_filled("indicator_id") & is_filled("locale") & (F.col("peer_count") >= 1)
+    valid = is_filled(*PLACE) & (F.col("peer_count") >= 1)
     requests = requests.fillna({"peer_count": PEER_COUNT})
     questions = requests.where(valid).select(question).distinct()
     asked = scores.join(questions.select(PLACE).distinct(), PLACE, "left_semi")
