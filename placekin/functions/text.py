@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 # One CSV field and its comma: quoted with inner quotes doubled, or not starting with a quote.
 CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-# The elements that PostgreSQL puts in quotes inside an array literal.
-NEEDS_QUOTES = r'\A(?i:null)?\z|[{},"\\\s]'
+# PostgreSQL quotes an array element that holds one of these characters, or that is empty or spells NULL.
+SPECIAL_IN_ARRAY = r'[{},"\\ \t\n\x0B\f\r]'
+RESERVED_IN_ARRAY = r"\A(?i:null)?\z"
 
 
 def is_filled(*columns: str) -> Column:
@@ -40,7 +41,8 @@ def array_literal(elements: Column | str) -> Column:
     """A list of strings as PostgreSQL writes it: ``{a,"b,c"}``."""
 
     def render(element: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.regexp_replace(element, r'["\\]', r"\\$0"), F.lit('"'))
-        return F.when(element.rlike(NEEDS_QUOTES), quoted).otherwise(element)
+        escaped = F.replace(F.replace(element, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        needs_quotes = element.rlike(SPECIAL_IN_ARRAY) | element.rlike(RESERVED_IN_ARRAY)
+        return F.when(needs_quotes, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(element)
 
     return F.concat(F.lit("{"), F.array_join(F.transform(elements, render), ","), F.lit("}"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from placekin.config import JobConfig
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
-from placekin.operators.cells import accepted, indicators_of, of_indicators, rejected
+from placekin.operators.cells import accepted, rejected
+from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import panel_tiles, weighted_distances
 from placekin.operators.versions import current_files, from_files
 from placekin.options import DEFAULT_SCORING, ScoringOptions

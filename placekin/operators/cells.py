@@ -9,9 +9,6 @@ from placekin.functions.text import is_filled
 from placekin.options import DEFAULT_SCORING, NATIONAL_LOCALE, ScoringOptions
 from placekin.schema import CELL
 
-# The longest list of indicators that is handed to a scan as a filter.
-MAX_PUSHED_INDICATORS = 1_000
-
 
 class RejectedRowError(ValueError):
     """A strict run met a row that it cannot use."""
@@ -69,19 +66,6 @@ def yearly(rows: DataFrame) -> DataFrame:
     return rows.where(calendar_year("interval_id").isNotNull())
 
 
-def indicators_of(rows: DataFrame) -> DataFrame:
-    """The distinct indicators that ``rows`` name."""
-    return rows.where(is_filled("indicator_id")).select("indicator_id").distinct()
-
-
-def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The rows of the given indicators: by a filter that lets the scan skip data, or by a join if they are many."""
-    listed = indicators.select("indicator_id").take(MAX_PUSHED_INDICATORS + 1)
-    if len(listed) <= MAX_PUSHED_INDICATORS:
-        return rows.where(F.col("indicator_id").isin([row.indicator_id for row in listed]))
-    return rows.join(indicators, "indicator_id", "left_semi").select(rows.columns)
-
-
 def scorable(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
     """The rows that take part in scoring, repeats included."""
     if options.strip_studies:

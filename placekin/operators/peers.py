@@ -15,7 +15,8 @@ from placekin.operators.standardize import zscores
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, PEER_COUNT, ScoringOptions
-from placekin.schema import CELL, PAIR, PLACE
+from placekin.schema import CELL, CROSS_SECTION, PAIR, PLACE, SERIES
+from placekin.scratch import materialize
 
 # Below this total, a pair's squared gaps are noise and have no meaningful shares.
 NEGLIGIBLE_SQUARES = 1e-12
@@ -117,22 +118,38 @@ def peer_documents(scored_places: DataFrame, peers: DataFrame, register: DataFra
     )
 
 
-def _cells_of_peers(cells: DataFrame, peers: DataFrame, column: str) -> DataFrame:
-    """Under the keys of a place's cell, ``peer_value`` for each of its peers that has this cell."""
-    donated = cells.select(*CELL, F.col(column).alias("peer_value")).withColumnRenamed("locale", "comp_locale")
-    return donated.join(peers.select(*PAIR, "peer_rank").hint("shuffle_hash"), ["indicator_id", "comp_locale"])
+def _offer_to_followers(cells: DataFrame, peers: DataFrame, column: str) -> DataFrame:
+    """Each cell under its own ``locale``, and with a ``peer_rank`` under every place that has it as a peer.
+
+    The copies are made after the cells of a cross-section have been brought together, so grouping
+    them by cell needs no shuffle. A cross-section is as large as the square root of the pairs scored.
+    """
+    follower = F.struct("locale", "peer_rank")
+    followers = peers.groupBy("indicator_id", "comp_locale").agg(F.collect_list(follower).alias("followers"))
+    itself = F.array(F.struct(F.col("comp_locale").alias("locale"), F.lit(None).cast("int").alias("peer_rank")))
+    return (
+        cells.select(*CROSS_SECTION, F.col("locale").alias("comp_locale"), column)
+        .join(followers, ["indicator_id", "comp_locale"], "left")
+        .repartition(*CROSS_SECTION)
+        .sortWithinPartitions(F.xxhash64(*CROSS_SECTION))
+        .select(*CROSS_SECTION, column, F.inline(F.coalesce(F.concat("followers", itself), itself)))
+    )
 
 
-def _own_and_peer_values(cells: DataFrame, peers: DataFrame) -> DataFrame:
-    """For every cell that a place or one of its peers has, the own value and a summary of theirs."""
-    rows = cells.select(*CELL, "value").unionByName(_cells_of_peers(cells, peers, "value"), allowMissingColumns=True)
-    return rows.groupBy(CELL).agg(
-        F.max("value").alias("value"),
-        F.count("peer_value").alias("n_peers"),
-        exact_mean("peer_value").alias("peer_mean"),
-        F.min("peer_value").alias("peer_min"),
-        F.max("peer_value").alias("peer_max"),
-        F.min("peer_rank").alias("peer_rank"),
+def _own_and_peer_values(cells: DataFrame, peers: DataFrame, column: str = "value") -> DataFrame:
+    """For every cell that a place or one of its peers has, the own ``column`` and a summary of theirs."""
+    own, theirs = F.when(F.isnull("peer_rank"), F.col(column)), F.when(F.isnotnull("peer_rank"), F.col(column))
+    return (
+        _offer_to_followers(cells, peers, column)
+        .groupBy(CELL)
+        .agg(
+            F.max(own).alias(column),
+            F.count(theirs).alias("n_peers"),
+            exact_mean(theirs).alias("peer_mean"),
+            F.min(theirs).alias("peer_min"),
+            F.max(theirs).alias("peer_max"),
+            F.min("peer_rank").alias("peer_rank"),
+        )
     )
 
 
@@ -143,6 +160,7 @@ def benchmark_against_peers(cells: DataFrame, peers: DataFrame) -> DataFrame:
 
 def impute_from_peers(cells: DataFrame, peers: DataFrame) -> DataFrame:
     """The mean of the peers' values for every cell that a place lacks and a peer has."""
+    peers = materialize(peers, "peers")
     missing = _own_and_peer_values(cells, peers).where(F.isnull("value"))
     return missing.join(peers, [*PLACE, "peer_rank"], "left").select(
         *CELL,
@@ -154,12 +172,15 @@ def impute_from_peers(cells: DataFrame, peers: DataFrame) -> DataFrame:
 
 def gaps_to_nearest_peer(standardised: DataFrame, peers: DataFrame) -> DataFrame:
     """Per dimension, how a place's z-scores differ from its nearest peer's, and the share of it all."""
-    theirs = _cells_of_peers(standardised, peers.where(F.col("peer_rank") == 1), "zscore")
-    gap = F.col("zscore") - F.col("peer_value")
+    nearest_only = materialize(peers.where(F.col("peer_rank") == 1), "peers")
+    gap = F.col("zscore") - F.col("peer_mean")
     by_dimension = (
-        standardised.join(theirs.hint("shuffle_hash"), CELL)
-        .groupBy(*PAIR, "dimension_id")
+        _own_and_peer_values(standardised, nearest_only, "zscore")
+        .where(gap.isNotNull())
+        .groupBy(SERIES)
         .agg(F.count("*").alias("n_intervals"), F.avg(gap).alias("mean_gap"), F.sum(gap * gap).alias("squared_gap"))
     )
-    total = F.sum("squared_gap").over(Window.partitionBy(PAIR))
-    return by_dimension.withColumn("gap_share", F.when(total >= NEGLIGIBLE_SQUARES, F.col("squared_gap") / total))
+    total = F.sum("squared_gap").over(Window.partitionBy(PLACE))
+    share = F.when(total >= NEGLIGIBLE_SQUARES, F.col("squared_gap") / total).alias("gap_share")
+    named = by_dimension.join(nearest_only, PLACE, "left")
+    return named.select(*PAIR, "dimension_id", "n_intervals", "mean_gap", "squared_gap", share)

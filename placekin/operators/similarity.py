@@ -11,6 +11,7 @@ Every measure is symmetric, so a pair is computed once, with ``locale <= comp_lo
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import calendar_year, locale_class
 from placekin.operators.cells import scorable, with_locale_class, yearly
+from placekin.operators.indicators import MAX_ORDINARY_ROWS, Share
 from placekin.operators.measures import PairMeasures, common_counts, euclidean, pearson
-from placekin.operators.standardize import zscores
+from placekin.operators.standardize import scoring_shares, standardise
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles, Tiling
 from placekin.options import DEFAULT_SCORING, ScoringOptions
@@ -50,11 +52,21 @@ SCORE_MEASURES = ("adjusted_correlation", "compared_intervals", "compared_dimens
 BATCH_BYTES = 8 << 20
 
 
+def share_tiles(share: Share, options: ScoringOptions, tiling: Tiling = PANEL_TILING) -> Tiles:
+    """Standardise some indicators and lay them out for comparing all places of one kind."""
+    cells = standardise(share, options)
+    return tiling.of_small_groups(cells) if share.ordinary else tiling.within(cells, with_locale_class(share.rows))
+
+
 def panel_tiles(
-    observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING, tiling: Tiling = PANEL_TILING
+    observations: DataFrame,
+    options: ScoringOptions = DEFAULT_SCORING,
+    tiling: Tiling = PANEL_TILING,
+    max_ordinary_rows: int = MAX_ORDINARY_ROWS,
 ) -> Tiles:
-    """Standardise raw observations and lay them out for comparing all places of one kind."""
-    return tiling.within(zscores(observations, options), census=with_locale_class(scorable(observations, options)))
+    """The tiles of raw observations, from which all results about pairs are computed."""
+    shares = scoring_shares(observations, options, max_ordinary_rows)
+    return reduce(Tiles.union, [share_tiles(share, options, tiling) for share in shares])
 
 
 def _measure_pairs(measures: PairMeasures, wanted: np.ndarray, names: Sequence[str]) -> Iterator[dict]:
@@ -191,7 +203,11 @@ def dimension_correlations(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORI
 
 
 def scores_of_locale(
-    observations: DataFrame, locale: str, options: ScoringOptions = DEFAULT_SCORING, tiling: Tiling = PANEL_TILING
+    observations: DataFrame,
+    locale: str,
+    options: ScoringOptions = DEFAULT_SCORING,
+    tiling: Tiling = PANEL_TILING,
+    max_ordinary_rows: int = MAX_ORDINARY_ROWS,
 ) -> DataFrame:
     """The rows of :func:`weighted_distances` for one place, at a cost linear in the data.
 
@@ -206,8 +222,13 @@ def scores_of_locale(
         measures = PairMeasures(tile, options)
         return _measure_pairs(measures, measures.scored, SCORE_MEASURES)
 
-    census = with_locale_class(scorable(observations, options))
-    tiles = tiling.between(take_sides(zscores(observations, options)), take_sides(census))
+    def lay_out(share: Share) -> Tiles:
+        cells = take_sides(standardise(share, options))
+        if share.ordinary:
+            return tiling.of_small_groups(cells)
+        return tiling.between(cells, take_sides(with_locale_class(share.rows)))
+
+    tiles = reduce(Tiles.union, map(lay_out, scoring_shares(observations, options, max_ordinary_rows)))
     return tiles.map(compare, _measure_columns(SCORE_MEASURES)).select(SCORE_COLUMNS)
 
 

@@ -1,15 +1,13 @@
-"""Z-scores: every value against all places in the same indicator, interval and dimension.
+"""Z-scores: every value against all places in the same indicator, interval and dimension."""
 
-The statistics are aggregated and joined back rather than taken over a window. A window would send
-a whole cross-section to one task; this way it is combined on the map side, and Spark broadcasts
-the statistics while they are small and splits hot join keys when they are not.
-"""
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import exact_mean
-from placekin.operators.cells import local_cells
+from placekin.operators.cells import merge_repeats, scorable
+from placekin.operators.indicators import MAX_ORDINARY_ROWS, Share, split_by_volume
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.schema import CELL, CROSS_SECTION, PLACE
 
@@ -31,51 +29,56 @@ def attach_stats(cells: DataFrame) -> DataFrame:
 
 
 def _is_flat() -> Column:
-    return F.col("min_value") == F.col("max_value")
+    return F.col("least") == F.col("greatest")
 
 
-def _zscore() -> Column:
+def _zscore(mean: Column, deviation: Column) -> Column:
     """Where all places agree there is no spread to divide by, and the value stands for itself."""
-    standardised = F.try_divide(F.col("value") - F.col("mean_value"), F.col("stddev_value"))
-    return F.when(_is_flat(), F.col("value")).otherwise(standardised)
+    value = F.col("value")
+    return F.when(_is_flat(), value).otherwise(F.try_divide(value - mean, deviation)).alias("zscore")
 
 
-def plain_zscores(cells: DataFrame) -> DataFrame:
-    """Add ``zscore``, and ``flat`` for cells whose cross-section holds only one value."""
-    return attach_stats(cells).select(
-        *CELL, "locale_class", "value", _zscore().alias("zscore"), _is_flat().alias("flat")
+def _plain_zscores(cells: DataFrame, share: Share) -> DataFrame:
+    value = F.col("value")
+    measured = share.attach(
+        cells, CROSS_SECTION, least=F.min(value), greatest=F.max(value), mean=F.avg(value), spread=F.stddev_samp(value)
     )
+    zscore = _zscore(F.col("mean"), F.col("spread"))
+    return measured.select(*CELL, "locale_class", value, zscore, _is_flat().alias("flat"))
 
 
-def row_weighted_zscores(cells: DataFrame) -> DataFrame:
-    """Add ``weight``, the number of cells of the place, and the ``zscore`` under these weights.
+def _row_weighted_zscores(cells: DataFrame, share: Share) -> DataFrame:
+    """The spread takes a second pass, because a one-pass formula fails on large values that differ little."""
+    value, weight, mean = F.col("value"), F.col("weight"), F.col("total") / F.col("mass")
+    weighted = share.attach(cells, PLACE, weight=F.count(value))
+    sums = {"total": F.sum(weight * value), "mass": F.sum(weight)}
+    centred = share.attach(weighted, CROSS_SECTION, least=F.min(value), greatest=F.max(value), **sums)
+    measured = share.attach(centred, CROSS_SECTION, squares=F.sum(weight * (value - mean) ** 2))
+    zscore = _zscore(mean, F.sqrt(F.try_divide("squares", F.col("mass") - 1)))
+    return measured.select(*CELL, "locale_class", value, weight, zscore)
 
-    The spread is measured in a second pass around the mean, because the one-pass formula loses all
-    precision on large values that differ little.
+
+def scoring_shares(
+    observations: DataFrame, options: ScoringOptions, max_ordinary_rows: int = MAX_ORDINARY_ROWS
+) -> list[Share]:
+    """The rows that take part in scoring, divided by the size of their indicator."""
+    return split_by_volume(scorable(observations, options), observations, max_ordinary_rows)
+
+
+def standardise(share: Share, options: ScoringOptions) -> DataFrame:
+    """One row per cell with its ``zscore``.
+
+    Plain z-scores come with ``flat``, which marks a cross-section of equal values. Row-weighted ones
+    come with ``weight``, the number of cells of the place.
     """
-    value, weight = F.col("value"), F.col("weight")
-    weights = cells.groupBy(PLACE).agg(F.count("value").alias("weight"))
-    weighted = cells.join(weights, PLACE, "left")
-    means = weighted.groupBy(CROSS_SECTION).agg(
-        (F.sum(weight * value) / F.sum(weight)).alias("mean_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
-    squares = F.sum(weight * (value - F.col("mean_value")) ** 2)
-    stats = (
-        weighted.join(means, CROSS_SECTION, "left")
-        .groupBy(means.columns)
-        .agg(F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("stddev_value"))
-    )
-    return weighted.join(stats, CROSS_SECTION, "left").select(
-        *CELL, "locale_class", "value", "weight", _zscore().alias("zscore")
-    )
+    method = _row_weighted_zscores if options.row_weighted else _plain_zscores
+    return method(merge_repeats(share.partitioned()), share)
 
 
 def zscores(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
-    """Clean and standardise raw observations."""
-    standardise = row_weighted_zscores if options.row_weighted else plain_zscores
-    return standardise(local_cells(observations, options))
+    """Clean and :func:`standardise` raw observations."""
+    shares = scoring_shares(observations, options)
+    return reduce(DataFrame.unionByName, [standardise(share, options) for share in shares])
 
 
 def varying_zscores(observations: DataFrame) -> DataFrame:

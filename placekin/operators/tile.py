@@ -1,6 +1,6 @@
 """Two blocks of members inside a task, as matrices with the same rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -34,15 +34,28 @@ def _combinations(axes: Sequence[Labels]) -> tuple[list[Labels], np.ndarray]:
     return [Labels(axis.names, codes) for axis, codes in zip(axes, np.unravel_index(distinct, shape))], rows
 
 
-def pack_block(cells: pa.Table, member: str, axes: Sequence[str], value: str) -> dict[str, pa.Array]:
-    """One row with the cells as a matrix, NaN for gaps, and the labels of its rows and columns."""
-    members = Labels.of(cells[member])
+def pack_blocks(
+    cells: pa.Table, member: str, axes: Sequence[str], value: str, count_blocks: Callable[[int, int], int]
+) -> pa.Table:
+    """One row per block: its cells as a matrix with NaN for gaps, and the labels of the rows and columns.
+
+    Args:
+        count_blocks: How many blocks to make, given the number of members and of matrix rows.
+    """
+    members, values = Labels.of(cells[member]), cells[value].to_numpy()
     row_labels, rows = _combinations([Labels.of(cells[axis]) for axis in axes])
-    matrix = np.full((rows.max() + 1, len(members.names)), np.nan)
-    matrix[rows, members.codes] = cells[value].to_numpy()
-    lists = {member: members.names} | {axis: names.take(codes) for axis, (names, codes) in zip(axes, row_labels)}
-    packed = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
-    return packed | {value: pa.array([matrix.tobytes()], pa.binary())}
+    n_blocks = count_blocks(len(members.names), rows.max() + 1)
+    columns, block_of_cell = np.divmod(members.codes, n_blocks)
+    blocks = []
+    for block in range(n_blocks):
+        inside, names = block_of_cell == block, members.names[block::n_blocks]
+        used = np.bincount(rows[inside], minlength=rows.max() + 1) > 0
+        matrix = np.full((used.sum(), len(names)), np.nan)
+        matrix[used.cumsum()[rows[inside]] - 1, columns[inside]] = values[inside]
+        lists = {member: names} | {axis: labels.take(codes[used]) for axis, (labels, codes) in zip(axes, row_labels)}
+        packed = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+        blocks.append(pa.record_batch(packed | {value: pa.array([matrix.tobytes()], pa.binary())}))
+    return pa.Table.from_batches(blocks)
 
 
 @dataclass(frozen=True)

@@ -12,19 +12,26 @@ So a task never holds more than two blocks however skewed the groups are, only 8
 ever copied, and a caller that wants the best few pairs can drop the rest before they become rows.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from placekin.operators.tile import Tile, pack_block
+from placekin.operators.tile import Tile, pack_blocks
 from placekin.scratch import materialize
 
+# Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
+BLOCK_GROWTH = 8
+# A block's number, negative on the left side of ``between``, and the range of blocks that it meets.
+PLACEMENT = ("block", "first_partner", "last_partner")
+
 TileFunction = Callable[[Tile], Iterable[Mapping[str, object]]]
 
 
@@ -76,6 +83,34 @@ class Tiling:
             last_partner=F.when(is_left, n_right - 1).otherwise(-1),
         )
 
+    def of_small_groups(self, cells: DataFrame) -> "Tiles":
+        """Like :meth:`between` if ``cells`` has ``is_left``, else :meth:`within`, for groups that each fit a task.
+
+        Such a group is cut into blocks while it is packed, which needs neither a census nor a shuffle.
+        """
+        sides = {"is_left"}.intersection(cells.columns)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            if not sides:
+                blocks = self._cut(rows)
+                return self._placed(blocks, rows, range(len(blocks)), range(len(blocks)))
+            left, right = rows.filter(rows["is_left"]), rows.filter(pc.invert(rows["is_left"]))
+            if not (len(left) and len(right)):
+                return pa.table({})
+            left, right = self._cut(left), self._cut(right)
+            lefts, rights = range(-len(left), 0), range(len(right))
+            return pa.concat_tables([self._placed(left, rows, lefts, rights), self._placed(right, rows, rights, lefts)])
+
+        groups = cells.select(*self.group, *sides, self.member, *self.axes, self.value).groupBy(*self.group)
+        return Tiles(self, groups.applyInArrow(pack, self._block_schema(cells)))
+
+    def _cut(self, rows: pa.Table) -> pa.Table:
+        def count_blocks(members: int, width: int) -> int:
+            size = min(BLOCK_GROWTH * math.sqrt(members), self.max_members, self.max_values / width)
+            return math.ceil(members / max(size, 1))
+
+        return pack_blocks(rows, self.member, self.axes, self.value, count_blocks)
+
     def _block(self, n_blocks: Column) -> Column:
         return F.pmod(F.xxhash64(self.member), n_blocks)
 
@@ -87,24 +122,38 @@ class Tiling:
 
         def needed(side: Column) -> Column:
             members, width = distinct(side, self.member), distinct(side, *self.axes)
-            # Blocks of 8 * sqrt(n) members spread a mid-sized group over several tasks.
-            size = F.least(8 * F.sqrt(members), F.lit(self.max_members), self.max_values / width)
+            size = F.least(BLOCK_GROWTH * F.sqrt(members), F.lit(self.max_members), self.max_values / width)
             return F.ceil(members / F.greatest(size, F.lit(1)))
 
         counts = census.groupBy(*self.group).agg(*(needed(side).alias(name) for name, side in sides.items()))
         return counts.where(F.greatest(F.lit(1), *sides) > 1)
 
     def _pack(self, cells: DataFrame, block: Column, first_partner: Column, last_partner: Column) -> "Tiles":
-        placement = {"block": block, "first_partner": first_partner, "last_partner": last_partner}
-        keys, member, axes, value = [*self.group, *placement], self.member, list(self.axes), self.value
-        placed = cells.withColumns(placement).select(*keys, member, *axes, value)
-        labels = [StructField(name, ArrayType(StringType())) for name in (member, *axes)]
-        schema = StructType([*(placed.schema[key] for key in keys), *labels, StructField(value, BinaryType())])
-
         def pack(rows: pa.Table) -> pa.Table:
-            return pa.table({key: rows[key][:1] for key in keys} | pack_block(rows, member, axes, value))
-
-        return Tiles(self, placed.groupBy(keys).applyInArrow(pack, schema))
+            number, first, last = (rows[name][0].as_py() for name in PLACEMENT)
+            packed = pack_blocks(rows, self.member, self.axes, self.value, lambda members, width: 1)
+            return self._placed(packed, rows, range(number, number + 1), range(first, last + 1))
+
+        keys = [*self.group, *PLACEMENT]
+        placed = cells.withColumns(dict(zip(PLACEMENT, (block, first_partner, last_partner))))
+        blocks = placed.select(*keys, self.member, *self.axes, self.value).groupBy(keys)
+        return Tiles(self, blocks.applyInArrow(pack, self._block_schema(cells)))
+
+    def _placed(self, blocks: pa.Table, rows: pa.Table, numbers: range, partners: range) -> pa.Table:
+        """Put the group of ``rows`` and the placement in front of packed blocks."""
+        keys = {key: pa.repeat(rows[key][0], len(blocks)) for key in self.group}
+        placement = numbers, [partners[0]] * len(blocks), [partners[-1]] * len(blocks)
+        return pa.table(keys | dict(zip(PLACEMENT, placement)) | dict(zip(blocks.column_names, blocks.columns)))
+
+    def _block_schema(self, cells: DataFrame) -> StructType:
+        return StructType(
+            [
+                *(cells.schema[key] for key in self.group),
+                *(StructField(name, LongType()) for name in PLACEMENT),
+                *(StructField(name, ArrayType(StringType())) for name in (self.member, *self.axes)),
+                StructField(self.value, BinaryType()),
+            ]
+        )
 
 
 @dataclass(frozen=True)
@@ -114,6 +163,10 @@ class Tiles:
     tiling: Tiling
     blocks: DataFrame
 
+    def union(self, other: Self) -> Self:
+        """These tiles together with those of other groups."""
+        return replace(self, blocks=self.blocks.unionByName(other.blocks))
+
     def stored(self) -> Self:
         """The same tiles from a scratch table, for use in more than one result."""
         return replace(self, blocks=materialize(self.blocks, "blocks"))

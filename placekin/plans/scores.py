@@ -9,7 +9,7 @@ from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, REFERENCE_LOCALE, ScoringOptions
 from placekin.schema import DISTANCES_TABLE, PAIR
 from placekin.scratch import new_folder
-from placekin.sinks.exports import PUBLISHED_SCORE_COLUMNS, export_csv
+from placekin.sinks.exports import PUBLISHED_SCORE_COLUMNS, export_csv, with_array_literals
 from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations
 
@@ -50,7 +50,8 @@ def tagged_reference_scores(spark: SparkSession, data_dir: str, locale: str = RE
 
 def similarity_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all scores as CSV in the published layout, with the lists as array literals."""
-    scores = locale_similarity(spark, data_dir).select(PUBLISHED_SCORE_COLUMNS)
+    pairs = similarity.compare_places(_tiles(spark, data_dir), similarity.SCORE_MEASURES)
+    scores = similarity.both_directions(with_array_literals(pairs)).select(PUBLISHED_SCORE_COLUMNS)
     return export_csv(scores, f"{output_dir or new_folder(spark, 'export')}/scores_csv")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.jobs.intake import ACCEPTED_TABLE, parse_once
-from placekin.operators.cells import accepted, indicators_of, of_indicators, rejected
+from placekin.operators.cells import accepted, rejected
+from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.versions import latest_values, validate_dated
 from placekin.schema import REJECTS_TABLE
 from placekin.scratch import materialize

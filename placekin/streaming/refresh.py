@@ -9,7 +9,8 @@ from placekin.config import JobConfig
 from placekin.jobs.adjacency import adjacency_rows, parse_csv_files
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
-from placekin.operators.cells import accepted, indicators_of, of_indicators, rejected, usable
+from placekin.operators.cells import accepted, rejected, usable
+from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions

@@ -9,8 +9,8 @@ from placekin import cli
 from placekin.config import JobConfig
 from placekin.jobs.partial import refresh_to_listing, score_open_indicators
 from placekin.jobs.scoring import MEASURES, load_database, result_tables, score_source_files
-from placekin.operators import cells
 from placekin.operators.cells import RejectedRowError
+from placekin.operators.indicators import MAX_PUSHED_INDICATORS, of_indicators
 from placekin.operators.score_reports import measure_totals, result_totals
 from placekin.operators.similarity import scores_of_locale, tag_with_locale
 from placekin.plans import feeds, preparation
@@ -137,9 +137,9 @@ def test_rewritten_files_withdraw_what_their_old_versions_said(spark, tmp_path):
 
 
 def test_many_indicators_are_selected_by_a_join(spark, observations):
-    names = ["R", *map(str, range(cells.MAX_PUSHED_INDICATORS))]
+    names = ["R", *map(str, range(MAX_PUSHED_INDICATORS))]
     indicators = spark.createDataFrame([(name,) for name in names], ["indicator_id"])
-    assert_same_rows(cells.of_indicators(observations, indicators), [row for row in ROWS if row[0] == "R"])
+    assert_same_rows(of_indicators(observations, indicators), [row for row in ROWS if row[0] == "R"])
 
 
 def test_cleaning_accounts_for_every_row(spark, odd_dir, tmp_path):

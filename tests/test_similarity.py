@@ -8,13 +8,15 @@ from placekin.graph.forest import similarity_backbone
 from placekin.operators import similarity, vectors
 from placekin.operators.peers import nearest_peers
 from placekin.operators.standardize import zscores
-from placekin.options import ScoringOptions
+from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.plans.statements import statement
 from placekin.sources.tables import load_observations
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows, is_close
 
 TINY_BLOCKS = replace(similarity.PANEL_TILING, max_members=3)
+# Limits under which all indicators are ordinary, and under which the bigger ones count as large.
+EITHER_SIZE = pytest.mark.parametrize("max_ordinary_rows", [100_000, 30])
 
 # Worked out by hand: adjusted correlation, score, and the numbers of intervals and dimensions.
 EXPECTED_SCORES = {
@@ -84,6 +86,7 @@ def test_order_repeats_and_national_rows_change_nothing(spark):
     assert_same_rows(score(spark, disturbed), score(spark, rows))
 
 
+@EITHER_SIZE
 @pytest.mark.parametrize(
     ("name", "operator"),
     [
@@ -96,15 +99,26 @@ def test_order_repeats_and_national_rows_change_nothing(spark):
         ("nearest_peers", nearest_peers),
     ],
 )
-def test_results_hold_when_panels_span_many_blocks(spark, odd_dir, name, operator):
-    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), tiling=TINY_BLOCKS)
+def test_results_hold_when_panels_span_many_blocks(spark, odd_dir, name, operator, max_ordinary_rows):
+    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), DEFAULT_SCORING, TINY_BLOCKS, max_ordinary_rows)
     assert_matches_sql(operator(tiles), statement(name), odd_dir)
 
 
+@EITHER_SIZE
+def test_one_place_meets_every_block(spark, odd_dir, max_ordinary_rows):
+    observations = load_observations(spark, odd_dir)
+    scores = similarity.scores_of_locale(observations, "US:ST:MN", DEFAULT_SCORING, TINY_BLOCKS, max_ordinary_rows)
+    assert_matches_sql(scores, statement("similarity_to_reference"), odd_dir)
+
+
+def test_large_indicators_are_row_weighted_alike(spark, odd_dir):
+    options = ScoringOptions(row_weighted=True)
+    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), options, max_ordinary_rows=0)
+    assert_matches_sql(similarity.weighted_distances(tiles), statement("locale_similarity_row_weighted"), odd_dir)
+
+
 def test_other_comparisons_hold_across_blocks(spark, odd_dir):
     observations = load_observations(spark, odd_dir)
-    one_place = similarity.scores_of_locale(observations, "US:ST:MN", tiling=TINY_BLOCKS)
-    assert_matches_sql(one_place, statement("similarity_to_reference"), odd_dir)
     rolling = similarity.rolling_scores(observations, tiling=TINY_BLOCKS)
     assert_matches_sql(rolling, statement("rolling_similarity"), odd_dir)
     aligned = vectors.shared_dimensions(zscores(observations), block_size=3)
@@ -115,16 +129,19 @@ def test_other_comparisons_hold_across_blocks(spark, odd_dir):
     )
 
 
-def test_blocks_stay_small_in_a_dominant_panel(spark):
+@EITHER_SIZE
+def test_blocks_stay_small_in_a_dominant_panel(spark, max_ordinary_rows):
     rows = samples.random_panel("HOT", samples.states(600)) + samples.small_panels()
+    observations = spark.createDataFrame(rows, samples.OBSERVATION)
     tiling = replace(similarity.PANEL_TILING, max_values=800)
-    blocks = similarity.panel_tiles(spark.createDataFrame(rows, samples.OBSERVATION), tiling=tiling).blocks
+    blocks = similarity.panel_tiles(observations, DEFAULT_SCORING, tiling, max_ordinary_rows).blocks
     assert blocks.agg(F.max(F.length("zscore") / 8)).first()[0] < 2 * tiling.max_values
     assert blocks.where("indicator_id = 'T:BAL'").count() == 1
 
 
-def test_scan_reads_only_the_five_fields_and_gets_the_filters(spark, sample_dir):
-    scores = similarity.weighted_distances(similarity.panel_tiles(load_observations(spark, sample_dir)))
-    scan = scores._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+def test_ordinary_indicators_are_scanned_narrowly_and_shuffled_once_before_packing(spark, sample_dir):
+    execution = similarity.panel_tiles(load_observations(spark, sample_dir)).blocks._jdf.queryExecution()
+    scan = execution.sparkPlan().collectLeaves().head().metadata()
     assert "file_id" not in scan.apply("ReadSchema")
     assert "Not(EqualTo(locale,US))" in scan.apply("PushedFilters")
+    assert execution.executedPlan().toString().count("Exchange") == 1
