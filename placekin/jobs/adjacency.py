@@ -7,7 +7,7 @@ from placekin.jobs.intake import set_rejects_aside
 from placekin.operators.similarity import scores_of_locale, tag_with_locale
 from placekin.schema import ADJACENCY_TABLE
 from placekin.scratch import materialize
-from placekin.sinks.exports import export_csv
+from placekin.sinks.exports import append_csv
 from placekin.sources.csv import CsvFeed
 from placekin.sources.files import read_lines
 
@@ -35,4 +35,4 @@ def build_adjacency(spark: SparkSession, config: JobConfig) -> None:
     observations = set_rejects_aside(parsed, config.folder, config.source.strict)
     rows = materialize(adjacency_rows(observations, config), "adjacency")
     config.destination.append(ADJACENCY_TABLE, rows)
-    export_csv(rows, export_folder(config), header=False)
+    append_csv(rows, export_folder(config))

@@ -103,7 +103,7 @@ def _starting_clusters(entries: DataFrame, count: int, max_values: int) -> DataF
     distinct = places.groupBy(*CLASS, "fingerprint").agg(F.min("locale").alias("locale"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-places")
     per_draw = max(count, math.isqrt(max_values // MIN_SHRINKAGE) // DRAWS)
-    undrawn, labels = distinct.withColumn("squared", F.lit(1.0)), distinct.limit(0)
+    undrawn, labels = distinct.withColumn("squared", F.lit(1.0)), distinct.where(F.lit(False))
     for draw in range(DRAWS):
         uniform = F.xxhash64("locale", F.lit(draw)) / 2.0**64 + 0.5
         priority = F.try_divide(F.col("copies") * F.col("squared"), -F.log(uniform))

@@ -57,6 +57,18 @@ def locale_directory(observations: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def suggest_codes(directory: DataFrame, register: DataFrame) -> DataFrame:
+    """For each unregistered code of a :func:`locale_directory`, the one registered code that it spells differently.
+
+    Case, spaces and punctuation are ignored. The suggestion is null if none or several codes fit.
+    """
+    spelling = F.regexp_replace(F.upper("locale"), "[^A-Z0-9]", "").alias("spelling")
+    only_fit = F.when(F.count("*") == 1, F.min("locale")).alias("suggested_locale")
+    unknown = directory.where(~F.col("registered")).select("*", spelling)
+    matched = unknown.join(register.groupBy(spelling).agg(only_fit), "spelling", "left")
+    return matched.select("locale", "suggested_locale", "n_rows", "n_indicators")
+
+
 def _with_registered(rows: DataFrame, register: DataFrame) -> DataFrame:
     known = register.select("locale", F.lit(True).alias("registered"))
     return rows.join(known, "locale", "left").fillna({"registered": False})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
+from placekin.scratch import materialize
 
 # The longest list of indicators that is handed to a scan as a filter.
 MAX_PUSHED_INDICATORS = 1_000
@@ -32,6 +33,7 @@ def _divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, D
     if len(listed) <= MAX_PUSHED_INDICATORS:
         is_listed = F.col("indicator_id").isin(listed)
         return rows.where(is_listed), rows.where(~is_listed)
+    indicators = materialize(indicators, "indicators")
     inside, outside = (rows.join(indicators, "indicator_id", how) for how in ("left_semi", "left_anti"))
     return inside.select(rows.columns), outside.select(rows.columns)
 
@@ -39,7 +41,7 @@ def _divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, D
 def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     """The rows of the given indicators: by a filter that lets the scan skip data, or by a join if they are many."""
     inside, _ = _divide(rows, indicators.select("indicator_id"))
-    return rows.limit(0) if inside is None else inside
+    return rows.where(F.lit(False)) if inside is None else inside
 
 
 @dataclass(frozen=True)

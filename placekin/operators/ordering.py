@@ -83,7 +83,9 @@ class GroupOrder:
         """Add ``band``, rising with the value. A frequent value is a cut, whose own band is salted."""
         fractions = [band / self.n_bands for band in range(1, self.n_bands)]
         quantiles = F.array_distinct(F.percentile_approx(column, fractions, 100 * self.n_bands))
-        cuts = rows.groupBy(*self.group).agg(F.when(F.count("*") > self.max_rows, quantiles).alias("cuts")).dropna()
+        cuts = rows.groupBy(*self.group).agg(F.when(F.count("*") > self.max_rows, quantiles).alias("cuts"))
+        # Approximate quantiles may differ when a task is run again, and all rows must meet the same cuts.
+        cuts = materialize(cuts.dropna(), "cuts")
         on_cut = F.array_contains("cuts", F.col(column))
         band = 2 * F.size(F.filter("cuts", lambda cut: cut < F.col(column))) + on_cut.cast("int")
         salt = F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), self.n_bands)).otherwise(0)

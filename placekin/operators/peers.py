@@ -91,13 +91,30 @@ def mutual_peers(peers: DataFrame) -> DataFrame:
     return pairs.dropna(subset=["peer_rank", "reverse_rank"])
 
 
+def _old_and_new_ranks(old: DataFrame, new: DataFrame) -> DataFrame:
+    before = old.select(*PAIR, F.col("peer_rank").alias("old_rank"))
+    return before.join(new.select(*PAIR, F.col("peer_rank").alias("new_rank")), PAIR, "full")
+
+
 def peer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries that ``entered``, ``left`` or ``moved`` between two sets of peer lists."""
-    before = old.select(*PAIR, F.col("peer_rank").alias("old_rank"))
-    after = new.select(*PAIR, F.col("peer_rank").alias("new_rank"))
     kind = F.when(F.isnull("old_rank"), "entered").when(F.isnull("new_rank"), "left").otherwise("moved")
-    changed = before.join(after, PAIR, "full").where(~F.equal_null("old_rank", "new_rank"))
-    return changed.withColumn("change_kind", kind)
+    return _old_and_new_ranks(old, new).where(~F.equal_null("old_rank", "new_rank")).withColumn("change_kind", kind)
+
+
+def peer_agreement(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per indicator: how many places have old lists, how many keep their nearest peer, and the share of peers kept."""
+    was_first, is_first = F.col("old_rank") == 1, F.col("new_rank") == 1
+    return (
+        _old_and_new_ranks(old, new)
+        .where(F.isnotnull("old_rank"))
+        .groupBy("indicator_id")
+        .agg(
+            F.count_if(was_first).alias("n_locales"),
+            F.count_if(was_first & is_first).alias("n_same_nearest"),
+            (F.count("new_rank") / F.count("*")).alias("kept_share"),
+        )
+    )
 
 
 def peer_documents(scored_places: DataFrame, peers: DataFrame, register: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 # The number of matrix entries that one step of a comparison works on; small enough to stay in cache.
 STEP_VALUES = 65_536
+# The column of a packed block that gives every matrix row its label on each axis.
+ROW_CODES = "row_codes"
 
 
 class Labels(NamedTuple):
@@ -26,6 +28,12 @@ class Labels(NamedTuple):
         position = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
         return cls(encoded.dictionary.sort(), position[encoded.indices.to_numpy()])
 
+    def only(self, rows: np.ndarray) -> Self:
+        """The rows where ``rows`` is true, without the names that none of them has."""
+        codes = self.codes[rows]
+        in_use = np.bincount(codes, minlength=len(self.names)) > 0
+        return self._replace(names=self.names.filter(in_use), codes=in_use.cumsum()[codes] - 1)
+
 
 def _combinations(axes: Sequence[Labels]) -> tuple[list[Labels], np.ndarray]:
     """The distinct combinations of the axes' labels, and the combination of every input row."""
@@ -34,6 +42,13 @@ def _combinations(axes: Sequence[Labels]) -> tuple[list[Labels], np.ndarray]:
     return [Labels(axis.names, codes) for axis, codes in zip(axes, np.unravel_index(distinct, shape))], rows
 
 
+def _stacked(names: pa.ChunkedArray, codes: Sequence[np.ndarray]) -> Labels:
+    """The row labels of one or two blocks below each other, from each block's own names and codes."""
+    merged = Labels.of(pc.list_flatten(names))
+    translations = np.split(merged.codes, [len(names[0])])
+    return Labels(merged.names, np.concatenate([translation[own] for translation, own in zip(translations, codes)]))
+
+
 def pack_blocks(
     cells: pa.Table, member: str, axes: Sequence[str], value: str, count_blocks: Callable[[int, int], int]
 ) -> pa.Table:
@@ -52,9 +67,15 @@ def pack_blocks(
         used = np.bincount(rows[inside], minlength=rows.max() + 1) > 0
         matrix = np.full((used.sum(), len(names)), np.nan)
         matrix[used.cumsum()[rows[inside]] - 1, columns[inside]] = values[inside]
-        lists = {member: names} | {axis: labels.take(codes[used]) for axis, (labels, codes) in zip(axes, row_labels)}
-        packed = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
-        blocks.append(pa.record_batch(packed | {value: pa.array([matrix.tobytes()], pa.binary())}))
+        labels = [axis.only(used) for axis in row_labels]
+        lists = {member: names} | {axis: own.names for axis, own in zip(axes, labels)}
+        arrays = {ROW_CODES: np.array([own.codes for own in labels], dtype=np.int32), value: matrix}
+        blocks.append(
+            pa.record_batch(
+                {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+                | {name: pa.array([array.tobytes()], pa.binary()) for name, array in arrays.items()}
+            )
+        )
     return pa.Table.from_batches(blocks)
 
 
@@ -84,9 +105,10 @@ class Tile:
         if len(blocks) == 1 and not is_diagonal:
             return None
         blocks = blocks.sort_by("block")
-        row_labels, rows = _combinations([Labels.of(pc.list_flatten(blocks[axis])) for axis in axes])
+        codes = [np.frombuffer(packed.as_buffer(), np.int32).reshape(len(axes), -1) for packed in blocks[ROW_CODES]]
+        row_labels, rows = _combinations([_stacked(blocks[axis], own) for axis, own in zip(axes, zip(*codes))])
         members, matrices = [names.values for names in blocks[member]], []
-        for names, packed, own_rows in zip(members, blocks[value], np.split(rows, [len(blocks[axes[0]][0])])):
+        for names, packed, own_rows in zip(members, blocks[value], np.split(rows, [codes[0].shape[1]])):
             matrix = np.full((rows.max() + 1, len(names)), np.nan)
             matrix[own_rows] = np.frombuffer(packed.as_buffer()).reshape(len(own_rows), len(names))
             matrices.append(matrix)

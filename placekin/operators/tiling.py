@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from placekin.operators.tile import Tile, pack_blocks
+from placekin.operators.tile import ROW_CODES, Tile, pack_blocks
 from placekin.scratch import materialize
 
 # Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
@@ -151,7 +151,7 @@ class Tiling:
                 *(cells.schema[key] for key in self.group),
                 *(StructField(name, LongType()) for name in PLACEMENT),
                 *(StructField(name, ArrayType(StringType())) for name in (self.member, *self.axes)),
-                StructField(self.value, BinaryType()),
+                *(StructField(name, BinaryType()) for name in (ROW_CODES, self.value)),
             ]
         )
 

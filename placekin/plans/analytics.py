@@ -10,11 +10,9 @@ from placekin.operators.cells import clean_cells
 from placekin.operators.standardize import varying_zscores, zscores
 from placekin.schema import CELL
 from placekin.scratch import materialize, new_folder
-from placekin.sinks.tables import FolderTables
+from placekin.sinks.revisions import publish
 from placekin.sources.tables import load_observations
 
-PREDICTIONS_TABLE = "predicted_cells"
-
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing years inside every series."""
@@ -80,6 +78,5 @@ def missing_cell_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store predictions for the cells that places lack, and return those for cells held out of training."""
     cells = materialize(varying_zscores(load_observations(spark, data_dir)).select(*CELL, "zscore"), "zscores")
     model = MissingCellModel.fit(cells.where(~is_held_out()))
-    tables = FolderTables(output_dir or new_folder(spark, "predictions"))
-    tables.replace(PREDICTIONS_TABLE, model.predict(absent_cells(cells)))
+    publish(model.predict(absent_cells(cells)), output_dir or new_folder(spark, "predictions"))
     return model.predict(cells.where(is_held_out()))

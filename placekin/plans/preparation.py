@@ -7,6 +7,7 @@ from placekin.operators import catalog, cells, standardize, vectors
 from placekin.options import ScoringOptions
 from placekin.schema import METRICS_TABLE
 from placekin.scratch import new_folder
+from placekin.sinks.revisions import publish
 from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations, load_table
 
@@ -34,6 +35,11 @@ def locale_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.locale_directory(load_observations(spark, data_dir), load_table(spark, data_dir, "locales"))
 
 
+def locale_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt place codes, which are scored as places of their own, and what each probably means."""
+    return catalog.suggest_codes(locale_classes(spark, data_dir), load_table(spark, data_dir, "locales"))
+
+
 def clean_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dimension without its study id, to show which breakdowns several studies share."""
     return catalog.dimension_directory(load_observations(spark, data_dir))
@@ -72,9 +78,8 @@ def zscore_row_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all z-scores as the four-column ``metrics`` table."""
-    tables = FolderTables(output_dir or new_folder(spark, "metrics"))
-    tables.replace(METRICS_TABLE, standardize.metrics_layout(zscore(spark, data_dir)))
-    return tables.read(spark, METRICS_TABLE)
+    metrics = standardize.metrics_layout(zscore(spark, data_dir))
+    return publish(metrics, f"{output_dir or new_folder(spark, 'tables')}/{METRICS_TABLE}")
 
 
 def dimension_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,13 @@ def mean_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.mean_correlations(_tiles(spark, data_dir))
 
 
+def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score beside its two parts, to tell whether level or trend makes two places alike."""
+    figures = ["mean_distance", "mean_correlation", "adjusted_correlation", "weighted_distance"]
+    pairs = similarity.compare_places(_tiles(spark, data_dir), figures)
+    return similarity.both_directions(pairs.select(*PAIR, *figures))
+
+
 def pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much common data stands behind each score; pairs that barely overlap only look alike."""
     return similarity.pair_overlaps(_tiles(spark, data_dir))

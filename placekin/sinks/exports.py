@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from placekin.functions.text import array_literal
+from placekin.sinks.revisions import publish
 
 # Quotes are doubled and nothing is trimmed, unlike in Spark's own dialect.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,15 +25,17 @@ def with_array_literals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: array_literal(name) for name in lists})
 
 
-def export_csv(rows: DataFrame, folder: str, header: bool = True) -> DataFrame:
-    """Make ``rows`` the CSV content of ``folder``, lists as array literals, and return a scan of it."""
-    flat = with_array_literals(rows)
-    flat.write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=header)
+def append_csv(rows: DataFrame, folder: str) -> None:
+    """Add ``rows`` to ``folder`` as CSV without a header, lists as array literals."""
+    with_array_literals(rows).write.options(**CSV_DIALECT).csv(folder, mode="append")
+
+
+def export_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Publish ``rows`` as CSV with a header, lists as array literals, and return a scan of the files."""
     # A quoted field may hold a line break. Every task writes its own file, so the scan is still parallel.
-    return rows.sparkSession.read.options(**CSV_DIALECT).csv(folder, flat.schema, header=header, multiLine=True)
+    return publish(with_array_literals(rows), folder, "csv", **CSV_DIALECT, header=True, multiLine=True)
 
 
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
-    """Make ``rows`` the content of ``folder``, one JSON object per line, and return a scan of it."""
-    rows.write.json(folder, mode="overwrite")
-    return rows.sparkSession.read.json(folder, rows.schema)
+    """Publish ``rows`` as one JSON object per line, and return a scan of the files."""
+    return publish(rows, folder, "json")

@@ -14,6 +14,7 @@ from placekin.functions.codes import name_stem
 from placekin.functions.numbers import WHOLE_NUMBER, parse_decimal
 from placekin.functions.text import csv_fields, is_blank, null_if_empty
 from placekin.operators.cells import reject_reason
+from placekin.scratch import materialize
 
 # The header name of every key column.
 KEY_HEADERS = {
@@ -51,7 +52,8 @@ class CsvFeed:
     def from_file_lines(cls, lines: DataFrame, listing: DataFrame | None = None) -> Self:
         """From a scan by ``read_lines``. The files are named by ``listing`` if given, else by their paths."""
         # A scan returns the lines of a split in order, so the header has the least position in its file.
-        placed = lines.withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
+        # The positions are stored, because a second scan may split the files differently.
+        placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
         first = F.min(F.struct("position", "line_text")).alias("first")
         firsts = placed.where(F.col("split_start") == 0).groupBy("source_file", "file_id").agg(first)
         headers = firsts.select("source_file", "file_id", F.col("first.line_text").alias("header"))

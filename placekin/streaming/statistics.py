@@ -28,7 +28,7 @@ class RunningStats:
 
     def table(self) -> DataFrame:
         """The current figures."""
-        return self.store.latest(STATS_TABLE, CROSS_SECTION)
+        return self.store.latest_by_key(STATS_TABLE, CROSS_SECTION)
 
     def _publish(self, changed: DataFrame, _token: str) -> None:
         # A replayed batch must be read again to rebuild the state, and its figures only replace themselves.

@@ -118,6 +118,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         13: [f"D.x:RATE\tUS:ST:MN\tY1:2001\tS>a\t{figure}" for figure in ODD_FIGURES] * 2,
         14: [""],
         15: as_tsv(tsv_panel[:3]),
+        16: ["\ufeffI\tUS\tY1:2001\ta\u2028b\t1"],
     }
     csv_files = {
         21: [*as_csv(csv_panel[::2]), "", " \t", "a,b", "a,b,c,d,1,f", 'a,b,c,"d,1', 'a,b,c,"d"x,1', 'a,b,c"c,"",1'],

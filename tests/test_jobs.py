@@ -154,5 +154,5 @@ def test_merging_again_replaces_the_table(spark, odd_dir, tmp_path):
     feeds.merge_source_feeds(spark, odd_dir, str(tmp_path))
     merged = feeds.merge_source_feeds(spark, odd_dir, str(tmp_path))
     assert_matches_sql(merged, statement("merge_source_feeds"), odd_dir)
-    rejects = spark.read.parquet(str(tmp_path / REJECTS_TABLE)).collect()
+    rejects = RevisedTables(spark, str(tmp_path)).newest(REJECTS_TABLE).collect()
     assert {row.feed for row in rejects} == {"archive", "csv", "tsv"}

@@ -15,6 +15,7 @@ from placekin.models.missing_cells import MissingCellModel
 from placekin.plans import analytics
 from placekin.plans.statements import statement
 from placekin.schema import CELL, PLACE
+from placekin.sinks.revisions import PUBLISHED, RevisedTables
 from tests.comparing import assert_same_rows, connect
 
 # Limits under which every class is solved in one task, and under which WIDE is folded and TALL is iterated.
@@ -120,7 +121,7 @@ def test_missing_cell_model_beats_the_baseline_and_fills_the_grid(spark, sample_
         for indicator, own in cells.groupby("indicator_id")
         for place, section in product(set(own.locale), set(zip(own.interval_id, own.dimension_id)))
     }
-    stored = spark.read.parquet(str(tmp_path / analytics.PREDICTIONS_TABLE))
+    stored = RevisedTables(spark, str(tmp_path)).newest(PUBLISHED)
     assert_same_rows(stored.select(CELL), grid - set(map(tuple, cells[CELL].values)))
     assert np.isfinite(stored.toPandas().predicted).all()
 

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 SCHEMA = "indicator_id string, locale string, labels array<string>, score double"
 ROWS = [
     ("I", ' "quoted", ', ["a,b", "é\\"], samples.NAN),
-    ("I", "line\nbreak", ["x" * 40_000], 0.1 + 0.2),
+    ("I", "line\nbreaks\r\nof\rall kinds", ["x" * 40_000], 0.1 + 0.2),
     ("I" * 900, "#null", [], 0.0),
     *(("J", str(number), ["a"], number / 7) for number in range(20)),
 ]
@@ -32,7 +32,7 @@ def test_csv_export_round_trip(spark, tmp_path):
     exported = export_csv(spark.createDataFrame(ROWS[:3], SCHEMA), str(tmp_path / "csv"))
     literals = ['{"a,b","é\\\\"}', "{" + "x" * 40_000 + "}", "{}"]
     assert_same_rows(exported, [(*row[:2], text, row[3]) for row, text in zip(ROWS, literals)], tolerance=0)
-    assert '" ""quoted"", "' in "".join(file.read_text("utf-8") for file in (tmp_path / "csv").glob("*.csv"))
+    assert '" ""quoted"", "' in "".join(file.read_text("utf-8") for file in (tmp_path / "csv").rglob("*.csv"))
 
 
 def test_json_export_replaces_earlier_documents(spark, tmp_path):
@@ -77,7 +77,7 @@ class TestRevisedTables:
         for token, value in (("first", 1), ("first", 9), ("second", 2)):
             store.commit({"t": rows(a=value)}, token)
         assert_same_rows(store.appended("t"), [("a", 1), ("a", 2)])
-        assert_same_rows(store.latest("t", ["indicator_id"]), [("a", 2)])
+        assert_same_rows(store.latest_by_key("t", ["indicator_id"]), [("a", 2)])
 
     def test_a_failed_update_is_not_seen(self, store, rows):
         store.commit({"t": rows(a=1), "u": rows(a=1)})
