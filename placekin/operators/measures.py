@@ -58,25 +58,40 @@ def _deviations(values: np.ndarray) -> np.ndarray:
     return shifted - filled.sum(axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
 
 
+def _pearson_by_row(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    a, b = _deviations(np.where(np.isnan(b), np.nan, a)), _deviations(np.where(np.isnan(a), np.nan, b))
+    aa, bb, ab = (np.nansum(terms, axis=1) for terms in (a * a, b * b, a * b))
+    varies = np.minimum(aa, bb) > NEGLIGIBLE**2 * ((~np.isnan(a)).sum(axis=1) - 1)
+    return ab / np.sqrt(np.where(varies, aa * bb, np.nan))
+
+
 def pearson(left: np.ndarray, right: np.ndarray, min_count: int) -> np.ndarray:
-    """Like :func:`euclidean` for Pearson's r: 0 below ``min_count`` values, NaN if a side is constant."""
+    """Like :func:`euclidean` for Pearson's r: 0 below ``min_count`` values, NaN if a side is constant.
+
+    This is the innermost work of every score, so the arrays are updated in place.
+    """
     if left.shape[1] < min_count:
         return np.zeros((len(left), left.shape[2], right.shape[2]))
     (x, has_x), (y, has_y) = _zero_filled(_deviations(left)), _zero_filled(_deviations(right))
-    count = np.maximum(_sum_products(has_x, has_y), 1)
-    x_sum, y_sum = _sum_products(x, has_y), _sum_products(has_x, y)
-    x_squares, y_squares = _sum_products(x * x, has_y), _sum_products(has_x, y * y)
-    xx = x_squares - x_sum * x_sum / count
-    yy = y_squares - y_sum * y_sum / count
-    xy = _sum_products(x, y) - x_sum * y_sum / count
-    enough = count >= min_count
-    precise = (xx >= CANCELLED * x_squares) & (yy >= CANCELLED * y_squares)
-    for position, a, b in _vector_pairs(enough & ~precise, left, right):
-        a, b = _deviations(np.where(np.isnan(b), np.nan, a)), _deviations(np.where(np.isnan(a), np.nan, b))
-        xx[position], yy[position], xy[position] = (np.nansum(terms, axis=1) for terms in (a * a, b * b, a * b))
-    varies = np.minimum(xx, yy) > NEGLIGIBLE**2 * (count - 1)
-    r = xy / np.sqrt(np.where(varies, xx * yy, np.nan))
-    return np.where(enough, np.clip(r, -1.0, 1.0), 0.0)
+    count, x_sum, y_sum = _sum_products(has_x, has_y), _sum_products(x, has_y), _sum_products(has_x, y)
+    r = _sum_products(x, y)
+    r *= count
+    r -= x_sum * y_sum
+    surely_varies = (2 * NEGLIGIBLE * left.shape[1]) ** 2
+    precise = np.ones(r.shape, dtype=bool)
+    for total, factors in ((x_sum, (x * x, has_y)), (y_sum, (has_x, y * y))):
+        spread = _sum_products(*factors)
+        spread *= count
+        total *= total
+        spread -= total
+        total *= CANCELLED
+        precise &= (spread > total) & (spread > surely_varies)
+        r /= np.sqrt(np.maximum(spread, surely_varies, out=spread), out=spread)
+    too_short = count < min_count
+    for position, a, b in _vector_pairs(~(too_short | precise), left, right):
+        r[position] = _pearson_by_row(a, b)
+    r[too_short] = 0.0
+    return np.clip(r, -1.0, 1.0, out=r)
 
 
 @dataclass

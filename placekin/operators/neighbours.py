@@ -17,6 +17,10 @@ from placekin.scratch import materialize
 # The cost between the left and right members of a tile; NaN where two cannot be compared.
 Cost = Callable[[Tile], np.ndarray]
 
+# More landmarks allow smaller balls, but every ball needs its own copy of its members' cells.
+MEMBERS_PER_LANDMARK = 1_000
+MIN_LANDMARKS, MAX_LANDMARKS = 32, 1_000
+
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of every group, numbered as ``rank``.
@@ -67,26 +71,24 @@ def _sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandmarkSearch:
-    """An inverted-file search that tunes itself on each group.
+    """A search by random ball cover (Cayton, 2012) that tunes itself on each group.
 
-    About ``sqrt(n)`` members serve as landmarks. Every member is filed under its few nearest
-    landmarks and looks for neighbours only in the file of its nearest one. How many are "few" is
-    measured per group, on trial members whose true neighbours are computed. A group in which that
-    would not halve the work is searched exactly, as is every group of modest size.
+    Some members serve as landmarks, and every member looks for neighbours only in the ball around
+    its nearest landmark. How much of the group a ball must hold is measured on trial members, whose
+    true neighbours are computed. A group in which that would save too little is searched
+    exactly, as is every group of modest size.
 
     Attributes:
         exact_up_to: The group size up to which comparing all pairs is the faster way.
-        recall: The share of the trial members' true neighbours that the search has to reach.
+        recall: The share of the trial members' true neighbours that the balls have to hold.
         n_trials: The number of trial members per group.
-        max_landmarks: The most landmarks per group.
     """
 
     tiling: Tiling
     cost: Cost
-    exact_up_to: int = 50_000
-    recall: float = 0.96
+    exact_up_to: int = 40_000
+    recall: float = 0.94
     n_trials: int = 500
-    max_landmarks: int = 1_000
 
     def nearest(self, cells: DataFrame, count: int, census: DataFrame | None = None) -> DataFrame:
         """Most rows of :func:`nearest`, each with its true cost. ``census`` is as in ``Tiling.within``."""
@@ -101,48 +103,64 @@ class LandmarkSearch:
     def _key(self) -> list[str]:
         return [*self.tiling.group, self.tiling.member]
 
+    @property
+    def _ball(self) -> list[str]:
+        return [*self.tiling.group, "landmark"]
+
     def _search(self, cells: DataFrame, count: int) -> DataFrame:
-        tiling, group = self.tiling, list(self.tiling.group)
+        tiling = self.tiling
         members = materialize(cells.groupBy(self._key).agg(F.count("*").alias("n_cells")), "members")
-        affinities = materialize(self._rank_landmarks(cells, members), "affinities")
-        depths = materialize(self._filing_depths(cells, members, affinities, count), "depths")
-
-        filed = affinities.join(depths, group).where(F.col("rank") <= F.col("depth"))
-        entries = _sides(filed.where(F.col("rank") == 1), filed).select(*self._key, "landmark", "is_left")
-        files = replace(tiling, group=[*group, "landmark"]).between(cells.join(entries, self._key))
-        approximate = _shortlists(files, self.cost, count, for_both_sides=False).drop("landmark")
-        exact = nearest(tiling.within(cells.join(depths, group, "left_anti")), self.cost, count)
+        costs = materialize(self._landmark_costs(cells, members), "landmark-costs")
+        home = F.min(F.struct("cost", "landmark"))["landmark"].alias("landmark")
+        homes = materialize(costs.groupBy(self._key).agg(home), "homes")
+        radii = materialize(self._radii(cells, members, costs, homes, count), "radii")
+
+        seekers = homes.join(radii, self._ball, "left_semi")
+        inside = costs.join(radii, self._ball, "left").where(F.col("cost") <= F.col("radius"))
+        roles = _sides(seekers, inside.select(homes.columns).unionByName(seekers).distinct())
+        balls = replace(tiling, group=self._ball).between(cells.join(roles.hint("shuffle_hash"), self._key))
+        approximate = _shortlists(balls, self.cost, count, for_both_sides=False).drop("landmark")
+        exact = nearest(tiling.within(cells.join(radii, list(tiling.group), "left_anti")), self.cost, count)
         return _merge_shortlists(approximate, tiling, count).unionByName(exact)
 
-    def _rank_landmarks(self, cells: DataFrame, members: DataFrame) -> DataFrame:
-        """Every member's ``rank`` for each ``landmark``. Members with few values make poor landmarks."""
+    def _landmark_costs(self, cells: DataFrame, members: DataFrame) -> DataFrame:
+        """Every member's ``cost`` to each ``landmark`` as a sort key, infinite where there is none."""
         tiling, group, cost = self.tiling, list(self.tiling.group), self.cost
         sizes = members.groupBy(group).agg(F.count("*").alias("size"), F.avg("n_cells").alias("usual_cells"))
+        # A member with few values seems near to all, which makes it a poor landmark.
         preference = [F.col("n_cells") < F.col("usual_cells"), F.xxhash64(F.lit("landmark"), tiling.member)]
-        drawn = first_rows(members.join(sizes, group), group, preference, self.max_landmarks)
-        landmarks = drawn.where(F.col("rank") <= F.sqrt("size"))
+        drawn = first_rows(members.join(sizes, group, "left"), group, preference, MAX_LANDMARKS)
+        landmarks = drawn.where(F.col("rank") <= F.greatest(F.col("size") / MEMBERS_PER_LANDMARK, F.lit(MIN_LANDMARKS)))
 
         def all_costs(tile: Tile) -> Iterator[dict]:
             i, j = np.indices(tile.shape).reshape(2, -1)
             yield tile.name_pairs(i, j) | {"cost": cost(tile).ravel()}
 
         tiles = tiling.between(_sides(cells, cells.join(landmarks, self._key, "left_semi")))
-        ranked = _merge_shortlists(tiles.map(all_costs, "cost double"), tiling, self.max_landmarks)
-        return ranked.select(*self._key, F.col(tiling.partner).alias("landmark"), "rank")
+        key = F.nanvl(order_key("cost"), F.lit(np.inf)).alias("cost")
+        return tiles.map(all_costs, "cost double").select(*self._key, F.col(tiling.partner).alias("landmark"), key)
+
+    def _radii(self, cells: DataFrame, members: DataFrame, costs: DataFrame, homes: DataFrame, count: int) -> DataFrame:
+        """The ``radius`` of every ball, for the groups in which the search pays.
 
-    def _filing_depths(self, cells: DataFrame, members: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
-        """Under how many landmarks a member must be filed, for the groups in which filing pays."""
+        The sorted costs from a landmark to the trial members form a ladder. All balls of a group reach
+        up to the same rung, and so hold about the same share of its members.
+        """
         tiling, group = self.tiling, list(self.tiling.group)
         trials = first_rows(members, group, [F.xxhash64(F.lit("trial"), tiling.member)], self.n_trials)
+        ladder = F.sort_array(F.collect_list("cost")).alias("ladder")
+        ladders = costs.join(trials, self._key, "left_semi").groupBy(self._ball).agg(ladder)
+
         trial_tiles = tiling.between(_sides(cells.join(trials, self._key, "left_semi"), cells))
         truth = _merge_shortlists(_shortlists(trial_tiles, self.cost, count, for_both_sides=False), tiling, count)
-        must_be_filed = truth.join(affinities.where(F.col("rank") == 1), self._key).select(
-            *group, F.col(tiling.partner).alias(tiling.member), "landmark"
-        )
-        depths = (
-            must_be_filed.join(affinities, [*self._key, "landmark"])
+        wanted = truth.join(homes, self._key).select(*self._ball, F.col(tiling.partner).alias(tiling.member))
+        rung = F.size(F.filter("ladder", lambda cost: cost < F.col("cost")))
+        reach = (
+            wanted.join(costs, wanted.columns)
+            .join(ladders, self._ball)
             .groupBy(group)
-            .agg(F.ceil(F.percentile("rank", self.recall)).alias("depth"))
+            .agg(F.ceil(F.percentile(rung, self.recall)).cast("int").alias("rung"))
         )
-        landmarks = affinities.groupBy(group).agg(F.max("rank").alias("n_landmarks"))
-        return depths.join(landmarks, group).where(2 * F.col("depth") < F.col("n_landmarks")).drop("n_landmarks")
+        # The exact search scores a pair once for both members, which is like a ball of half the group.
+        paying = ladders.join(reach, group).where(3 * F.col("rung") < F.size("ladder"))
+        return paying.select(*self._ball, F.get("ladder", "rung").alias("radius"))
