@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
 from placekin.options import PEER_COUNT
@@ -45,7 +46,7 @@ def _rank_by_joins(nodes: DataFrame, damping: float, n_steps: int) -> DataFrame:
             state = materialize(state, "pagerank")
     totals = state.groupBy(PANEL).agg(F.sum("mass").alias("total"))
     centrality = (F.col("mass") / F.col("total")).alias("centrality")
-    return state.join(totals, PANEL, "left").select(*PANEL, "locale", "in_degree", centrality)
+    return lookup(state, totals, PANEL).select(*PANEL, "locale", "in_degree", centrality)
 
 
 def peer_centrality(

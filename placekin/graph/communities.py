@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import per_group, relabel, split_by_size
 from placekin.operators.similarity import both_directions
@@ -63,7 +64,7 @@ def _move_by_joins(links: DataFrame) -> DataFrame:
     """Sweeps in which half the nodes move at once; if all did, neighbours would only trade places."""
     degrees = links.groupBy(NODE).agg(F.sum("weight").alias("degree"))
     totals = links.groupBy(CLASS).agg(F.sum("weight").alias("total"))
-    nodes = materialize(degrees.join(totals, CLASS, "left").withColumn("home", F.col("locale")), "nodes")
+    nodes = materialize(lookup(degrees, totals, CLASS).withColumn("home", F.col("locale")), "nodes")
     outward = links.where(F.col("locale") != F.col("comp_locale"))
     at_home = F.col("community_id") == F.col("home")
     others_volume = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
@@ -78,7 +79,7 @@ def _move_by_joins(links: DataFrame) -> DataFrame:
         )
         volumes = nodes.groupBy(*CLASS, F.col("home").alias("community_id")).agg(F.sum("degree").alias("volume"))
         has_turn = (F.xxhash64("locale", F.lit(sweep // 2)) < 0) == F.lit(sweep % 2 == 0)
-        options = pulls.join(volumes, COMMUNITY, "left").join(nodes, NODE, "left").where(has_turn | at_home)
+        options = lookup(pulls, volumes, COMMUNITY).join(nodes, NODE, "left").where(has_turn | at_home)
         best = F.max(F.struct(gain, at_home, "community_id"))["community_id"].alias("home")
         nodes = materialize(options.groupBy(*NODE, "degree", "total").agg(best), "nodes")
     return nodes.select(*CLASS, F.col("locale").alias("old"), F.col("home").alias("new"))
@@ -114,5 +115,5 @@ def find_communities(
         links = _merge_parallel(relabel(large, CLASS, moves, "locale", "comp_locale"))
 
     summaries = members.groupBy(COMMUNITY).agg(F.min("locale").alias("first"), F.count("*").alias("community_size"))
-    named = members.join(summaries, COMMUNITY, "left")
+    named = lookup(members, summaries, COMMUNITY)
     return named.select("locale", "locale_class", F.col("first").alias("community_id"), "community_size")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.joins import lookup
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
 from placekin.operators.tile import Labels
 from placekin.options import ORDER_SCALE
@@ -77,7 +78,7 @@ def _safe_merges(links: DataFrame) -> DataFrame:
     votes = materialize(choices.groupBy(*PANEL, "choice").agg(F.count_if("untied").alias("votes")), "votes")
     firsts = votes.groupBy(PANEL).agg(F.min("choice").alias("first"))
     early = (F.col("votes") == 2) & (F.col("choice.level") > F.col("first.level"))
-    chosen = votes.join(firsts, PANEL, "left").where(early | (F.col("choice") == F.col("first")))
+    chosen = lookup(votes, firsts, PANEL).where(early | (F.col("choice") == F.col("first")))
     return chosen.select(*PANEL, *(f"choice.{name}" for name in MERGE), early.alias("early"))
 
 
@@ -86,8 +87,8 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     halves = F.explode(F.array("left_cluster", "right_cluster"))
     for side in SIDES:
         unchanged = F.struct(F.col(f"{side}_cluster").alias("cluster"), F.col(f"{side}_size").alias("size"))
-        lookup = merges.select(*PANEL, merged.alias(side), halves.alias(f"{side}_cluster"))
-        links = links.join(lookup, [*PANEL, f"{side}_cluster"], "left").withColumn(side, F.coalesce(side, unchanged))
+        renames = merges.select(*PANEL, merged.alias(side), halves.alias(f"{side}_cluster"))
+        links = links.join(renames, [*PANEL, f"{side}_cluster"], "left").withColumn(side, F.coalesce(side, unchanged))
     ends = zip(SIDES, (F.least(*SIDES), F.greatest(*SIDES)))
     return (
         links.where(F.col("left.cluster") != F.col("right.cluster"))

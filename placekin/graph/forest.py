@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.joins import lookup
 from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, relabel, split_by_size
 from placekin.operators.peers import mutual_peers, score_cost
@@ -78,7 +79,7 @@ def _forest_by_joins(edges: DataFrame) -> DataFrame:
         edges = relabel(edges, PANEL, roots, "tree", "comp_tree").where(F.col("tree") != F.col("comp_tree"))
         edges = materialize(edges, "open-edges")
     names = forest[0].groupBy(*PANEL, "tree").agg(F.min("locale").alias("tree_id"))
-    return forest[0].join(names, [*PANEL, "tree"], "left").drop("tree")
+    return lookup(forest[0], names, [*PANEL, "tree"]).drop("tree")
 
 
 def spanning_forest(edges: DataFrame, max_edges: int = MAX_TASK_ROWS) -> DataFrame:
@@ -124,4 +125,4 @@ def peer_groups(places: DataFrame, peers: DataFrame, max_edges: int = MAX_TASK_R
     labels = labels.unionByName(places.select(*PLACE, F.col("locale").alias("group_id")))
     members = materialize(labels.groupBy(PLACE).agg(F.min("group_id").alias("group_id")), "group-members")
     sizes = members.groupBy("indicator_id", "group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, ["indicator_id", "group_id"], "left").select(*PLACE, "group_id", "group_size")
+    return lookup(members, sizes, ["indicator_id", "group_id"]).select(*PLACE, "group_id", "group_size")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.joins import lookup
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
 from placekin.operators.neighbours import first_rows
 from placekin.operators.similarity import both_directions
@@ -73,7 +74,7 @@ def _best_swaps(costs: DataFrame, places: DataFrame, chosen: DataFrame, count: i
         for s in slots
     ]
     best_swap = F.min(F.array_min(F.array(swaps))).alias("swap")
-    best = savings.join(totals, PANEL, "left").groupBy(*PANEL, "now").agg(best_swap)
+    best = lookup(savings, totals, PANEL).groupBy(*PANEL, "now").agg(best_swap)
     worthwhile = best.where(F.col("swap.total") < (1 - MIN_SAVING) * F.col("now"))
     return worthwhile.select(*PANEL, "swap.slot", "swap.candidate")
 
@@ -81,7 +82,7 @@ def _best_swaps(costs: DataFrame, places: DataFrame, chosen: DataFrame, count: i
 def _choose_by_joins(scores: DataFrame, count: int) -> DataFrame:
     is_self = F.col("locale") == F.col("comp_locale")
     penalties = scores.groupBy(PANEL).agg((1 + F.max(F.nanvl("weighted_distance", F.lit(0.0)))).alias("penalty"))
-    places = materialize(scores.where(is_self).select(*PANEL, "locale").join(penalties, PANEL, "left"), "places")
+    places = materialize(lookup(scores.where(is_self).select(*PANEL, "locale"), penalties, PANEL), "places")
     costs = (
         both_directions(scores)
         .withColumn("cost", F.when(is_self, 0.0).otherwise(F.col("weighted_distance")))
@@ -102,7 +103,7 @@ def _choose_by_joins(scores: DataFrame, count: int) -> DataFrame:
             swapped.select(*PANEL, "slot", F.coalesce("candidate", "comp_locale").alias("comp_locale")), "chosen"
         )
 
-    offers = places.join(chosen, PANEL).join(costs, [*PANEL, "locale", "comp_locale"], "left")
+    offers = lookup(places, chosen, PANEL, "inner").join(costs, [*PANEL, "locale", "comp_locale"], "left")
     offer = F.struct(~is_self, order_key("cost"), F.col("comp_locale").alias("representative"), "cost")
     priced = offers.withColumn("cost", F.coalesce("cost", "penalty"))
     best = priced.groupBy(*PANEL, "locale").agg(F.min(offer).alias("offer"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.joins import lookup
 from placekin.models.features import MIN_SHRINKAGE, dense_matrix, profile_entries, split_by_shape
 from placekin.operators.groups import MAX_TASK_ROWS, per_group
 from placekin.operators.neighbours import first_rows
@@ -77,14 +78,14 @@ def _distances_to_means(entries: DataFrame, labels: DataFrame) -> DataFrame:
     mean = F.coalesce(F.col("total") / F.col("size"), F.lit(0.0))
     matters = F.abs(mean) > NEGLIGIBLE**1.5
     centres = (
-        sums.join(sizes, CLUSTER, "left")
+        lookup(sums, sizes, CLUSTER)
         .groupBy(sizes.columns)
         .agg(F.sum(mean**2).alias("length"), F.count_if(matters).alias("support"))
     )
     # In the features that a place lacks, it is as far from a mean as the mean is from 0.
     lacking = F.when(F.count_if(matters) < F.col("support"), F.col("length") - F.sum(mean**2))
     return (
-        entries.join(centres, CLASS, "left")
+        lookup(entries, centres, CLASS)
         .join(sums, [*CLUSTER, "feature"], "left")
         .groupBy("locale", *centres.columns)
         .agg((F.sum((F.col("value") - mean) ** 2) + F.greatest(lacking, F.lit(0.0))).alias("squared"))

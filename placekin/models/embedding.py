@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.models.features import dense_matrix, profile_entries, split_by_shape
 from placekin.operators.groups import MAX_TASK_ROWS, per_group
 from placekin.options import NEGLIGIBLE
@@ -54,7 +55,7 @@ def _orthonormalise(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     def coordinate(weights: Column) -> Column:
         return sum((part - F.col("mean")[index]) * weights[index] for index, part in enumerate(parts))
 
-    rotated = vectors.join(bases, CLASS, "left").select(*MEMBER, F.transform("weights", coordinate).alias("vector"))
+    rotated = lookup(vectors, bases, CLASS).select(*MEMBER, F.transform("weights", coordinate).alias("vector"))
     return rotated, bases.select(*CLASS, "lengths")
 
 
@@ -71,7 +72,7 @@ def _total_variance(entries: DataFrame) -> DataFrame:
     )
     from_gaps = F.col("mean") ** 2 * (1 - F.col("filled") / F.col("size"))
     spread = F.sum(F.col("filled") * (F.col("variance") + from_gaps))
-    return features.join(sizes, CLASS, "left").groupBy(CLASS).agg(spread.alias("total"))
+    return lookup(features, sizes, CLASS).groupBy(CLASS).agg(spread.alias("total"))
 
 
 def _embed_by_joins(entries: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _embed_by_joins(entries: DataFrame) -> DataFrame:
     for index, axis in enumerate(AXES):
         variance = F.when(F.col("lengths")[index] >= NEGLIGIBLE, F.col("lengths")[index])
         columns |= {axis: F.col("vector")[index] * F.sqrt(variance), f"{axis}_share": F.try_divide(variance, "total")}
-    placed = vectors.join(lengths, CLASS, "left").join(_total_variance(entries), CLASS, "left")
+    placed = lookup(lookup(vectors, lengths, CLASS), _total_variance(entries), CLASS)
     return placed.withColumns(columns).select(*MEMBER, *columns).fillna(0.0)
 
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_groups
 from placekin.operators.tile import Labels
 from placekin.schema import CLASS
@@ -54,6 +55,6 @@ def split_by_shape(entries: DataFrame, max_values: int = MAX_TASK_ROWS) -> tuple
         if others is None or foldable.isEmpty():
             return fitting, others
         slice_no = F.pmod(F.xxhash64("feature", "n_features"), F.ceil(n_values / max_values))
-        slices = entries.join(foldable, CLASS).select(*ENTRY, slice_no.alias("slice"))
+        slices = lookup(entries, foldable, CLASS, "inner").select(*ENTRY, slice_no.alias("slice"))
         folded = per_group(slices, [*CLASS, "slice"], _fold, "locale string, feature string, value double")
-        entries = entries.join(foldable, CLASS, "left_anti").unionByName(folded.drop("slice"))
+        entries = lookup(entries, foldable, CLASS, "left_anti").unionByName(folded.drop("slice"))

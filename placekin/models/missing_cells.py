@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.schema import CELL, CROSS_SECTION, PLACE, SERIES
 from placekin.scratch import materialize
 
@@ -31,7 +32,7 @@ def is_held_out() -> Column:
 
 def _with_effects(cells: DataFrame, sums: dict[str, DataFrame], leave_own_out: bool) -> DataFrame:
     for scope, key in SCOPES.items():
-        cells = cells.join(sums[scope], key, "left").fillna(0, [f"{scope}_count", f"{scope}_total"])
+        cells = lookup(cells, sums[scope], key).fillna(0, [f"{scope}_count", f"{scope}_total"])
     own_count, own_total = (1, F.col("zscore")) if leave_own_out else (0, 0.0)
 
     def shrunk_mean(scope: str, around: Column) -> Column:
@@ -75,7 +76,7 @@ class MissingCellModel:
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add the place's mean training z-score as ``baseline``, and the model's ``predicted``."""
-        known = _with_effects(cells, self.sums, leave_own_out=False).join(self.weights, "indicator_id", "left")
+        known = lookup(_with_effects(cells, self.sums, leave_own_out=False), self.weights, ["indicator_id"])
         baseline = F.coalesce(F.try_divide("place_total", "place_count"), F.lit(0.0))
         predicted = F.col("level") + F.col("series_weight") * F.col("series") + F.col("period_weight") * F.col("period")
         return known.fillna(PRIOR).select(*cells.columns, baseline.alias("baseline"), predicted.alias("predicted"))
@@ -91,7 +92,7 @@ def absent_cells(cells: DataFrame) -> DataFrame:
     blocks = places.groupBy("indicator_id").agg(F.ceil(F.count("*") / GRID_BLOCK).alias("n_blocks"))
     own_block = F.pmod(F.xxhash64("locale"), F.col("n_blocks")).alias("block")
     each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    places = places.join(blocks, "indicator_id", "left").select(*PLACE, own_block)
-    sections = sections.join(blocks, "indicator_id", "left").select(*CROSS_SECTION, each_block)
+    places = lookup(places, blocks, ["indicator_id"]).select(*PLACE, own_block)
+    sections = lookup(sections, blocks, ["indicator_id"]).select(*CROSS_SECTION, each_block)
     grid = sections.join(places.hint("shuffle_hash"), ["indicator_id", "block"]).select(CELL)
     return grid.join(cells.select(CELL).hint("shuffle_hash"), CELL, "left_anti")

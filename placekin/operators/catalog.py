@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import clean_dimension, dataset_id, locale_class, parent_locale, study_id
 from placekin.functions.numbers import is_finite
 from placekin.functions.text import is_filled, null_if_empty
+from placekin.joins import lookup
 from placekin.operators.cells import has_keys, scorable, usable, with_locale_class
 from placekin.options import NATIONAL_LOCALE
 from placekin.schema import CELL, PANEL, PLACE, SERIES
@@ -82,7 +83,7 @@ def dimension_directory(observations: DataFrame) -> DataFrame:
         .agg(clean_dimension("dimension_id").alias("clean_dimension"), F.count("*").alias("n_rows"))
     )
     variants = dimensions.groupBy("indicator_id", "clean_dimension").agg(F.count("*").alias("n_variants"))
-    return dimensions.join(variants, ["indicator_id", "clean_dimension"], "left").select(
+    return lookup(dimensions, variants, ["indicator_id", "clean_dimension"]).select(
         "indicator_id",
         "dimension_id",
         study_id("dimension_id").alias("study_id"),

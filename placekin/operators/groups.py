@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placekin.joins import lookup
 from placekin.scratch import materialize
 
 # The most rows of one group that a single task is given.
@@ -19,7 +20,7 @@ def split_groups(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFra
     if chosen.isEmpty():
         return rows, None
     chosen = materialize(chosen, "groups")
-    return rows.join(chosen, chosen.columns, "left_anti"), rows.join(chosen, chosen.columns, "left_semi")
+    return lookup(rows, chosen, chosen.columns, "left_anti"), lookup(rows, chosen, chosen.columns, "left_semi")
 
 
 def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -51,7 +52,7 @@ def per_group(
 def relabel(rows: DataFrame, group: Sequence[str], mapping: DataFrame, *columns: str) -> DataFrame:
     """Replace the labels in ``columns`` by a per-group ``mapping`` from ``old`` to ``new``; others stay."""
     for column in columns:
-        lookup = mapping.select(*group, F.col("old").alias(column), F.col("new").alias("replacement"))
-        replaced = rows.join(lookup, [*group, column], "left").withColumn(column, F.coalesce("replacement", column))
+        renames = mapping.select(*group, F.col("old").alias(column), F.col("new").alias("replacement"))
+        replaced = rows.join(renames, [*group, column], "left").withColumn(column, F.coalesce("replacement", column))
         rows = replaced.select(rows.columns)
     return rows

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
+from placekin.joins import lookup
 from placekin.scratch import materialize
 
 # The longest list of indicators that is handed to a scan as a filter.
@@ -34,8 +35,7 @@ def _divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, D
         is_listed = F.col("indicator_id").isin(listed)
         return rows.where(is_listed), rows.where(~is_listed)
     indicators = materialize(indicators, "indicators")
-    inside, outside = (rows.join(indicators, "indicator_id", how) for how in ("left_semi", "left_anti"))
-    return inside.select(rows.columns), outside.select(rows.columns)
+    return tuple(lookup(rows, indicators, ["indicator_id"], how) for how in ("left_semi", "left_anti"))
 
 
 def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ class Share:
             whole = Window.partitionBy(F.xxhash64(*group), *group)
             return cells.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
         figures = cells.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return cells.join(figures, list(group), "left")
+        return lookup(cells, figures, group)
 
 
 def split_by_volume(rows: DataFrame, census: DataFrame, max_rows: int = MAX_ORDINARY_ROWS) -> list[Share]:

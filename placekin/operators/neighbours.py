@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.joins import lookup
 from placekin.operators.groups import split_groups
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles, Tiling
@@ -115,12 +116,12 @@ class LandmarkSearch:
         homes = materialize(costs.groupBy(self._key).agg(home), "homes")
         radii = materialize(self._radii(cells, members, costs, homes, count), "radii")
 
-        seekers = homes.join(radii, self._ball, "left_semi")
-        inside = costs.join(radii, self._ball, "left").where(F.col("cost") <= F.col("radius"))
+        seekers = lookup(homes, radii, self._ball, "left_semi")
+        inside = lookup(costs, radii, self._ball).where(F.col("cost") <= F.col("radius"))
         roles = _sides(seekers, inside.select(homes.columns).unionByName(seekers).distinct())
         balls = replace(tiling, group=self._ball).between(cells.join(roles.hint("shuffle_hash"), self._key))
         approximate = _shortlists(balls, self.cost, count, for_both_sides=False).drop("landmark")
-        exact = nearest(tiling.within(cells.join(radii, list(tiling.group), "left_anti")), self.cost, count)
+        exact = nearest(tiling.within(lookup(cells, radii, tiling.group, "left_anti")), self.cost, count)
         return _merge_shortlists(approximate, tiling, count).unionByName(exact)
 
     def _landmark_costs(self, cells: DataFrame, members: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ class LandmarkSearch:
         sizes = members.groupBy(group).agg(F.count("*").alias("size"), F.avg("n_cells").alias("usual_cells"))
         # A member with few values seems near to all, which makes it a poor landmark.
         preference = [F.col("n_cells") < F.col("usual_cells"), F.xxhash64(F.lit("landmark"), tiling.member)]
-        drawn = first_rows(members.join(sizes, group, "left"), group, preference, MAX_LANDMARKS)
+        drawn = first_rows(lookup(members, sizes, group), group, preference, MAX_LANDMARKS)
         landmarks = drawn.where(F.col("rank") <= F.greatest(F.col("size") / MEMBERS_PER_LANDMARK, F.lit(MIN_LANDMARKS)))
 
         def all_costs(tile: Tile) -> Iterator[dict]:

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placekin.joins import lookup
 from placekin.operators.groups import MAX_TASK_ROWS
 from placekin.scratch import materialize
 
@@ -77,7 +78,7 @@ class GroupOrder:
         standing = self.with_standing(rows, column)
         middle = standing.where(2 * F.greatest("n_below", "n_above") <= F.col("group_size"))
         medians = middle.groupBy(*self.group, "group_size").agg((F.min(column) / 2 + F.max(column) / 2).alias(name))
-        return rows.join(medians, list(self.group), "left")
+        return lookup(rows, medians, self.group)
 
     def _banded(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``band``, rising with the value. A frequent value is a cut, whose own band is salted."""
@@ -90,4 +91,4 @@ class GroupOrder:
         band = 2 * F.size(F.filter("cuts", lambda cut: cut < F.col(column))) + on_cut.cast("int")
         salt = F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), self.n_bands)).otherwise(0)
         placement = {"band": F.coalesce(band, F.lit(0)), "salt": salt}
-        return materialize(rows.join(cuts, list(self.group), "left").withColumns(placement).drop("cuts"), "bands")
+        return materialize(lookup(rows, cuts, self.group).withColumns(placement).drop("cuts"), "bands")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import exact_mean
+from placekin.joins import lookup
 from placekin.operators.cells import merge_repeats, scorable
 from placekin.operators.indicators import MAX_ORDINARY_ROWS, Share, split_by_volume
 from placekin.options import DEFAULT_SCORING, ScoringOptions
@@ -25,7 +26,7 @@ def cross_section_stats(rows: DataFrame, count_as: str = "n_locales") -> DataFra
 
 def attach_stats(cells: DataFrame) -> DataFrame:
     """Give every cell the statistics of its cross-section."""
-    return cells.join(cross_section_stats(cells), CROSS_SECTION, "left")
+    return lookup(cells, cross_section_stats(cells), CROSS_SECTION)
 
 
 def _is_flat() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import parent_locale
 from placekin.functions.numbers import exact_mean, order_key
+from placekin.joins import lookup
 from placekin.operators.cells import drop_national, local_cells, scorable, with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS
 from placekin.operators.ordering import GroupOrder
@@ -53,16 +54,12 @@ def compare_with_nation(cells: DataFrame, national_locale: str = NATIONAL_LOCALE
     """Every local cell with its difference from, and ratio to, the national cell if there is one."""
     value, national = F.col("value"), F.col("national_value")
     nation = cells.where(F.col("locale") == national_locale).select(*CROSS_SECTION, value.alias("national_value"))
-    return (
-        drop_national(cells, national_locale)
-        .join(nation, CROSS_SECTION, "left")
-        .select(
-            *CELL,
-            value,
-            national,
-            (value - national).alias("difference"),
-            F.when(F.abs(national) > NEGLIGIBLE, value / national).alias("ratio"),
-        )
+    return lookup(drop_national(cells, national_locale), nation, CROSS_SECTION).select(
+        *CELL,
+        value,
+        national,
+        (value - national).alias("difference"),
+        F.when(F.abs(national) > NEGLIGIBLE, value / national).alias("ratio"),
     )
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
+from placekin.joins import lookup
 from placekin.operators.tile import ROW_CODES, Tile, pack_blocks
 from placekin.scratch import materialize
 
@@ -69,7 +70,7 @@ class Tiling:
         """
         counts = self._block_counts(cells if census is None else census, n_blocks=F.lit(True))
         n_blocks = F.coalesce("n_blocks", F.lit(1))
-        return self._pack(cells.join(counts, list(self.group), "left"), self._block(n_blocks), F.lit(0), n_blocks - 1)
+        return self._pack(lookup(cells, counts, self.group), self._block(n_blocks), F.lit(0), n_blocks - 1)
 
     def between(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
         """Tiles that pair the members whose cells have ``is_left`` set with those of the other cells."""
@@ -77,7 +78,7 @@ class Tiling:
         counts = self._block_counts(cells if census is None else census, n_left=is_left, n_right=~is_left)
         n_left, n_right = F.coalesce("n_left", F.lit(1)), F.coalesce("n_right", F.lit(1))
         return self._pack(
-            cells.join(counts, list(self.group), "left"),
+            lookup(cells, counts, self.group),
             block=F.when(is_left, -1 - self._block(n_left)).otherwise(self._block(n_right)),
             first_partner=F.when(is_left, 0).otherwise(-n_left),
             last_partner=F.when(is_left, n_right - 1).otherwise(-1),
@@ -136,7 +137,7 @@ class Tiling:
 
         keys = [*self.group, *PLACEMENT]
         placed = cells.withColumns(dict(zip(PLACEMENT, (block, first_partner, last_partner))))
-        blocks = placed.select(*keys, self.member, *self.axes, self.value).groupBy(keys)
+        blocks = placed.select(*keys, self.member, *self.axes, self.value).groupBy(F.xxhash64(*keys), *keys)
         return Tiles(self, blocks.applyInArrow(pack, self._block_schema(cells)))
 
     def _placed(self, blocks: pa.Table, rows: pa.Table, numbers: range, partners: range) -> pa.Table:
@@ -173,7 +174,7 @@ class Tiles:
 
     def with_context(self, context: DataFrame, on: Sequence[str]) -> Self:
         """Hand every tile the one row of ``context`` that matches its group, as ``Tile.context``."""
-        return replace(self, blocks=self.blocks.join(context, list(on), "left"))
+        return replace(self, blocks=lookup(self.blocks, context, on))
 
     def map(self, function: TileFunction, columns: str) -> DataFrame:
         """Run ``function`` on every tile.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import name_stem
 from placekin.functions.numbers import WHOLE_NUMBER, parse_decimal
 from placekin.functions.text import csv_fields, is_blank, null_if_empty
+from placekin.joins import lookup
 from placekin.operators.cells import reject_reason
 from placekin.scratch import materialize
 
@@ -57,7 +58,7 @@ class CsvFeed:
         first = F.min(F.struct("position", "line_text")).alias("first")
         firsts = placed.where(F.col("split_start") == 0).groupBy("source_file", "file_id").agg(first)
         headers = firsts.select("source_file", "file_id", F.col("first.line_text").alias("header"))
-        marked = placed.join(firsts.select("source_file", "first"), "source_file", "left")
+        marked = lookup(placed, firsts.select("source_file", "first"), ["source_file"])
         body = marked.where(F.col("position") != F.col("first.position")).select("source_file", "file_id", "line_text")
         return cls("source_file", _named(headers, listing, F.col("source_file")).drop("file_id"), body)
 
@@ -69,7 +70,7 @@ class CsvFeed:
         """The lines that are not blank, with ``fields`` null unless they match the header's ``names``."""
         split = self.body.where(~is_blank("line_text")).withColumn("fields", csv_fields(F.col("line_text")))
         matching = F.when(F.array_size("fields") == F.array_size("names"), F.col("fields"))
-        return split.join(self._column_names(), self.file_key, "left").withColumn("fields", matching)
+        return lookup(split, self._column_names(), [self.file_key]).withColumn("fields", matching)
 
     def parse(self) -> DataFrame:
         """Add the five typed fields and ``reject_reason`` to every line that is not blank.

@@ -9,6 +9,7 @@ from placekin.config import JobConfig
 from placekin.jobs.adjacency import adjacency_rows, parse_csv_files
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
+from placekin.joins import lookup
 from placekin.operators.cells import accepted, rejected, usable
 from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
@@ -86,8 +87,7 @@ class SimilarityRefresh(IndicatorRefresh):
         if self.listing is not None:
             files = with_file_time(rows.select("indicator_id", "file_id").distinct(), self.listing)
             days = files.groupBy("indicator_id").agg(F.to_date(F.max("last_modified")).alias("data_day"))
-            scores = tables[SCORES_TABLE]
-            tables[SCORES_TABLE] = scores.join(days, "indicator_id", "left").select(*scores.columns, "data_day")
+            tables[SCORES_TABLE] = lookup(tables[SCORES_TABLE], days, ["indicator_id"])
         return tables
 
 
@@ -120,8 +120,7 @@ class AdjacencyRefresh(IndicatorRefresh):
     def compute(self, rows: DataFrame) -> dict[str, DataFrame]:
         scores = adjacency_rows(rows, self.config)
         files = rows.groupBy("indicator_id").agg(F.count_distinct("source_file").alias("n_files"))
-        counted = scores.join(self.result_ids(files), ["indicator_id", "ref_location"], "left")
-        return {ADJACENCY_TABLE: counted.select(*scores.columns, "n_files")}
+        return {ADJACENCY_TABLE: lookup(scores, self.result_ids(files), ["indicator_id", "ref_location"])}
 
     def result_ids(self, indicators: DataFrame) -> DataFrame:
         return tag_with_locale(indicators, self.config.output.reference_locale)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
+from placekin.joins import lookup
 from placekin.operators.peers import by_peer_rank, rank_peers
 from placekin.options import PEER_COUNT
 from placekin.schema import PLACE
@@ -28,7 +29,7 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     lists = entries.groupBy(PLACE).agg(by_peer_rank("comp_locale", "weighted_distance").alias("peers"))
     wanted = F.slice("peers", 1, F.least("peer_count", F.size("peers")))
     answers = questions.join(lists, PLACE).withColumn("peers", wanted)
-    return requests.join(answers, question, "left").select(
+    return lookup(requests, answers, question).select(
         "request_id",
         F.when(~valid, "invalid").when(F.isnull("peers"), "unknown").otherwise("ok").alias("status"),
         F.coalesce("peers.comp_locale", F.array().cast("array<string>")).alias("peer_locales"),
