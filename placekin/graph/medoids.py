@@ -103,7 +103,8 @@ def _choose_by_joins(scores: DataFrame, count: int) -> DataFrame:
             swapped.select(*PANEL, "slot", F.coalesce("candidate", "comp_locale").alias("comp_locale")), "chosen"
         )
 
-    offers = lookup(places, chosen, PANEL, "inner").join(costs, [*PANEL, "locale", "comp_locale"], "left")
+    known = costs.join(chosen, [*PANEL, "comp_locale"], "left_semi")
+    offers = lookup(places, chosen, PANEL, "inner").join(known, [*PANEL, "locale", "comp_locale"], "left")
     offer = F.struct(~is_self, order_key("cost"), F.col("comp_locale").alias("representative"), "cost")
     priced = offers.withColumn("cost", F.coalesce("cost", "penalty"))
     best = priced.groupBy(*PANEL, "locale").agg(F.min(offer).alias("offer"))
