@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.joins import lookup
+from placekin.operators.blocks import Labels
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
-from placekin.operators.tile import Labels
 from placekin.options import ORDER_SCALE
 from placekin.schema import PANEL
 from placekin.scratch import materialize

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.joins import lookup
+from placekin.operators.blocks import Labels
 from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, relabel, split_by_size
 from placekin.operators.peers import mutual_peers, score_cost
 from placekin.operators.similarity import in_code_order
-from placekin.operators.tile import Labels, Tile
+from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, ORDER_SCALE, ScoringOptions
 from placekin.schema import PAIR, PANEL, PLACE

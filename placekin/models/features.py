@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
+from placekin.operators.blocks import Labels
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_groups
-from placekin.operators.tile import Labels
 from placekin.schema import CLASS
 from placekin.scratch import materialize
 

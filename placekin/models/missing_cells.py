@@ -95,4 +95,4 @@ def absent_cells(cells: DataFrame) -> DataFrame:
     places = lookup(places, blocks, ["indicator_id"]).select(*PLACE, own_block)
     sections = lookup(sections, blocks, ["indicator_id"]).select(*CROSS_SECTION, each_block)
     grid = sections.join(places.hint("shuffle_hash"), ["indicator_id", "block"]).select(CELL)
-    return grid.join(cells.select(CELL).hint("shuffle_hash"), CELL, "left_anti")
+    return grid.join(cells.select(CELL).hint("merge"), CELL, "left_anti")

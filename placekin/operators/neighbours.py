@@ -11,7 +11,7 @@ from placekin.functions.numbers import order_key
 from placekin.joins import lookup
 from placekin.operators.groups import split_groups
 from placekin.operators.tile import Tile
-from placekin.operators.tiling import Tiles, Tiling
+from placekin.operators.tiling import CENSUS_ERROR, Tiles, Tiling
 from placekin.options import ORDER_SCALE
 from placekin.scratch import materialize
 
@@ -95,7 +95,7 @@ class LandmarkSearch:
         """Most rows of :func:`nearest`, each with its true cost. ``census`` is as in ``Tiling.within``."""
         tiling = self.tiling
         census = cells if census is None else census
-        sizes = census.groupBy(*tiling.group).agg(F.approx_count_distinct(tiling.member, 0.13).alias("size"))
+        sizes = census.groupBy(*tiling.group).agg(F.approx_count_distinct(tiling.member, CENSUS_ERROR).alias("size"))
         small, large = split_groups(cells, sizes.where(F.col("size") > self.exact_up_to).drop("size"))
         found = nearest(tiling.within(small, census), self.cost, count)
         return found if large is None else found.unionByName(self._search(materialize(large, "large-groups"), count))

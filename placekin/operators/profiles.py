@@ -43,7 +43,7 @@ def correlate_measures(standardised: DataFrame, min_cells: int = 5) -> DataFrame
     cells = standardised.withColumn("dataset", dataset_id("indicator_id")).select(*match, "indicator_id", "zscore")
     others = cells.withColumnsRenamed({"indicator_id": "comp_indicator_id", "zscore": "comp_zscore"})
     return (
-        cells.join(others.hint("shuffle_hash"), match)
+        cells.join(others.hint("merge"), match)
         .where(F.col("indicator_id") < F.col("comp_indicator_id"))
         .groupBy("indicator_id", "comp_indicator_id", locale_class("locale").alias("locale_class"))
         .agg(F.count("*").alias("n_cells"), correlation("zscore", "comp_zscore").alias("correlation"))

@@ -55,7 +55,7 @@ BATCH_BYTES = 8 << 20
 def share_tiles(share: Share, options: ScoringOptions, tiling: Tiling = PANEL_TILING) -> Tiles:
     """Standardise some indicators and lay them out for comparing all places of one kind."""
     cells = standardise(share, options)
-    return tiling.of_small_groups(cells) if share.ordinary else tiling.within(cells, with_locale_class(share.rows))
+    return tiling.within_small(cells) if share.ordinary else tiling.within(cells, with_locale_class(share.rows))
 
 
 def panel_tiles(
@@ -225,7 +225,7 @@ def scores_of_locale(
     def lay_out(share: Share) -> Tiles:
         cells = take_sides(standardise(share, options))
         if share.ordinary:
-            return tiling.of_small_groups(cells)
+            return tiling.between_small(cells)
         return tiling.between(cells, take_sides(with_locale_class(share.rows)))
 
     tiles = reduce(Tiles.union, map(lay_out, scoring_shares(observations, options, max_ordinary_rows)))

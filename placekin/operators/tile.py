@@ -1,82 +1,17 @@
 """Two blocks of members inside a task, as matrices with the same rows."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from placekin.operators.blocks import Block, Labels, distinct_rows
+
 # The number of matrix entries that one step of a comparison works on; small enough to stay in cache.
 STEP_VALUES = 65_536
-# The column of a packed block that gives every matrix row its label on each axis.
-ROW_CODES = "row_codes"
-
-
-class Labels(NamedTuple):
-    """A text column as its distinct ``names``, in code point order, and every row's index in them."""
-
-    names: pa.Array
-    codes: np.ndarray
-
-    @classmethod
-    def of(cls, *columns: pa.Array | pa.ChunkedArray) -> Self:
-        """Encode the given columns as if they stood below each other."""
-        chunks = [chunk for column in columns for chunk in getattr(column, "chunks", [column])]
-        encoded = pa.concat_arrays(chunks).dictionary_encode()
-        position = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
-        return cls(encoded.dictionary.sort(), position[encoded.indices.to_numpy()])
-
-    def only(self, rows: np.ndarray) -> Self:
-        """The rows where ``rows`` is true, without the names that none of them has."""
-        codes = self.codes[rows]
-        in_use = np.bincount(codes, minlength=len(self.names)) > 0
-        return self._replace(names=self.names.filter(in_use), codes=in_use.cumsum()[codes] - 1)
-
-
-def _combinations(axes: Sequence[Labels]) -> tuple[list[Labels], np.ndarray]:
-    """The distinct combinations of the axes' labels, and the combination of every input row."""
-    shape = [len(axis.names) for axis in axes]
-    distinct, rows = np.unique(np.ravel_multi_index([axis.codes for axis in axes], shape), return_inverse=True)
-    return [Labels(axis.names, codes) for axis, codes in zip(axes, np.unravel_index(distinct, shape))], rows
-
-
-def _stacked(names: pa.ChunkedArray, codes: Sequence[np.ndarray]) -> Labels:
-    """The row labels of one or two blocks below each other, from each block's own names and codes."""
-    merged = Labels.of(pc.list_flatten(names))
-    translations = np.split(merged.codes, [len(names[0])])
-    return Labels(merged.names, np.concatenate([translation[own] for translation, own in zip(translations, codes)]))
-
-
-def pack_blocks(
-    cells: pa.Table, member: str, axes: Sequence[str], value: str, count_blocks: Callable[[int, int], int]
-) -> pa.Table:
-    """One row per block: its cells as a matrix with NaN for gaps, and the labels of the rows and columns.
-
-    Args:
-        count_blocks: How many blocks to make, given the number of members and of matrix rows.
-    """
-    members, values = Labels.of(cells[member]), cells[value].to_numpy()
-    row_labels, rows = _combinations([Labels.of(cells[axis]) for axis in axes])
-    n_blocks = count_blocks(len(members.names), rows.max() + 1)
-    columns, block_of_cell = np.divmod(members.codes, n_blocks)
-    blocks = []
-    for block in range(n_blocks):
-        inside, names = block_of_cell == block, members.names[block::n_blocks]
-        used = np.bincount(rows[inside], minlength=rows.max() + 1) > 0
-        matrix = np.full((used.sum(), len(names)), np.nan)
-        matrix[used.cumsum()[rows[inside]] - 1, columns[inside]] = values[inside]
-        labels = [axis.only(used) for axis in row_labels]
-        lists = {member: names} | {axis: own.names for axis, own in zip(axes, labels)}
-        arrays = {ROW_CODES: np.array([own.codes for own in labels], dtype=np.int32), value: matrix}
-        blocks.append(
-            pa.record_batch(
-                {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
-                | {name: pa.array([array.tobytes()], pa.binary()) for name, array in arrays.items()}
-            )
-        )
-    return pa.Table.from_batches(blocks)
 
 
 @dataclass(frozen=True)
@@ -98,22 +33,19 @@ class Tile:
     is_diagonal: bool
 
     @classmethod
-    def unpack(cls, blocks: pa.Table, member: str, axes: Sequence[str], value: str) -> Self | None:
-        """Align the packed blocks of one tile. None if a side has no members."""
-        context = {name: blocks[name][0] for name in blocks.column_names}
-        is_diagonal = context["left_block"] == context["right_block"]
-        if len(blocks) == 1 and not is_diagonal:
-            return None
-        blocks = blocks.sort_by("block")
-        codes = [np.frombuffer(packed.as_buffer(), np.int32).reshape(len(axes), -1) for packed in blocks[ROW_CODES]]
-        row_labels, rows = _combinations([_stacked(blocks[axis], own) for axis, own in zip(axes, zip(*codes))])
-        members, matrices = [names.values for names in blocks[member]], []
-        for names, packed, own_rows in zip(members, blocks[value], np.split(rows, [codes[0].shape[1]])):
-            matrix = np.full((rows.max() + 1, len(names)), np.nan)
-            matrix[own_rows] = np.frombuffer(packed.as_buffer()).reshape(len(own_rows), len(names))
-            matrices.append(matrix)
-        labels = dict(zip(axes, row_labels))
-        return cls(context, labels, members[0], members[-1], matrices[0], matrices[-1], is_diagonal)
+    def diagonal(cls, block: Block, context: Mapping[str, pa.Scalar]) -> Self:
+        """A block against itself."""
+        return cls(context, block.axes, block.members, block.members, block.matrix, block.matrix, is_diagonal=True)
+
+    @classmethod
+    def of(cls, left: Block, right: Block, context: Mapping[str, pa.Scalar]) -> Self:
+        """Two blocks, each filled up with the rows that only the other has."""
+        axes, rows = distinct_rows({axis: labels.followed_by(right.axes[axis]) for axis, labels in left.axes.items()})
+        matrices = []
+        for block, own_rows in zip((left, right), np.split(rows, [len(left.matrix)])):
+            matrices.append(np.full((rows.max() + 1, len(block.members)), np.nan))
+            matrices[-1][own_rows] = block.matrix
+        return cls(context, axes, left.members, right.members, *matrices, is_diagonal=False)
 
     @property
     def shape(self) -> tuple[int, int]:
@@ -122,10 +54,7 @@ class Tile:
 
     def only(self, rows: np.ndarray) -> Self:
         """The tile cut down to the matrix rows where ``rows`` is true."""
-        axes = {}
-        for axis, (names, codes) in self.axes.items():
-            kept, renumbered = np.unique(codes[rows], return_inverse=True)
-            axes[axis] = Labels(names.take(kept), renumbered)
+        axes = {axis: labels.only(rows) for axis, labels in self.axes.items()}
         return replace(self, axes=axes, left=self.left[rows], right=self.right[rows])
 
     def _rows_by_label(self, axis: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

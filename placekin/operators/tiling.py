@@ -3,7 +3,7 @@
 A self-join on the group key would hand the largest group to one task and produce a row for every
 pair of cells. Instead:
 
-1. the members of each group are hashed into as many *blocks* as its size calls for;
+1. the members of each group are divided into as many *blocks* as its size calls for;
 2. each block is packed once into a single row that holds a matrix, a column per member;
 3. the packed rows are shuffled to *tiles*, one for every two blocks, where matrix products compare
    all members of one block with all of the other.
@@ -22,18 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from placekin.joins import lookup
-from placekin.operators.tile import ROW_CODES, Tile, pack_blocks
+from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, cut_into_blocks
+from placekin.operators.tile import Tile
 from placekin.scratch import materialize
 
 # Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
 BLOCK_GROWTH = 8
+# The relative error of the counts by which a large group's blocks are planned.
+CENSUS_ERROR = 0.13
 # A block's number, negative on the left side of ``between``, and the range of blocks that it meets.
 PLACEMENT = ("block", "first_partner", "last_partner")
 
 TileFunction = Callable[[Tile], Iterable[Mapping[str, object]]]
+# Blocks, each with its number and the numbers of its partners.
+PlacedBlocks = Iterator[tuple[Block, int, range]]
 
 
 @dataclass(frozen=True)
@@ -70,56 +75,53 @@ class Tiling:
         """
         counts = self._block_counts(cells if census is None else census, n_blocks=F.lit(True))
         n_blocks = F.coalesce("n_blocks", F.lit(1))
-        return self._pack(lookup(cells, counts, self.group), self._block(n_blocks), F.lit(0), n_blocks - 1)
+        return self._pack_hashed(lookup(cells, counts, self.group), self._block(n_blocks), F.lit(0), n_blocks - 1)
 
     def between(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
         """Tiles that pair the members whose cells have ``is_left`` set with those of the other cells."""
         is_left = F.col("is_left")
         counts = self._block_counts(cells if census is None else census, n_left=is_left, n_right=~is_left)
         n_left, n_right = F.coalesce("n_left", F.lit(1)), F.coalesce("n_right", F.lit(1))
-        return self._pack(
+        return self._pack_hashed(
             lookup(cells, counts, self.group),
             block=F.when(is_left, -1 - self._block(n_left)).otherwise(self._block(n_right)),
             first_partner=F.when(is_left, 0).otherwise(-n_left),
             last_partner=F.when(is_left, n_right - 1).otherwise(-1),
         )
 
-    def of_small_groups(self, cells: DataFrame) -> "Tiles":
-        """Like :meth:`between` if ``cells`` has ``is_left``, else :meth:`within`, for groups that each fit a task.
+    def within_small(self, cells: DataFrame) -> "Tiles":
+        """:meth:`within` for groups that each fit a task, which cuts them without a census or a shuffle."""
 
-        Such a group is cut into blocks while it is packed, which needs neither a census nor a shuffle.
-        """
-        sides = {"is_left"}.intersection(cells.columns)
+        def place(group: pa.Table) -> PlacedBlocks:
+            blocks = self._cut(group, self._count_blocks)
+            return ((block, number, range(len(blocks))) for number, block in enumerate(blocks))
 
-        def pack(rows: pa.Table) -> pa.Table:
-            if not sides:
-                blocks = self._cut(rows)
-                return self._placed(blocks, rows, range(len(blocks)), range(len(blocks)))
-            left, right = rows.filter(rows["is_left"]), rows.filter(pc.invert(rows["is_left"]))
-            if not (len(left) and len(right)):
-                return pa.table({})
-            left, right = self._cut(left), self._cut(right)
-            lefts, rights = range(-len(left), 0), range(len(right))
-            return pa.concat_tables([self._placed(left, rows, lefts, rights), self._placed(right, rows, rights, lefts)])
-
-        groups = cells.select(*self.group, *sides, self.member, *self.axes, self.value).groupBy(*self.group)
-        return Tiles(self, groups.applyInArrow(pack, self._block_schema(cells)))
-
-    def _cut(self, rows: pa.Table) -> pa.Table:
-        def count_blocks(members: int, width: int) -> int:
-            size = min(BLOCK_GROWTH * math.sqrt(members), self.max_members, self.max_values / width)
-            return math.ceil(members / max(size, 1))
-
-        return pack_blocks(rows, self.member, self.axes, self.value, count_blocks)
+        return self._pack(cells, self.group, place)
+
+    def between_small(self, cells: DataFrame) -> "Tiles":
+        """:meth:`between` for groups that each fit a task."""
+
+        def place(group: pa.Table) -> PlacedBlocks:
+            sides = group.filter(group["is_left"]), group.filter(pc.invert(group["is_left"]))
+            if all(map(len, sides)):
+                left, right = (self._cut(side, self._count_blocks) for side in sides)
+                yield from ((block, -1 - number, range(len(right))) for number, block in enumerate(left))
+                yield from ((block, number, range(-len(left), 0)) for number, block in enumerate(right))
+
+        return self._pack(cells, self.group, place, "is_left")
+
+    def _count_blocks(self, members: int, width: int) -> int:
+        size = min(BLOCK_GROWTH * math.sqrt(members), self.max_members, self.max_values / width)
+        return math.ceil(members / max(size, 1))
 
     def _block(self, n_blocks: Column) -> Column:
         return F.pmod(F.xxhash64(self.member), n_blocks)
 
     def _block_counts(self, census: DataFrame, **sides: Column) -> DataFrame:
-        """The number of blocks for each side of the groups that need more than one."""
+        """An estimate of :meth:`_count_blocks` for each side of the groups that need more than one block."""
 
         def distinct(side: Column, *columns: str) -> Column:
-            return F.greatest(F.approx_count_distinct(F.when(side, F.xxhash64(*columns)), 0.13), F.lit(1))
+            return F.greatest(F.approx_count_distinct(F.when(side, F.xxhash64(*columns)), CENSUS_ERROR), F.lit(1))
 
         def needed(side: Column) -> Column:
             members, width = distinct(side, self.member), distinct(side, *self.axes)
@@ -129,32 +131,38 @@ class Tiling:
         counts = census.groupBy(*self.group).agg(*(needed(side).alias(name) for name, side in sides.items()))
         return counts.where(F.greatest(F.lit(1), *sides) > 1)
 
-    def _pack(self, cells: DataFrame, block: Column, first_partner: Column, last_partner: Column) -> "Tiles":
-        def pack(rows: pa.Table) -> pa.Table:
+    def _cut(self, cells: pa.Table, count_blocks: Callable[[int, int], int]) -> list[Block]:
+        axes = {axis: Labels.of(cells[axis]) for axis in self.axes}
+        return cut_into_blocks(Labels.of(cells[self.member]), axes, cells[self.value].to_numpy(), count_blocks)
+
+    def _pack_hashed(self, cells: DataFrame, block: Column, first_partner: Column, last_partner: Column) -> "Tiles":
+        def place(rows: pa.Table) -> PlacedBlocks:
             number, first, last = (rows[name][0].as_py() for name in PLACEMENT)
-            packed = pack_blocks(rows, self.member, self.axes, self.value, lambda members, width: 1)
-            return self._placed(packed, rows, range(number, number + 1), range(first, last + 1))
+            (whole,) = self._cut(rows, lambda members, width: 1)
+            yield whole, number, range(first, last + 1)
 
         keys = [*self.group, *PLACEMENT]
         placed = cells.withColumns(dict(zip(PLACEMENT, (block, first_partner, last_partner))))
-        blocks = placed.select(*keys, self.member, *self.axes, self.value).groupBy(F.xxhash64(*keys), *keys)
-        return Tiles(self, blocks.applyInArrow(pack, self._block_schema(cells)))
-
-    def _placed(self, blocks: pa.Table, rows: pa.Table, numbers: range, partners: range) -> pa.Table:
-        """Put the group of ``rows`` and the placement in front of packed blocks."""
-        keys = {key: pa.repeat(rows[key][0], len(blocks)) for key in self.group}
-        placement = numbers, [partners[0]] * len(blocks), [partners[-1]] * len(blocks)
-        return pa.table(keys | dict(zip(PLACEMENT, placement)) | dict(zip(blocks.column_names, blocks.columns)))
-
-    def _block_schema(self, cells: DataFrame) -> StructType:
-        return StructType(
-            [
-                *(cells.schema[key] for key in self.group),
-                *(StructField(name, LongType()) for name in PLACEMENT),
-                *(StructField(name, ArrayType(StringType())) for name in (self.member, *self.axes)),
-                *(StructField(name, BinaryType()) for name in (ROW_CODES, self.value)),
+        return self._pack(placed, [F.xxhash64(*keys), *keys], place, *PLACEMENT)
+
+    def _pack(
+        self, cells: DataFrame, keys: Sequence[Column | str], place: Callable[[pa.Table], PlacedBlocks], *carried: str
+    ) -> "Tiles":
+        """Turn the cells of each key into packed blocks; ``place`` also sees the ``carried`` columns."""
+        own = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in PLACEMENT), PACKED_COLUMNS]))
+        schema = StructType([*(cells.schema[key] for key in self.group), *own])
+        arrow_schema = to_arrow_schema(schema)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            group = {key: rows[key][0].as_py() for key in self.group}
+            records = [
+                group | dict(zip(PLACEMENT, (number, partners[0], partners[-1]))) | block.pack()
+                for block, number, partners in place(rows)
             ]
-        )
+            return pa.Table.from_pylist(records, arrow_schema)
+
+        narrow = cells.select(*self.group, *carried, self.member, *self.axes, self.value)
+        return Tiles(self, narrow.groupBy(*keys).applyInArrow(pack, schema))
 
 
 @dataclass(frozen=True)
@@ -184,13 +192,13 @@ class Tiles:
             columns: Its own columns, as a DDL string.
         """
         tiling = self.tiling
-        group, member, axes, value = list(tiling.group), tiling.member, list(tiling.axes), tiling.value
+        group = list(tiling.group)
         measures = StructType.fromDDL(f"member string, partner string, {columns}")
         schema = StructType([*(self.blocks.schema[key] for key in group), *measures])
         arrow_schema = to_arrow_schema(schema)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = Tile.unpack(pa.Table.from_batches(batches), member, axes, value)
+            tile = _unpack_tile(pa.Table.from_batches(batches), tiling.axes)
             for pairs in function(tile) if tile else ():
                 keys = {key: pa.repeat(tile.context[key], len(pairs["member"])) for key in group}
                 yield pa.RecordBatch.from_pydict(keys | pairs, schema=arrow_schema)
@@ -199,7 +207,17 @@ class Tiles:
         corners = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
         tile_key = [*group, *corners]
         pairs = _spread(meetings.withColumns(corners), tile_key).groupBy(tile_key).applyInArrow(compare, schema)
-        return pairs.withColumnsRenamed({"member": member, "partner": tiling.partner})
+        return pairs.withColumnsRenamed({"member": tiling.member, "partner": tiling.partner})
+
+
+def _unpack_tile(packed: pa.Table, axes: Sequence[str]) -> Tile | None:
+    """None if a side is missing, because no member was hashed to its block."""
+    rows = [{name: packed[name][index] for name in packed.column_names} for index in range(len(packed))]
+    blocks = {row["block"].as_py(): Block.unpack(row, axes) for row in rows}
+    left, right = (blocks.get(rows[0][side].as_py()) for side in ("left_block", "right_block"))
+    if left is None or right is None:
+        return None
+    return Tile.diagonal(left, rows[0]) if left is right else Tile.of(left, right, rows[0])
 
 
 def _spread(meetings: DataFrame, tile_key: Sequence[str]) -> DataFrame:

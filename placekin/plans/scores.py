@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekin.operators import score_reports, similarity, vectors
+from placekin.operators import score_reports, similarity
 from placekin.operators.cells import yearly
-from placekin.operators.standardize import zscores
 from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, REFERENCE_LOCALE, ScoringOptions
 from placekin.schema import DISTANCES_TABLE, PAIR
@@ -67,16 +66,6 @@ def correlation_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.dimension_correlations(_tiles(spark, data_dir))
 
 
-def shared_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two lists of z-scores behind every distance, for tracing it back to the data."""
-    return vectors.shared_dimensions(zscores(load_observations(spark, data_dir)))
-
-
-def shared_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two lists of z-scores behind every correlation, for tracing it back to the data."""
-    return vectors.shared_intervals(zscores(load_observations(spark, data_dir)))
-
-
 def mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two places compared by level alone."""
     return similarity.mean_distances(_tiles(spark, data_dir))

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from placekin.graph.forest import similarity_backbone
-from placekin.operators import similarity, vectors
+from placekin.operators import similarity
 from placekin.operators.peers import nearest_peers
-from placekin.operators.standardize import zscores
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.plans.statements import statement
 from placekin.sources.tables import load_observations
@@ -121,8 +120,6 @@ def test_other_comparisons_hold_across_blocks(spark, odd_dir):
     observations = load_observations(spark, odd_dir)
     rolling = similarity.rolling_scores(observations, tiling=TINY_BLOCKS)
     assert_matches_sql(rolling, statement("rolling_similarity"), odd_dir)
-    aligned = vectors.shared_dimensions(zscores(observations), block_size=3)
-    assert_matches_sql(aligned, statement("shared_dimensions"), odd_dir)
     assert_same_rows(
         similarity_backbone(similarity.panel_tiles(observations, tiling=TINY_BLOCKS)),
         similarity_backbone(similarity.panel_tiles(observations)),
@@ -135,7 +132,7 @@ def test_blocks_stay_small_in_a_dominant_panel(spark, max_ordinary_rows):
     observations = spark.createDataFrame(rows, samples.OBSERVATION)
     tiling = replace(similarity.PANEL_TILING, max_values=800)
     blocks = similarity.panel_tiles(observations, DEFAULT_SCORING, tiling, max_ordinary_rows).blocks
-    assert blocks.agg(F.max(F.length("zscore") / 8)).first()[0] < 2 * tiling.max_values
+    assert blocks.agg(F.max(F.length("matrix") / 8)).first()[0] < 2 * tiling.max_values
     assert blocks.where("indicator_id = 'T:BAL'").count() == 1
 
 
