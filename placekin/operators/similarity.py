@@ -124,8 +124,9 @@ def compare_places(
 
 
 def weighted_distances(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
-    """The result table: the score of every ordered pair, and what was compared for it."""
-    return both_directions(compare_places(tiles, SCORE_MEASURES, options).select(SCORE_COLUMNS))
+    """The result table: the score of every ordered pair, what was compared for it, and any tags of the tiles."""
+    tags = [name for name in tiles.tiling.group if name not in PANEL]
+    return both_directions(compare_places(tiles, SCORE_MEASURES, options).select(*SCORE_COLUMNS, *tags))
 
 
 def score_edges(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:

@@ -184,6 +184,11 @@ class Tiles:
         """Hand every tile the one row of ``context`` that matches its group, as ``Tile.context``."""
         return replace(self, blocks=lookup(self.blocks, context, on))
 
+    def tagged(self, tags: DataFrame, on: Sequence[str]) -> Self:
+        """Give all pairs of a group the columns of its row in ``tags``, by a join of blocks instead of pairs."""
+        group = [*self.tiling.group, *(name for name in tags.columns if name not in on)]
+        return replace(self.with_context(tags, on), tiling=replace(self.tiling, group=group))
+
     def map(self, function: TileFunction, columns: str) -> DataFrame:
         """Run ``function`` on every tile.
 

@@ -15,7 +15,7 @@ from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions
-from placekin.schema import ADJACENCY_TABLE, CELL, REJECTS_TABLE, SCORES_TABLE
+from placekin.schema import ADJACENCY_TABLE, CELL, REJECTS_TABLE
 from placekin.scratch import materialize
 from placekin.sinks.revisions import RevisedTables
 from placekin.sources.files import stream_lines
@@ -83,12 +83,11 @@ class SimilarityRefresh(IndicatorRefresh):
         self.options = options
 
     def compute(self, rows: DataFrame) -> dict[str, DataFrame]:
-        tables = result_tables(rows, self.options)
-        if self.listing is not None:
-            files = with_file_time(rows.select("indicator_id", "file_id").distinct(), self.listing)
-            days = files.groupBy("indicator_id").agg(F.to_date(F.max("last_modified")).alias("data_day"))
-            tables[SCORES_TABLE] = lookup(tables[SCORES_TABLE], days, ["indicator_id"])
-        return tables
+        if self.listing is None:
+            return result_tables(rows, self.options)
+        files = with_file_time(rows.select("indicator_id", "file_id").distinct(), self.listing)
+        days = files.groupBy("indicator_id").agg(F.to_date(F.max("last_modified")).alias("data_day"))
+        return result_tables(rows, self.options, score_tags=days)
 
 
 def _sort_out_lines(parsed: DataFrame, strict: bool) -> dict[str, DataFrame]:
