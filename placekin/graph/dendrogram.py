@@ -4,10 +4,12 @@ A *link* joins two clusters, each named by its smallest place, and carries the `
 number of the scores between them, so that the links of merged clusters simply add up.
 
 A panel with too many links for one task is first shrunk by joins. A merged cluster is never nearer
-to a third than its nearer half was, so two clusters that are each other's only nearest will merge
-whatever happens elsewhere, and all such pairs can merge at once (Sumengen et al., 2021).
+to a third than its nearer half was, so some merges are certain whatever happens elsewhere, and each
+pass makes all of these at once: those of two clusters that are each other's only nearest (Sumengen
+et al., 2021), and those at the lowest linkage, where ties are frequent.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -17,15 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
+from placekin.graph.forest import spanning_forest
 from placekin.joins import lookup
 from placekin.operators.blocks import Labels
+from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
+from placekin.operators.neighbours import first_rows
 from placekin.options import ORDER_SCALE
 from placekin.schema import PANEL
 from placekin.scratch import materialize
 
 SIDES = ("left", "right")
 MERGE = ["left_cluster", "right_cluster", "linkage", "merged_size"]
+STEP_COLUMNS = "step_no int, left_cluster string, right_cluster string, linkage double, merged_size bigint"
 
 
 def _merge_in_task(links: pa.Table) -> dict:
@@ -65,21 +71,48 @@ def _merge_in_task(links: pa.Table) -> dict:
     return dict(zip(["step_no", *MERGE], [steps, names.take(kept), names.take(absorbed), linkage, merged_size]))
 
 
-def _safe_merges(links: DataFrame) -> DataFrame:
-    """The merge that is next in each panel, and above its level all ``early`` ones that are certain."""
-    link = F.struct(order_key("linkage").alias("level"), *MERGE)
-    ends = links.withColumns(
-        {"linkage": F.col("total") / F.col("n_pairs"), "merged_size": F.col("left_size") + F.col("right_size")}
-    ).select(*PANEL, link.alias("link"), F.explode(F.array("left_cluster", "right_cluster")).alias("cluster"))
-    last_of_lowest = F.max_by("link", F.struct(-F.col("link.level"), "link.left_cluster", "link.right_cluster"))
-    choices = ends.groupBy(*PANEL, "cluster").agg(
-        F.min("link").alias("choice"), (F.min("link") == last_of_lowest).alias("untied")
-    )
-    votes = materialize(choices.groupBy(*PANEL, "choice").agg(F.count_if("untied").alias("votes")), "votes")
-    firsts = votes.groupBy(PANEL).agg(F.min("choice").alias("first"))
-    early = (F.col("votes") == 2) & (F.col("choice.level") > F.col("first.level"))
-    chosen = lookup(votes, firsts, PANEL).where(early | (F.col("choice") == F.col("first")))
-    return chosen.select(*PANEL, *(f"choice.{name}" for name in MERGE), early.alias("early"))
+def _with_levels(links: DataFrame) -> DataFrame:
+    return links.withColumn("linkage", F.col("total") / F.col("n_pairs")).withColumn("level", order_key("linkage"))
+
+
+def _choices(links: DataFrame) -> DataFrame:
+    """Every link that is a cluster's first ``choice``, and for how many of its ends (``votes``) no other ties."""
+    ends = _with_levels(links).withColumn("merged_size", F.col("left_size") + F.col("right_size"))
+    ends = ends.withColumn("cluster", F.explode(F.array("left_cluster", "right_cluster")))
+    link = F.struct("level", *MERGE)
+    last_of_lowest = F.max_by(link, F.struct(-F.col("level"), "left_cluster", "right_cluster"))
+    untied = (F.min(link) == last_of_lowest).alias("untied")
+    choices = ends.groupBy(*PANEL, "cluster").agg(F.min(link).alias("choice"), untied)
+    return choices.groupBy(*PANEL, "choice").agg(F.count_if("untied").alias("votes"))
+
+
+def _lowest_merges(links: DataFrame, firsts: DataFrame, max_links: int) -> DataFrame:
+    """The merges at the level of each panel's ``first`` link.
+
+    Every connected set of links at this level merges by itself, from its smallest name up. Of a set
+    that is too large for a task the smallest names are taken, and only the first cluster grows.
+    """
+    tied_set, size = [*PANEL, "tree_id"], max(2, math.isqrt(2 * max_links))
+    lowest = lookup(_with_levels(links), firsts, PANEL).where(F.col("level") == F.col("first.level"))
+    as_edges = {"left_cluster": "locale", "right_cluster": "comp_locale", "linkage": "weighted_distance"}
+    forest = with_locale_class(spanning_forest(lowest.withColumnsRenamed(as_edges), max_links))
+    members = forest.select(*tied_set, F.explode(F.array("locale", "comp_locale")).alias("cluster")).distinct()
+    members = materialize(lookup(members, firsts, PANEL), "tied")
+    taken = first_rows(members, tied_set, [F.col("cluster") != F.col("first.right_cluster"), "cluster"], size)
+    left, right = (taken.select(*tied_set, F.col("cluster").alias(f"{side}_cluster")) for side in SIDES)
+    among = links.join(left, [*PANEL, "left_cluster"]).join(right, right.columns, "left_semi")
+    sizes = members.groupBy(*tied_set, "first").count()
+    merges = lookup(per_group(among, tied_set, _merge_in_task, STEP_COLUMNS), sizes, tied_set)
+    certain = (F.col("count") <= size) | (F.col("left_cluster") == F.col("tree_id"))
+    return merges.where(certain & (order_key("linkage") <= F.col("first.level"))).select(*PANEL, "step_no", *MERGE)
+
+
+def _certain_merges(links: DataFrame, max_links: int) -> DataFrame:
+    choices = materialize(_choices(links), "choices")
+    firsts = choices.groupBy(PANEL).agg(F.min("choice").alias("first"))
+    mutual = lookup(choices, firsts, PANEL).where((F.col("votes") == 2) & (F.col("choice.level") > F.col("first.level")))
+    mutual = mutual.select(*PANEL, F.lit(1).alias("step_no"), *(f"choice.{name}" for name in MERGE))
+    return mutual.unionByName(_lowest_merges(links, firsts, max_links))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -98,12 +131,9 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _renumber(merges: DataFrame) -> DataFrame:
-    """Fit the early merges into the sequence of the others, where one at a time would have made them."""
-    key = F.struct(order_key("linkage").alias("level"), "left_cluster", "right_cluster")
-    reached = F.max(F.when(~F.col("early"), key)).over(Window.partitionBy(PANEL).orderBy("pass_no", "step_no"))
-    timed = merges.withColumn("due", F.when(F.col("early"), key).otherwise(reached))
-    in_time = Window.partitionBy(PANEL).orderBy("due", "pass_no", "step_no")
-    return timed.withColumn("step_no", F.row_number().over(in_time))
+    """Number merges as if made one at a time: linkages never fall, nor do the left names among equal ones."""
+    one_at_a_time = Window.partitionBy(PANEL).orderBy(order_key("linkage"), "left_cluster", "pass_no", "step_no")
+    return merges.withColumn("step_no", F.row_number().over(one_at_a_time))
 
 
 def average_linkage(edges: DataFrame, max_links: int = MAX_TASK_ROWS) -> DataFrame:
@@ -116,19 +146,18 @@ def average_linkage(edges: DataFrame, max_links: int = MAX_TASK_ROWS) -> DataFra
     links = edges.withColumnsRenamed(
         {"locale": "left_cluster", "comp_locale": "right_cluster", "weighted_distance": "total"}
     ).withColumns({"n_pairs": one, "left_size": one, "right_size": one})
-    columns = "step_no int, left_cluster string, right_cluster string, linkage double, merged_size bigint"
     small, large = split_by_size(links, PANEL, max_links)
-    whole = per_group(small, PANEL, _merge_in_task, columns)
+    whole = per_group(small, PANEL, _merge_in_task, STEP_COLUMNS)
     if large is None:
         return whole
 
     parts = []
     for pass_no in count():
-        merges = materialize(_safe_merges(large), "merges")
-        parts.append(merges.withColumns({"pass_no": F.lit(pass_no), "step_no": F.lit(0)}))
+        merges = materialize(_certain_merges(large, max_links), "merges")
+        parts.append(merges.withColumn("pass_no", F.lit(pass_no)))
         shrunk, large = split_by_size(_contract(large, merges), PANEL, max_links)
         if not shrunk.isEmpty():
-            rest = per_group(shrunk, PANEL, _merge_in_task, columns)
-            parts.append(rest.withColumns({"pass_no": F.lit(pass_no), "early": F.lit(False)}))
+            rest = per_group(shrunk, PANEL, _merge_in_task, STEP_COLUMNS)
+            parts.append(rest.withColumn("pass_no", F.lit(pass_no + 1)))
         if large is None:
             return whole.unionByName(_renumber(reduce(DataFrame.unionByName, parts)).select(whole.columns))

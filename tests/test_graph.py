@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, product
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from placekin.graph import dendrogram
 from placekin.graph.centrality import peer_centrality
 from placekin.graph.communities import find_communities
 from placekin.graph.dendrogram import average_linkage
@@ -125,6 +127,18 @@ def test_average_linkage(spark, max_links):
     assert_same_rows(average_linkage(spark.createDataFrame(edges, EDGE), max_links), plain_dendrogram(edges))
 
 
+def test_a_large_panel_of_ties_is_shrunk_in_few_passes(spark):
+    places = sorted(samples.states(60))
+    edges = [
+        (f"FLAG{n_values}", "US:ST", places[a], places[b], float(a % n_values != b % n_values))
+        for n_values in (1, 2, 15)
+        for a, b in combinations(range(len(places)), 2)
+    ]
+    with patch.object(dendrogram, "_contract", wraps=dendrogram._contract) as passes:
+        assert_same_rows(average_linkage(spark.createDataFrame(edges, EDGE), max_links=200), plain_dendrogram(edges))
+    assert passes.call_count <= 3
+
+
 @pytest.mark.parametrize("max_scores", [10_000, 5])
 def test_representatives(spark, max_scores):
     edges = mixed_graphs() + random_edges("UNDEFINED", 7, 1, lambda draw: math.nan)
