@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from placekin.config import JobConfig
 from placekin.jobs.adjacency import build_adjacency
 from placekin.jobs.partial import resume_source_files
 from placekin.jobs.scoring import score_source_files
-from placekin.plans import analytics, feeds, networks, peer_lists, preparation, scores
+from placekin.plans import analytics, audits, feeds, networks, peer_lists, preparation, scores
 from placekin.session import build_session
+from placekin.sinks.revisions import RevisedTables
 from placekin.streaming.refresh import refresh_adjacency, refresh_scores
 
 JOBS = {
@@ -27,7 +29,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of :mod:`placekin.plans`, by name."""
     return {
         name: function
-        for module in (feeds, preparation, scores, peer_lists, networks, analytics)
+        for module in (feeds, preparation, scores, peer_lists, networks, analytics, audits)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -47,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder with the Parquet tables")
     query.add_argument("output", help="the folder to create")
     commands.add_parser("queries", help="List the queries.")
+    compact = commands.add_parser("compact", help="Gather the current rows of a job's results in one revision.")
+    compact.add_argument("results", help="the results folder of 'resume', 'refresh' or 'refresh-adjacency'")
     return parser
 
 
@@ -57,8 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name:32}{_summary(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("placekin").setLevel(logging.INFO)
     spark = build_session(f"placekin {args.command}")
     if args.command == "query":
         named_queries()[args.name](spark, args.data_dir).write.parquet(args.output)
+    elif args.command == "compact":
+        RevisedTables(spark, args.results).compact()
     else:
         JOBS[args.command](spark, JobConfig.read(spark, args.config))

@@ -32,9 +32,8 @@ def exact_mean(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
-def correlation(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: Pearson's r, or NaN if a side is constant, where Spark's ``corr`` would raise."""
-    x_spread, y_spread = F.stddev_samp(x), F.stddev_samp(y)
-    r = F.try_divide(F.covar_samp(x, y), x_spread * y_spread)
-    varies = F.least(x_spread, y_spread) > NEGLIGIBLE
+def correlation(count: Column, xx: Column, yy: Column, xy: Column) -> Column:
+    """Pearson's r from the sums of squared and multiplied deviations, or NaN if a side is constant."""
+    r = F.try_divide(xy, F.sqrt(xx * yy))
+    varies = F.least(xx, yy) > NEGLIGIBLE**2 * (count - 1)
     return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).otherwise(float("nan"))

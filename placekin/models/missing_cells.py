@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placekin.concurrency import for_each_table
 from placekin.joins import lookup
 from placekin.schema import CELL, CROSS_SECTION, PLACE, SERIES
 from placekin.scratch import materialize
@@ -68,10 +69,12 @@ class MissingCellModel:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from cells with a ``zscore``."""
-        sums = {}
-        for scope, key in SCOPES.items():
-            figures = F.count("*").alias(f"{scope}_count"), F.sum("zscore").alias(f"{scope}_total")
-            sums[scope] = materialize(training.groupBy(key).agg(*figures), f"{scope}-sums")
+        count, total = F.count("*"), F.sum("zscore")
+        sums = {
+            scope: training.groupBy(key).agg(count.alias(f"{scope}_count"), total.alias(f"{scope}_total"))
+            for scope, key in SCOPES.items()
+        }
+        sums = for_each_table(sums, lambda scope, rows: materialize(rows, f"{scope}-sums"))
         return cls(sums, materialize(_ridge_weights(_with_effects(training, sums, leave_own_out=True)), "weights"))
 
     def predict(self, cells: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def indicators_of(rows: DataFrame) -> DataFrame:
     return rows.where(is_filled("indicator_id")).select("indicator_id").distinct()
 
 
-def _divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+def divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """The rows of the given indicators, None if there are none, and the rows of all others."""
     listed = [row.indicator_id for row in indicators.take(MAX_PUSHED_INDICATORS + 1)]
     if not listed:
@@ -40,7 +40,7 @@ def _divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, D
 
 def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     """The rows of the given indicators: by a filter that lets the scan skip data, or by a join if they are many."""
-    inside, _ = _divide(rows, indicators.select("indicator_id"))
+    inside, _ = divide(rows, indicators.select("indicator_id"))
     return rows.where(F.lit(False)) if inside is None else inside
 
 
@@ -72,5 +72,5 @@ class Share:
 def split_by_volume(rows: DataFrame, census: DataFrame, max_rows: int = MAX_ORDINARY_ROWS) -> list[Share]:
     """The ordinary indicators of ``rows``, and those with over ``max_rows`` rows in ``census``, if any."""
     counts = census.where(is_filled("indicator_id")).groupBy("indicator_id").count()
-    large, ordinary = _divide(rows, counts.where(F.col("count") > max_rows).drop("count"))
+    large, ordinary = divide(rows, counts.where(F.col("count") > max_rows).drop("count"))
     return [Share(ordinary, ordinary=True)] + ([] if large is None else [Share(large, ordinary=False)])

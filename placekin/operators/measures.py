@@ -7,6 +7,7 @@ Sums over the values that two places have in common are matrix products of zero-
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +59,15 @@ def _deviations(values: np.ndarray) -> np.ndarray:
     return shifted - filled.sum(axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
 
 
-def _pearson_by_row(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _scatter_by_row(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+    """The sums of squared and multiplied deviations of two vectors over their common values."""
     a, b = _deviations(np.where(np.isnan(b), np.nan, a)), _deviations(np.where(np.isnan(a), np.nan, b))
-    aa, bb, ab = (np.nansum(terms, axis=1) for terms in (a * a, b * b, a * b))
-    varies = np.minimum(aa, bb) > NEGLIGIBLE**2 * ((~np.isnan(a)).sum(axis=1) - 1)
+    return [np.nansum(terms, axis=1) for terms in (a * a, b * b, a * b)]
+
+
+def _pearson_by_row(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    aa, bb, ab = _scatter_by_row(a, b)
+    varies = np.minimum(aa, bb) > NEGLIGIBLE**2 * ((~np.isnan(a + b)).sum(axis=1) - 1)
     return ab / np.sqrt(np.where(varies, aa * bb, np.nan))
 
 
@@ -94,6 +100,30 @@ def pearson(left: np.ndarray, right: np.ndarray, min_count: int) -> np.ndarray:
     return np.clip(r, -1.0, 1.0, out=r)
 
 
+class Moments(NamedTuple):
+    """Over the ``n`` common values of two columns: their means, and the sums of products of their deviations."""
+
+    n: np.ndarray
+    x_mean: np.ndarray
+    y_mean: np.ndarray
+    xx: np.ndarray
+    yy: np.ndarray
+    xy: np.ndarray
+
+
+def co_moments(left: np.ndarray, right: np.ndarray) -> Moments:
+    """The moments of every two columns of two matrices, which can be pooled with those of further rows."""
+    (x, has_x), (y, has_y) = _zero_filled(left), _zero_filled(right)
+    n = _sum_products(has_x, has_y)
+    x_mean, y_mean = _sum_products(x, has_y) / np.maximum(n, 1), _sum_products(has_x, y) / np.maximum(n, 1)
+    x_squares, y_squares = _sum_products(x * x, has_y), _sum_products(has_x, y * y)
+    xx, yy, xy = x_squares - n * x_mean**2, y_squares - n * y_mean**2, _sum_products(x, y) - n * x_mean * y_mean
+    cancelled = (xx < CANCELLED * x_squares) | (yy < CANCELLED * y_squares)
+    for (_, i, j), a, b in _vector_pairs(cancelled[None], left[None], right[None]):
+        xx[i, j], yy[i, j], xy[i, j] = _scatter_by_row(a, b)
+    return Moments(n, x_mean, y_mean, xx, yy, xy)
+
+
 @dataclass
 class PairMeasures:
     """The figures for all pairs of a tile, as matrices that are computed when first asked for."""

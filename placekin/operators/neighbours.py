@@ -91,13 +91,16 @@ class LandmarkSearch:
     recall: float = 0.94
     n_trials: int = 500
 
+    def crowded(self, census: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The values of ``keys`` under which there are too many members for comparing all pairs."""
+        size = F.approx_count_distinct(self.tiling.member, CENSUS_ERROR).alias("size")
+        return census.groupBy(*keys).agg(size).where(F.col("size") > self.exact_up_to).drop("size")
+
     def nearest(self, cells: DataFrame, count: int, census: DataFrame | None = None) -> DataFrame:
         """Most rows of :func:`nearest`, each with its true cost. ``census`` is as in ``Tiling.within``."""
-        tiling = self.tiling
         census = cells if census is None else census
-        sizes = census.groupBy(*tiling.group).agg(F.approx_count_distinct(tiling.member, CENSUS_ERROR).alias("size"))
-        small, large = split_groups(cells, sizes.where(F.col("size") > self.exact_up_to).drop("size"))
-        found = nearest(tiling.within(small, census), self.cost, count)
+        small, large = split_groups(cells, self.crowded(census, self.tiling.group))
+        found = nearest(self.tiling.within(small, census), self.cost, count)
         return found if large is None else found.unionByName(self._search(materialize(large, "large-groups"), count))
 
     @property

@@ -6,20 +6,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placekin.functions.numbers import exact_mean, order_key
+from placekin.functions.numbers import order_key
 from placekin.operators.cells import scorable, with_locale_class
+from placekin.operators.indicators import divide
 from placekin.operators.measures import PairMeasures
 from placekin.operators.neighbours import Cost, LandmarkSearch, nearest
-from placekin.operators.similarity import PANEL_TILING
+from placekin.operators.similarity import PANEL_TILING, panel_tiles
 from placekin.operators.standardize import zscores
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, PEER_COUNT, ScoringOptions
-from placekin.schema import CELL, CROSS_SECTION, PAIR, PLACE, SERIES
-from placekin.scratch import materialize
-
-# Below this total, a pair's squared gaps are noise and have no meaningful shares.
-NEGLIGIBLE_SQUARES = 1e-12
+from placekin.schema import PAIR, PLACE
 
 
 def places(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
@@ -55,20 +52,19 @@ def approximate_peers(
         tuning: Attributes of :class:`LandmarkSearch` to change.
     """
     search = replace(LandmarkSearch(PANEL_TILING, score_cost(options)), **tuning)
-    census = with_locale_class(scorable(observations, options))
-    return _as_peers(search.nearest(zscores(observations, options), count, census))
-
-
-def is_peer() -> Column:
-    """Whether a score row can stand on a list of peers: two different places, and a number."""
-    return (F.col("locale") != F.col("comp_locale")) & ~F.isnan("weighted_distance")
+    crowded, others = divide(observations, search.crowded(observations, ["indicator_id"]).dropna())
+    exact = nearest_peers(panel_tiles(others, options), count, options)
+    if crowded is None:
+        return exact
+    census = with_locale_class(scorable(crowded, options))
+    return exact.unionByName(_as_peers(search.nearest(zscores(crowded, options), count, census)))
 
 
-def rank_peers(scores: DataFrame) -> DataFrame:
-    """All peers of each place from stored scores, numbered as in :func:`nearest_peers`."""
-    nearest_first = Window.partitionBy(PLACE).orderBy(order_key("weighted_distance"), "comp_locale")
-    rank = F.row_number().over(nearest_first).alias("peer_rank")
-    return scores.where(is_peer()).select(*PAIR, rank, "weighted_distance")
+def peer_rank() -> Column:
+    """Window: a score row's rank as in :func:`nearest_peers`; null for a self-pair or a NaN score."""
+    is_peer = (F.col("locale") != F.col("comp_locale")) & ~F.isnan("weighted_distance")
+    nearest_first = Window.partitionBy(PLACE).orderBy(~is_peer, order_key("weighted_distance"), "comp_locale")
+    return F.when(is_peer, F.row_number().over(nearest_first))
 
 
 def by_peer_rank(*columns: str) -> Column:
@@ -133,71 +129,3 @@ def peer_documents(scored_places: DataFrame, peers: DataFrame, register: DataFra
         F.col("peers.name").alias("peer_names"),
         F.col("peers.weighted_distance").alias("peer_scores"),
     )
-
-
-def _offer_to_followers(cells: DataFrame, peers: DataFrame, column: str) -> DataFrame:
-    """Each cell under its own ``locale``, and with a ``peer_rank`` under every place that has it as a peer.
-
-    The copies are made after the cells of a cross-section have been brought together, so grouping
-    them by cell needs no shuffle. A cross-section is as large as the square root of the pairs scored.
-    """
-    follower = F.struct("locale", "peer_rank")
-    followers = peers.groupBy("indicator_id", "comp_locale").agg(F.collect_list(follower).alias("followers"))
-    itself = F.array(F.struct(F.col("comp_locale").alias("locale"), F.lit(None).cast("int").alias("peer_rank")))
-    return (
-        cells.select(*CROSS_SECTION, F.col("locale").alias("comp_locale"), column)
-        .join(followers, ["indicator_id", "comp_locale"], "left")
-        .repartition(*CROSS_SECTION)
-        .sortWithinPartitions(F.xxhash64(*CROSS_SECTION))
-        .select(*CROSS_SECTION, column, F.inline(F.coalesce(F.concat("followers", itself), itself)))
-    )
-
-
-def _own_and_peer_values(cells: DataFrame, peers: DataFrame, column: str = "value") -> DataFrame:
-    """For every cell that a place or one of its peers has, the own ``column`` and a summary of theirs."""
-    own, theirs = F.when(F.isnull("peer_rank"), F.col(column)), F.when(F.isnotnull("peer_rank"), F.col(column))
-    return (
-        _offer_to_followers(cells, peers, column)
-        .groupBy(CELL)
-        .agg(
-            F.max(own).alias(column),
-            F.count(theirs).alias("n_peers"),
-            exact_mean(theirs).alias("peer_mean"),
-            F.min(theirs).alias("peer_min"),
-            F.max(theirs).alias("peer_max"),
-            F.min("peer_rank").alias("peer_rank"),
-        )
-    )
-
-
-def benchmark_against_peers(cells: DataFrame, peers: DataFrame) -> DataFrame:
-    """Every cell beside the count, mean and range of the same cell among the place's peers."""
-    return _own_and_peer_values(cells, peers).where(F.isnotnull("value")).drop("peer_rank")
-
-
-def impute_from_peers(cells: DataFrame, peers: DataFrame) -> DataFrame:
-    """The mean of the peers' values for every cell that a place lacks and a peer has."""
-    peers = materialize(peers, "peers")
-    missing = _own_and_peer_values(cells, peers).where(F.isnull("value"))
-    return missing.join(peers, [*PLACE, "peer_rank"], "left").select(
-        *CELL,
-        F.col("peer_mean").alias("imputed_value"),
-        F.col("n_peers").alias("n_donors"),
-        F.col("comp_locale").alias("nearest_donor"),
-    )
-
-
-def gaps_to_nearest_peer(standardised: DataFrame, peers: DataFrame) -> DataFrame:
-    """Per dimension, how a place's z-scores differ from its nearest peer's, and the share of it all."""
-    nearest_only = materialize(peers.where(F.col("peer_rank") == 1), "peers")
-    gap = F.col("zscore") - F.col("peer_mean")
-    by_dimension = (
-        _own_and_peer_values(standardised, nearest_only, "zscore")
-        .where(gap.isNotNull())
-        .groupBy(SERIES)
-        .agg(F.count("*").alias("n_intervals"), F.avg(gap).alias("mean_gap"), F.sum(gap * gap).alias("squared_gap"))
-    )
-    total = F.sum("squared_gap").over(Window.partitionBy(PLACE))
-    share = F.when(total >= NEGLIGIBLE_SQUARES, F.col("squared_gap") / total).alias("gap_share")
-    named = by_dimension.join(nearest_only, PLACE, "left")
-    return named.select(*PAIR, "dimension_id", "n_intervals", "mean_gap", "squared_gap", share)

@@ -10,10 +10,8 @@ from placekin.operators.cells import drop_national, local_cells, scorable, with_
 from placekin.operators.groups import MAX_TASK_ROWS
 from placekin.operators.ordering import GroupOrder
 from placekin.options import NATIONAL_LOCALE, NEGLIGIBLE
-from placekin.schema import CELL, CROSS_SECTION
+from placekin.schema import CELL, CROSS_SECTION, FIELD
 
-# The places of one kind that report the same figure.
-FIELD = [*CROSS_SECTION, "locale_class"]
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745
 

@@ -74,8 +74,11 @@ class Tiling:
             census: Rows with the keys of ``cells``, repeats allowed, if they are cheaper to count.
         """
         counts = self._block_counts(cells if census is None else census, n_blocks=F.lit(True))
-        n_blocks = F.coalesce("n_blocks", F.lit(1))
-        return self._pack_hashed(lookup(cells, counts, self.group), self._block(n_blocks), F.lit(0), n_blocks - 1)
+        return self.within_counted(lookup(cells, counts, self.group), F.coalesce("n_blocks", F.lit(1)))
+
+    def within_counted(self, cells: DataFrame, n_blocks: Column) -> "Tiles":
+        """:meth:`within` for a caller that already knows how many blocks each group needs."""
+        return self._pack_hashed(cells, self._block(n_blocks), F.lit(0), n_blocks - 1)
 
     def between(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
         """Tiles that pair the members whose cells have ``is_left`` set with those of the other cells."""

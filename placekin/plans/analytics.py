@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placekin.models.clusters import cluster_places
 from placekin.models.embedding import embed_places
 from placekin.models.missing_cells import MissingCellModel, absent_cells, is_held_out
-from placekin.operators import profiles, series, standing
+from placekin.operators import datasets, profiles, series, standing
 from placekin.operators.cells import clean_cells
 from placekin.operators.standardize import varying_zscores, zscores
 from placekin.schema import CELL
@@ -56,7 +56,7 @@ def locale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measures of one dataset tell the same story, and so count twice in an overall score."""
-    return profiles.correlate_measures(varying_zscores(load_observations(spark, data_dir)))
+    return datasets.correlate_measures(load_observations(spark, data_dir))
 
 
 def approx_related_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

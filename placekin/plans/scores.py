@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placekin.jobs.scoring import load_database
 from placekin.operators import score_reports, similarity
 from placekin.operators.cells import yearly
 from placekin.operators.tiling import Tiles
 from placekin.options import DEFAULT_SCORING, REFERENCE_LOCALE, ScoringOptions
 from placekin.schema import DISTANCES_TABLE, PAIR
 from placekin.scratch import new_folder
+from placekin.sinks.embedded import session_database
 from placekin.sinks.exports import PUBLISHED_SCORE_COLUMNS, export_csv, with_array_literals
 from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations
@@ -54,6 +56,15 @@ def similarity_csv_export(spark: SparkSession, data_dir: str, output_dir: str |
     return export_csv(scores, f"{output_dir or new_folder(spark, 'export')}/scores_csv")
 
 
+def similarity_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append both result tables to the front end's database, and report per indicator what it then holds.
+
+    The connection comes from the settings ``spark.placekin.database.url``, ``.user`` and ``.password``.
+    """
+    with session_database(spark) as database:
+        return load_database(load_observations(spark, data_dir), database)
+
+
 def distances_over_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the detail table: how far apart two places are in each interval."""
     tables = FolderTables(output_dir or new_folder(spark, "distances"))

@@ -4,6 +4,8 @@
 CELL = ["indicator_id", "locale", "interval_id", "dimension_id"]
 # The values of all places that are standardised against each other.
 CROSS_SECTION = ["indicator_id", "interval_id", "dimension_id"]
+# The part of a cross-section that comes from places of one kind.
+FIELD = [*CROSS_SECTION, "locale_class"]
 # One place's values over time in one breakdown.
 SERIES = ["indicator_id", "locale", "dimension_id"]
 # All values of one place on one indicator.

@@ -55,12 +55,13 @@ class CsvFeed:
         # A scan returns the lines of a split in order, so the header has the least position in its file.
         # The positions are stored, because a second scan may split the files differently.
         placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
-        first = F.min(F.struct("position", "line_text")).alias("first")
-        firsts = placed.where(F.col("split_start") == 0).groupBy("source_file", "file_id").agg(first)
-        headers = firsts.select("source_file", "file_id", F.col("first.line_text").alias("header"))
-        marked = lookup(placed, firsts.select("source_file", "first"), ["source_file"])
-        body = marked.where(F.col("position") != F.col("first.position")).select("source_file", "file_id", "line_text")
-        return cls("source_file", _named(headers, listing, F.col("source_file")).drop("file_id"), body)
+        first = F.min("position").alias("header_position"), F.min_by("line_text", "position").alias("header")
+        firsts = placed.where(F.col("split_start") == 0).groupBy("source_file", "file_id").agg(*first)
+        # Once stored, the headers have a known size, and the lines need no shuffle if that is small.
+        headers = materialize(_named(firsts, listing, F.col("source_file")).drop("file_id"), "csv-headers")
+        marked = lookup(placed, headers.select("source_file", "header_position"), ["source_file"])
+        body = marked.where(F.col("position") != F.col("header_position"))
+        return cls("source_file", headers.drop("header_position"), body.select("source_file", "file_id", "line_text"))
 
     def _column_names(self) -> DataFrame:
         names = F.when(~is_blank("header"), csv_fields(F.col("header")))

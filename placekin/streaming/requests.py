@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
 from placekin.joins import lookup
-from placekin.operators.peers import by_peer_rank, rank_peers
+from placekin.operators.peers import by_peer_rank, peer_rank
 from placekin.options import PEER_COUNT
-from placekin.schema import PLACE
+from placekin.schema import PAIR, PLACE
 from placekin.scratch import materialize
 from placekin.sinks.revisions import RevisedTables
 from placekin.streaming.runner import run_available
@@ -18,14 +18,16 @@ ANSWERS_TABLE = "answers"
 def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """Give every request a ``status`` and the first ``peer_count`` peers with their scores.
 
-    Most requests ask the same few things, so each distinct question is answered once.
+    Most requests ask the same few things, so each distinct question is answered once, and no list
+    grows longer than the longest that is asked for.
     """
     question = [*PLACE, "peer_count"]
     valid = is_filled(*PLACE) & (F.col("peer_count") >= 1)
     requests = requests.fillna({"peer_count": PEER_COUNT})
     questions = requests.where(valid).select(question).distinct()
-    asked = scores.join(questions.select(PLACE).distinct(), PLACE, "left_semi")
-    entries = rank_peers(asked).unionByName(asked.select(PLACE).distinct(), allowMissingColumns=True)
+    longest = questions.groupBy(PLACE).agg(F.max("peer_count").alias("longest"))
+    asked = scores.select(*PAIR, "weighted_distance").join(longest, PLACE)
+    entries = asked.withColumn("peer_rank", F.when(peer_rank() <= F.col("longest"), peer_rank()))
     lists = entries.groupBy(PLACE).agg(by_peer_rank("comp_locale", "weighted_distance").alias("peers"))
     wanted = F.slice("peers", 1, F.least("peer_count", F.size("peers")))
     answers = questions.join(lists, PLACE).withColumn("peers", wanted)

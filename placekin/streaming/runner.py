@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from placekin.sinks.revisions import RevisedTables
+from placekin.sources.files import listing_in_bulk
 
 # Takes a batch, and a token that is the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -15,13 +16,13 @@ def run_available(stream: DataFrame, store: RevisedTables, handle: BatchHandler,
 
     If nothing has ever arrived, it gets an empty batch, so that readers find empty tables.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
-        .start()
     )
-    query.awaitTermination()
+    with listing_in_bulk(store.spark):
+        writer.start().awaitTermination()
     if not store.revisions():
         handle(store.spark.createDataFrame([], stream.schema), "start")

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from placekin import cli
 from placekin.sinks.exports import export_csv, export_json
 from placekin.sinks.revisions import RevisedTables
 from placekin.sinks.tables import ConnectorTables
@@ -69,10 +70,20 @@ class TestRevisedTables:
         store.replace(rows(a=0, b=0, c=0), {"t": rows(a=1, b=1, c=1)})
         store.replace(rows(b=0, c=0), {"t": rows(b=2)})
         assert_same_rows(store.current("t"), [("a", 1), ("b", 2)])
-        store.compact(["t"])
+        store.compact()
         assert_same_rows(store.current("t"), [("a", 1), ("b", 2)])
         assert all("revision=3" in file for file in store.current("t").inputFiles())
 
+    def test_compaction_covers_all_tables_and_adds_no_rows(self, store, rows):
+        store.replace(rows(a=0, b=0), {"t": rows(a=1, b=1), "log": rows(a=1)})
+        store.replace(rows(b=0), {"t": rows(b=2), "log": rows(b=2)})
+        cli.main(["compact", store.root])
+        cli.main(["compact", store.root])
+        store.replace(rows(a=0), {"t": rows(a=3), "log": rows(a=3)})
+        assert len(store.revisions()) == 4
+        assert_same_rows(store.current("t"), [("a", 3), ("b", 2)])
+        assert_same_rows(store.appended("log"), [("a", 1), ("b", 2), ("a", 3)])
+
     def test_a_token_is_applied_once(self, store, rows):
         for token, value in (("first", 1), ("first", 9), ("second", 2)):
             store.commit({"t": rows(a=value)}, token)

@@ -4,9 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
+from placekin.operators.cells import local_cells
+from placekin.operators.datasets import correlate_measures
+from placekin.operators.peer_values import benchmark_against_peers, impute_from_peers
+from placekin.operators.peers import nearest_peers
 from placekin.operators.similarity import panel_tiles
+from placekin.plans.statements import statement
+from placekin.session import changed_settings
+from placekin.sources.tables import load_observations
 from tests import samples
-from tests.settings import changed_settings
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,3 +46,35 @@ def test_the_blocks_of_a_large_indicator_are_packed_by_many_tasks(spark):
     rows = samples.random_panel("HOT", samples.states(10_000), dimensions=["S>a"], n_years=2)
     tiles = panel_tiles(spark.createDataFrame(rows, samples.OBSERVATION), max_ordinary_rows=1_000)
     assert largest_task_share(tiles.blocks) < 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "operator"), [("peer_benchmark", benchmark_against_peers), ("peer_imputation", impute_from_peers)]
+)
+def test_peer_values_hold_when_places_span_many_cohorts(spark, odd_dir, name, operator):
+    observations = load_observations(spark, odd_dir)
+    result = operator(local_cells(observations), nearest_peers(panel_tiles(observations)), cohort_places=3)
+    assert_matches_sql(result, statement(name), odd_dir)
+
+
+def test_one_cross_section_with_one_peer_for_all_is_spread_over_tasks(spark):
+    places = spark.range(20_000).selectExpr("'I' AS indicator_id", "string(id) AS locale", "double(id) AS value")
+    cells = places.selectExpr("*", "'Y1:2001' AS interval_id", "'S>a' AS dimension_id")
+    peers = places.where("locale != '7'").selectExpr("indicator_id", "locale", "'7' AS comp_locale", "1 AS peer_rank")
+    benchmark = benchmark_against_peers(cells, peers, cohort_places=200)
+    assert largest_task_share(benchmark) < 0.3
+    assert_same_rows(benchmark.groupBy("peer_mean").count(), [(7.0, 19_999), (None, 1)])
+
+
+def test_correlations_hold_when_a_dataset_spans_many_slices_and_blocks(spark, tmp_path):
+    rows = [row for measure in range(12) for row in samples.random_panel(f"WIDE:{measure}", samples.states(6))]
+    # Of two places that keep their order, each has a constant z-score, which correlates with nothing.
+    rows += [
+        (f"STEADY:{measure}", place, f"Y1:{year}", "S>a", level * year / (7 + measure))
+        for measure in range(2)
+        for place, level in (("US:ST:MN", 1.0), ("US:MA:1", 3.1))
+        for year in range(1950, 2020)
+    ]
+    data_dir = samples.write_tables(tmp_path, {"observations": [(*row, 1) for row in rows]})
+    correlations = correlate_measures(load_observations(spark, data_dir), slice_cells=10, block_measures=4)
+    assert_matches_sql(correlations, statement("indicator_correlation"), data_dir)
