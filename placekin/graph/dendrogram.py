@@ -110,17 +110,25 @@ def _lowest_merges(links: DataFrame, firsts: DataFrame, max_links: int) -> DataF
 def _certain_merges(links: DataFrame, max_links: int) -> DataFrame:
     choices = materialize(_choices(links), "choices")
     firsts = choices.groupBy(PANEL).agg(F.min("choice").alias("first"))
-    mutual = lookup(choices, firsts, PANEL).where((F.col("votes") == 2) & (F.col("choice.level") > F.col("first.level")))
+    above_lowest = F.col("choice.level") > F.col("first.level")
+    mutual = lookup(choices, firsts, PANEL).where((F.col("votes") == 2) & above_lowest)
     mutual = mutual.select(*PANEL, F.lit(1).alias("step_no"), *(f"choice.{name}" for name in MERGE))
     return mutual.unionByName(_lowest_merges(links, firsts, max_links))
 
 
+def _merged_clusters(merges: DataFrame) -> DataFrame:
+    """The cluster that each ``part`` is ``merged`` into. One that grows in a pass is never absorbed in it."""
+    grower = [*PANEL, "left_cluster"]
+    parts = merges.select(*grower, F.explode(F.array("left_cluster", "right_cluster")).alias("part")).distinct()
+    merged = F.struct(F.col("left_cluster").alias("cluster"), F.max("merged_size").alias("size"))
+    return lookup(parts, merges.groupBy(grower).agg(merged.alias("merged")), grower).drop("left_cluster")
+
+
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = F.struct(F.col("left_cluster").alias("cluster"), F.col("merged_size").alias("size"))
-    halves = F.explode(F.array("left_cluster", "right_cluster"))
+    clusters = _merged_clusters(merges)
     for side in SIDES:
         unchanged = F.struct(F.col(f"{side}_cluster").alias("cluster"), F.col(f"{side}_size").alias("size"))
-        renames = merges.select(*PANEL, merged.alias(side), halves.alias(f"{side}_cluster"))
+        renames = clusters.withColumnsRenamed({"part": f"{side}_cluster", "merged": side})
         links = links.join(renames, [*PANEL, f"{side}_cluster"], "left").withColumn(side, F.coalesce(side, unchanged))
     ends = zip(SIDES, (F.least(*SIDES), F.greatest(*SIDES)))
     return (
