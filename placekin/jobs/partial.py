@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placekin.config import JobConfig
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
+from placekin.jobs.serving import sync_database
 from placekin.operators.cells import accepted, rejected
 from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import panel_tiles, weighted_distances
@@ -48,7 +49,10 @@ def resume_source_files(spark: SparkSession, config: JobConfig) -> None:
     lines = parse_once(read_tsv(spark, config.source.path, config.source.glob), config.source.strict)
     root = f"{config.output.path}/resumable"
     RevisedTables(spark, f"{root}/intake").commit({REJECTS_TABLE: rejected(lines)}, token="source-files")
-    score_open_indicators(accepted(lines), RevisedTables(spark, f"{root}/results"), options=config.scoring)
+    results = RevisedTables(spark, f"{root}/results")
+    score_open_indicators(accepted(lines), results, options=config.scoring)
+    if config.database:
+        sync_database(results, config.database)
 
 
 def refresh_to_listing(

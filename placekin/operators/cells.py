@@ -1,14 +1,20 @@
 """From raw observations to one trusted value per cell."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.codes import calendar_year, clean_dimension, locale_class
 from placekin.functions.numbers import exact_mean, is_finite
 from placekin.functions.text import is_filled
+from placekin.operators.indicators import per_share, split_by_volume
 from placekin.options import DEFAULT_SCORING, NATIONAL_LOCALE, ScoringOptions
 from placekin.schema import CELL
 
+# A computation on cells whose groups and windows each lie within one indicator.
+Analysis = Callable[[DataFrame], DataFrame]
+
 
 class RejectedRowError(ValueError):
     """A strict run met a row that it cannot use."""
@@ -94,3 +100,9 @@ def clean_cells(observations: DataFrame) -> DataFrame:
 def local_cells(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
     """One row per cell that takes part in scoring."""
     return merge_repeats(scorable(observations, options))
+
+
+def analyse_cells(observations: DataFrame, analysis: Analysis) -> DataFrame:
+    """Run ``analysis`` on the usable cells, national ones too. Ordinary indicators are shuffled once in all."""
+    shares = split_by_volume(usable(observations), observations)
+    return per_share(shares, lambda share: analysis(merge_repeats(share.partitioned())))

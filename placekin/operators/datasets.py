@@ -15,7 +15,7 @@ from placekin.functions.codes import dataset_id
 from placekin.functions.numbers import correlation
 from placekin.joins import lookup
 from placekin.operators.measures import Moments, co_moments
-from placekin.operators.standardize import varying_zscores
+from placekin.operators.standardize import varying, zscores
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiling
 from placekin.scratch import materialize
@@ -88,7 +88,7 @@ def correlate_measures(
         min_cells: Pairs with fewer cells in common are left out.
     """
     layouts = materialize(_layouts(observations, slice_cells, block_measures), "layouts")
-    cells = varying_zscores(observations).withColumn("dataset", dataset_id("indicator_id"))
+    cells = varying(zscores(observations)).withColumn("dataset", dataset_id("indicator_id"))
     slice_no = F.pmod(F.xxhash64(*MEASURE_TILING.axes), F.col("n_slices"))
     sliced = lookup(cells, layouts, ["dataset"], "inner").withColumn("slice", slice_no)
     tiles = MEASURE_TILING.within_counted(sliced, F.col("n_blocks"))

@@ -5,8 +5,10 @@ partition, cleaning, standardising and packing it need no further shuffle. That
 indicators; the few large ones are shuffled step by step, by finer keys.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from placekin.scratch import materialize
 MAX_PUSHED_INDICATORS = 1_000
 # The most rows of an ordinary indicator: about 20 MB, a fraction of what a task handles anyway.
 MAX_ORDINARY_ROWS = 150_000
+ORDINARY_ROWS_SETTING = "spark.placekin.maxOrdinaryRows"
 
 
 def indicators_of(rows: DataFrame) -> DataFrame:
@@ -46,10 +49,15 @@ def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Share:
-    """The rows of some indicators, and whether each of these is ``ordinary``, that is, fits one task."""
+    """The rows of some indicators, of which none has more than ``max_rows``."""
 
     rows: DataFrame
-    ordinary: bool
+    max_rows: float = math.inf
+
+    @property
+    def ordinary(self) -> bool:
+        """Whether each of the indicators fits one task."""
+        return self.max_rows < math.inf
 
     def partitioned(self) -> DataFrame:
         """The rows, with those of an ordinary indicator brought together."""
@@ -69,8 +77,14 @@ class Share:
         return lookup(cells, figures, group)
 
 
-def split_by_volume(rows: DataFrame, census: DataFrame, max_rows: int = MAX_ORDINARY_ROWS) -> list[Share]:
-    """The ordinary indicators of ``rows``, and those with over ``max_rows`` rows in ``census``, if any."""
+def split_by_volume(rows: DataFrame, census: DataFrame) -> list[Share]:
+    """The ordinary indicators of ``rows``, and those with too many rows in ``census``, if any."""
+    max_rows = int(rows.sparkSession.conf.get(ORDINARY_ROWS_SETTING, str(MAX_ORDINARY_ROWS)))
     counts = census.where(is_filled("indicator_id")).groupBy("indicator_id").count()
     large, ordinary = divide(rows, counts.where(F.col("count") > max_rows).drop("count"))
-    return [Share(ordinary, ordinary=True)] + ([] if large is None else [Share(large, ordinary=False)])
+    return [Share(ordinary, max_rows)] + ([] if large is None else [Share(large)])
+
+
+def per_share(shares: Iterable[Share], compute: Callable[[Share], DataFrame]) -> DataFrame:
+    """Compute a result for each share and unite them last, because a union forgets how its parts lie."""
+    return reduce(DataFrame.unionByName, map(compute, shares))

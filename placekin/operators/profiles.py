@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import calendar_year, locale_class
 from placekin.operators.neighbours import LandmarkSearch
+from placekin.operators.standardize import varying
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiling
 from placekin.options import NEGLIGIBLE
@@ -20,8 +21,8 @@ INDICATOR_TILING = Tiling(
 
 
 def place_profiles(standardised: DataFrame) -> DataFrame:
-    """Each place's mean z-score on each indicator, overall and in its latest year."""
-    years = standardised.groupBy("locale", "indicator_id", calendar_year("interval_id").alias("year")).agg(
+    """Each place's mean z-score on each indicator, overall and in its latest year; flat cells do not count."""
+    years = varying(standardised).groupBy("locale", "indicator_id", calendar_year("interval_id").alias("year")).agg(
         F.count("*").alias("cells"), F.sum("zscore").alias("total")
     )
     return years.groupBy("locale", "indicator_id").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import calendar_year, locale_class
 from placekin.operators.cells import scorable, with_locale_class, yearly
-from placekin.operators.indicators import MAX_ORDINARY_ROWS, Share
+from placekin.operators.indicators import Share
 from placekin.operators.measures import PairMeasures, common_counts, euclidean, pearson
 from placekin.operators.standardize import scoring_shares, standardise
 from placekin.operators.tile import Tile
@@ -59,13 +59,10 @@ def share_tiles(share: Share, options: ScoringOptions, tiling: Tiling = PANEL_TI
 
 
 def panel_tiles(
-    observations: DataFrame,
-    options: ScoringOptions = DEFAULT_SCORING,
-    tiling: Tiling = PANEL_TILING,
-    max_ordinary_rows: int = MAX_ORDINARY_ROWS,
+    observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING, tiling: Tiling = PANEL_TILING
 ) -> Tiles:
     """The tiles of raw observations, from which all results about pairs are computed."""
-    shares = scoring_shares(observations, options, max_ordinary_rows)
+    shares = scoring_shares(observations, options)
     return reduce(Tiles.union, [share_tiles(share, options, tiling) for share in shares])
 
 
@@ -204,11 +201,7 @@ def dimension_correlations(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORI
 
 
 def scores_of_locale(
-    observations: DataFrame,
-    locale: str,
-    options: ScoringOptions = DEFAULT_SCORING,
-    tiling: Tiling = PANEL_TILING,
-    max_ordinary_rows: int = MAX_ORDINARY_ROWS,
+    observations: DataFrame, locale: str, options: ScoringOptions = DEFAULT_SCORING, tiling: Tiling = PANEL_TILING
 ) -> DataFrame:
     """The rows of :func:`weighted_distances` for one place, at a cost linear in the data.
 
@@ -229,7 +222,7 @@ def scores_of_locale(
             return tiling.between_small(cells)
         return tiling.between(cells, take_sides(with_locale_class(share.rows)))
 
-    tiles = reduce(Tiles.union, map(lay_out, scoring_shares(observations, options, max_ordinary_rows)))
+    tiles = reduce(Tiles.union, map(lay_out, scoring_shares(observations, options)))
     return tiles.map(compare, _measure_columns(SCORE_MEASURES)).select(SCORE_COLUMNS)
 
 

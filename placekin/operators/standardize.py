@@ -1,32 +1,42 @@
 """Z-scores: every value against all places in the same indicator, interval and dimension."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placekin.functions.numbers import exact_mean
-from placekin.joins import lookup
-from placekin.operators.cells import merge_repeats, scorable
-from placekin.operators.indicators import MAX_ORDINARY_ROWS, Share, split_by_volume
+from placekin.operators.cells import Analysis, merge_repeats, scorable
+from placekin.operators.indicators import Share, per_share, split_by_volume
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.schema import CELL, CROSS_SECTION, PLACE
 
 
+def _statistics(count_as: str = "n_locales") -> dict[str, Column]:
+    return {
+        count_as: F.count("*"),
+        "mean_value": F.avg("value"),
+        "stddev_value": F.stddev_samp("value"),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+    }
+
+
+def _with_exact_mean(stats: DataFrame) -> DataFrame:
+    """Keep the mean within the range, so that equal values average to exactly that value."""
+    return stats.withColumn("mean_value", F.greatest("min_value", F.least("max_value", "mean_value")))
+
+
 def cross_section_stats(rows: DataFrame, count_as: str = "n_locales") -> DataFrame:
     """Count, mean, sample deviation and range per indicator, interval and dimension."""
-    return rows.groupBy(CROSS_SECTION).agg(
-        F.count("*").alias(count_as),
-        exact_mean("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    figures = [figure.alias(name) for name, figure in _statistics(count_as).items()]
+    return _with_exact_mean(rows.groupBy(CROSS_SECTION).agg(*figures))
+
+
+def attach_stats(observations: DataFrame) -> DataFrame:
+    """Every scored cell with the :func:`cross_section_stats` that it is standardised by."""
 
+    def attach(share: Share) -> DataFrame:
+        return share.attach(merge_repeats(share.partitioned()), CROSS_SECTION, **_statistics())
 
-def attach_stats(cells: DataFrame) -> DataFrame:
-    """Give every cell the statistics of its cross-section."""
-    return lookup(cells, cross_section_stats(cells), CROSS_SECTION)
+    return _with_exact_mean(per_share(scoring_shares(observations), attach))
 
 
 def _is_flat() -> Column:
@@ -59,11 +69,9 @@ def _row_weighted_zscores(cells: DataFrame, share: Share) -> DataFrame:
     return measured.select(*CELL, "locale_class", value, weight, zscore)
 
 
-def scoring_shares(
-    observations: DataFrame, options: ScoringOptions, max_ordinary_rows: int = MAX_ORDINARY_ROWS
-) -> list[Share]:
+def scoring_shares(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> list[Share]:
     """The rows that take part in scoring, divided by the size of their indicator."""
-    return split_by_volume(scorable(observations, options), observations, max_ordinary_rows)
+    return split_by_volume(scorable(observations, options), observations)
 
 
 def standardise(share: Share, options: ScoringOptions) -> DataFrame:
@@ -78,13 +86,17 @@ def standardise(share: Share, options: ScoringOptions) -> DataFrame:
 
 def zscores(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
     """Clean and :func:`standardise` raw observations."""
-    shares = scoring_shares(observations, options)
-    return reduce(DataFrame.unionByName, [standardise(share, options) for share in shares])
+    return per_share(scoring_shares(observations, options), lambda share: standardise(share, options))
+
+
+def analyse_zscores(observations: DataFrame, analysis: Analysis) -> DataFrame:
+    """Run ``analysis`` on the :func:`zscores`. Ordinary indicators are shuffled once in all."""
+    return per_share(scoring_shares(observations), lambda share: analysis(standardise(share, DEFAULT_SCORING)))
 
 
-def varying_zscores(observations: DataFrame) -> DataFrame:
+def varying(standardised: DataFrame) -> DataFrame:
     """The true z-scores: those of flat cross-sections, which are raw values, are left out."""
-    return zscores(observations).where(~F.col("flat"))
+    return standardised.where(~F.col("flat"))
 
 
 def metrics_layout(standardised: DataFrame) -> DataFrame:

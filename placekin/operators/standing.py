@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import parent_locale
 from placekin.functions.numbers import exact_mean, order_key
-from placekin.joins import lookup
-from placekin.operators.cells import drop_national, local_cells, scorable, with_locale_class
+from placekin.operators.cells import drop_national, merge_repeats, usable, with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS
+from placekin.operators.indicators import Share, per_share, split_by_volume
 from placekin.operators.ordering import GroupOrder
+from placekin.operators.standardize import scoring_shares
 from placekin.options import NATIONAL_LOCALE, NEGLIGIBLE
 from placekin.schema import CELL, CROSS_SECTION, FIELD
 
@@ -16,15 +17,20 @@ from placekin.schema import CELL, CROSS_SECTION, FIELD
 NORMAL_MAD = 0.6745
 
 
-def _field_order(observations: DataFrame, max_rows: int) -> GroupOrder:
-    return GroupOrder.sized_for(with_locale_class(scorable(observations)), FIELD, max_rows)
+def _field_order(share: Share, max_rows: int) -> GroupOrder:
+    if share.max_rows <= max_rows:
+        return GroupOrder(FIELD, max_rows, n_bands=1)
+    return GroupOrder.sized_for(with_locale_class(share.rows), FIELD, max_rows)
 
 
 def rank_values(observations: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Rank every cell among the places of its kind, highest first; equal values share a rank."""
-    cells = local_cells(observations).withColumn("key", order_key("value"))
-    standing = _field_order(observations, max_rows).with_standing(cells, "key")
-    return standing.select(
+
+    def rank(share: Share) -> DataFrame:
+        cells = merge_repeats(share.partitioned()).withColumn("key", order_key("value"))
+        return _field_order(share, max_rows).with_standing(cells, "key")
+
+    return per_share(scoring_shares(observations), rank).select(
         *CELL,
         "value",
         F.col("group_size").alias("n_locales"),
@@ -37,22 +43,31 @@ def find_outliers(
     observations: DataFrame, threshold: float = 3.5, min_places: int = 5, max_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
     """The cells whose modified z-score (Iglewicz and Hoaglin) among places of their kind is extreme."""
-    order = _field_order(observations, max_rows)
     offset = F.col("value") - F.col("median_value")
-    centred = order.with_median(local_cells(observations), "value", "median_value")
-    spread = order.with_median(centred.withColumn("deviation", F.abs(offset)), "deviation", "mad")
+
+    def with_medians(share: Share) -> DataFrame:
+        order = _field_order(share, max_rows)
+        centred = order.with_median(merge_repeats(share.partitioned()), "value", "median_value")
+        return order.with_median(centred.withColumn("deviation", F.abs(offset)), "deviation", "mad")
+
     return (
-        spread.where((F.col("group_size") >= min_places) & (F.col("mad") > NEGLIGIBLE))
+        per_share(scoring_shares(observations), with_medians)
+        .where((F.col("group_size") >= min_places) & (F.col("mad") > NEGLIGIBLE))
         .select(*CELL, "value", "median_value", "mad", F.try_divide(NORMAL_MAD * offset, "mad").alias("robust_z"))
         .where(F.abs("robust_z") > threshold)
     )
 
 
-def compare_with_nation(cells: DataFrame, national_locale: str = NATIONAL_LOCALE) -> DataFrame:
+def compare_with_nation(observations: DataFrame, national_locale: str = NATIONAL_LOCALE) -> DataFrame:
     """Every local cell with its difference from, and ratio to, the national cell if there is one."""
     value, national = F.col("value"), F.col("national_value")
-    nation = cells.where(F.col("locale") == national_locale).select(*CROSS_SECTION, value.alias("national_value"))
-    return lookup(drop_national(cells, national_locale), nation, CROSS_SECTION).select(
+    nation = F.max(F.when(F.col("locale") == national_locale, value))
+
+    def attach(share: Share) -> DataFrame:
+        return share.attach(merge_repeats(share.partitioned()), CROSS_SECTION, national_value=nation)
+
+    cells = per_share(split_by_volume(usable(observations), observations), attach)
+    return drop_national(cells, national_locale).select(
         *CELL,
         value,
         national,

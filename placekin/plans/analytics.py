@@ -6,8 +6,8 @@ from placekin.models.clusters import cluster_places
 from placekin.models.embedding import embed_places
 from placekin.models.missing_cells import MissingCellModel, absent_cells, is_held_out
 from placekin.operators import datasets, profiles, series, standing
-from placekin.operators.cells import clean_cells
-from placekin.operators.standardize import varying_zscores, zscores
+from placekin.operators.cells import analyse_cells, clean_cells
+from placekin.operators.standardize import analyse_zscores, varying, zscores
 from placekin.schema import CELL
 from placekin.scratch import materialize, new_folder
 from placekin.sinks.revisions import publish
@@ -16,22 +16,22 @@ from placekin.sources.tables import load_observations
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing years inside every series."""
-    return series.find_gaps(clean_cells(load_observations(spark, data_dir)))
+    return analyse_cells(load_observations(spark, data_dir), series.find_gaps)
 
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each value, and the place's standing among the others, changed from the year before."""
-    return series.year_on_year(zscores(load_observations(spark, data_dir)))
+    return analyse_zscores(load_observations(spark, data_dir), series.year_on_year)
 
 
 def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every yearly series and a forecast of its next year."""
-    return series.forecast_trends(clean_cells(load_observations(spark, data_dir)))
+    return analyse_cells(load_observations(spark, data_dir), series.forecast_trends)
 
 
 def national_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's value against the national figure."""
-    return standing.compare_with_nation(clean_cells(load_observations(spark, data_dir)))
+    return standing.compare_with_nation(load_observations(spark, data_dir))
 
 
 def parent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's standing on each indicator: the features for comparing places across indicators."""
-    return profiles.place_profiles(varying_zscores(load_observations(spark, data_dir)))
+    return analyse_zscores(load_observations(spark, data_dir), profiles.place_profiles)
 
 
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def locale_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_cell_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store predictions for the cells that places lack, and return those for cells held out of training."""
-    cells = materialize(varying_zscores(load_observations(spark, data_dir)).select(*CELL, "zscore"), "zscores")
+    cells = materialize(varying(zscores(load_observations(spark, data_dir))).select(*CELL, "zscore"), "zscores")
     model = MissingCellModel.fit(cells.where(~is_held_out()))
     publish(model.predict(absent_cells(cells)), output_dir or new_folder(spark, "predictions"))
     return model.predict(cells.where(is_held_out()))

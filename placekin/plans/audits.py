@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.operators import anomalies, evaluation
-from placekin.operators.cells import clean_cells
+from placekin.operators.cells import analyse_cells
 from placekin.operators.peers import places
 from placekin.sources.tables import load_observations, load_table
 
 
 def scale_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that are a hundred times too large for their own series, with the likely true figure."""
-    return anomalies.find_scale_errors(clean_cells(load_observations(spark, data_dir)))
+    return analyse_cells(load_observations(spark, data_dir), anomalies.find_scale_errors)
 
 
 def study_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far series jump where a new study takes over, to tell whether studies may be scored as one."""
-    return anomalies.find_study_breaks(clean_cells(load_observations(spark, data_dir)))
+    return analyse_cells(load_observations(spark, data_dir), anomalies.find_study_breaks)
 
 
 def peer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

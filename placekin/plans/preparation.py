@@ -57,12 +57,12 @@ def approx_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread across places for each indicator, interval and dimension."""
-    return standardize.cross_section_stats(cells.local_cells(load_observations(spark, data_dir)))
+    return cells.analyse_cells(cells.drop_national(load_observations(spark, data_dir)), standardize.cross_section_stats)
 
 
 def cells_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell beside the mean and spread that it is standardised with."""
-    return standardize.attach_stats(cells.local_cells(load_observations(spark, data_dir)))
+    return standardize.attach_stats(load_observations(spark, data_dir))
 
 
 def zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,9 @@ def zscore_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def dimension_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's z-scores across breakdowns, as one sparse vector per interval."""
-    return vectors.dimension_vectors(zscore(spark, data_dir))
+    return standardize.analyse_zscores(load_observations(spark, data_dir), vectors.dimension_vectors)
 
 
 def time_series_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's z-scores over time, as one sparse series per breakdown."""
-    return vectors.time_series_vectors(zscore(spark, data_dir))
+    return standardize.analyse_zscores(load_observations(spark, data_dir), vectors.time_series_vectors)

@@ -24,6 +24,11 @@ def build_session(name: str = "placekin", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the tasks run inside this application's own JVM, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of Spark's SQL settings for the length of a block."""

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from placekin.scratch import new_folder
+from placekin.session import is_one_process
 from placekin.sinks.database import DatabaseTables
 
 # Followed by a JDBC option such as ``url``, ``user`` or ``password``.
@@ -38,6 +39,8 @@ def session_database(spark: SparkSession) -> Iterator[DatabaseTables]:
     if "url" in options:
         yield DatabaseTables(options)
         return
+    if not is_one_process(spark):
+        raise ValueError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
 
     for name, value in DERBY_PROPERTIES.items():
         spark._jvm.java.lang.System.setProperty(name, value)

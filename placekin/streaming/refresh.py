@@ -9,6 +9,7 @@ from placekin.config import JobConfig
 from placekin.jobs.adjacency import adjacency_rows, parse_csv_files
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
+from placekin.jobs.serving import sync_database
 from placekin.joins import lookup
 from placekin.operators.cells import accepted, rejected, usable
 from placekin.operators.indicators import indicators_of, of_indicators
@@ -156,11 +157,17 @@ class ArrivalMonitor(IndicatorRefresh):
         return {ARRIVALS_TABLE: volumes.join(novelty, day)}
 
 
+def _take_in_source_files(spark: SparkSession, job: IndicatorRefresh, config: JobConfig) -> None:
+    job.run(stream_lines(spark, config.source.path, config.source.glob))
+    if config.database:
+        sync_database(job.results, config.database)
+
+
 def refresh_scores(spark: SparkSession, config: JobConfig) -> None:
     """The daily run: take in new tab-separated files and bring both result tables up to date."""
-    SourceFileRefresh(spark, config).run(stream_lines(spark, config.source.path, config.source.glob))
+    _take_in_source_files(spark, SourceFileRefresh(spark, config), config)
 
 
 def refresh_adjacency(spark: SparkSession, config: JobConfig) -> None:
     """Take in new CSV files and bring the adjacency table up to date."""
-    AdjacencyRefresh(spark, config).run(stream_lines(spark, config.source.path, config.source.glob))
+    _take_in_source_files(spark, AdjacencyRefresh(spark, config), config)

@@ -3,6 +3,7 @@ import uuid
 
 import pytest
 
+from placekin.operators.indicators import ORDINARY_ROWS_SETTING
 from placekin.session import build_session
 from placekin.sinks.database import DatabaseTables
 from tests import samples
@@ -39,6 +40,13 @@ def empty_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def large_above(spark):
+    """Call it with a number of rows to make all bigger indicators count as large during the test."""
+    yield lambda n_rows: spark.conf.set(ORDINARY_ROWS_SETTING, str(n_rows))
+    spark.conf.unset(ORDINARY_ROWS_SETTING)
+
+
 @pytest.fixture
 def database(spark):
     """An empty database inside the test process."""

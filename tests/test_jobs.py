@@ -73,6 +73,13 @@ def test_repeatable_commands_write_everything_once(spark, tsv_config, config_fil
         assert_same_rows(store.current(table), rows)
 
 
+def test_the_daily_run_keeps_a_database_current(spark, tsv_config, database, observations):
+    for _ in range(2):
+        cli.JOBS["refresh"](spark, replace(tsv_config, database=database))
+    for table, rows in result_tables(observations).items():
+        assert_same_rows(database.read(spark, table, rows.schema), rows)
+
+
 def test_adjacency_stores_and_exports_the_same_rows(spark, tmp_path, config_file, observations):
     samples.write_lines(tmp_path / "in" / "a.csv", samples.as_csv(ROWS[::2]))
     samples.write_lines(tmp_path / "in" / "b.csv", samples.as_csv(ROWS[1::2]))

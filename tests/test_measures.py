@@ -4,11 +4,12 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from placekin.operators.measures import euclidean, pearson
+from placekin.operators.measures import co_moments, euclidean, pearson
 from tests.comparing import is_close
 
 # Gaps, ordinary z-scores, and the large or nearly equal values on which sums of squares cancel.
@@ -25,11 +26,15 @@ def exact_pairs(stack):
         yield (label, i, j), [(Fraction(x), Fraction(y)) for x, y in pairs if not math.isnan(x + y)]
 
 
+def exact_scatter(pairs):
+    x, y = ([value - sum(side) / len(side) for value in side] for side in zip(*pairs))
+    return [sum(a * b for a, b in zip(*sides)) for sides in ((x, x), (y, y), (x, y))]
+
+
 def exact_correlation(pairs):
     if len(pairs) < 5:
         return 0.0
-    x, y = ([value - sum(side) / len(side) for value in side] for side in zip(*pairs))
-    xx, yy, xy = (sum(a * b for a, b in zip(*sides)) for sides in ((x, x), (y, y), (x, y)))
+    xx, yy, xy = exact_scatter(pairs)
     return math.nan if min(xx, yy) / (len(pairs) - 1) <= 1e-18 else xy / math.sqrt(xx * yy)
 
 
@@ -48,3 +53,15 @@ def test_pearson_is_exact(stack):
     for position, pairs in exact_pairs(stack):
         assert is_close(correlations[position], exact_correlation(pairs), 1e-11)
     assert not (np.abs(correlations) > 1).any()
+
+
+@given(STACKS)
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+def test_moments_are_exact(stack):
+    moments = co_moments(stack[0], stack[0])
+    for (_, i, j), pairs in exact_pairs(stack[:1]):
+        assert moments.n[i, j] == len(pairs)
+        if pairs:
+            xx, yy, xy = map(float, exact_scatter(pairs))
+            assert [moments.xx[i, j], moments.yy[i, j]] == pytest.approx([xx, yy], rel=1e-11, abs=0)
+            assert moments.xy[i, j] == pytest.approx(xy, rel=0, abs=1e-11 * math.sqrt(xx * yy))

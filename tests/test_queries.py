@@ -1,5 +1,7 @@
 """Every ready-made query against its definition in SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from placekin.cli import named_queries
@@ -7,6 +9,24 @@ from placekin.plans.statements import statement, statement_names
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
+# The queries whose every step stays within one indicator.
+PER_INDICATOR = [
+    "cell_stats",
+    "cells_with_stats",
+    "zscore",
+    "zscore_row_weighted",
+    "dimension_vectors",
+    "time_series_vectors",
+    "series_gaps",
+    "yearly_change",
+    "series_trend_forecast",
+    "national_comparison",
+    "locale_rankings",
+    "value_outliers",
+    "locale_profiles",
+    "scale_errors",
+    "study_breaks",
+]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
@@ -16,9 +36,26 @@ def test_query_matches_its_sql(spark, request, name, data):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
 
 
+@pytest.mark.parametrize("name", [*PER_INDICATOR, "merge_source_feeds", "indicator_correlation", "rolling_similarity"])
+def test_query_matches_its_sql_when_some_indicators_are_large(spark, odd_dir, large_above, name):
+    large_above(30)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", PER_INDICATOR)
+def test_ordinary_indicators_are_shuffled_once(spark, sample_dir, name):
+    plan = QUERIES[name](spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_by_a_plan_without_products_or_row_udfs(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     plan = result._jdf.queryExecution().sparkPlan().toString()
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
     assert result.collect() == []
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []

@@ -98,21 +98,24 @@ def test_order_repeats_and_national_rows_change_nothing(spark):
         ("nearest_peers", nearest_peers),
     ],
 )
-def test_results_hold_when_panels_span_many_blocks(spark, odd_dir, name, operator, max_ordinary_rows):
-    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), DEFAULT_SCORING, TINY_BLOCKS, max_ordinary_rows)
+def test_results_hold_when_panels_span_many_blocks(spark, odd_dir, large_above, name, operator, max_ordinary_rows):
+    large_above(max_ordinary_rows)
+    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), DEFAULT_SCORING, TINY_BLOCKS)
     assert_matches_sql(operator(tiles), statement(name), odd_dir)
 
 
 @EITHER_SIZE
-def test_one_place_meets_every_block(spark, odd_dir, max_ordinary_rows):
+def test_one_place_meets_every_block(spark, odd_dir, large_above, max_ordinary_rows):
+    large_above(max_ordinary_rows)
     observations = load_observations(spark, odd_dir)
-    scores = similarity.scores_of_locale(observations, "US:ST:MN", DEFAULT_SCORING, TINY_BLOCKS, max_ordinary_rows)
+    scores = similarity.scores_of_locale(observations, "US:ST:MN", DEFAULT_SCORING, TINY_BLOCKS)
     assert_matches_sql(scores, statement("similarity_to_reference"), odd_dir)
 
 
-def test_large_indicators_are_row_weighted_alike(spark, odd_dir):
+def test_large_indicators_are_row_weighted_alike(spark, odd_dir, large_above):
+    large_above(0)
     options = ScoringOptions(row_weighted=True)
-    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), options, max_ordinary_rows=0)
+    tiles = similarity.panel_tiles(load_observations(spark, odd_dir), options)
     assert_matches_sql(similarity.weighted_distances(tiles), statement("locale_similarity_row_weighted"), odd_dir)
 
 
@@ -127,11 +130,12 @@ def test_other_comparisons_hold_across_blocks(spark, odd_dir):
 
 
 @EITHER_SIZE
-def test_blocks_stay_small_in_a_dominant_panel(spark, max_ordinary_rows):
+def test_blocks_stay_small_in_a_dominant_panel(spark, large_above, max_ordinary_rows):
+    large_above(max_ordinary_rows)
     rows = samples.random_panel("HOT", samples.states(600)) + samples.small_panels()
     observations = spark.createDataFrame(rows, samples.OBSERVATION)
     tiling = replace(similarity.PANEL_TILING, max_values=800)
-    blocks = similarity.panel_tiles(observations, DEFAULT_SCORING, tiling, max_ordinary_rows).blocks
+    blocks = similarity.panel_tiles(observations, DEFAULT_SCORING, tiling).blocks
     assert blocks.agg(F.max(F.length("matrix") / 8)).first()[0] < 2 * tiling.max_values
     assert blocks.where("indicator_id = 'T:BAL'").count() == 1
 

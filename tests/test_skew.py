@@ -42,9 +42,10 @@ def test_a_hot_key_is_split_between_an_aggregate_and_a_finer_grouping(spark):
     assert largest_task_share(joined.distinct()) < 0.3
 
 
-def test_the_blocks_of_a_large_indicator_are_packed_by_many_tasks(spark):
+def test_the_blocks_of_a_large_indicator_are_packed_by_many_tasks(spark, large_above):
+    large_above(1_000)
     rows = samples.random_panel("HOT", samples.states(10_000), dimensions=["S>a"], n_years=2)
-    tiles = panel_tiles(spark.createDataFrame(rows, samples.OBSERVATION), max_ordinary_rows=1_000)
+    tiles = panel_tiles(spark.createDataFrame(rows, samples.OBSERVATION))
     assert largest_task_share(tiles.blocks) < 0.5
 
 
