@@ -1,5 +1,6 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,23 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early if :func:`make_temporary_folder` made it in this application, and else do nothing."""
+    system, location = _resolve(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written into ``folder`` the suffix of their real format."""
+    system, _ = _resolve(spark, folder)
+
+    def rename(name: str) -> None:
+        source, target = (_resolve(spark, f"{folder}/{file}")[1] for file in (name, name.removesuffix(old) + new))
+        if not system.rename(source, target):
+            raise OSError(f"could not rename {name} in {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, [name for name in list_names(spark, folder) if name.endswith(old)]))

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin import filesystem
-from placekin.session import is_one_process
+from placekin.session import changed_settings, is_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark then frees a query's shuffle files when it ends, and not at some later garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +40,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage and gives the optimizer the true size of what it reads next.
     """
-    path = f"{new_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with changed_settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables from :func:`materialize` that nothing will read again. Any other table is refused."""
+    for table in tables:
+        if table not in _folders:
+            raise ValueError("only a scratch table of this application can be discarded, and only once")
+        filesystem.remove_temporary_folder(table.sparkSession, _folders.pop(table))
