@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +12,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark then frees a query's shuffle files when it ends, and not at some later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a one-machine session may lack it."""
@@ -35,23 +32,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
-    This cuts the lineage and gives the optimizer the true size of what it reads next.
+    This cuts the lineage and gives the optimizer the true size of what it reads next. A filter on the
+    column ``partition_by`` then reads only the files that it needs.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     with changed_settings(spark, FREE_SHUFFLES):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    _folders[table] = folder
+    table.scratch_folder = folder
     return table
 
 
 def discard(*tables: DataFrame) -> None:
     """Free tables from :func:`materialize` that nothing will read again. Any other table is refused."""
     for table in tables:
-        if table not in _folders:
+        if "scratch_folder" not in vars(table):
             raise ValueError("only a scratch table of this application can be discarded, and only once")
-        filesystem.remove_temporary_folder(table.sparkSession, _folders.pop(table))
+        filesystem.remove_temporary_folder(table.sparkSession, vars(table).pop("scratch_folder"))
