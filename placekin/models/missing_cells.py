@@ -97,5 +97,5 @@ def absent_cells(cells: DataFrame) -> DataFrame:
     each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     places = lookup(places, blocks, ["indicator_id"]).select(*PLACE, own_block)
     sections = lookup(sections, blocks, ["indicator_id"]).select(*CROSS_SECTION, each_block)
-    grid = sections.join(places.hint("shuffle_hash"), ["indicator_id", "block"]).select(CELL)
+    grid = sections.join(places.hint("merge"), ["indicator_id", "block"]).select(CELL)
     return grid.join(cells.select(CELL).hint("merge"), CELL, "left_anti")

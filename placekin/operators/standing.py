@@ -92,5 +92,5 @@ def roll_up_to_parents(cells: DataFrame) -> DataFrame:
         )
     )
     own = cells.select(*CROSS_SECTION, F.col("locale").alias("parent_locale"), F.col("value").alias("parent_value"))
-    joined = summaries.hint("shuffle_hash").join(own, [*CROSS_SECTION, "parent_locale"], "left")
+    joined = summaries.join(own, [*CROSS_SECTION, "parent_locale"], "left")
     return joined.select(*summaries.columns, "parent_value")

@@ -229,8 +229,5 @@ def _unpack_tile(packed: pa.Table, axes: Sequence[str]) -> Tile | None:
 
 
 def _spread(meetings: DataFrame, tile_key: Sequence[str]) -> DataFrame:
-    """A tile's work far exceeds its bytes, so partitions may be merged by size only if there are plenty."""
-    spark = meetings.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plenty = n_partitions > 4 * spark.sparkContext.defaultParallelism
-    return meetings if plenty else meetings.repartition(n_partitions, *tile_key)
+    """A tile's work far exceeds its bytes. Naming the number of partitions keeps Spark from merging them by size."""
+    return meetings.repartition(int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile_key)

@@ -8,7 +8,7 @@ from placekin.operators.cells import local_cells
 from placekin.operators.datasets import correlate_measures
 from placekin.operators.peer_values import benchmark_against_peers, impute_from_peers
 from placekin.operators.peers import nearest_peers
-from placekin.operators.similarity import panel_tiles
+from placekin.operators.similarity import compare_places, panel_tiles
 from placekin.plans.statements import statement
 from placekin.session import changed_settings
 from placekin.sources.tables import load_observations
@@ -49,6 +49,15 @@ def test_the_blocks_of_a_large_indicator_are_packed_by_many_tasks(spark, large_a
     assert largest_task_share(tiles.blocks) < 0.5
 
 
+def test_the_pairs_of_one_class_are_made_by_many_tasks_under_default_settings(spark):
+    rows = samples.random_panel("HOT", samples.states(3_000), dimensions=["S>a"], n_years=2, fill=1)
+    defaults = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with changed_settings(spark, defaults | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        pairs = compare_places(panel_tiles(spark.createDataFrame(rows, samples.OBSERVATION)), ["weighted_distance"])
+        by_task = [n_pairs for _, n_pairs in pairs.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert max(by_task) < sum(by_task) / 4 and sum(by_task) == 3_000 * 3_001 // 2
+
+
 @pytest.mark.parametrize(
     ("name", "operator"), [("peer_benchmark", benchmark_against_peers), ("peer_imputation", impute_from_peers)]
 )
