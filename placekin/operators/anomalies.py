@@ -29,32 +29,45 @@ def find_scale_errors(cells: DataFrame, factor: float = 100.0, min_years: int =
     )
 
 
-def _steps_across_studies(cells: DataFrame) -> DataFrame:
-    """The ``change`` from each year of a path to its next, leaving out years that several studies report."""
+def _handovers(cells: DataFrame) -> DataFrame:
+    """For every series and two studies that follow each other, the ``change`` there and the ``usual_step``."""
     path = [*PLACE, "path"]
-    years = (
-        yearly(cells)
-        .withColumns({"path": clean_dimension("dimension_id"), "study": study_id("dimension_id")})
-        .where(F.isnotnull("study"))
-        .groupBy(*path, calendar_year("interval_id").alias("first_year"))
-        .agg(F.count("*").alias("n_studies"), F.min("study").alias("new_study"), F.min("value").alias("value"))
-        .where(F.col("n_studies") == 1)
-    )
-    in_order = Window.partitionBy(path).orderBy("first_year")
-    steps = years.withColumns(
-        {"old_study": F.lag("new_study").over(in_order), "change": F.col("value") - F.lag("value").over(in_order)}
+    parts = {"path": clean_dimension("dimension_id"), "study": study_id("dimension_id")}
+    years = yearly(cells).withColumns(parts | {"year": calendar_year("interval_id")})
+    in_study = Window.partitionBy(*path, "study").orderBy("year")
+    step = F.abs(F.col("value") - F.lag("value").over(in_study)) / (F.col("year") - F.lag("year").over(in_study))
+    studies = (
+        years.where(F.isnotnull("study"))
+        .withColumn("step", step)
+        .withColumn("usual_step", F.avg("step").over(Window.partitionBy(path)))
+        .groupBy(*path, F.col("study").alias("new_study"))
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.min("usual_step").alias("usual_step"),
+            F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("new"),
+        )
     )
-    within_study = F.when(F.col("old_study") == F.col("new_study"), F.abs("change"))
-    return steps.withColumn("usual_step", F.avg(within_study).over(Window.partitionBy(path)))
+    in_order = Window.partitionBy(path).orderBy("first_year", "last_year", "new_study")
+    pairs = studies.withColumns({"old_study": F.lag("new_study").over(in_order), "old": F.lag("new").over(in_order)})
+
+    old, new, first_year = F.col("old"), F.col("new"), F.col("first_year")
+    common_year = F.array_min(F.array_intersect(F.map_keys(old), F.map_keys(new)))
+    year_before = F.array_max(F.filter(F.map_keys(old), lambda year: year < first_year))
+    across_gap = (new[first_year] - old[year_before]) / (first_year - year_before)
+    change = F.coalesce(new[common_year] - old[common_year], across_gap)
+    return pairs.where(F.isnotnull("old_study")).withColumn("change", change)
 
 
 def find_study_breaks(cells: DataFrame) -> DataFrame:
     """Every handover of an indicator's series from one study to another, and how far they jump there.
 
-    ``jump_ratio`` sets the size of the step at the handover against the usual step of the same series
-    within a study. Far above 1, the studies measure different things and should not be joined.
+    The jump is the difference of the two studies in the first year that both report, or else the change
+    per year from the old study to ``first_year``, the first of the new one. ``jump_ratio`` sets it against
+    the usual change per year of the same series within a study. Up to about 1 the series runs on; far
+    above, the studies measure different things and should not be joined.
     """
-    handovers = _steps_across_studies(cells).where(F.col("old_study") != F.col("new_study"))
+    handovers = _handovers(cells)
     usual, jump = F.sum("usual_step"), F.sum(F.when(F.isnotnull("usual_step"), F.abs("change")))
     return handovers.groupBy("indicator_id", "old_study", "new_study", "first_year").agg(
         F.count("*").alias("n_series"),

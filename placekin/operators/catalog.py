@@ -61,13 +61,19 @@ def locale_directory(observations: DataFrame, register: DataFrame) -> DataFrame:
 def suggest_codes(directory: DataFrame, register: DataFrame) -> DataFrame:
     """For each unregistered code of a :func:`locale_directory`, the one registered code that it spells differently.
 
-    Case, spaces and punctuation are ignored. The suggestion is null if none or several codes fit.
+    Case, spaces and punctuation are ignored. Failing that, the kinds are ignored too, and all but two letters
+    of the nation, so that ``US::YC`` is ``US:ST:YC`` and ``USA`` is ``US``. The suggestion is null if none
+    or several codes fit.
     """
-    spelling = F.regexp_replace(F.upper("locale"), "[^A-Z0-9]", "").alias("spelling")
-    only_fit = F.when(F.count("*") == 1, F.min("locale")).alias("suggested_locale")
-    unknown = directory.where(~F.col("registered")).select("*", spelling)
-    matched = unknown.join(register.groupBy(spelling).agg(only_fit), "spelling", "left")
-    return matched.select("locale", "suggested_locale", "n_rows", "n_indicators")
+    plain = F.regexp_replace(F.upper("locale"), "[^A-Z0-9:]", "")
+    without_kinds = F.regexp_replace(plain, ":[^:]*(:[^:]*|$)", ":$1")
+    keys = {"spelling": F.translate(plain, ":", ""), "ids": F.regexp_replace(without_kinds, "^([^:]{2})[^:]*", "$1")}
+    unknown = directory.where(~F.col("registered")).withColumns(keys)
+    for name, key in keys.items():
+        only_fit = F.when(F.count("*") == 1, F.min("locale")).alias(f"by_{name}")
+        unknown = unknown.join(register.groupBy(key.alias(name)).agg(only_fit), name, "left")
+    suggestion = F.coalesce(*(f"by_{name}" for name in keys)).alias("suggested_locale")
+    return unknown.select("locale", suggestion, "n_rows", "n_indicators")
 
 
 def _with_registered(rows: DataFrame, register: DataFrame) -> DataFrame:

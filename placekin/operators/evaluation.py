@@ -19,7 +19,8 @@ def backtest_peers(observations: DataFrame, count: int = PEER_COUNT) -> DataFram
 
     ``peer_error`` is the mean absolute error of the peers' mean, and ``class_error`` that of the mean of
     all other places of the kind. ``skill`` is the share of the latter that the peers save; at 0 or
-    below, the indicator's peer lists say nothing about a place.
+    below, the indicator's peer lists say nothing about a place. It is null where the peers are all
+    the other places that there are, because both predictions are then the same by construction.
     """
     rows = yearly(scorable(observations))
     # The labels of yearly intervals sort like their years.
@@ -32,6 +33,8 @@ def backtest_peers(observations: DataFrame, count: int = PEER_COUNT) -> DataFram
     value = F.col("value")
     others_mean = F.try_divide(F.col("total") - value, F.col("n_places") - 1)
     peer_error, class_error = F.avg(F.abs(value - F.col("peer_mean"))), F.avg(F.abs(value - others_mean))
+    is_telling = F.bool_or(F.col("n_peers") < F.col("n_places") - 1)
+    has_error = class_error > NEGLIGIBLE * (1 + F.avg(F.abs(value)))
     return (
         lookup(with_locale_class(predictions), fields, FIELD)
         .groupBy(PANEL)
@@ -39,7 +42,7 @@ def backtest_peers(observations: DataFrame, count: int = PEER_COUNT) -> DataFram
             F.count("*").alias("n_cells"),
             peer_error.alias("peer_error"),
             class_error.alias("class_error"),
-            F.when(class_error > NEGLIGIBLE * (1 + F.avg(F.abs(value))), 1 - peer_error / class_error).alias("skill"),
+            F.when(is_telling & has_error, 1 - peer_error / class_error).alias("skill"),
         )
     )
 

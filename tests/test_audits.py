@@ -24,12 +24,17 @@ def test_only_steady_series_can_have_scale_errors(spark):
 
 def test_a_handover_is_measured_against_the_steps_within_studies(spark):
     rows = series("JUMP", "OLD>a", [1, 2, 3]) + series("JUMP", "NEW>a", [13, 14], first_year=2004)
-    rows += series("OVERLAP", "OLD>a", [1, 2, 3]) + series("OVERLAP", "NEW>a", [9, 4, 5], first_year=2003)
+    rows += series("OFFSET", "OLD>a", [1, 2, 3]) + series("OFFSET", "NEW>a", [9, 10, 11], first_year=2003)
+    rows += series("LINE_OVERLAP", "OLD>a", [1, 2, 3]) + series("LINE_OVERLAP", "NEW>a", [2, 3, 4], first_year=2002)
+    rows += series("LINE_GAP", "OLD>a", [1, 2, 3]) + series("LINE_GAP", "NEW>a", [10, 11, 12], first_year=2010)
+    rows += series("LINE_GAP", "NEW>a", [20], first_year=2020)
     rows += series("BRIEF", "OLD>a", [1]) + series("BRIEF", "NEW>a", [0], first_year=2002)
     rows += series("NO_STUDY", "a", [1]) + series("NO_STUDY", "NEW>a", [0], first_year=2002)
     expected = [
         ("JUMP", "OLD", "NEW", 2004, 1, 10.0, 10.0),
-        ("OVERLAP", "OLD", "NEW", 2004, 1, 2.0, 2.0),
+        ("OFFSET", "OLD", "NEW", 2003, 1, 6.0, 6.0),
+        ("LINE_OVERLAP", "OLD", "NEW", 2002, 1, 0.0, 0.0),
+        ("LINE_GAP", "OLD", "NEW", 2010, 1, 1.0, 1.0),
         ("BRIEF", "OLD", "NEW", 2002, 1, -1.0, None),
     ]
     assert_same_rows(find_study_breaks(spark.createDataFrame(rows, samples.OBSERVATION)), expected)
@@ -38,6 +43,8 @@ def test_a_handover_is_measured_against_the_steps_within_studies(spark):
 def test_peers_have_skill_on_a_pattern_and_none_on_noise(spark):
     rows = samples.random_panel("PATTERN", samples.states(200), noise=0.2)
     rows += samples.random_panel("NOISE", samples.states(200), noise=1_000)
+    rows += samples.random_panel("ALL_PEERS", samples.states(11), fill=1)
     skill = dict(backtest_peers(spark.createDataFrame(rows, samples.OBSERVATION))["indicator_id", "skill"].collect())
     assert skill["PATTERN"] > 0.6
     assert skill["NOISE"] == pytest.approx(-0.05, abs=0.1)
+    assert skill["ALL_PEERS"] is None
