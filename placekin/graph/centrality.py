@@ -18,7 +18,7 @@ from placekin.operators.cells import with_locale_class
 from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
 from placekin.options import PEER_COUNT
 from placekin.schema import PANEL, PLACE
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
 STEPS_PER_SCRATCH_TABLE = 6
 
@@ -35,15 +35,22 @@ def _rank_in_task(nodes: pa.Table, damping: float, n_steps: int) -> dict:
     return {"locale": nodes["locale"], "in_degree": in_degree, "centrality": mass / mass.sum()}
 
 
-def _rank_by_joins(nodes: DataFrame, damping: float, n_steps: int) -> DataFrame:
-    state = nodes.withColumn("mass", F.lit(1.0))
-    for step in range(1, n_steps + 1):
-        share = F.try_divide(damping * F.col("mass"), F.size("links")).alias("share")
-        sent = state.select("indicator_id", F.explode("links").alias("locale"), share)
-        received = sent.groupBy(PLACE).agg((1 + F.sum("share")).alias("mass"), F.count("*").alias("in_degree"))
-        state = nodes.join(received, PLACE, "left").fillna({"mass": 1.0, "in_degree": 0})
-        if step % STEPS_PER_SCRATCH_TABLE == 0 or step == n_steps:
-            state = materialize(state, "pagerank")
+def _rank_by_joins(nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Iterate until the last steps changed so little that all later ones together stay within the tolerance."""
+    shrinkage = damping**STEPS_PER_SCRATCH_TABLE
+    error = 2 * F.sum(F.abs(F.col("mass") - F.col("before"))) / F.sum("mass") * shrinkage / (1 - shrinkage)
+    state = materialize(nodes.withColumn("mass", F.lit(1 / (1 - damping))), "pagerank")
+    while True:
+        stored, start = state, state.select(*nodes.columns, F.col("mass").alias("before"))
+        for _ in range(STEPS_PER_SCRATCH_TABLE):
+            share = F.try_divide(damping * F.col("mass"), F.size("links")).alias("share")
+            sent = state.select("indicator_id", F.explode("links").alias("locale"), share)
+            received = sent.groupBy(PLACE).agg((1 + F.sum("share")).alias("mass"), F.count("*").alias("in_degree"))
+            state = start.join(received, PLACE, "left").fillna({"mass": 1.0, "in_degree": 0})
+        state = materialize(state, "pagerank")
+        discard(stored)
+        if state.groupBy(PANEL).agg(error.alias("error")).where(F.col("error") > tolerance).isEmpty():
+            break
     totals = state.groupBy(PANEL).agg(F.sum("mass").alias("total"))
     centrality = (F.col("mass") / F.col("total")).alias("centrality")
     return lookup(state, totals, PANEL).select(*PANEL, "locale", "in_degree", centrality)
@@ -68,5 +75,5 @@ def peer_centrality(
     columns = "locale string, in_degree bigint, centrality double"
     ranks = per_group(small, PANEL, lambda graph: _rank_in_task(graph, damping, n_steps), columns)
     if large is not None:
-        ranks = ranks.unionByName(_rank_by_joins(large, damping, n_steps))
+        ranks = ranks.unionByName(_rank_by_joins(large, damping, tolerance))
     return ranks.select(*PLACE, "locale_class", "in_degree", "centrality")

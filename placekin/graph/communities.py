@@ -1,118 +1,81 @@
-"""Communities of places by modularity (the Louvain method of Blondel et al., 2008).
+"""Communities of places by greedy merging, as long as that raises the modularity.
 
-Places are linked to their nearest peers across all indicators. Nodes move to the neighbouring
-community that raises the modularity most; then communities become the nodes of a smaller graph,
-until nothing moves. The number of communities is an outcome, not a parameter.
+Places are linked to their nearest peers across all indicators, and start as communities of their own.
+In each pass every community picks the neighbour whose links to it most exceed chance, measured in
+standard deviations (Noack and Rotta, 2009), and many such pairs merge at once. The number of communities
+is an outcome, not a parameter. Every step is a join or an aggregate, at any size.
 """
 
-from collections import Counter, defaultdict
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
 from placekin.operators.cells import with_locale_class
-from placekin.operators.groups import per_group, relabel, split_by_size
-from placekin.operators.similarity import both_directions
+from placekin.operators.groups import relabel
+from placekin.operators.similarity import both_directions, without_self_pairs
 from placekin.options import PEER_COUNT
 from placekin.schema import CLASS
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
-NODE = [*CLASS, "locale"]
+NODE, OTHER_NODE = [*CLASS, "locale"], [*CLASS, "comp_locale"]
 COMMUNITY = [*CLASS, "community_id"]
-MAX_TASK_LINKS = 500_000
-# How often the nodes of a large graph may move before it is shrunk.
-SWEEPS = 6
-
-Links = dict[str, Counter]
-
-
-def _move_nodes(links: Links) -> dict[str, str]:
-    degree = {node: weights.total() for node, weights in links.items()}
-    total, volume, community = sum(degree.values()), Counter(degree), {node: node for node in links}
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(links):
-            home = community[node]
-            volume[home] -= degree[node]
-            pull = Counter({home: 0})
-            for other, weight in links[node].items():
-                pull[community[other]] += weight if other != node else 0
-            _, _, best = max((pull[c] * total - volume[c] * degree[node], c == home, c) for c in pull)
-            volume[best] += degree[node]
-            community[node] = best
-            moved |= best != home
-    return community
-
-
-def _communities_in_task(graph: pa.Table) -> dict:
-    rows = list(zip(*(graph[name].to_pylist() for name in ("locale", "comp_locale", "weight"))))
-    label = {node: node for node, _, _ in rows}
-    while True:
-        links = defaultdict(Counter)
-        for node, other, weight in rows:
-            links[label[node]][label[other]] += weight
-        community = _move_nodes(links)
-        if len(set(community.values())) == len(community):
-            return {"old": list(label), "new": list(label.values())}
-        label = {node: community[current] for node, current in label.items()}
-
-
-def _move_by_joins(links: DataFrame) -> DataFrame:
-    """Sweeps in which half the nodes move at once; if all did, neighbours would only trade places."""
-    degrees = links.groupBy(NODE).agg(F.sum("weight").alias("degree"))
-    totals = links.groupBy(CLASS).agg(F.sum("weight").alias("total"))
-    nodes = materialize(lookup(degrees, totals, CLASS).withColumn("home", F.col("locale")), "nodes")
-    outward = links.where(F.col("locale") != F.col("comp_locale"))
-    at_home = F.col("community_id") == F.col("home")
-    others_volume = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - others_volume / F.col("total") * F.col("degree")
-    for sweep in range(SWEEPS):
-        homes = nodes.select(*NODE, F.col("home").alias("community_id"))
-        pulls = (
-            outward.join(homes.withColumnRenamed("locale", "comp_locale"), [*CLASS, "comp_locale"], "left")
-            .unionByName(homes.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-            .groupBy(*NODE, "community_id")
-            .agg(F.sum("weight").alias("pull"))
-        )
-        volumes = nodes.groupBy(*CLASS, F.col("home").alias("community_id")).agg(F.sum("degree").alias("volume"))
-        has_turn = (F.xxhash64("locale", F.lit(sweep // 2)) < 0) == F.lit(sweep % 2 == 0)
-        options = lookup(pulls, volumes, COMMUNITY).join(nodes, NODE, "left").where(has_turn | at_home)
-        best = F.max(F.struct(gain, at_home, "community_id"))["community_id"].alias("home")
-        nodes = materialize(options.groupBy(*NODE, "degree", "total").agg(best), "nodes")
-    return nodes.select(*CLASS, F.col("locale").alias("old"), F.col("home").alias("new"))
+
+
+def _picks(links: DataFrame) -> DataFrame:
+    """Each community's best link, if merging along it would raise the modularity."""
+    volumes = links.groupBy(NODE).agg(F.sum("weight").cast("double").alias("volume"))
+    others = volumes.toDF(*OTHER_NODE, "comp_volume")
+    pairs = lookup(lookup(without_self_pairs(links), volumes, NODE), others, OTHER_NODE)
+    by_chance = F.col("volume") * F.col("comp_volume") / F.col("total")
+    significance = (F.col("weight") - by_chance) / F.sqrt(by_chance)
+    # Both ends rank a link alike, so the best link of a class is always picked from both sides.
+    ends = F.least("locale", "comp_locale"), F.greatest("locale", "comp_locale")
+    merit = F.struct(significance, F.xxhash64(*ends), *ends).alias("merit")
+    best = F.max(F.struct(merit, "comp_locale", "weight", "volume", "comp_volume", "total")).alias("best")
+    return pairs.where(F.col("weight") > by_chance).groupBy(NODE).agg(best).select(*NODE, "best.*")
+
+
+def _merges(picks: DataFrame) -> DataFrame:
+    """The picks that are carried out, from ``old`` into ``new``; together they surely raise the modularity.
+
+    Of two communities that pick each other the greater name moves, and so does one that nobody picks,
+    if its target stays. A target takes them in best first, as far as each still gains beside all before it.
+    """
+    answers = picks.select(*CLASS, F.col("locale").alias("comp_locale"), F.col("comp_locale").alias("answer"))
+    is_yielding = (F.col("answer") == F.col("locale")) & (F.col("locale") > F.col("comp_locale"))
+    yielding = lookup(picks, answers, OTHER_NODE).where(is_yielding).drop("answer")
+    unpicked = lookup(picks, picks.select(OTHER_NODE).distinct().toDF(*NODE), NODE, "left_anti")
+    movers = yielding.union(lookup(unpicked, yielding.select(NODE).toDF(*OTHER_NODE), OTHER_NODE, "left_anti"))
+    arrived = F.sum("volume").over(Window.partitionBy(OTHER_NODE).orderBy(F.desc("merit"))) - F.col("volume")
+    gains = F.col("weight") > F.col("volume") * (F.col("comp_volume") + arrived) / F.col("total")
+    admitted = movers.withColumn("gains", gains).where("gains")
+    return admitted.select(*NODE, "comp_locale").toDF(*CLASS, "old", "new")
 
 
 def _merge_parallel(links: DataFrame) -> DataFrame:
-    return links.groupBy(*NODE, "comp_locale").agg(F.sum("weight").alias("weight"))
+    return materialize(links.groupBy(*NODE, "comp_locale", "total").agg(F.sum("weight").alias("weight")), "links")
 
 
-def find_communities(
-    places: DataFrame, overall: DataFrame, n_peers: int = PEER_COUNT, max_links: int = MAX_TASK_LINKS
-) -> DataFrame:
+def find_communities(places: DataFrame, overall: DataFrame, n_peers: int = PEER_COUNT) -> DataFrame:
     """Every place's ``community_id``, the smallest code in its community, and ``community_size``.
 
+    At the end, no merge of two communities would raise the modularity of their class.
+
     Args:
         places: The places to assign; one without peers is a community of its own.
         overall: Ordered pairs with the ``peer_rank`` across indicators. A link that both ends have
             among their first ``n_peers`` counts twice.
     """
-    nearest = with_locale_class(overall.where(F.col("peer_rank") <= n_peers)).withColumn("weight", F.lit(1))
-    links = _merge_parallel(both_directions(nearest))
-    members = places.select(*NODE, F.col("locale").alias("community_id")).distinct()
-    while True:
-        small, large = split_by_size(links, CLASS, max_links)
-        settled = per_group(small, CLASS, _communities_in_task, "old string, new string")
-        members = materialize(relabel(members, CLASS, settled, "community_id"), "members")
-        if large is None:
-            break
-        moves = _move_by_joins(large)
-        if moves.groupBy(*CLASS, "new").count().where(F.col("count") > 1).isEmpty():
-            break
-        members = relabel(members, CLASS, moves, "community_id")
-        links = _merge_parallel(relabel(large, CLASS, moves, "locale", "comp_locale"))
+    nearest = with_locale_class(overall.where(F.col("peer_rank") <= n_peers))
+    ends = materialize(both_directions(nearest.select(*NODE, "comp_locale", F.lit(1).alias("weight"))), "links")
+    links = _merge_parallel(lookup(ends, ends.groupBy(CLASS).agg(F.count("*").alias("total")), CLASS))
+    members = materialize(places.select(*NODE, F.col("locale").alias("community_id")).distinct(), "members")
+    while not (picks := materialize(_picks(links), "picks")).isEmpty():
+        merges = materialize(_merges(picks), "merges")
+        spent = links, members, picks, merges
+        links = _merge_parallel(relabel(links, CLASS, merges, "locale", "comp_locale"))
+        members = materialize(relabel(members, CLASS, merges, "community_id"), "members")
+        discard(*spent)
 
     summaries = members.groupBy(COMMUNITY).agg(F.min("locale").alias("first"), F.count("*").alias("community_size"))
     named = lookup(members, summaries, COMMUNITY)

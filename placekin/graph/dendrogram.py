@@ -23,11 +23,11 @@ from placekin.graph.forest import spanning_forest
 from placekin.joins import lookup
 from placekin.operators.blocks import Labels
 from placekin.operators.cells import with_locale_class
-from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size
+from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_by_size, split_stored
 from placekin.operators.neighbours import first_rows
 from placekin.options import ORDER_SCALE
 from placekin.schema import PANEL
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
 SIDES = ("left", "right")
 MERGE = ["left_cluster", "right_cluster", "linkage", "merged_size"]
@@ -159,13 +159,15 @@ def average_linkage(edges: DataFrame, max_links: int = MAX_TASK_ROWS) -> DataFra
     if large is None:
         return whole
 
-    parts = []
+    parts, spent = [], []
     for pass_no in count():
         merges = materialize(_certain_merges(large, max_links), "merges")
         parts.append(merges.withColumn("pass_no", F.lit(pass_no)))
-        shrunk, large = split_by_size(_contract(large, merges), PANEL, max_links)
+        contracted = materialize(_contract(large, merges), "links")
+        discard(*spent)
+        (shrunk, large), spent = split_stored(contracted, PANEL, max_links), [contracted]
         if not shrunk.isEmpty():
-            rest = per_group(shrunk, PANEL, _merge_in_task, STEP_COLUMNS)
+            rest = materialize(per_group(shrunk, PANEL, _merge_in_task, STEP_COLUMNS), "merges")
             parts.append(rest.withColumn("pass_no", F.lit(pass_no + 1)))
         if large is None:
             return whole.unionByName(_renumber(reduce(DataFrame.unionByName, parts)).select(whole.columns))

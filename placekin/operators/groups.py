@@ -25,7 +25,11 @@ def split_groups(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFra
 
 def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Store ``rows``, and return those of groups with at most ``max_rows`` and those of the others, if any."""
-    rows = materialize(rows, "sized")
+    return split_stored(materialize(rows, "sized"), group, max_rows)
+
+
+def split_stored(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`split_by_size` for rows that the caller has stored, and so can discard."""
     return split_groups(rows, rows.groupBy(*group).count().where(F.col("count") > max_rows).drop("count"))
 
 

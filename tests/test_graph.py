@@ -156,8 +156,7 @@ def test_pagerank(spark, max_nodes):
     assert_same_rows(ranks, solved_pagerank(places, links, damping=0.3))
 
 
-@pytest.mark.parametrize("max_links", [10_000, 100, 1])
-def test_planted_communities_are_found(spark, max_links):
+def test_planted_communities_are_found(spark):
     groups = [[f"US:ST:{group}{member:02}" for member in range(size)] for group, size in enumerate((12, 9, 7, 6))]
     links = [(a, b, 1) for group in groups for a, b in product(group, group) if a != b]
     links += [(groups[index - 1][0], group[1], 2) for index, group in enumerate(groups)]
@@ -166,7 +165,7 @@ def test_planted_communities_are_found(spark, max_links):
     places = spark.createDataFrame([("A", "US:ST", place) for group in groups for place in group], PLACE)
     overall = spark.createDataFrame(links, ["locale", "comp_locale", "peer_rank"])
     expected = [(place, "US:ST", group[0], len(group)) for group in groups for place in group]
-    assert_same_rows(find_communities(places, overall, max_links=max_links), expected)
+    assert_same_rows(find_communities(places, overall), expected)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -205,3 +204,5 @@ def test_communities_query_keeps_more_links_inside_than_chance_would(spark, samp
     volumes = Counter(community[place] for link in links for place in link)
     by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
     assert fmean(community[a] == community[b] for a, b in links) - by_chance > 0.2
+    between = Counter(tuple(sorted((community[a], community[b]))) for a, b in links if community[a] != community[b])
+    assert all(weight <= volumes[a] * volumes[b] / volumes.total() for (a, b), weight in between.items())
