@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placekin.config import JobConfig
 from placekin.jobs.adjacency import build_adjacency
+from placekin.jobs.metrics import store_metrics
 from placekin.jobs.partial import resume_source_files
 from placekin.jobs.scoring import score_source_files
+from placekin.jobs.sync import sync_bucket
 from placekin.plans import analytics, audits, feeds, networks, peer_lists, preparation, scores
 from placekin.session import build_session
 from placekin.sinks.revisions import RevisedTables
@@ -20,6 +22,8 @@ JOBS = {
     "score": score_source_files,
     "resume": resume_source_files,
     "refresh": refresh_scores,
+    "sync": sync_bucket,
+    "metrics": store_metrics,
     "adjacency": build_adjacency,
     "refresh-adjacency": refresh_adjacency,
 }
@@ -50,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output", help="the folder to create")
     commands.add_parser("queries", help="List the queries.")
     compact = commands.add_parser("compact", help="Gather the current rows of a job's results in one revision.")
-    compact.add_argument("results", help="the results folder of 'resume', 'refresh' or 'refresh-adjacency'")
+    compact.add_argument("results", help="the results folder of 'resume', 'refresh', 'sync' or 'refresh-adjacency'")
     return parser
 
 

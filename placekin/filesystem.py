@@ -1,5 +1,6 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
@@ -25,6 +26,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files with content that Spark's readers skip, as their name or their folder's starts with ``_`` or ``.``."""
+    system, location = _resolve(spark, folder)
+    pending = [(location, False)] if system.exists(location) else []
+    while pending:
+        location, inside_hidden = pending.pop()
+        for entry in system.listStatus(location):
+            path = entry.getPath()
+            is_hidden = inside_hidden or path.getName().startswith(("_", "."))
+            if entry.isDirectory():
+                pending.append((path, is_hidden))
+            elif is_hidden and entry.getLen() > 0:
+                yield path.toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -38,6 +54,24 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Make a newly written file the content of ``target`` on the same file system, in one step where it can."""
+    (system, source), (_, location) = _resolve(spark, written), _resolve(spark, target)
+    if system.exists(location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, location, options)
+    elif not system.rename(source, location):
+        raise OSError(f"could not write {target}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the content of a small file."""
+    (system, origin), destination = _resolve(spark, source), _resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(system, origin, *destination, False, system.getConf())
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes away when the application ends, and fail if it exists."""
     system, location = _resolve(spark, folder)
@@ -56,12 +90,6 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written into ``folder`` the suffix of their real format."""
-    system, _ = _resolve(spark, folder)
-
-    def rename(name: str) -> None:
-        source, target = (_resolve(spark, f"{folder}/{file}")[1] for file in (name, name.removesuffix(old) + new))
-        if not system.rename(source, target):
-            raise OSError(f"could not rename {name} in {folder}")
-
+    stems = [f"{folder}/{name.removesuffix(old)}" for name in list_names(spark, folder) if name.endswith(old)]
     with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, [name for name in list_names(spark, folder) if name.endswith(old)]))
+        list(pool.map(lambda stem: put_in_place(spark, stem + old, stem + new), stems))

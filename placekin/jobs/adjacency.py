@@ -7,9 +7,9 @@ from placekin.jobs.intake import set_rejects_aside
 from placekin.operators.similarity import scores_of_locale, tag_with_locale
 from placekin.schema import ADJACENCY_TABLE
 from placekin.scratch import materialize
-from placekin.sinks.exports import append_csv
+from placekin.sinks.exports import export_csv
 from placekin.sources.csv import CsvFeed
-from placekin.sources.files import read_lines
+from placekin.sources.files import read_lines, with_unreadable_files
 
 
 def parse_csv_files(lines: DataFrame, source: Source) -> DataFrame:
@@ -31,8 +31,9 @@ def export_folder(config: JobConfig) -> str:
 
 def build_adjacency(spark: SparkSession, config: JobConfig) -> None:
     """Append the adjacency table and export the same rows as headerless CSV."""
-    parsed = parse_csv_files(read_lines(spark, config.source.path, config.source.glob), config.source)
+    files = config.source.path, config.source.glob
+    parsed = with_unreadable_files(parse_csv_files(read_lines(spark, *files), config.source), *files)
     observations = set_rejects_aside(parsed, config.folder, config.source.strict)
     rows = materialize(adjacency_rows(observations, config), "adjacency")
     config.destination.append(ADJACENCY_TABLE, rows)
-    append_csv(rows, export_folder(config))
+    export_csv(rows, export_folder(config), header=False)

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.config import JobConfig
+from placekin.functions.text import is_filled
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
-from placekin.jobs.serving import sync_database
+from placekin.jobs.serving import sync_configured
 from placekin.operators.cells import accepted, rejected
-from placekin.operators.indicators import indicators_of, of_indicators
+from placekin.operators.indicators import divide, indicator_bucket, indicators_of, of_indicators
 from placekin.operators.similarity import panel_tiles, weighted_distances
 from placekin.operators.versions import current_files, from_files
 from placekin.options import DEFAULT_SCORING, ScoringOptions
-from placekin.schema import REJECTS_TABLE, SCORES_TABLE
-from placekin.scratch import materialize
+from placekin.schema import CELL, REJECTS_TABLE, SCORES_TABLE
+from placekin.scratch import discard, materialize
 from placekin.sinks.revisions import RevisedTables
+from placekin.sinks.tables import FolderTables
 from placekin.sources.tsv import read_tsv
 
 # The table that says which files stand behind the stored scores of each indicator.
@@ -33,26 +35,27 @@ def score_open_indicators(
     The indicators are scored in waves, each recorded as finished once both its tables are written,
     so a stop costs at most one wave and what it left half-written is never seen.
     """
-    still_open = indicators_of(observations)
+    still_open = observations.where(is_filled("indicator_id")).select(*CELL, "value")
     if store.revisions():
-        still_open = still_open.join(store.indicators(), "indicator_id", "left_anti")
-    still_open = materialize(still_open.withColumn("wave", F.pmod(F.xxhash64("indicator_id"), n_waves)), "open")
+        _, still_open = divide(still_open, store.indicators().select("indicator_id"))
+    # The input is read once, and each wave then reads only its own files.
+    still_open = materialize(still_open.withColumn("wave", indicator_bucket(n_waves)), "open", partition_by="wave")
     waves = sorted(still_open.agg(F.collect_set("wave")).first()[0])
     # A first run without any indicator still leaves both tables, empty.
     for wave in waves if waves or store.revisions() else [0]:
-        indicators = still_open.where(F.col("wave") == wave)
-        store.replace(indicators, result_tables(of_indicators(observations, indicators), options))
+        rows = still_open.where(F.col("wave") == wave)
+        store.replace(indicators_of(rows), result_tables(rows, options))
+    discard(still_open)
 
 
 def resume_source_files(spark: SparkSession, config: JobConfig) -> None:
     """Score the tab-separated source files in waves, going on where an earlier run stopped."""
     lines = parse_once(read_tsv(spark, config.source.path, config.source.glob), config.source.strict)
     root = f"{config.output.path}/resumable"
-    RevisedTables(spark, f"{root}/intake").commit({REJECTS_TABLE: rejected(lines)}, token="source-files")
+    FolderTables(root).rewrite(REJECTS_TABLE, rejected(lines))
     results = RevisedTables(spark, f"{root}/results")
     score_open_indicators(accepted(lines), results, options=config.scoring)
-    if config.database:
-        sync_database(results, config.database)
+    sync_configured(results, config)
 
 
 def refresh_to_listing(

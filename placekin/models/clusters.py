@@ -1,153 +1,180 @@
-"""Types of place: k-means on the profiles of every class."""
+"""Types of place: k-means on the profiles of every class.
 
-import math
+Many starts run side by side on the tiled matrix. Each is seeded by k-means++ from all places and
+improved by Lloyd's iteration, until the best start of every class has settled. Distances to the means
+come from products with the clusters' memberships, so no mean has to be held in one place.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.joins import lookup
-from placekin.models.features import MIN_SHRINKAGE, dense_matrix, profile_entries, split_by_shape
-from placekin.operators.groups import MAX_TASK_ROWS, per_group
-from placekin.operators.neighbours import first_rows
+from placekin.models.features import MEMBER, Arrays, ProfileMatrix, Summary, profile_entries, uniform_draws
 from placekin.options import NEGLIGIBLE
 from placekin.schema import CLASS
 from placekin.scratch import materialize
 
-MEMBER = [*CLASS, "locale"]
-CLUSTER = [*CLASS, "cluster_id"]
-RESTARTS = 12
-DRAWS = 3
-# Lloyd's iteration ends when reassigning the places would save less than this share.
-MIN_SAVING = 0.001
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-
-def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    membership = (labels == np.arange(labels.max() + 1)[:, None]) * weights
-    return membership / membership.sum(axis=1, keepdims=True) @ points
-
-
-def _kmeans(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
-    """One k-means++ start and Lloyd's iteration on distinct points: the cost and the labels."""
-    random, everyone = np.random.default_rng(seed), np.arange(len(points))
-    seeds = [random.choice(everyone, p=weights / weights.sum())]
-    while len(seeds) < count:
-        odds = weights * _squared_distances(points, points[seeds]).min(axis=0)
-        seeds.append(random.choice(everyone, p=odds / odds.sum()))
-    labels = _squared_distances(points, points[seeds]).argmin(axis=0)
-    while True:
-        distances = _squared_distances(points, _means(points, weights, labels))
-        cost = weights @ distances[labels, everyone]
-        if weights @ distances.min(axis=0) >= (1 - MIN_SAVING) * cost:
-            return cost, labels
-        labels = distances.argmin(axis=0)
-        for emptied in np.setdiff1d(np.arange(count), labels):
-            can_leave = np.bincount(labels)[labels] > 1
-            labels[np.where(can_leave, distances.min(axis=0), -1).argmax()] = emptied
-
-
-def _cluster_in_task(entries: pa.Table, count: int) -> dict:
-    places, _, matrix = dense_matrix(entries)
-    points, point_of, weights = np.unique(matrix.round(9) + 0.0, axis=0, return_inverse=True, return_counts=True)
-    if len(points) > count:
-        _, labels = min((_kmeans(points, weights, count, seed) for seed in range(RESTARTS)), key=lambda run: run[0])
-    else:
-        labels = np.arange(len(points))
-    labels = labels[point_of]
-    centres = _means(matrix, np.ones(len(matrix)), labels)
-    _, first_member = np.unique(labels, return_index=True)
-    distance = np.linalg.norm(matrix - centres[labels], axis=1)
-    return {"locale": places, "cluster_id": places.take(first_member[labels]), "centre_distance": distance}
-
-
-def _cluster_fitting(entries: DataFrame, count: int) -> DataFrame:
-    columns = "locale string, cluster_id string, centre_distance double"
-    return per_group(entries, CLASS, lambda matrix: _cluster_in_task(matrix, count), columns)
-
-
-def _distances_to_means(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``squared`` distance of every place from the mean of each cluster of its class."""
-    sizes = labels.groupBy(CLUSTER).agg(F.count("*").alias("size"), F.min("locale").alias("first_member"))
-    sums = entries.join(labels, MEMBER).groupBy(*CLUSTER, "feature").agg(F.sum("value").alias("total"))
-    mean = F.coalesce(F.col("total") / F.col("size"), F.lit(0.0))
-    matters = F.abs(mean) > NEGLIGIBLE**1.5
-    centres = (
-        lookup(sums, sizes, CLUSTER)
-        .groupBy(sizes.columns)
-        .agg(F.sum(mean**2).alias("length"), F.count_if(matters).alias("support"))
-    )
-    # In the features that a place lacks, it is as far from a mean as the mean is from 0.
-    lacking = F.when(F.count_if(matters) < F.col("support"), F.col("length") - F.sum(mean**2))
-    return (
-        lookup(entries, centres, CLASS)
-        .join(sums, [*CLUSTER, "feature"], "left")
-        .groupBy("locale", *centres.columns)
-        .agg((F.sum((F.col("value") - mean) ** 2) + F.greatest(lacking, F.lit(0.0))).alias("squared"))
-        .select("locale", *CLUSTER, "first_member", "squared")
-    )
+CLUSTER = [*CLASS, "label"]
+STARTS = 32
+# A start has settled when reassigning the places would save less than this share.
+MIN_SAVING = 0.005
 
 
-def _starting_clusters(entries: DataFrame, count: int, max_values: int) -> DataFrame:
-    """Cluster a draw of distinct places that fits a task.
+def _weigh_groups(name: str, arrays: Arrays) -> Summary:
+    """For each column of ``vectors``, its total weight and the squared length of the weighted sum of rows."""
+    return Summary(np.append(arrays["vectors"].sum(axis=0), (arrays["vectors"] * arrays["product"]).sum(axis=0)))
 
-    As in k-means||, the draw grows in steps that favour the places far from all means so far, so
-    that a small or remote type of place is not missed.
-    """
-    fingerprint = F.bit_xor(F.when(order_key("value") != 0, F.xxhash64("feature", order_key("value"))))
-    places = entries.groupBy(MEMBER).agg(fingerprint.alias("fingerprint"))
-    distinct = places.groupBy(*CLASS, "fingerprint").agg(F.min("locale").alias("locale"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "distinct-places")
-    per_draw = max(count, math.isqrt(max_values // MIN_SHRINKAGE) // DRAWS)
-    undrawn, labels = distinct.withColumn("squared", F.lit(1.0)), distinct.where(F.lit(False))
-    for draw in range(DRAWS):
-        uniform = F.xxhash64("locale", F.lit(draw)) / 2.0**64 + 0.5
-        priority = F.try_divide(F.col("copies") * F.col("squared"), -F.log(uniform))
-        drawn = first_rows(undrawn, CLASS, [priority.desc(), "locale"], per_draw).select(MEMBER)
-        chosen = entries.join(drawn.union(labels.select(MEMBER)), MEMBER, "left_semi")
-        fitting, _ = split_by_shape(chosen, MIN_SHRINKAGE * (DRAWS * per_draw) ** 2)
-        labels = materialize(_cluster_fitting(fitting, count).select(*MEMBER, "cluster_id"), "clusters")
-        remoteness = _distances_to_means(entries, labels).groupBy(MEMBER).agg(F.min("squared").alias("squared"))
-        undrawn = distinct.join(labels, MEMBER, "left_anti").join(remoteness, MEMBER)
-    return labels
-
-
-def _cluster_by_joins(entries: DataFrame, count: int, max_values: int) -> DataFrame:
-    """Lloyd's iteration over all places. Each cluster keeps its most content member, so none runs empty."""
-    labels = _starting_clusters(entries, count, max_values)
-    while True:
-        own = labels.withColumnRenamed("cluster_id", "own_id")
-        offer = F.struct("squared", "cluster_id", "first_member")
-        options = (
-            _distances_to_means(entries, labels)
-            .join(own, MEMBER, "left")
-            .groupBy(MEMBER)
-            .agg(F.min(offer).alias("best"), F.min(F.when(F.col("cluster_id") == F.col("own_id"), offer)).alias("own"))
+
+def _squared_distances(arrays: Arrays, groups: Summary) -> np.ndarray:
+    """From each place to the mean of each column's group; infinite for an empty one."""
+    weights, lengths = np.split(groups.sums, 2)
+    sizes = np.where(weights > 0, weights, np.nan)
+    squared = arrays["norm"][:, None] + lengths / sizes**2 - 2 * arrays["product"] / sizes
+    # Rounding keeps the order in which Spark added things up from deciding a tie.
+    return np.where(weights > 0, np.maximum(squared, 0).astype(np.float32), np.inf).astype(float)
+
+
+@dataclass(frozen=True)
+class _Seeding:
+    """The step of k-means++ that follows ``n_seeds`` seeds, the last of which are weighed in ``groups``."""
+
+    n_seeds: int
+    groups: dict[str, Summary]
+
+    def assign(self, name: str, arrays: Arrays) -> Arrays:
+        """For every place and start, its nearest seed and how far that is, which is 0 only for the seed itself."""
+        if self.n_seeds == 0:
+            shape = len(arrays["norm"]), STARTS
+            return {"labels": np.zeros(shape, int), "nearest": np.full(shape, np.inf)}
+        apart = np.maximum(_squared_distances(arrays, self.groups[name]), NEGLIGIBLE**2)
+        squared = np.where(arrays["vectors"] > 0, 0.0, apart)
+        labels = np.where(squared < arrays["nearest"], self.n_seeds - 1, arrays["labels"])
+        return {"labels": labels, "nearest": np.minimum(squared, arrays["nearest"])}
+
+    def bid(self, name: str, arrays: Arrays) -> Summary:
+        """The highest bid of each start."""
+        return Summary(maxima=self._bids(name, arrays).max(axis=0))
+
+    def choose(self, highest: dict[str, Summary], name: str, arrays: Arrays) -> Arrays:
+        """Make the highest bidders the next seeds. A class that has run out of places gets none."""
+        bids = self._bids(name, arrays)
+        return self.assign(name, arrays) | {"vectors": 1.0 * (bids > (1 - NEGLIGIBLE) * highest[name].maxima)}
+
+    def _bids(self, name: str, arrays: Arrays) -> np.ndarray:
+        """The chance of the highest bid is in proportion to weight times squared distance."""
+        remoteness = self.assign(name, arrays)["nearest"] if self.n_seeds else 1.0
+        return arrays["weight"][:, None] * remoteness / -np.log(uniform_draws(arrays, STARTS, self.n_seeds))
+
+
+@dataclass(frozen=True)
+class _Lloyd:
+    """One reassignment, given the ``groups`` of the current labels."""
+
+    count: int
+    groups: dict[str, Summary]
+
+    def judge(self, name: str, arrays: Arrays) -> Summary:
+        """Each start's cost now and after moving, and the contentment of each cluster's most content member."""
+        own, distances, contentment = self._options(name, arrays)
+        costs = arrays["weight"] @ np.hstack([own, distances.min(axis=2)])
+        return Summary(costs, contentment.max(axis=0).ravel())
+
+    def assign(self, verdicts: dict[str, Summary], name: str, arrays: Arrays) -> Arrays:
+        """Move every place to its nearest mean. Each cluster keeps its most content member, so none runs empty."""
+        _, distances, contentment = self._options(name, arrays)
+        is_keeper = np.isfinite(contentment) & (contentment == verdicts[name].maxima.reshape(STARTS, -1))
+        return {"labels": np.where(is_keeper.any(axis=2), arrays["labels"], distances.argmin(axis=2))}
+
+    def _options(self, name: str, arrays: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distances = _squared_distances(arrays, self.groups[name]).reshape(-1, STARTS, self.count)
+        is_own = arrays["labels"][:, :, None] == np.arange(self.count)
+        own = distances[is_own].reshape(-1, STARTS)
+        return own, distances, np.where(is_own, (distances.min(axis=2) - own)[:, :, None], -np.inf)
+
+
+def _with_memberships(assign: Callable[[str, Arrays], Arrays], count: int, name: str, arrays: Arrays) -> Arrays:
+    labels = assign(name, arrays)["labels"]
+    is_member = (labels[:, :, None] == np.arange(count)).reshape(len(labels), -1)
+    return {"labels": labels, "vectors": is_member * arrays["weight"][:, None].astype(float)}
+
+
+def _best_start(verdict: Summary) -> int:
+    return int(verdict.sums[:STARTS].astype(np.float32).argmin())
+
+
+def _has_settled(verdict: Summary) -> bool:
+    cost, after_moving = verdict.sums.reshape(2, STARTS)[:, _best_start(verdict)]
+    return after_moving >= (1 - MIN_SAVING) * cost - NEGLIGIBLE
+
+
+def _labels(matrix: ProfileMatrix, count: int, max_iterations: int) -> DataFrame:
+    seeding = _Seeding(0, {})
+    while seeding.n_seeds < count:
+        matrix = matrix.multiply(partial(seeding.choose, matrix.summarise(seeding.bid)))
+        seeding = _Seeding(seeding.n_seeds + 1, matrix.summarise(_weigh_groups))
+        if not any(groups.sums.any() for groups in seeding.groups.values()):
+            break
+
+    assign = seeding.assign
+    for _ in range(max_iterations):
+        matrix = matrix.multiply(partial(_with_memberships, assign, count))
+        lloyd = _Lloyd(count, matrix.summarise(_weigh_groups))
+        verdicts = matrix.summarise(lloyd.judge)
+        if all(map(_has_settled, verdicts.values())):
+            break
+        assign = partial(lloyd.assign, verdicts)
+    else:
+        raise RuntimeError(f"the clusters of a class still moved after {max_iterations} iterations")
+
+    def best_labels(name: str, arrays: Arrays) -> dict:
+        return {"example": arrays["locale"].tolist(), "label": arrays["labels"][:, _best_start(verdicts[name])]}
+
+    return matrix.per_place(best_labels, "example string, label long")
+
+
+def _with_centre_distances(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Name the clusters, and measure the distances entry by entry, which is exact also close to a mean."""
+    sizes = members.groupBy(CLUSTER).agg(F.count("*").alias("size"), F.min("locale").alias("cluster_id"))
+    labelled = lookup(entries, lookup(members, sizes, CLUSTER), MEMBER)
+    means = labelled.groupBy(*CLUSTER, "feature").agg((F.sum("value") / F.min("size")).alias("mean"))
+    mean, matters = F.col("mean"), F.abs("mean") > NEGLIGIBLE**1.5
+    centres = means.groupBy(CLUSTER).agg(F.sum(mean**2).alias("length"), F.count_if(matters).alias("support"))
+    met = (
+        lookup(labelled, means, [*CLUSTER, "feature"])
+        .groupBy("locale", *CLUSTER, "cluster_id")
+        .agg(
+            F.sum((F.col("value") - mean) ** 2).alias("squared"),
+            F.sum(mean**2).alias("met_length"),
+            F.count_if(matters).alias("met_support"),
         )
-        options = materialize(options, "options")
-        least_regret = F.min(F.struct(F.col("own.squared") - F.col("best.squared"), "locale"))
-        keepers = options.dropna().groupBy(*CLASS, "own.cluster_id").agg(least_regret.alias("keeper"))
-        stays = keepers.select(*CLASS, "keeper.locale", F.lit(True).alias("stays"))
-        moves = options.join(stays, MEMBER, "left").withColumn("next", F.nvl2("stays", "own", "best"))
-        settled = (F.count("own") == F.count("*")) & (F.sum("next.squared") >= (1 - MIN_SAVING) * F.sum("own.squared"))
-        if moves.groupBy(CLASS).agg(settled.alias("settled")).where(~F.col("settled")).isEmpty():
-            named = F.col("own.first_member").alias("cluster_id")
-            return options.select(*MEMBER, named, F.sqrt("own.squared").alias("centre_distance"))
-        labels = materialize(moves.select(*MEMBER, "next.cluster_id"), "clusters")
-
-
-def cluster_places(profiles: DataFrame, count: int = 5, max_values: int = MAX_TASK_ROWS) -> DataFrame:
+    )
+    # In the features that a place lacks, it is as far from the mean as the mean is from 0.
+    lacking = F.when(F.col("met_support") < F.col("support"), F.col("length") - F.col("met_length"))
+    distance = F.sqrt(F.col("squared") + F.greatest(lacking, F.lit(0.0))).alias("centre_distance")
+    return lookup(met, centres, CLUSTER).select("locale", "locale_class", "cluster_id", distance)
+
+
+def cluster_places(profiles: DataFrame, count: int = 5, max_iterations: int = 300) -> DataFrame:
     """Split every class into ``count`` clusters, or as many as it has distinct profiles.
 
     A cluster is named by its smallest code, and ``centre_distance`` is a place's distance from its mean.
+
+    Raises:
+        RuntimeError: If some class has not settled after ``max_iterations``.
     """
-    fitting, others = split_by_shape(profile_entries(profiles), max_values)
-    clusters = _cluster_fitting(fitting, count)
-    if others is not None:
-        clusters = clusters.unionByName(_cluster_by_joins(materialize(others, "features"), count, max_values))
-    return clusters.select("locale", "locale_class", "cluster_id", "centre_distance")
+    entries, profile = profile_entries(profiles), [*CLASS, "fingerprint"]
+    fingerprint = F.bit_xor(F.when(order_key("value") != 0, F.xxhash64("feature", order_key("value"))).otherwise(0))
+    places = entries.groupBy(MEMBER).agg(fingerprint.alias("fingerprint"))
+    copies = places.groupBy(profile).agg(F.min("locale").alias("example"), F.count("*").alias("weight"))
+    places = materialize(lookup(places, copies, profile), "places")
+
+    distinct = lookup(entries, places.where(F.col("locale") == F.col("example")), MEMBER, "inner")
+    labels = _labels(ProfileMatrix.of(materialize(distinct, "features")), count, max_iterations)
+    members = materialize(lookup(places, labels, [*CLASS, "example"]).select("locale", *CLUSTER), "clusters")
+    return _with_centre_distances(entries, members)

@@ -1,67 +1,95 @@
-"""A map of the places of every class: the first two principal components of their profiles."""
+"""A map of the places of every class: the first two principal components of their profiles.
 
-import logging
+They are found by subspace iteration on the tiled matrix. The vectors are centred instead of the matrix,
+which so stays sparse.
+"""
+
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
-from placekin.models.features import dense_matrix, profile_entries, split_by_shape
-from placekin.operators.groups import MAX_TASK_ROWS, per_group
+from placekin.models.features import Arrays, ProfileMatrix, Summary, profile_entries, uniform_draws
 from placekin.options import NEGLIGIBLE
 from placekin.schema import CLASS
-from placekin.scratch import materialize
-
-log = logging.getLogger(__name__)
 
-MEMBER = [*CLASS, "locale"]
 AXES = ("x", "y")
 # Iterating more directions than are wanted makes the first two converge much sooner.
-DIRECTIONS = range(10)
-MAX_ITERATIONS = 500
-# The relative change of both variances at which the iteration has converged.
-TOLERANCE = 1e-13
+DIRECTIONS = 64
+# An axis has converged once its residual is this small against the variance along the first.
+TOLERANCE = 1e-8
+
+
+def _whitening(scatter: np.ndarray) -> np.ndarray:
+    """The matrix that makes vectors with this scatter orthonormal, and the dependent ones zero."""
+    lengths = np.sqrt(np.maximum(np.diag(scatter), 0))
+    scale = 1 / np.where(lengths > 1e-12 * lengths.max(), lengths, np.inf)
+    squares, rotation = np.linalg.eigh(scatter * np.outer(scale, scale))
+    return scale[:, None] * rotation / np.sqrt(np.where(squares > 1e-13, squares, np.inf))
+
 
+class _Estimate(NamedTuple):
+    """The best axes within the current directions of one class (the Rayleigh-Ritz method).
 
-def _embed_in_task(entries: pa.Table) -> dict:
-    places, _, matrix = dense_matrix(entries)
-    directions, lengths, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
-    result = {"locale": places} | dict.fromkeys(["x", "y", "x_share", "y_share"], np.zeros(len(places)))
-    for axis, direction, length in zip(AXES, directions.T, lengths):
-        if length**2 >= NEGLIGIBLE:
-            result[axis] = direction * length * np.sign(direction[np.abs(direction).round(9).argmax()])
-            result[f"{axis}_share"] = np.full(len(places), length**2 / (lengths**2).sum())
-    return result
+    Attributes:
+        mean, product_mean: What centres the vectors and their products.
+        axes, variances: The combinations of the vectors that are the axes, longest first.
+        next_basis: The orthonormal combinations of the products.
+        residual: How far the first two axes of the estimate before were from true ones.
+    """
 
+    mean: np.ndarray
+    product_mean: np.ndarray
+    axes: np.ndarray
+    variances: np.ndarray
+    next_basis: np.ndarray
+    residual: float
 
-def _principal_directions(moments: pa.Table) -> dict:
-    """The matrix that turns the iterated directions into orthonormal ones, longest first."""
-    squares, rotation = np.linalg.eigh(np.reshape(moments["scatter"][0].as_py(), (len(DIRECTIONS), -1)))
-    lengths = np.sqrt(np.where(squares > 1e-14 * squares.max(), squares, 0.0))[::-1]
-    weights = rotation.T[::-1] / np.where(lengths > 0, lengths, np.inf)[:, None]
-    return {"mean": moments["mean"].to_pylist(), "weights": [weights.tolist()], "lengths": [lengths.tolist()]}
+    @classmethod
+    def of(cls, summary: Summary) -> Self:
+        moments = summary.sums[1:].reshape(2 * DIRECTIONS + 1, -1)
+        means = moments[0, 1:] / moments[0, 0]
+        scatter = moments[1:, 1:] - moments[0, 0] * np.outer(means, means)
+        # A direction that centring leaves next to nothing of is the same for all places.
+        varies = np.diag(scatter) > 1e-12 * np.diag(moments)[1:]
+        (own, mixed), (_, products) = (np.hsplit(half, 2) for half in np.vsplit(scatter * np.outer(varies, varies), 2))
+        basis = _whitening(own)
+        variances, rotation = np.linalg.eigh(basis.T @ (mixed + mixed.T) @ basis / 2)
+        axes = basis @ rotation[:, ::-1]
+        next_basis = axes @ _whitening(axes.T @ products @ axes)
+        return cls(*np.split(means, 2), axes, variances[::-1], next_basis, np.sqrt(summary.sums[0]))
 
+    @property
+    def has_converged(self) -> bool:
+        return self.residual <= TOLERANCE * (self.variances[0] + NEGLIGIBLE) + NEGLIGIBLE**1.5
 
-def _orthonormalise(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The centred, orthonormal ``vector`` of every place, and per class the ``lengths`` divided out."""
-    parts = [F.col("vector")[index] for index in DIRECTIONS]
-    products = [F.covar_pop(parts[min(a, b)], parts[max(a, b)]) * F.count("*") for a in DIRECTIONS for b in DIRECTIONS]
-    moments = vectors.groupBy(CLASS).agg(F.array(*map(F.avg, parts)).alias("mean"), F.array(products).alias("scatter"))
-    columns = "mean array<double>, weights array<array<double>>, lengths array<double>"
-    bases = materialize(per_group(moments, CLASS, _principal_directions, columns), "bases")
 
-    def coordinate(weights: Column) -> Column:
-        return sum((part - F.col("mean")[index]) * weights[index] for index, part in enumerate(parts))
+def _start(name: str, arrays: Arrays) -> Arrays:
+    return {"vectors": uniform_draws(arrays, DIRECTIONS) - 0.5, "residual": np.array([np.inf])}
 
-    rotated = lookup(vectors, bases, CLASS).select(*MEMBER, F.transform("weights", coordinate).alias("vector"))
-    return rotated, bases.select(*CLASS, "lengths")
 
+def _iterate(estimates: dict[str, _Estimate], name: str, arrays: Arrays) -> Arrays:
+    estimate, wanted = estimates[name], slice(len(AXES))
+    vectors, products = arrays["vectors"] - estimate.mean, arrays["product"] - estimate.product_mean
+    residual = products @ estimate.axes[:, wanted] - vectors @ estimate.axes[:, wanted] * estimate.variances[wanted]
+    return {"vectors": products @ estimate.next_basis, "residual": residual}
 
-def _multiply(entries: DataFrame, vectors: DataFrame, over: str, onto: str) -> DataFrame:
-    products = F.array([F.sum(F.col("value") * F.col("vector")[index]) for index in DIRECTIONS])
-    return entries.join(vectors, [*CLASS, over], "left").groupBy(*CLASS, onto).agg(products.alias("vector"))
+
+def _moments(name: str, arrays: Arrays) -> Summary:
+    columns = np.column_stack([np.ones(len(arrays["vectors"])), arrays["vectors"], arrays["product"]])
+    return Summary(np.append((arrays["residual"] ** 2).sum(), columns.T @ columns))
+
+
+def _coordinates(estimates: dict[str, _Estimate], name: str, arrays: Arrays) -> dict:
+    estimate, columns = estimates[name], {"locale": arrays["locale"].tolist()}
+    for axis, combination, variance in zip(AXES, estimate.axes.T, estimate.variances):
+        variance = variance if variance >= NEGLIGIBLE else 0.0
+        columns[axis] = (arrays["vectors"] - estimate.mean) @ combination * np.sqrt(variance) + 0.0
+        columns[f"{axis}_variance"] = np.full(len(columns[axis]), variance)
+    return columns
 
 
 def _total_variance(entries: DataFrame) -> DataFrame:
@@ -75,33 +103,24 @@ def _total_variance(entries: DataFrame) -> DataFrame:
     return lookup(features, sizes, CLASS).groupBy(CLASS).agg(spread.alias("total"))
 
 
-def _embed_by_joins(entries: DataFrame) -> DataFrame:
-    """Subspace iteration. The vectors are centred instead of the matrix, which so stays sparse."""
-    start = F.array([F.xxhash64("locale", F.lit(index)) / 2.0**63 for index in DIRECTIONS]).alias("vector")
-    vectors, lengths = _orthonormalise(materialize(entries.select(MEMBER).distinct().select(*MEMBER, start), "axes"))
-    change = F.greatest(*(F.abs(F.col("lengths")[index] - F.col("before")[index]) for index in range(len(AXES))))
-    for _ in range(MAX_ITERATIONS):
-        before = lengths.withColumnRenamed("lengths", "before")
-        loadings = _multiply(entries, vectors, over="locale", onto="feature")
-        vectors, lengths = _orthonormalise(materialize(_multiply(entries, loadings, "feature", "locale"), "axes"))
-        if lengths.join(before, CLASS).where(change > TOLERANCE * (F.col("lengths")[0] + NEGLIGIBLE)).isEmpty():
+def embed_places(profiles: DataFrame, max_iterations: int = 1_000) -> DataFrame:
+    """Every place's ``x`` and ``y`` on its class's principal axes, and each axis's share of the variance.
+
+    Raises:
+        RuntimeError: If the axes of some class have not converged after ``max_iterations``.
+    """
+    entries = profile_entries(profiles)
+    matrix, update = ProfileMatrix.of(entries.withColumn("weight", F.lit(1))), _start
+    for _ in range(max_iterations):
+        matrix = matrix.multiply(update)
+        estimates = {name: _Estimate.of(summary) for name, summary in matrix.summarise(_moments).items()}
+        if all(estimate.has_converged for estimate in estimates.values()):
             break
+        update = partial(_iterate, estimates)
     else:
-        log.warning("The principal axes of a class still moved after %d iterations", MAX_ITERATIONS)
-
-    columns = {}
-    for index, axis in enumerate(AXES):
-        variance = F.when(F.col("lengths")[index] >= NEGLIGIBLE, F.col("lengths")[index])
-        columns |= {axis: F.col("vector")[index] * F.sqrt(variance), f"{axis}_share": F.try_divide(variance, "total")}
-    placed = lookup(lookup(vectors, lengths, CLASS), _total_variance(entries), CLASS)
-    return placed.withColumns(columns).select(*MEMBER, *columns).fillna(0.0)
-
-
-def embed_places(profiles: DataFrame, max_values: int = MAX_TASK_ROWS) -> DataFrame:
-    """Every place's ``x`` and ``y`` on its class's principal axes, and each axis's share of the variance."""
-    fitting, others = split_by_shape(profile_entries(profiles), max_values)
-    columns = "locale string, x double, y double, x_share double, y_share double"
-    placed = per_group(fitting, CLASS, _embed_in_task, columns)
-    if others is not None:
-        placed = placed.unionByName(_embed_by_joins(materialize(others, "features")))
-    return placed.select("locale", "locale_class", "x", "y", "x_share", "y_share")
+        raise RuntimeError(f"the principal axes of a class still moved after {max_iterations} iterations")
+
+    columns = "locale string, x double, x_variance double, y double, y_variance double"
+    placed = lookup(matrix.per_place(partial(_coordinates, estimates), columns), _total_variance(entries), CLASS)
+    shares = (F.coalesce(F.try_divide(f"{axis}_variance", "total"), F.lit(0.0)).alias(f"{axis}_share") for axis in AXES)
+    return placed.select("locale", "locale_class", *AXES, *shares)

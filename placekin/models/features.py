@@ -1,60 +1,164 @@
-"""The place-by-indicator matrix of every class, kept as sparse ``feature`` and ``value`` entries."""
+"""The sparse place-by-indicator matrix A of every class, in tiles, and its product with vectors.
+
+Places and indicators are both hashed into blocks, at least two of each, so no task holds a whole class
+and nothing that grows with either side is collected or broadcast. Clustering and principal axes need
+only products ``A Aᵀ V`` and a few sums per class.
+"""
+
+import io
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placekin.joins import lookup
-from placekin.operators.blocks import Labels
-from placekin.operators.groups import MAX_TASK_ROWS, per_group, split_groups
 from placekin.schema import CLASS
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
-ENTRY = [*CLASS, "locale", "feature", "value"]
-# The least factor by which one folding has to shrink a matrix.
-MIN_SHRINKAGE = 4
+MEMBER = [*CLASS, "locale"]
+PLACE_BLOCK = [*CLASS, "locale_block"]
+BLOCK_SIZE = 1_024
 
+# Arrays by name, each with a row for every place of a block.
+Arrays = dict[str, np.ndarray]
 
-def profile_entries(profiles: DataFrame) -> DataFrame:
-    """Profiles as matrix entries. Where a place has none, it counts as average, that is 0."""
-    return profiles.withColumnsRenamed({"indicator_id": "feature", "mean_zscore": "value"}).select(ENTRY)
 
+def profile_entries(profiles: DataFrame) -> DataFrame:
+    """Profiles as stored matrix entries. Where a place has none, it counts as average, that is 0."""
+    entries = profiles.select(*MEMBER, F.col("indicator_id").alias("feature"), F.col("mean_zscore").alias("value"))
+    return materialize(entries, "features")
 
-def dense_matrix(entries: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The sorted places, the sorted features, and the matrix with a row per place."""
-    places, features = Labels.of(entries["locale"]), Labels.of(entries["feature"])
-    matrix = np.zeros((len(places.names), len(features.names)))
-    matrix[places.codes, features.codes] = entries["value"].to_numpy()
-    return places.names, features.names, matrix
 
+class Summary(NamedTuple):
+    """Flat arrays of figures that are added up, and of which the greatest is taken, over the blocks of a class."""
 
-def _fold(entries: pa.Table) -> dict:
-    """Rotate a slice of the features onto at most one per place, which keeps all distances."""
-    places, features, matrix = dense_matrix(entries)
-    rotated = np.linalg.qr(matrix.T, mode="r")
-    feature, place = np.triu_indices(len(rotated), m=len(places))
-    return {"locale": places.take(place), "feature": features.take(feature), "value": rotated[feature, place]}
+    sums: np.ndarray = np.zeros(0)
+    maxima: np.ndarray = np.zeros(0)
 
 
-def split_by_shape(entries: DataFrame, max_values: int = MAX_TASK_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The entries of the classes whose matrix fits a task, and of those with too many places, if any.
+@dataclass(frozen=True)
+class ProfileMatrix:
+    """The stored tiles, and for every block of places the arrays that an iteration keeps.
 
-    A class with few places but very many indicators is made to fit first: slices of its features
-    are folded by QR decomposition, again and again, as in a tall-skinny QR.
+    Functions of a block get its class and its arrays. These start as ``locale``, ``weight``, ``norm`` (the
+    squared length of the place's row) and ``draw`` (a hash of its code).
     """
-    n_values = F.col("n_places") * F.col("n_features")
-    while True:
-        entries = materialize(entries, "features")
-        shapes = entries.groupBy(CLASS).agg(
-            F.count_distinct("locale").alias("n_places"), F.count_distinct("feature").alias("n_features")
-        )
-        oversized = shapes.where(n_values > max_values)
-        fitting, others = split_groups(entries, oversized.select(CLASS))
-        foldable = oversized.where(MIN_SHRINKAGE * F.col("n_places") ** 2 <= max_values)
-        if others is None or foldable.isEmpty():
-            return fitting, others
-        slice_no = F.pmod(F.xxhash64("feature", "n_features"), F.ceil(n_values / max_values))
-        slices = lookup(entries, foldable, CLASS, "inner").select(*ENTRY, slice_no.alias("slice"))
-        folded = per_group(slices, [*CLASS, "slice"], _fold, "locale string, feature string, value double")
-        entries = lookup(entries, foldable, CLASS, "left_anti").unionByName(folded.drop("slice"))
+
+    tiles: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> Self:
+        """From entries with the ``weight`` of their place."""
+        figures = [F.min("weight").alias("weight"), F.sum(F.col("value") ** 2).alias("norm")]
+        places = _in_blocks(entries.groupBy(MEMBER).agg(*figures), "locale").withColumn("draw", F.xxhash64("locale"))
+        features = _in_blocks(entries.select(*CLASS, "feature").distinct(), "feature")
+        located = lookup(lookup(entries.drop("weight"), places, MEMBER), features, [*CLASS, "feature"])
+        tiles = _as_lists(located, [*PLACE_BLOCK, "feature_block"], ["locale_index", "feature_index", "value"])
+        blocks = _as_lists(places, PLACE_BLOCK, ["locale", "weight", "norm", "draw"])
+        return cls(materialize(tiles, "tiles"), materialize(blocks, "blocks"))
+
+    def multiply(self, update: Callable[[str, Arrays], Arrays]) -> Self:
+        """Keep the arrays from ``update``, with ``A Aᵀ`` times their ``vectors`` as ``product``, in place of these."""
+
+        def advance(name: str, arrays: Arrays) -> dict:
+            state = update(name, arrays)
+            return {"state": [_pack(state)], "vectors": [_pack({"product": state["vectors"]})]}
+
+        fixed = [name for name in self.blocks.columns if name not in ("state", "vectors")]
+        updated = self._map(advance, "state binary, vectors binary", fixed)
+        loadings = self._apply(updated, over="locale", onto="feature")
+        products = self._apply(loadings, over="feature", onto="locale")
+        blocks = materialize(updated.drop("vectors").join(products, PLACE_BLOCK), "blocks")
+        discard(self.blocks)
+        return replace(self, blocks=blocks)
+
+    def summarise(self, measure: Callable[[str, Arrays], Summary]) -> dict[str, Summary]:
+        """Combine the blocks' figures for each class."""
+
+        def as_rows(name: str, arrays: Arrays) -> dict:
+            sums, maxima = measure(name, arrays)
+            return {"slot": np.arange(-len(maxima), len(sums)), "figure": np.concatenate([maxima, sums])}
+
+        figure = F.when(F.col("slot") < 0, F.max("figure")).otherwise(F.sum("figure")).alias("figure")
+        totals = self.per_place(as_rows, "slot long, figure double").groupBy(*CLASS, "slot").agg(figure)
+        by_class = totals.toArrow().sort_by("slot").to_pandas().groupby("locale_class")
+        return {
+            name: Summary(own.figure[own.slot >= 0].to_numpy(), own.figure[own.slot < 0].to_numpy())
+            for name, own in by_class
+        }
+
+    def per_place(self, function: Callable[[str, Arrays], Mapping], columns: str) -> DataFrame:
+        """The rows with these ``columns`` that ``function`` makes of each block, after their class."""
+        return self._map(function, columns, CLASS)
+
+    def _map(self, function: Callable[[str, Arrays], Mapping], columns: str, kept: list[str]) -> DataFrame:
+        schema = StructType([*(self.blocks.schema[name] for name in kept), *StructType.fromDDL(columns)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                arrays = {name: np.array(row[name].values) for name in ("locale", "weight", "norm", "draw")}
+                arrays |= _unpack(row["state"]) | _unpack(row["vectors"]) if "state" in row else {}
+                result = function(row["locale_class"].as_py(), arrays)
+                n_rows = len(next(iter(result.values())))
+                yield pa.record_batch({name: pa.repeat(row[name], n_rows) for name in kept} | result, arrow_schema)
+
+        return self.blocks.mapInArrow(apply, schema)
+
+    def _apply(self, vectors: DataFrame, over: str, onto: str) -> DataFrame:
+        """Multiply each tile by the vectors of its block on one side, and add up by its block on the other."""
+        source, target = [*CLASS, f"{over}_block"], [*CLASS, f"{onto}_block"]
+
+        def add_up(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for tile in _rows(tiles):
+                factor = _unpack(tile["vectors"])["product"]
+                rows, columns = (tile[f"{side}_index"].values.to_numpy() for side in (onto, over))
+                total = np.zeros((0, factor.shape[1])) if total is None else total
+                matrix = np.zeros((max(rows.max() + 1, len(total)), len(factor)))
+                matrix[rows, columns] = tile["value"].values.to_numpy()
+                total = np.pad(total, ((0, len(matrix) - len(total)), (0, 0))) + matrix @ factor
+            key = {name: pa.repeat(tile[name], 1) for name in target}
+            yield pa.record_batch(key | {"vectors": [_pack({"product": total})]})
+
+        joined = self.tiles.join(vectors.select(*source, "vectors"), source)
+        return joined.groupBy(target).applyInArrow(add_up, f"locale_class string, {onto}_block long, vectors binary")
+
+
+def uniform_draws(arrays: Arrays, width: int, stream: int = 0) -> np.ndarray:
+    """``width`` numbers between 0 and 1 for each place of a block, which depend only on its code."""
+    return np.array([np.random.default_rng([draw, stream]).random(width) for draw in arrays["draw"].view(np.uint64)])
+
+
+def _in_blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_block``, and ``<name>_index`` within it."""
+    n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SIZE), F.lit(2)).alias("n_blocks")
+    counted = lookup(rows, rows.groupBy(CLASS).agg(n_blocks), CLASS)
+    blocked = counted.withColumn(f"{name}_block", F.pmod(F.xxhash64(name), F.col("n_blocks"))).drop("n_blocks")
+    in_block = Window.partitionBy(*CLASS, f"{name}_block").orderBy(name)
+    return blocked.withColumn(f"{name}_index", F.row_number().over(in_block) - 1)
+
+
+def _as_lists(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    grouped = rows.groupBy(keys).agg(F.sort_array(F.collect_list(F.struct(names))).alias("list"))
+    return grouped.select(*keys, *(f"list.{name}" for name in names))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    return (dict(zip(batch.column_names, row)) for batch in batches for row in zip(*batch.columns))
+
+
+def _pack(arrays: Arrays) -> bytes:
+    np.savez(buffer := io.BytesIO(), **arrays)
+    return buffer.getvalue()
+
+
+def _unpack(packed: pa.BinaryScalar) -> Arrays:
+    return dict(np.load(io.BytesIO(packed.as_py())))

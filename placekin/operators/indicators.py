@@ -17,8 +17,8 @@ from placekin.functions.text import is_filled
 from placekin.joins import lookup
 from placekin.scratch import materialize
 
-# The longest list of indicators that is handed to a scan as a filter.
-MAX_PUSHED_INDICATORS = 1_000
+# The longest list of indicators or files that is handed to a scan as a filter.
+MAX_PUSHED_KEYS = 1_000
 # The most rows of an ordinary indicator: about 20 MB, a fraction of what a task handles anyway.
 MAX_ORDINARY_ROWS = 150_000
 ORDINARY_ROWS_SETTING = "spark.placekin.maxOrdinaryRows"
@@ -29,24 +29,34 @@ def indicators_of(rows: DataFrame) -> DataFrame:
     return rows.where(is_filled("indicator_id")).select("indicator_id").distinct()
 
 
-def divide(rows: DataFrame, indicators: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """The rows of the given indicators, None if there are none, and the rows of all others."""
-    listed = [row.indicator_id for row in indicators.take(MAX_PUSHED_INDICATORS + 1)]
+def divide(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The rows whose value is listed in the one column of ``keys``, None if that is empty, and all other rows."""
+    listed = [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)]
     if not listed:
         return None, rows
-    if len(listed) <= MAX_PUSHED_INDICATORS:
-        is_listed = F.col("indicator_id").isin(listed)
+    if len(listed) <= MAX_PUSHED_KEYS:
+        is_listed = F.col(*keys.columns).isin(listed)
         return rows.where(is_listed), rows.where(~is_listed)
-    indicators = materialize(indicators, "indicators")
-    return tuple(lookup(rows, indicators, ["indicator_id"], how) for how in ("left_semi", "left_anti"))
+    keys = materialize(keys, "keys")
+    return tuple(lookup(rows, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
 
 
-def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The rows of the given indicators: by a filter that lets the scan skip data, or by a join if they are many."""
-    inside, _ = divide(rows, indicators.select("indicator_id"))
+def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with a listed key: by a filter that lets the scan skip data, or by a join if the keys are many."""
+    inside, _ = divide(rows, keys)
     return rows.where(F.lit(False)) if inside is None else inside
 
 
+def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The rows of the given indicators."""
+    return of_keys(rows, indicators.select("indicator_id"))
+
+
+def indicator_bucket(n_buckets: int) -> Column:
+    """A number below ``n_buckets`` that depends only on the indicator."""
+    return F.pmod(F.xxhash64("indicator_id"), F.lit(n_buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class Share:
     """The rows of some indicators, of which none has more than ``max_rows``."""

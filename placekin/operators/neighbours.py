@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.joins import lookup
-from placekin.operators.groups import split_groups
 from placekin.operators.tile import Tile
-from placekin.operators.tiling import CENSUS_ERROR, Tiles, Tiling
+from placekin.operators.tiling import Tiles, Tiling
 from placekin.options import ORDER_SCALE
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
 # The cost between the left and right members of a tile; NaN where two cannot be compared.
 Cost = Callable[[Tile], np.ndarray]
 
-# More landmarks allow smaller balls, but every ball needs its own copy of its members' cells.
-MEMBERS_PER_LANDMARK = 1_000
-MIN_LANDMARKS, MAX_LANDMARKS = 32, 1_000
+# A ball is filled from parts of the group of this size, so that no ranking spans a large group.
+STRATUM_MEMBERS = 20_000
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -72,36 +70,38 @@ def _sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandmarkSearch:
-    """A search by random ball cover (Cayton, 2012) that tunes itself on each group.
+    """A search by random ball cover (Cayton, 2012), refined through the neighbours of neighbours.
 
-    Some members serve as landmarks, and every member looks for neighbours only in the ball around
-    its nearest landmark. How much of the group a ball must hold is measured on trial members, whose
-    true neighbours are computed. A group in which that would save too little is searched
-    exactly, as is every group of modest size.
+    Some members serve as landmarks, each with a *ball* of the members nearest to it. A member is compared
+    with the ball of its nearest landmark, and then with the neighbours' neighbours that the ball lacks.
+    Landmarks and balls both grow with the square root of the group, so the pairs that are scored grow
+    with its power 1.5. The same steps run at every size; a group that fits one ball needs one landmark.
 
     Attributes:
-        exact_up_to: The group size up to which comparing all pairs is the faster way.
-        recall: The share of the trial members' true neighbours that the balls have to hold.
-        n_trials: The number of trial members per group.
+        ball_factor: A ball holds this many times the square root of the group's size.
+        overlap: In how many balls a member of a large group lies, on average.
     """
 
     tiling: Tiling
     cost: Cost
-    exact_up_to: int = 40_000
-    recall: float = 0.94
-    n_trials: int = 500
-
-    def crowded(self, census: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The values of ``keys`` under which there are too many members for comparing all pairs."""
-        size = F.approx_count_distinct(self.tiling.member, CENSUS_ERROR).alias("size")
-        return census.groupBy(*keys).agg(size).where(F.col("size") > self.exact_up_to).drop("size")
-
-    def nearest(self, cells: DataFrame, count: int, census: DataFrame | None = None) -> DataFrame:
-        """Most rows of :func:`nearest`, each with its true cost. ``census`` is as in ``Tiling.within``."""
-        census = cells if census is None else census
-        small, large = split_groups(cells, self.crowded(census, self.tiling.group))
-        found = nearest(self.tiling.within(small, census), self.cost, count)
-        return found if large is None else found.unionByName(self._search(materialize(large, "large-groups"), count))
+    ball_factor: float = 16.0
+    overlap: float = 8.0
+
+    def nearest(self, cells: DataFrame, count: int) -> DataFrame:
+        """Most rows of :func:`nearest`, each with its true cost, and the same in every run."""
+        cells = materialize(cells.select(*self._key, *self.tiling.axes, self.tiling.value), "cells")
+        costs = materialize(self._landmark_costs(cells), "landmark-costs")
+        home = F.min(F.struct("cost", "landmark"))["landmark"].alias("landmark")
+        homes = materialize(costs.groupBy(self._key).agg(home), "homes")
+        in_stratum = Window.partitionBy(*self._ball, "stratum").orderBy("cost", self.tiling.member)
+        inside = costs.withColumn("rank", F.row_number().over(in_stratum)).where(F.col("rank") <= F.col("quota"))
+        balls = materialize(inside.select(homes.columns), "balls")
+        discard(costs)
+
+        first = materialize(self._best(self._compare(cells, homes, balls, count), count), "neighbours")
+        further = materialize(self._second_neighbours(first, homes).subtract(balls), "candidates")
+        second = self._compare(cells, lookup(homes, further, self._ball, "left_semi"), further, count)
+        return self._best(first.drop("rank").unionByName(second), count)
 
     @property
     def _key(self) -> list[str]:
@@ -111,60 +111,50 @@ class LandmarkSearch:
     def _ball(self) -> list[str]:
         return [*self.tiling.group, "landmark"]
 
-    def _search(self, cells: DataFrame, count: int) -> DataFrame:
-        tiling = self.tiling
-        members = materialize(cells.groupBy(self._key).agg(F.count("*").alias("n_cells")), "members")
-        costs = materialize(self._landmark_costs(cells, members), "landmark-costs")
-        home = F.min(F.struct("cost", "landmark"))["landmark"].alias("landmark")
-        homes = materialize(costs.groupBy(self._key).agg(home), "homes")
-        radii = materialize(self._radii(cells, members, costs, homes, count), "radii")
-
-        seekers = lookup(homes, radii, self._ball, "left_semi")
-        inside = lookup(costs, radii, self._ball).where(F.col("cost") <= F.col("radius"))
-        roles = _sides(seekers, inside.select(homes.columns).unionByName(seekers).distinct())
-        balls = replace(tiling, group=self._ball).between(cells.join(roles.hint("shuffle_hash"), self._key))
-        approximate = _shortlists(balls, self.cost, count, for_both_sides=False).drop("landmark")
-        exact = nearest(tiling.within(lookup(cells, radii, tiling.group, "left_anti")), self.cost, count)
-        return _merge_shortlists(approximate, tiling, count).unionByName(exact)
-
-    def _landmark_costs(self, cells: DataFrame, members: DataFrame) -> DataFrame:
-        """Every member's ``cost`` to each ``landmark`` as a sort key, infinite where there is none."""
+    def _best(self, shortlists: DataFrame, count: int) -> DataFrame:
+        return _merge_shortlists(shortlists, self.tiling, count)
+
+    def _landmark_costs(self, cells: DataFrame) -> DataFrame:
+        """Every member's ``cost`` to each ``landmark`` as a sort key, its ``stratum`` and that one's ``quota``."""
         tiling, group, cost = self.tiling, list(self.tiling.group), self.cost
-        sizes = members.groupBy(group).agg(F.count("*").alias("size"), F.avg("n_cells").alias("usual_cells"))
+        members = cells.groupBy(self._key).agg(F.count("*").alias("n_cells"))
+        size, draw = F.count("*"), F.xxhash64(F.lit("landmark"), tiling.member)
+        ball_size, n_strata = self.ball_factor * F.sqrt(size), F.ceil(size / STRATUM_MEMBERS)
+        plans = members.groupBy(group).agg(
+            F.greatest(F.ceil(self.overlap * (size / ball_size - 1)), F.lit(0)).alias("last_slot"),
+            n_strata.alias("n_strata"),
+            F.ceil(ball_size / n_strata).alias("quota"),
+            F.avg("n_cells").alias("usual_cells"),
+        )
+        members = materialize(lookup(members, plans, group), "members")
         # A member with few values seems near to all, which makes it a poor landmark.
-        preference = [F.col("n_cells") < F.col("usual_cells"), F.xxhash64(F.lit("landmark"), tiling.member)]
-        drawn = first_rows(lookup(members, sizes, group), group, preference, MAX_LANDMARKS)
-        landmarks = drawn.where(F.col("rank") <= F.greatest(F.col("size") / MEMBERS_PER_LANDMARK, F.lit(MIN_LANDMARKS)))
+        preference = F.struct(F.col("n_cells") < F.col("usual_cells"), draw, tiling.member)
+        slots = members.groupBy(*group, F.pmod(draw, F.col("last_slot") + 1).alias("slot"))
+        landmarks = slots.agg(F.min(preference)[tiling.member].alias(tiling.member))
 
         def all_costs(tile: Tile) -> Iterator[dict]:
             i, j = np.indices(tile.shape).reshape(2, -1)
             yield tile.name_pairs(i, j) | {"cost": cost(tile).ravel()}
 
-        tiles = tiling.between(_sides(cells, cells.join(landmarks, self._key, "left_semi")))
-        key = F.nanvl(order_key("cost"), F.lit(np.inf)).alias("cost")
-        return tiles.map(all_costs, "cost double").select(*self._key, F.col(tiling.partner).alias("landmark"), key)
-
-    def _radii(self, cells: DataFrame, members: DataFrame, costs: DataFrame, homes: DataFrame, count: int) -> DataFrame:
-        """The ``radius`` of every ball, for the groups in which the search pays.
-
-        The sorted costs from a landmark to the trial members form a ladder. All balls of a group reach
-        up to the same rung, and so hold about the same share of its members.
-        """
-        tiling, group = self.tiling, list(self.tiling.group)
-        trials = first_rows(members, group, [F.xxhash64(F.lit("trial"), tiling.member)], self.n_trials)
-        ladder = F.sort_array(F.collect_list("cost")).alias("ladder")
-        ladders = costs.join(trials, self._key, "left_semi").groupBy(self._ball).agg(ladder)
-
-        trial_tiles = tiling.between(_sides(cells.join(trials, self._key, "left_semi"), cells))
-        truth = _merge_shortlists(_shortlists(trial_tiles, self.cost, count, for_both_sides=False), tiling, count)
-        wanted = truth.join(homes, self._key).select(*self._ball, F.col(tiling.partner).alias(tiling.member))
-        rung = F.size(F.filter("ladder", lambda cost: cost < F.col("cost")))
-        reach = (
-            wanted.join(costs, wanted.columns)
-            .join(ladders, self._ball)
-            .groupBy(group)
-            .agg(F.ceil(F.percentile(rung, self.recall)).cast("int").alias("rung"))
+        tiles = tiling.between(_sides(cells, lookup(cells, landmarks, self._key, "left_semi")))
+        return lookup(tiles.map(all_costs, "cost double"), members, self._key).select(
+            *self._key,
+            F.col(tiling.partner).alias("landmark"),
+            F.nanvl(order_key("cost"), F.lit(np.inf)).alias("cost"),
+            F.pmod(F.xxhash64(F.lit("stratum"), tiling.member), F.col("n_strata")).alias("stratum"),
+            "quota",
         )
-        # The exact search scores a pair once for both members, which is like a ball of half the group.
-        paying = ladders.join(reach, group).where(3 * F.col("rung") < F.size("ladder"))
-        return paying.select(*self._ball, F.get("ladder", "rung").alias("radius"))
+
+    def _compare(self, cells: DataFrame, seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+        """The shortlists of the seekers among the candidates of their landmark."""
+        copies = lookup(cells, _sides(seekers, candidates), self._key, "inner")
+        tiles = replace(self.tiling, group=self._ball).between(copies)
+        return _shortlists(tiles, self.cost, count, for_both_sides=False).drop("landmark")
+
+    def _second_neighbours(self, neighbours: DataFrame, homes: DataFrame) -> DataFrame:
+        """For each landmark, the neighbours of the neighbours of the members at home there."""
+        reached, tiling = homes, self.tiling
+        for _ in range(2):
+            links = lookup(neighbours, reached, self._key, "inner")
+            reached = links.select(*tiling.group, F.col(tiling.partner).alias(tiling.member), "landmark").distinct()
+        return reached

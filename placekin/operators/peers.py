@@ -1,17 +1,14 @@
 """Each place's nearest peers, and what can be learned from them."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.operators.cells import scorable, with_locale_class
-from placekin.operators.indicators import divide
 from placekin.operators.measures import PairMeasures
 from placekin.operators.neighbours import Cost, LandmarkSearch, nearest
-from placekin.operators.similarity import PANEL_TILING, panel_tiles
+from placekin.operators.similarity import PANEL_TILING
 from placekin.operators.standardize import zscores
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles
@@ -46,18 +43,13 @@ def nearest_peers(tiles: Tiles, count: int = PEER_COUNT, options: ScoringOptions
 def approximate_peers(
     observations: DataFrame, count: int = PEER_COUNT, options: ScoringOptions = DEFAULT_SCORING, **tuning
 ) -> DataFrame:
-    """Most rows of :func:`nearest_peers`, without scoring every pair of a very large class.
+    """Most rows of :func:`nearest_peers`, without scoring every pair of a large class.
 
     Args:
         tuning: Attributes of :class:`LandmarkSearch` to change.
     """
-    search = replace(LandmarkSearch(PANEL_TILING, score_cost(options)), **tuning)
-    crowded, others = divide(observations, search.crowded(observations, ["indicator_id"]).dropna())
-    exact = nearest_peers(panel_tiles(others, options), count, options)
-    if crowded is None:
-        return exact
-    census = with_locale_class(scorable(crowded, options))
-    return exact.unionByName(_as_peers(search.nearest(zscores(crowded, options), count, census)))
+    search = LandmarkSearch(PANEL_TILING, score_cost(options), **tuning)
+    return _as_peers(search.nearest(zscores(observations, options), count))
 
 
 def peer_rank() -> Column:

@@ -1,20 +1,22 @@
 """Places and indicators seen across the whole catalogue."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.codes import calendar_year, locale_class
-from placekin.operators.neighbours import LandmarkSearch
+from placekin.functions.numbers import order_key
+from placekin.operators.indicators import indicator_bucket
+from placekin.operators.neighbours import LandmarkSearch, first_rows
 from placekin.operators.standardize import varying
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiling
-from placekin.options import NEGLIGIBLE
-from placekin.scratch import materialize
+from placekin.options import NEGLIGIBLE, PEER_COUNT
+from placekin.schema import PLACE
 
 STATE_CLASS = "US:ST"
+# A place that is everybody's peer passes its profile on in this many parts.
+PROFILE_SLICES = 64
 INDICATOR_TILING = Tiling(
     group=["locale_class"], member="indicator_id", axes=["locale"], value="mean_zscore", max_members=2_048
 )
@@ -53,9 +55,28 @@ def related_indicators(
     def negative_cosine(tile: Tile) -> np.ndarray:
         return -np.clip(directions(tile.left).T @ directions(tile.right), -1.0, 1.0)
 
-    entries = profiles.where(F.col("locale_class") == place_class)
-    entries = materialize(entries.select("locale_class", "indicator_id", "locale", "mean_zscore"), "profiles")
-    search = replace(LandmarkSearch(INDICATOR_TILING, negative_cosine), **tuning)
-    return search.nearest(entries, count).select(
+    search = LandmarkSearch(INDICATOR_TILING, negative_cosine, **tuning)
+    return search.nearest(profiles.where(F.col("locale_class") == place_class), count).select(
         "indicator_id", "comp_indicator_id", F.col("rank").alias("related_rank"), (0.0 - F.col("cost")).alias("cosine")
     )
+
+
+def highlights(profiles: DataFrame, overall: DataFrame, count: int = 5, n_peers: int = PEER_COUNT) -> DataFrame:
+    """For each place, the ``count`` indicators with the widest ``gap`` to the mean of its overall peers.
+
+    Args:
+        profiles: The rows of :func:`place_profiles`.
+        overall: Ordered pairs with the ``peer_rank`` across indicators. A peer that lacks an indicator is
+            not replaced, and an indicator that all peers lack is skipped.
+    """
+    peers = overall.where(F.col("peer_rank") <= n_peers).select(
+        "locale", "comp_locale", F.explode(F.sequence(F.lit(0), F.lit(PROFILE_SLICES - 1))).alias("slice")
+    )
+    slice_no = indicator_bucket(PROFILE_SLICES).alias("slice")
+    theirs = profiles.select(F.col("locale").alias("comp_locale"), slice_no, "indicator_id", "mean_zscore")
+    norms = peers.join(theirs, ["comp_locale", "slice"]).groupBy(PLACE)
+    norms = norms.agg(F.count("*").alias("n_peers"), F.avg("mean_zscore").alias("peer_zscore"))
+    gaps = profiles.join(norms, PLACE).withColumn("gap", F.col("mean_zscore") - F.col("peer_zscore"))
+    widest = first_rows(gaps, ["locale"], [F.abs(order_key("gap")).desc(), "indicator_id"], count)
+    rank = F.col("rank").alias("highlight_rank")
+    return widest.select("locale", "indicator_id", rank, "mean_zscore", "n_peers", "peer_zscore", "gap")

@@ -26,6 +26,7 @@ from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles, Tiling
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.schema import DISTANCE_COLUMNS, PAIR, PANEL, SCORE_COLUMNS
+from placekin.scratch import materialize
 
 PANEL_TILING = Tiling(group=PANEL, member="locale", axes=("interval_id", "dimension_id"), value="zscore")
 
@@ -66,6 +67,14 @@ def panel_tiles(
     return reduce(Tiles.union, [share_tiles(share, options, tiling) for share in shares])
 
 
+def stored_zscores_and_tiles(observations: DataFrame, tiling: Tiling = PANEL_TILING) -> tuple[DataFrame, Tiles]:
+    """Standardise once, for results that need both the z-scores and :func:`panel_tiles`."""
+    shares = scoring_shares(observations)
+    parts = [materialize(standardise(share, DEFAULT_SCORING), "zscores") for share in shares]
+    tiles = (tiling.within_small(part) if share.ordinary else tiling.within(part) for share, part in zip(shares, parts))
+    return reduce(DataFrame.unionByName, parts), reduce(Tiles.union, tiles)
+
+
 def _measure_pairs(measures: PairMeasures, wanted: np.ndarray, names: Sequence[str]) -> Iterator[dict]:
     tile = measures.tile
     lefts, rights = np.nonzero(tile.once(wanted))
@@ -188,6 +197,42 @@ def distances_over_time(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORING)
     return both_directions(distances.select(DISTANCE_COLUMNS))
 
 
+def distance_trends(yearly_tiles: Tiles, min_years: int = 5) -> DataFrame:
+    """The trend of the yearly distance of every two different places; a negative ``slope`` means they grow alike.
+
+    All years of a pair lie in one tile, so the line is fitted there. Years without a common dimension
+    are ignored.
+    """
+
+    def fit(tile: Tile) -> Iterator[dict]:
+        years = np.array([int(label[-4:]) for label in tile.axes["interval_id"].names.to_pylist()])
+        n_years, first_year, last_year = (np.zeros(tile.shape, np.int64) for _ in range(3))
+        first, last, year_mean, distance_mean, variation, covariation = (np.zeros(tile.shape) for _ in range(6))
+        for labels, left, right in tile.stacks("interval_id"):
+            for year, distance, counts in zip(years[labels], euclidean(left, right), common_counts(left, right) > 0):
+                opens = counts & (n_years == 0)
+                first_year[opens], first[opens] = year, distance[opens]
+                last_year[counts], last[counts] = year, distance[counts]
+                n_years += counts
+                weight, lead = counts / np.maximum(n_years, 1), counts * (year - year_mean)
+                year_mean += weight * lead
+                distance_mean += weight * (distance - distance_mean)
+                variation += lead * (year - year_mean)
+                covariation += lead * (distance - distance_mean)
+        pairs = np.nonzero(tile.once((n_years >= max(min_years, 2)) & ~tile.is_self_pair()))
+        yield tile.name_pairs(*pairs) | {
+            "n_years": n_years[pairs],
+            "first_year": first_year[pairs],
+            "last_year": last_year[pairs],
+            "first_distance": first[pairs],
+            "last_distance": last[pairs],
+            "slope": covariation[pairs] / variation[pairs],
+        }
+
+    columns = "n_years bigint, first_year int, last_year int, first_distance double, last_distance double, slope double"
+    return in_code_order(yearly_tiles.map(fit, columns)).drop("locale_class")
+
+
 def dimension_correlations(tiles: Tiles, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
     """The ``correlation`` of every ordered pair in each shared dimension, over ``n_intervals``."""
 

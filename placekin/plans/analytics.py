@@ -7,10 +7,12 @@ from placekin.models.embedding import embed_places
 from placekin.models.missing_cells import MissingCellModel, absent_cells, is_held_out
 from placekin.operators import datasets, profiles, series, standing
 from placekin.operators.cells import analyse_cells, clean_cells
+from placekin.operators.score_reports import across_indicators
+from placekin.operators.similarity import score_edges, stored_zscores_and_tiles
 from placekin.operators.standardize import analyse_zscores, varying, zscores
 from placekin.schema import CELL
 from placekin.scratch import materialize, new_folder
-from placekin.sinks.revisions import publish
+from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations
 
 
@@ -54,6 +56,12 @@ def locale_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_zscores(load_observations(spark, data_dir), profiles.place_profiles)
 
 
+def locale_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five indicators on which each place stands out most from the places most like it overall."""
+    standardised, tiles = stored_zscores_and_tiles(load_observations(spark, data_dir))
+    return profiles.highlights(profiles.place_profiles(standardised), across_indicators(score_edges(tiles)))
+
+
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measures of one dataset tell the same story, and so count twice in an overall score."""
     return datasets.correlate_measures(load_observations(spark, data_dir))
@@ -78,5 +86,6 @@ def missing_cell_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store predictions for the cells that places lack, and return those for cells held out of training."""
     cells = materialize(varying(zscores(load_observations(spark, data_dir))).select(*CELL, "zscore"), "zscores")
     model = MissingCellModel.fit(cells.where(~is_held_out()))
-    publish(model.predict(absent_cells(cells)), output_dir or new_folder(spark, "predictions"))
+    tables = FolderTables(output_dir or new_folder(spark, "predictions"))
+    tables.rewrite("predictions", model.predict(absent_cells(cells)))
     return model.predict(cells.where(is_held_out()))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placekin.jobs.intake import MERGED_TABLE, merge_feeds
 from placekin.operators import versions
 from placekin.scratch import new_folder
-from placekin.sinks.revisions import RevisedTables, publish
+from placekin.sinks.tables import FolderTables
 from placekin.sources.csv import CsvFeed
 from placekin.sources.tables import load_observations, load_table
 from placekin.sources.tsv import parse_tsv
@@ -40,13 +40,18 @@ def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_source_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three feeds as one typed table of cells that can be queried in place of the raw files."""
-    store = RevisedTables(spark, output_dir or new_folder(spark, "merged"))
+    tables = FolderTables(output_dir or new_folder(spark, "merged"))
     tsv_lines = load_table(spark, data_dir, "tsv_lines")
-    merge_feeds(load_observations(spark, data_dir), tsv_lines, _csv_feed(spark, data_dir), store)
-    return store.newest(MERGED_TABLE)
+    merge_feeds(load_observations(spark, data_dir), tsv_lines, _csv_feed(spark, data_dir), tables)
+    return tables.read(spark, MERGED_TABLE)
 
 
 def observation_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every published version of each value with the span in which it was current."""
     history = versions.value_history(load_observations(spark, data_dir), load_table(spark, data_dir, "source_files"))
-    return publish(history, output_dir or new_folder(spark, "history"))
+    return FolderTables(output_dir or new_folder(spark, "history")).rewrite("observation_history", history)
+
+
+def source_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rewrite of a source object added, revised or withdrew, to explain why scores moved."""
+    return versions.version_changes(load_observations(spark, data_dir), load_table(spark, data_dir, "source_files"))

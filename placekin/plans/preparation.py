@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.jobs.intake import clean_archive
+from placekin.jobs.metrics import load_metrics
 from placekin.operators import catalog, cells, standardize, vectors
 from placekin.options import ScoringOptions
 from placekin.schema import METRICS_TABLE
 from placekin.scratch import new_folder
-from placekin.sinks.revisions import publish
+from placekin.sinks.embedded import session_database
 from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations, load_table
 
@@ -79,7 +80,16 @@ def zscore_row_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def zscore_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all z-scores as the four-column ``metrics`` table."""
     metrics = standardize.metrics_layout(zscore(spark, data_dir))
-    return publish(metrics, f"{output_dir or new_folder(spark, 'tables')}/{METRICS_TABLE}")
+    return FolderTables(output_dir or new_folder(spark, "tables")).rewrite(METRICS_TABLE, metrics)
+
+
+def metrics_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all z-scores to the database table ``metrics``, and report per series what it then holds.
+
+    The connection comes from the settings ``spark.placekin.database.url``, ``.user`` and ``.password``.
+    """
+    with session_database(spark) as database:
+        return load_metrics(load_observations(spark, data_dir), database)
 
 
 def dimension_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

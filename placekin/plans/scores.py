@@ -106,8 +106,7 @@ def rolling_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs grow more alike over the years, and which drift apart."""
-    tiles = similarity.panel_tiles(yearly(load_observations(spark, data_dir)))
-    return score_reports.convergence(similarity.interval_distances(tiles))
+    return similarity.distance_trends(similarity.panel_tiles(yearly(load_observations(spark, data_dir))))
 
 
 def rank_similar_locales(spark: SparkSession, data_dir: str) -> DataFrame:

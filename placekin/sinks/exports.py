@@ -1,10 +1,10 @@
-"""Files for the front end."""
+"""Files for the front end. An export replaces the rows of an earlier one in the same folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from placekin.functions.text import array_literal
-from placekin.sinks.revisions import publish
+from placekin.sinks.parts import rewrite
 
 # Quotes are doubled and nothing is trimmed, unlike in Spark's own dialect.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,17 +25,12 @@ def with_array_literals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: array_literal(name) for name in lists})
 
 
-def append_csv(rows: DataFrame, folder: str) -> None:
-    """Add ``rows`` to ``folder`` as CSV without a header, lists as array literals."""
-    with_array_literals(rows).write.options(**CSV_DIALECT).csv(folder, mode="append")
-
-
-def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Publish ``rows`` as CSV with a header, lists as array literals, and return a scan of the files."""
+def export_csv(rows: DataFrame, folder: str, header: bool = True) -> DataFrame:
+    """Publish ``rows`` as CSV, lists as array literals, and return a scan of the files."""
     # A quoted field may hold a line break. Every task writes its own file, so the scan is still parallel.
-    return publish(with_array_literals(rows), folder, "csv", **CSV_DIALECT, header=True, multiLine=True)
+    return rewrite(with_array_literals(rows), folder, "csv", **CSV_DIALECT, header=header, multiLine=True)
 
 
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
     """Publish ``rows`` as one JSON object per line, and return a scan of the files."""
-    return publish(rows, folder, "json")
+    return rewrite(rows, folder, "json")

@@ -53,15 +53,18 @@ class CsvFeed:
     def from_file_lines(cls, lines: DataFrame, listing: DataFrame | None = None) -> Self:
         """From a scan by ``read_lines``. The files are named by ``listing`` if given, else by their paths."""
         # A scan returns the lines of a split in order, so the header has the least position in its file.
-        # The positions are stored, because a second scan may split the files differently.
-        placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
-        first = F.min("position").alias("header_position"), F.min_by("line_text", "position").alias("header")
-        firsts = placed.where(F.col("split_start") == 0).groupBy("source_file", "file_id").agg(*first)
+        starts = lines.where(F.col("split_start") == 0).withColumn("position", F.monotonically_increasing_id())
+        firsts = starts.groupBy("source_file", "file_id").agg(F.min_by("line_text", "position").alias("header"))
         # Once stored, the headers have a known size, and the lines need no shuffle if that is small.
         headers = materialize(_named(firsts, listing, F.col("source_file")).drop("file_id"), "csv-headers")
-        marked = lookup(placed, headers.select("source_file", "header_position"), ["source_file"])
-        body = marked.where(F.col("position") != F.col("header_position"))
-        return cls("source_file", headers.drop("header_position"), body.select("source_file", "file_id", "line_text"))
+
+        # Another scan may number the lines differently, so there a header is known by its text. Of the
+        # lines of a file that have this text, all but one belong to the body.
+        line, is_header = ["source_file", "file_id", "line_text"], F.col("line_text") == F.col("header")
+        marked = lookup(lines, headers.select("source_file", "header"), ["source_file"])
+        repeated = marked.where(is_header).groupBy(line).count().where(F.col("count") > 1)
+        strays = repeated.withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
+        return cls("source_file", headers, marked.where(~is_header).select(line).union(strays.select(line)))
 
     def _column_names(self) -> DataFrame:
         names = F.when(~is_blank("header"), csv_fields(F.col("header")))

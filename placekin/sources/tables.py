@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekin.sources.files import ANY_AGE
+from placekin.sources.files import STREAM_OPTIONS
 
 LINES = "file_id bigint, line_no bigint, line_text string"
 
@@ -32,4 +32,4 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder into which Parquet files with the rows of table ``name`` are delivered."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_AGE).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(folder, recursiveFileLookup=True)

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.config import JobConfig
-from placekin.jobs.adjacency import adjacency_rows, parse_csv_files
-from placekin.jobs.intake import parse_once
+from placekin.jobs.adjacency import adjacency_rows, export_folder, parse_csv_files
+from placekin.jobs.intake import parse_once, report_hidden_files
 from placekin.jobs.scoring import result_tables
-from placekin.jobs.serving import sync_database
+from placekin.jobs.serving import deliver, sync_configured
 from placekin.joins import lookup
 from placekin.operators.cells import accepted, rejected, usable
-from placekin.operators.indicators import indicators_of, of_indicators
+from placekin.operators.indicators import indicator_bucket, indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions
 from placekin.schema import ADJACENCY_TABLE, CELL, REJECTS_TABLE
 from placekin.scratch import materialize
-from placekin.sinks.revisions import RevisedTables
+from placekin.sinks.exports import export_csv
+from placekin.sinks.revisions import BUCKET, RevisedTables
 from placekin.sources.files import stream_lines
 from placekin.sources.tsv import parse_tsv
 from placekin.streaming.runner import run_available
 
 ROWS_TABLE = "rows"
 ARRIVALS_TABLE = "daily_arrivals"
+# The archive lies in this many folders by indicator, and sorted by it within each file.
+ARCHIVE_BUCKETS = 16
 
 
 class IndicatorRefresh(ABC):
@@ -59,10 +62,15 @@ class IndicatorRefresh(ABC):
         return indicators
 
     def _refresh(self, batch: DataFrame, token: str) -> None:
-        self.archive.commit(self.take_in(batch), token)
-        touched = materialize(indicators_of(self.archive.appended(ROWS_TABLE, token)), "touched")
-        rows = of_indicators(self.archive.appended(ROWS_TABLE), touched)
-        self.results.replace(self.result_ids(touched), self.compute(rows), token)
+        tables = self.take_in(batch)
+        bucketed = tables[ROWS_TABLE].withColumn(BUCKET, indicator_bucket(ARCHIVE_BUCKETS))
+        laid_out = bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "indicator_id")
+        self.archive.commit(tables | {ROWS_TABLE: laid_out}, token)
+
+        touched = materialize(indicators_of(self.archive.appended(ROWS_TABLE, token, bucketed.schema)), "touched")
+        buckets = touched.agg(F.collect_set(indicator_bucket(ARCHIVE_BUCKETS))).first()[0]
+        near = self.archive.appended(ROWS_TABLE, schema=bucketed.schema).where(F.col(BUCKET).isin(buckets))
+        self.results.replace(self.result_ids(touched), self.compute(of_indicators(near, touched).drop(BUCKET)), token)
 
 
 class SimilarityRefresh(IndicatorRefresh):
@@ -158,16 +166,25 @@ class ArrivalMonitor(IndicatorRefresh):
 
 
 def _take_in_source_files(spark: SparkSession, job: IndicatorRefresh, config: JobConfig) -> None:
+    report_hidden_files(spark, config.source)
     job.run(stream_lines(spark, config.source.path, config.source.glob))
-    if config.database:
-        sync_database(job.results, config.database)
 
 
 def refresh_scores(spark: SparkSession, config: JobConfig) -> None:
     """The daily run: take in new tab-separated files and bring both result tables up to date."""
-    _take_in_source_files(spark, SourceFileRefresh(spark, config), config)
+    job = SourceFileRefresh(spark, config)
+    _take_in_source_files(spark, job, config)
+    sync_configured(job.results, config)
 
 
 def refresh_adjacency(spark: SparkSession, config: JobConfig) -> None:
-    """Take in new CSV files and bring the adjacency table up to date."""
-    _take_in_source_files(spark, AdjacencyRefresh(spark, config), config)
+    """Take in new CSV files, and deliver the current adjacency table to its store and as the CSV export."""
+    job = AdjacencyRefresh(spark, config)
+    _take_in_source_files(spark, job, config)
+    rows = job.table(ADJACENCY_TABLE).drop("n_files")
+    if config.database or config.connector:
+        sync_configured(job.results, config, {ADJACENCY_TABLE: rows})
+    else:
+        deliver(job.results, "folder", lambda _: config.folder.rewrite(ADJACENCY_TABLE, rows))
+    export = f"export-{config.output.export_key}"
+    deliver(job.results, export, lambda _: export_csv(rows, export_folder(config), header=False))

@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from placekin.operators.neighbours import LandmarkSearch
 from placekin.operators.peers import approximate_peers, nearest_peers
 from placekin.operators.profiles import related_indicators
 from placekin.operators.similarity import panel_tiles
+from placekin.operators.tiling import Tiling
 from placekin.plans import analytics, peer_lists, preparation, scores
 from placekin.plans.statements import expand, statement
 from tests import samples
@@ -44,19 +46,19 @@ def test_small_catalogues_get_their_exact_related_indicators(spark, request, dat
     assert_matches_sql(analytics.approx_related_indicators(spark, data_dir), TRUE_RELATED_INDICATORS, data_dir)
 
 
-def test_landmark_search_finds_most_peers_and_falls_back_on_noise(spark):
+def test_landmark_search_finds_most_peers_also_in_noise(spark):
     rows = samples.random_panel("PATTERN", samples.states(1500), fill=0.95, noise=0.2)
-    rows += samples.random_panel("NOISE", samples.states(300), fill=0.5, noise=100) + samples.small_panels()
+    rows += samples.random_panel("NOISE", samples.states(900), fill=0.5, noise=100) + samples.small_panels()
     observations = spark.createDataFrame(rows, samples.OBSERVATION)
     ranked = nearest_peers(panel_tiles(observations), count=400).toPandas()
-    found = approximate_peers(observations, exact_up_to=100, n_trials=150).toPandas()
+    found = approximate_peers(observations).toPandas()
 
     checked = found.merge(ranked, on=["indicator_id", "locale", "comp_locale"], how="left", suffixes=("", "_true"))
     assert np.allclose(checked.weighted_distance, checked.weighted_distance_true)
     assert found.groupby(["indicator_id", "locale"]).peer_rank.agg(lambda r: sorted(r) == [*range(1, len(r) + 1)]).all()
     hits = checked[checked.peer_rank_true <= 10].groupby("indicator_id").size()
     recall = hits / ranked[ranked.peer_rank <= 10].groupby("indicator_id").size()
-    assert 0.9 <= recall.pop("PATTERN") < 1
+    assert recall.pop("PATTERN") >= 0.9 and recall.pop("NOISE") >= 0.9
     assert (recall == 1).all()
 
 
@@ -65,7 +67,7 @@ def test_landmark_search_finds_most_related_indicators(spark):
     vectors = draw.normal(size=(1200, 4)) @ draw.normal(size=(4, 12)) + draw.normal(scale=0.2, size=(1200, 12))
     rows = [("US:ST", str(row), str(state), float(value)) for (row, state), value in np.ndenumerate(vectors)]
     profiles = spark.createDataFrame(rows, ["locale_class", "indicator_id", "locale", "mean_zscore"])
-    found = related_indicators(profiles, exact_up_to=100).toPandas()
+    found = related_indicators(profiles, ball_factor=2).toPandas()
 
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = directions @ directions.T - 3 * np.eye(len(vectors))
@@ -74,6 +76,24 @@ def test_landmark_search_finds_most_related_indicators(spark):
     assert 0.9 <= (found.cosine >= np.sort(cosines)[own, -10] - 1e-9).sum() / (10 * len(vectors)) < 1
 
 
+def test_the_pairs_that_are_scored_grow_more_slowly_than_the_square(spark):
+    def n_scored(n_members):
+        scored = spark.sparkContext.accumulator(0)
+
+        def cost(tile):
+            scored.add(math.prod(tile.shape))
+            return np.linalg.norm(tile.left[:, :, None] - tile.right[:, None, :], axis=0)
+
+        cells = spark.range(3 * n_members).selectExpr(
+            "'G' AS kind", "string(id div 3) AS name", "string(id % 3) AS axis", "xxhash64(id) / pow(2, 63) AS value"
+        )
+        search = LandmarkSearch(Tiling(["kind"], "name", ["axis"], "value"), cost)
+        assert search.nearest(cells, 10).count() == 10 * n_members
+        return scored.value
+
+    assert n_scored(4_000) < 8**1.6 * n_scored(500)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_score_quantiles_are_within_a_percent_of_their_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)

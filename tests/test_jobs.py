@@ -1,5 +1,6 @@
 """The jobs from the command line down, each against scoring the same rows directly."""
 
+import os
 from dataclasses import replace
 from datetime import datetime
 
@@ -7,16 +8,20 @@ import pytest
 
 from placekin import cli
 from placekin.config import JobConfig
+from placekin.jobs.intake import MERGED_TABLE
 from placekin.jobs.partial import refresh_to_listing, score_open_indicators
 from placekin.jobs.scoring import MEASURES, load_database, result_tables, score_source_files
+from placekin.jobs.sync import sync_bucket, synced_results
 from placekin.operators.cells import RejectedRowError
-from placekin.operators.indicators import MAX_PUSHED_INDICATORS, of_indicators
+from placekin.operators.indicators import MAX_PUSHED_KEYS, of_indicators
 from placekin.operators.score_reports import measure_totals, result_totals
 from placekin.operators.similarity import scores_of_locale, tag_with_locale
+from placekin.operators.standardize import metrics_layout, zscores
 from placekin.plans import feeds, preparation
 from placekin.plans.statements import statement
-from placekin.schema import ADJACENCY_TABLE, DISTANCES_TABLE, REJECTS_TABLE, SCORES_TABLE
+from placekin.schema import ADJACENCY_TABLE, DISTANCES_TABLE, METRICS_TABLE, REJECTS_TABLE, SCORES_TABLE
 from placekin.sinks.revisions import RevisedTables
+from placekin.sinks.tables import ConnectorTables
 from placekin.sources.tables import SCHEMAS, load_observations
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -73,6 +78,60 @@ def test_repeatable_commands_write_everything_once(spark, tsv_config, config_fil
         assert_same_rows(store.current(table), rows)
 
 
+def test_a_restart_keeps_new_rejects_and_feeds_the_connector(spark, tsv_config, tmp_path, expected):
+    sent = {table: [] for table in expected}
+
+    class Recording(ConnectorTables):
+        def append(self, table, rows):
+            sent[table] += rows.collect()
+
+    config = replace(tsv_config, connector=Recording("any"))
+    cli.JOBS["resume"](spark, config)
+    samples.write_lines(tmp_path / "in" / "late.tsv", [BAD_LINE])
+    cli.JOBS["resume"](spark, config)
+    rejects = spark.read.parquet(f"{tmp_path}/out/resumable/{REJECTS_TABLE}").collect()
+    assert sorted(row.source_file.rpartition("/")[2] for row in rejects) == ["a.tsv", "late.tsv"]
+    for table, rows in expected.items():
+        assert_same_rows(sent[table], rows)
+
+
+def test_sync_follows_added_rewritten_and_deleted_objects_and_reads_no_others(spark, tmp_path, config_file, database):
+    kept, shared, gone, added = (samples.random_panel(name, samples.states(3)) for name in ("K", "S", "G", "A"))
+    objects = {"kept.tsv": kept, "sub/half 1+1.tsv": shared[::2], "rewritten.tsv": shared[1::2], "gone.tsv": gone}
+    for name, rows in objects.items():
+        samples.write_lines(tmp_path / "in" / name, samples.as_tsv(rows))
+    cli.main(["sync", config_file])
+
+    # With its size and time unchanged, this deliberate damage shows only if the file is read again.
+    unchanged, stamp = tmp_path / "in" / "kept.tsv", (tmp_path / "in" / "kept.tsv").stat().st_mtime_ns
+    unchanged.write_text(unchanged.read_text().replace("K\t", "S\t"))
+    os.utime(unchanged, ns=(stamp, stamp))
+    (tmp_path / "in" / "gone.tsv").unlink()
+    samples.write_lines(tmp_path / "in" / "rewritten.tsv", [*samples.as_tsv(shared[1::4]), BAD_LINE])
+    samples.write_lines(tmp_path / "in" / "added.tsv", samples.as_tsv(added))
+    config = replace(JobConfig.read(spark, config_file), database=database)
+    store = synced_results(spark, config)
+    sync_bucket(spark, config)
+    assert dict(store.indicators().collect()) == {"K": 1, "S": 2, "G": 2, "A": 2}
+    store.compact()
+    sync_bucket(spark, config)
+    assert len(store.updates()) == 2
+
+    assert [row.line_text for row in store.appended(REJECTS_TABLE).collect()] == [BAD_LINE]
+    present = spark.createDataFrame(kept + shared[::2] + shared[1::4] + added, samples.OBSERVATION)
+    for table, rows in result_tables(present).items():
+        assert_same_rows(store.current(table), rows)
+        assert_same_rows(database.read(spark, table, rows.schema), rows)
+    with pytest.raises(ValueError, match="cannot withdraw"):
+        sync_bucket(spark, replace(config, connector=ConnectorTables("any")))
+
+
+def test_metrics_go_to_the_database(spark, tsv_config, database, observations):
+    cli.JOBS["metrics"](spark, replace(tsv_config, database=database))
+    metrics = metrics_layout(zscores(observations))
+    assert_same_rows(database.read(spark, METRICS_TABLE, metrics.schema), metrics)
+
+
 def test_the_daily_run_keeps_a_database_current(spark, tsv_config, database, observations):
     for _ in range(2):
         cli.JOBS["refresh"](spark, replace(tsv_config, database=database))
@@ -144,7 +203,7 @@ def test_rewritten_files_withdraw_what_their_old_versions_said(spark, tmp_path):
 
 
 def test_many_indicators_are_selected_by_a_join(spark, observations):
-    names = ["R", *map(str, range(MAX_PUSHED_INDICATORS))]
+    names = ["R", *map(str, range(MAX_PUSHED_KEYS))]
     indicators = spark.createDataFrame([(name,) for name in names], ["indicator_id"])
     assert_same_rows(of_indicators(observations, indicators), [row for row in ROWS if row[0] == "R"])
 
@@ -161,5 +220,6 @@ def test_merging_again_replaces_the_table(spark, odd_dir, tmp_path):
     feeds.merge_source_feeds(spark, odd_dir, str(tmp_path))
     merged = feeds.merge_source_feeds(spark, odd_dir, str(tmp_path))
     assert_matches_sql(merged, statement("merge_source_feeds"), odd_dir)
-    rejects = RevisedTables(spark, str(tmp_path)).newest(REJECTS_TABLE).collect()
+    assert_same_rows(spark.read.parquet(str(tmp_path / MERGED_TABLE)), merged)
+    rejects = spark.read.parquet(str(tmp_path / REJECTS_TABLE)).collect()
     assert {row.feed for row in rejects} == {"archive", "csv", "tsv"}

@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 
 from placekin.models.clusters import cluster_places
 from placekin.models.embedding import embed_places
-from placekin.models.features import profile_entries, split_by_shape
+from placekin.models.features import ProfileMatrix, profile_entries
 from placekin.models.missing_cells import MissingCellModel
 from placekin.plans import analytics
 from placekin.plans.statements import statement
 from placekin.schema import CELL, PLACE
-from placekin.sinks.revisions import PUBLISHED, RevisedTables
+from placekin.scratch import materialize
 from tests.comparing import assert_same_rows, connect
 
-# Limits under which every class is solved in one task, and under which WIDE is folded and TALL is iterated.
-LIMITS = [1_000_000, 600]
-
 
 @pytest.fixture(scope="module")
 def planted():
-    """Profiles with five clear types of place, and classes with too few distinct places for that."""
+    """Profiles with five clear types of place, without any, and with too few distinct places for five."""
     draw = np.random.default_rng(3)
 
     def typed(n_places, n_features):
@@ -37,6 +34,8 @@ def planted():
         "TALL": typed(90, 14),
         "COPIES": np.repeat(draw.normal(size=(2, 14)), [70, 1], axis=0),
         "LONE": np.ones((1, 3)),
+        "FORMLESS": np.repeat(draw.normal(size=(12, 3)), 2, axis=0),
+        "NOISE": draw.normal(size=(120, 80)),
     }
     rows = [
         (f"{kind}:{place:03}", f"I{feature}", kind, value)
@@ -77,23 +76,41 @@ def assert_principal_axes(profiles, placed):
         assert found.x @ found.y == pytest.approx(0, abs=1e-6)
 
 
-def test_wide_classes_are_folded_and_tall_ones_set_aside(spark, planted):
-    fitting, others = split_by_shape(profile_entries(spark.createDataFrame(planted)), max_values=600)
-    assert 0 < fitting.where("locale_class = 'WIDE'").count() <= 600
-    assert {row.locale_class for row in others.collect()} == {"TALL", "COPIES"}
+def least_possible_cost(matrix, count=5):
+    """Try every way to split the rows, by dynamic programming over their subsets."""
+    subsets = range(1, 1 << len(matrix))
+    rows_of = (matrix[[row for row in range(len(matrix)) if subset >> row & 1]] for subset in subsets)
+    best = alone = np.array([0, *(((rows - rows.mean(axis=0)) ** 2).sum() for rows in rows_of)])
+    parts = np.arange(len(alone))
+    for _ in range(count - 1):
+        best = np.array([(alone[parts & subset] + best[subset & ~parts]).min() for subset in range(len(alone))])
+    return best[-1]
+
+
+def test_no_tile_holds_all_places_or_all_indicators_of_a_class(spark, planted):
+    entries = profile_entries(spark.createDataFrame(planted)).withColumn("weight", F.lit(1))
+    tiles = ProfileMatrix.of(entries).tiles.where("locale_class = 'NOISE'").collect()
+    assert all(len(set(tile.locale_index)) < 0.7 * 120 and len(set(tile.feature_index)) < 0.7 * 80 for tile in tiles)
+    assert sum(len(tile.value) for tile in tiles) == 120 * 80
 
 
-@pytest.mark.parametrize("max_values", LIMITS)
-def test_clusters_recover_the_planted_types(spark, planted, max_values):
-    clusters = cluster_places(spark.createDataFrame(planted), max_values=max_values)
+def test_clusters_recover_the_planted_types_and_come_near_the_optimum(spark, planted):
+    clusters = materialize(cluster_places(spark.createDataFrame(planted)), "clusters")
     assert_stable_clusters(planted, clusters)
     for row in clusters.where("locale_class IN ('WIDE', 'TALL')").collect():
         assert int(row.cluster_id[-3:]) == int(row.locale[-3:]) % 5
+    formless = planted.query("locale_class == 'FORMLESS'"), clusters.where("locale_class = 'FORMLESS'")
+    ((matrix, found),) = classes_with_results(*formless)
+    assert (found.centre_distance**2).sum() <= 1.5 * 2 * least_possible_cost(matrix.drop_duplicates().values)
+
+
+def test_embedding_finds_the_principal_axes(spark, planted):
+    assert_principal_axes(planted, embed_places(spark.createDataFrame(planted)))
 
 
-@pytest.mark.parametrize("max_values", LIMITS)
-def test_embedding_finds_the_principal_axes(spark, planted, max_values):
-    assert_principal_axes(planted, embed_places(spark.createDataFrame(planted), max_values))
+def test_axes_that_have_not_converged_are_not_returned(spark, planted):
+    with pytest.raises(RuntimeError, match="still moved"):
+        embed_places(spark.createDataFrame(planted), max_iterations=1)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
@@ -121,7 +138,7 @@ def test_missing_cell_model_beats_the_baseline_and_fills_the_grid(spark, sample_
         for indicator, own in cells.groupby("indicator_id")
         for place, section in product(set(own.locale), set(zip(own.interval_id, own.dimension_id)))
     }
-    stored = RevisedTables(spark, str(tmp_path)).newest(PUBLISHED)
+    stored = spark.read.parquet(str(tmp_path / "predictions"))
     assert_same_rows(stored.select(CELL), grid - set(map(tuple, cells[CELL].values)))
     assert np.isfinite(stored.toPandas().predicted).all()
 

@@ -48,6 +48,15 @@ def test_ordinary_indicators_are_shuffled_once(spark, sample_dir, name):
     assert plan.count("Exchange") == 1
 
 
+def test_trends_are_fitted_inside_the_tiles_and_traces_standardise_once(spark, odd_dir):
+    trends, traces = (
+        QUERIES[name](spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        for name in ("pair_convergence", "shared_dimensions")
+    )
+    assert "Exchange" not in trends.partition("FlatMapGroupsInArrow")[0]
+    assert "stddev" not in traces
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_by_a_plan_without_products_or_row_udfs(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -9,7 +9,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 from placekin import cli
 from placekin.sinks.exports import export_csv, export_json
 from placekin.sinks.revisions import RevisedTables
-from placekin.sinks.tables import ConnectorTables
+from placekin.sinks.tables import ConnectorTables, FolderTables
 from tests import samples
 from tests.comparing import assert_same_rows
 
@@ -36,9 +36,23 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert '" ""quoted"", "' in "".join(file.read_text("utf-8") for file in (tmp_path / "csv").rglob("*.csv"))
 
 
-def test_json_export_replaces_earlier_documents(spark, tmp_path):
-    export_json(spark.createDataFrame(ROWS[3:], SCHEMA), str(tmp_path / "json"))
-    assert_same_rows(export_json(spark.createDataFrame(ROWS[:3], SCHEMA), str(tmp_path / "json")), ROWS[:3])
+def test_a_plain_reader_finds_only_the_last_export(spark, tmp_path):
+    folder = tmp_path / "json"
+    samples.write_lines(folder / "_notes.txt", ["not the job's"])
+    for rows, n_parts in ((ROWS[3:], 2), (ROWS[5:], 4), (ROWS[:3], 1), ([], 1)):
+        assert_same_rows(export_json(spark.createDataFrame(rows, SCHEMA).repartition(n_parts), str(folder)), rows)
+        assert_same_rows(spark.read.json(str(folder), SCHEMA), rows)
+    assert [file.name for file in folder.glob("_*")] == ["_notes.txt"]
+
+
+def test_a_rewrite_that_fails_leaves_the_table_and_a_smaller_one_stays_readable(spark, tmp_path):
+    tables, rows = FolderTables(str(tmp_path)), spark.range(9, numPartitions=3)
+    tables.rewrite("t", rows)
+    with pytest.raises(PySparkException):
+        tables.rewrite("t", rows.select(F.raise_error("stop").cast("long").alias("id")))
+    assert tables.read(spark, "t").count() == 9
+    tables.rewrite("t", spark.range(2, numPartitions=1))
+    assert_same_rows(tables.read(spark, "t"), [(0,), (1,)])
 
 
 def test_connector_gets_the_rows_and_options(spark, tmp_path):

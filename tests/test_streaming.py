@@ -16,11 +16,13 @@ from placekin.plans import scores
 from placekin.plans.statements import expand, statement
 from placekin.schema import ADJACENCY_TABLE, DISTANCES_TABLE, SCORES_TABLE
 from placekin.scratch import materialize
+from placekin.sinks.exports import with_array_literals
 from placekin.sinks.revisions import RevisedTables
 from placekin.sources.tables import SCHEMAS, load_observations, load_table, stream_table
 from placekin.streaming.intake import LatestValues, LineIntake
 from placekin.streaming.refresh import (
     ARRIVALS_TABLE,
+    ROWS_TABLE,
     AdjacencyRefresh,
     ArrivalMonitor,
     SimilarityRefresh,
@@ -71,7 +73,7 @@ def test_similarity_refresh_equals_one_full_run(spark, deliver, odd_dir, tmp_pat
     assert (revisions["T:CON"], revisions["D.x:RATE"]) == (1, 2)
 
 
-def test_adjacency_refresh_reads_later_files_by_their_own_headers(spark, tmp_path):
+def test_adjacency_refresh_reads_files_by_their_own_headers_and_completes_its_delivery(spark, tmp_path):
     config = JobConfig(Source(str(tmp_path / "in")), Output(str(tmp_path / "out")))
     rows = samples.random_panel("R", samples.states(5))
     (tmp_path / "in").mkdir()
@@ -82,10 +84,29 @@ def test_adjacency_refresh_reads_later_files_by_their_own_headers(spark, tmp_pat
     refresh_adjacency(spark, config)
     later = [",".join(map(str, row[:0:-1])) for row in rows[1::2]]
     samples.write_lines(tmp_path / "in" / "R.later.csv", ["value,dimension_id,interval,locale", *later])
-    refresh_adjacency(spark, config)
+    with patch("placekin.streaming.refresh.export_csv", side_effect=OSError("stopped")), pytest.raises(OSError):
+        refresh_adjacency(spark, config)
     refresh_adjacency(spark, config)
     direct = tag_with_locale(scores_of_locale(spark.createDataFrame(rows, samples.OBSERVATION), "US:ST:MN"), "US:ST:MN")
     assert_same_rows(AdjacencyRefresh(spark, config).table(ADJACENCY_TABLE), [(*row, 2) for row in direct.collect()])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / ADJACENCY_TABLE)), direct)
+    literal = with_array_literals(direct)
+    assert_same_rows(spark.read.csv(str(tmp_path / "out/output/adjacency_updated.csv"), literal.schema), literal)
+
+
+def test_a_file_for_one_indicator_reads_only_that_bucket_of_the_archive(spark, tmp_path):
+    rows = [(*row, 1) for name in "ABCDEF" for row in samples.random_panel(name, samples.states(3))]
+    job = SimilarityRefresh(spark, str(tmp_path))
+    samples.write_table(tmp_path / "landing" / "first.parquet", "observations", rows[5:])
+    job.run(stream_table(spark, str(tmp_path / "landing"), "observations"))
+
+    own = job.archive.appended(ROWS_TABLE).where("indicator_id = 'A'").first().bucket
+    others = [file for file in tmp_path.glob("archive/**/bucket=*/part-*") if file.parent.name != f"bucket={own}"]
+    for file in others:
+        file.write_text("damaged on purpose, so that reading it fails")
+    samples.write_table(tmp_path / "landing" / "second.parquet", "observations", rows[:5])
+    job.run(stream_table(spark, str(tmp_path / "landing"), "observations"))
+    assert others and dict(job.results.indicators().collect()) == dict.fromkeys("BCDEF", 1) | {"A": 2}
 
 
 def test_line_intake_appends_every_line_once(spark, deliver, odd_dir, tmp_path):
