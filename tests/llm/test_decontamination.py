@@ -51,7 +51,8 @@ def test_matches_brute_force_on_odd_rows(spark, broadcast_seeds):
 
 
 def test_no_placement_of_three_substitutions_escapes(spark):
-    cases = [" ".join("x" if i in changed else ITEM[5 + i] for i in range(16)) for changed in combinations(range(16), 3)]
+    placements = combinations(range(16), 3)
+    cases = [" ".join("x" if i in changed else ITEM[5 + i] for i in range(16)) for changed in placements]
     found = find_overlaps(frame(spark, list(enumerate(cases))), frame(spark, [(7, " ".join(ITEM))], BENCHMARK))
     assert sorted(found.select("doc_id", "n_matches").collect()) == [(n, 13) for n in range(len(cases))]
     assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
