@@ -6,47 +6,53 @@ integral the number of words demanded so far. A source hands out its documents i
 pseudo-random order, epoch after epoch, so inverting the demand tells when each one is due.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placekin.functions.numbers import is_finite
+from placekin.joins import lookup
 from placekin.llm.frames import WORD, carry, restore, text_or_empty
 from placekin.scratch import materialize
 
-# The plan has one row per source and is broadcast, so their number is checked.
-MAX_SOURCES = 200_000
 ADDED_COLUMNS = ["size", "source_size", "target", "n_copies", "epoch", "position"]
+SOURCE, BUCKET = ["source_key"], ["source_key", "bucket"]
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+ROW_BITS = 33
 
-Source = str | None
 
+def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
+    """Deal ``schedules`` out to the sources again and again, in the order of code points and with null last."""
+    sources = docs.select(F.col("source").cast("string")).distinct().orderBy(_source_key())
+    numbered = materialize(sources.withColumn("number", F.monotonically_increasing_id()), "sources")
+    placed = numbered.withColumn("part", F.shiftright("number", ROW_BITS))
+    parts = placed.groupBy("part").agg(F.count("*").alias("n_sources"), F.max("number").alias("last_number"))
+    shifts = parts.withColumn("shift", F.sum("n_sources").over(Window.orderBy("part")) - 1 - F.col("last_number"))
+    turn = ((F.col("number") + F.col("shift")) % len(schedules)).cast("int")
+    weights = F.get(F.lit([[float(weight) for weight in schedule] for schedule in schedules]), turn)
+    return lookup(placed, shifts, ["part"]).select("source", weights.alias("weights"))
 
-def count_sources(docs: DataFrame) -> dict[Source, int]:
-    """The number of documents of each source, in the order of code points and with null last."""
-    counts = docs.groupBy(F.col("source").cast("string")).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them first")
-    return dict(sorted(counts, key=lambda row: (row[0] is None, row[0])))
 
+def water_level(sources: DataFrame, budget: float) -> float:
+    """The share per unit of ``weight`` that spends ``budget`` if no source gets more than its ``cap``.
 
-def capped_shares(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share ``budget`` by weight, resharing whatever exceeds a cap until no share does."""
-    shares = np.zeros(len(weights))
-    order = sorted(np.flatnonzero(weights > 0), key=lambda index: caps[index] / weights[index])
-    open_weights = list(accumulate(weights[index] for index in reversed(order)))
-    for index, open_weight in zip(order, reversed(open_weights)):
-        shares[index] = min(caps[index], budget * weights[index] / open_weight)
-        budget -= shares[index]
-    return shares
+    Each pass caps the sources that the level so far overfills, and reshares their excess.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= level * F.col("weight")
+        figures = F.sum(F.when(is_full, F.col("cap")).otherwise(0)), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.where(F.col("weight") > 0).agg(*figures).first()
+        if not open_weight or (raised := (budget - spent) / open_weight) <= level:
+            return level
+        level = raised
 
 
 def curriculum(
     docs: DataFrame,
-    schedules: Mapping[Source, Sequence[float]],
+    schedules: DataFrame,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
@@ -66,75 +72,79 @@ def curriculum(
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.
-        schedules: The weights of each source, all equally many, or a single one that holds throughout.
+        schedules: One row per ``source`` with its list of ``weights``. All lists are equally long, or have
+            a single weight that holds throughout.
         budget_share: The size of the mix as a share of all words.
         max_epochs: How often a document may be used. What a source cannot supply goes to the others.
         seed: Chooses the order within each source.
         keep_unused: Also return each unused document once, last, with a null epoch and position.
         bucket_rows: How many documents share one running sum; it never changes the result.
     """
-    counts = count_sources(docs)
     sized = carry(
         docs,
-        source=F.col("source").cast("string"),
+        source_key=_source_key(),
         size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"),
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
-    bucketed = _in_buckets(sized, counts, bucket_rows)
-    totals = materialize(bucketed.groupBy("source_no", "bucket").agg(F.sum("size").alias("size")), "mix-buckets")
-    sizes = np.zeros(len(counts), np.int64)
-    for number, size in totals.groupBy("source_no").sum("size").collect():
-        sizes[number] = size
-
-    weights = _weight_table([schedules.get(source, [0.0]) for source in counts])
-    areas = _running_integral(weights)[:, -1]
-    targets = capped_shares(budget_share * float(sizes.sum()), areas, max_epochs * sizes)
-    rates = weights * np.divide(targets, areas, out=np.zeros(len(areas)), where=areas > 0)[:, None]
-    curves = pa.list_(pa.float64())
-    plan = _source_table(
-        docs,
-        source_size=pa.array(sizes),
-        target=pa.array(targets),
-        rates=pa.array(rates.tolist(), curves),
-        demand=pa.array(_running_integral(rates).tolist(), curves),
-    )
-
-    uses = _uses(_with_middles(bucketed, totals).join(plan, "source_no"), max_epochs, keep_unused)
+    bucketed = _in_buckets(sized, bucket_rows)
+    totals = materialize(bucketed.groupBy(BUCKET).agg(F.sum("size").alias("size")), "mix-buckets")
+    plan, total_rates = _plan(totals, schedules, budget_share, max_epochs)
+    starts = totals.select(*BUCKET, (_running_size(SOURCE, "bucket") - F.col("size")).alias("bucket_start"))
+    buckets = materialize(lookup(starts, plan, SOURCE), "mix-plan")
+
+    # The middle of a document is the source's words before it, plus half of its own.
+    middle = F.col("bucket_start") + _running_size(BUCKET, "draw") - F.col("size") / 2
+    uses = _uses(bucketed.join(buckets, BUCKET).withColumn("middle", middle), max_epochs, keep_unused)
     due = F.col("epoch") * F.col("source_size") + F.col("middle")
-    timed = uses.withColumn("moment", _moment_of_demand(due, F.col("rates"), F.col("demand"), weights.shape[1]))
-    placed = timed.withColumn("position", _demand_at(F.col("moment"), rates.sum(axis=0)))
-    ordered = placed.orderBy(F.asc_nulls_last("position"), "source_no", "draw")
-    return restore(ordered, docs, ADDED_COLUMNS)
+    timed = uses.withColumn("moment", _moment_of_demand(due, F.col("rates"), F.col("demand"), len(total_rates)))
+    placed = timed.withColumn("position", _demand_at(F.col("moment"), total_rates))
+    return restore(placed.orderBy(F.asc_nulls_last("position"), *SOURCE, "draw"), docs, ADDED_COLUMNS)
 
 
-def _source_table(docs: DataFrame, **columns: pa.Array) -> DataFrame:
-    table = pa.table(columns)
-    table = table.append_column("source_no", pa.array(np.arange(len(table), dtype=np.int32)))
-    return F.broadcast(docs.sparkSession.createDataFrame(table))
+def _source_key() -> Column:
+    """The source as a text that is never null, and that sorts null last."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("null"))
 
 
-def _in_buckets(sized: DataFrame, counts: Mapping[Source, int], bucket_rows: int) -> DataFrame:
+def _in_buckets(sized: DataFrame, bucket_rows: int) -> DataFrame:
     """Cut each source's order into ranges of the draw, so that no running sum spans a large source."""
-    sources = _source_table(
-        sized,
-        name=pa.array(list(counts), pa.string()),
-        n_buckets=pa.array([math.ceil(count / bucket_rows) for count in counts.values()], pa.int64()),
-    )
-    numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    return numbered.withColumn("bucket", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("n_buckets")))
+    counts = sized.groupBy(SOURCE).agg(F.ceil(F.count("*") / bucket_rows).alias("n_buckets"))
+    counted = lookup(sized, materialize(counts, "sources"), SOURCE, "inner")
+    return counted.withColumn("bucket", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("n_buckets")))
 
 
-def _with_middles(bucketed: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``middle``: the source's words before this document, plus half of its own."""
+def _running_size(group: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("size").over(so_far)
 
-    def running_size(group: Sequence[str], order: str) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(so_far)
 
-    keys = ["source_no", "bucket"]
-    starts = totals.select(*keys, (running_size(["source_no"], "bucket") - F.col("size")).alias("bucket_start"))
-    middle = F.col("bucket_start") + running_size(keys, "draw") - F.col("size") / 2
-    return bucketed.join(starts, keys).withColumn("middle", middle)
+def _checked(schedules: DataFrame) -> tuple[DataFrame, int]:
+    """The schedules by source key, and their number of moments."""
+    weights = F.col("weights").cast("array<double>")
+    keyed = materialize(schedules.select(_source_key().alias(*SOURCE), weights.alias("weights")), "schedules")
+    is_sound = F.forall(weights, lambda weight: is_finite(weight) & (weight >= 0)).eqNullSafe(True)
+    n_repeated = F.count("*") - F.count_distinct(*SOURCE)
+    lengths, n_faulty = keyed.agg(F.collect_set(F.size(weights)), F.count_if(~is_sound) + n_repeated).first()
+    n_moments = max([2, *lengths])
+    if n_faulty or set(lengths) - {1, n_moments}:
+        raise ValueError(f"a source needs a single schedule of one weight or {n_moments}, finite and not negative")
+    return keyed, n_moments
+
+
+def _plan(totals: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int) -> tuple[DataFrame, list]:
+    """Each source's ``target`` with its ``rates`` and ``demand`` in words at every moment, and the summed rates."""
+    schedules, n_moments = _checked(schedules)
+    weights = [F.coalesce(F.get("weights", moment), F.get("weights", 0), F.lit(0.0)) for moment in range(n_moments)]
+    sizes = totals.groupBy(SOURCE).agg(F.sum("size").alias("source_size")).join(schedules, SOURCE, "left")
+    limits = {"weight": _running_integral(weights)[-1], "cap": max_epochs * F.col("source_size")}
+    sources = materialize(sizes.withColumns(limits), "sources")
+
+    level = water_level(sources, budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0))
+    target = F.least("cap", level * F.col("weight"))
+    rates = [weight * F.coalesce(F.try_divide(target, "weight"), F.lit(0.0)) for weight in weights]
+    curves = F.array(rates).alias("rates"), F.array(_running_integral(rates)).alias("demand")
+    total_rates = [total or 0.0 for total in sources.agg(*map(F.sum, rates)).first()]
+    return sources.select(*SOURCE, "source_size", target.alias("target"), *curves), total_rates
 
 
 def _uses(docs: DataFrame, max_epochs: int, keep_unused: bool) -> DataFrame:
@@ -146,20 +156,9 @@ def _uses(docs: DataFrame, max_epochs: int, keep_unused: bool) -> DataFrame:
     return docs.withColumn("n_copies", n_copies.cast("int")).withColumn("epoch", explode(numbers))
 
 
-def _weight_table(schedules: Sequence[Sequence[float]]) -> np.ndarray:
-    n_moments = max([2, *map(len, schedules)])
-    if any(len(schedule) not in (1, n_moments) for schedule in schedules):
-        raise ValueError(f"every schedule needs one weight or {n_moments}")
-    weights = np.array([np.broadcast_to(schedule, n_moments) for schedule in schedules], float).reshape(-1, n_moments)
-    if not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError("weights must be finite and not negative")
-    return weights
-
-
-def _running_integral(rates: np.ndarray) -> np.ndarray:
+def _running_integral[Rate: (float, Column)](rates: Sequence[Rate]) -> list[Rate]:
     """The integral up to each moment of rates that are linear between moments one unit apart."""
-    steps = (rates[..., 1:] + rates[..., :-1]) / 2
-    return np.concatenate([np.zeros_like(rates[..., :1]), np.cumsum(steps, axis=-1)], axis=-1)
+    return list(accumulate(((before + after) / 2 for before, after in pairwise(rates)), initial=0 * rates[0]))
 
 
 def _moment_of_demand(words: Column, rates: Column, demand: Column, n_moments: int) -> Column:
@@ -170,8 +169,8 @@ def _moment_of_demand(words: Column, rates: Column, demand: Column, n_moments: i
     return phase + F.try_divide(2 * rest, rate + F.sqrt(F.greatest(rate * rate + 2 * slope * rest, F.lit(0.0))))
 
 
-def _demand_at(moment: Column, rates: np.ndarray) -> Column:
+def _demand_at(moment: Column, rates: list[float]) -> Column:
     phase = F.least(F.floor(moment), F.lit(len(rates) - 2)).cast("int")
-    before, rate, slope = (F.get(F.lit(x.tolist()), phase) for x in (_running_integral(rates), rates, np.diff(rates)))
+    before, rate, next_rate = (F.get(F.lit(curve), phase) for curve in (_running_integral(rates), rates, rates[1:]))
     elapsed = moment - phase
-    return before + elapsed * (rate + slope * elapsed / 2)
+    return before + elapsed * (rate + (next_rate - rate) * elapsed / 2)

@@ -4,8 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 ``pages`` (page_id, url, html). Each query reports on every row; edited texts are given as digests.
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from placekin.llm.decontamination import flag_contaminated
 from placekin.llm.frames import read_table
 from placekin.llm.language import identify_languages, train_language_model
 from placekin.llm.lattice import load_pieces
-from placekin.llm.mixing import count_sources, curriculum
+from placekin.llm.mixing import curriculum, schedules_in_turn
 from placekin.llm.search import build_index, search
 from placekin.llm.secret_labels import labelled_findings
 from placekin.llm.secrets import LEARNED, RULES, scan_secrets, train_secret_model
@@ -47,7 +45,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
 
 def in_training_order(docs: DataFrame, keep_unused: bool = False) -> DataFrame:
     """Mix as many words as the documents have by ``SCHEDULES``, using none more than three times."""
-    return curriculum(docs, dict(zip(count_sources(docs), cycle(SCHEDULES))), max_epochs=3, keep_unused=keep_unused)
+    return curriculum(docs, schedules_in_turn(docs, SCHEDULES), max_epochs=3, keep_unused=keep_unused)
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

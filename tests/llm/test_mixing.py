@@ -4,11 +4,11 @@ import random
 from collections import Counter
 from itertools import accumulate, cycle
 
-import numpy as np
 import pytest
 
-from placekin.llm.mixing import capped_shares, count_sources, curriculum
+from placekin.llm.mixing import curriculum, schedules_in_turn, water_level
 from placekin.llm.queries import source_mix
+from placekin.session import changed_settings
 from tests.llm.corpora import frame, with_clashing_columns, words_of, write_table
 
 SOURCED = "doc_id long, text string, source string"
@@ -29,14 +29,19 @@ def even_rows(n_rows):
     return [(n, "w " * draw.randint(1, 9), "ab"[n % 2]) for n in range(n_rows)]
 
 
-def test_the_excess_is_reshared_until_no_source_is_above_its_cap():
-    assert capped_shares(100, np.array([5.0, 2, 1, 0]), np.array([10, 50, 99, 99])).tolist() == [10, 50, 40, 0]
-    assert capped_shares(100, np.array([1.0, 1]), np.array([10, 0])).tolist() == [10, 0]
+def scheduled(spark, **weights):
+    return frame(spark, list(weights.items()), "source string, weights array<double>")
+
+
+def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
+    sources = frame(spark, [(5, 10), (2, 50), (1, 99), (0, 99)], "weight double, cap long")
+    assert water_level(sources, 100) == 40
+    assert water_level(sources, 1_000) >= 99
 
 
 def test_the_order_follows_the_integrals_of_the_schedules(spark):
     docs = frame(spark, even_rows(2_000), SOURCED)
-    uses = curriculum(docs, {"a": [4, 0, 0], "b": [0, 4, 4]}, bucket_rows=50).collect()
+    uses = curriculum(docs, scheduled(spark, a=[4, 0, 0], b=[0, 4, 4]), bucket_rows=50).collect()
     total, words_of_a = sum(use.size for use in uses), accumulate(use.size * (use.source == "a") for use in uses)
     for use, seen, seen_of_a in zip(uses, accumulate(use.size for use in uses), words_of_a):
         progress = min(seen / total, 0.5)
@@ -47,7 +52,7 @@ def test_the_order_follows_the_integrals_of_the_schedules(spark):
 
 
 def test_neither_buckets_nor_partitions_nor_other_columns_change_the_order(spark):
-    docs, schedules = frame(spark, even_rows(300), SOURCED), {"a": [3, 1], "b": [1]}
+    docs, schedules = frame(spark, even_rows(300), SOURCED), scheduled(spark, a=[3, 1], b=[1])
     plain = curriculum(docs, schedules)
     other = curriculum(with_clashing_columns(docs.repartition(7), "epoch"), schedules, bucket_rows=4)
     assert other.select(plain.columns).collect() == plain.collect() != curriculum(docs, schedules, seed=1).collect()
@@ -56,12 +61,15 @@ def test_neither_buckets_nor_partitions_nor_other_columns_change_the_order(spark
 @pytest.mark.parametrize("schedules", [{"a": [1, 2], "b": [1, 2, 3]}, {"a": [-1]}, {"a": []}])
 def test_faulty_schedules_are_refused(spark, schedules):
     with pytest.raises(ValueError):
-        curriculum(frame(spark, even_rows(4), SOURCED), schedules)
+        curriculum(frame(spark, even_rows(4), SOURCED), scheduled(spark, **schedules))
 
 
 def test_sources_are_ordered_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "src10", "src2", "\uffff", "😀", None]
-    assert list(count_sources(frame(spark, [(1, "", source) for source in reversed(sources)], SOURCED))) == sources
+    docs = frame(spark, [(1, "", source) for source in sources[::-1] * 2], SOURCED)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = schedules_in_turn(docs, [[0], [1], [2]]).collect()
+    assert dict(dealt) == {source: [turn % 3] for turn, source in enumerate(sources)}
 
 
 def test_query_meets_its_targets_on_odd_rows(spark, tmp_path):
