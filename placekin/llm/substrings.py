@@ -21,7 +21,7 @@ from placekin.joins import lookup
 from placekin.llm.frames import id_and_text
 from placekin.llm.shards import SHARD_BYTES, Columns, Shards
 from placekin.llm.spans import SPANS, covered, spans_by_document
-from placekin.llm.text import Words, binary_array, offsets_of, ranges
+from placekin.llm.text import Words, binary_array, excerpts, offsets_of
 from placekin.llm.winnowing import Anchors, span_hashes
 from placekin.scratch import discard, materialize
 
@@ -92,8 +92,7 @@ def _seeds(docs: pa.RecordBatch, shared: pa.Table, min_words: int, anchor_words:
     is_leader[np.unique(rows, return_index=True)[1]] = shared["leads"].to_numpy()
 
     def text(first: np.ndarray, end: np.ndarray) -> pa.Array:
-        sizes = words.starts[end] - words.starts[first]
-        return binary_array(words.data[ranges(words.starts[first], sizes)], offsets_of(sizes))
+        return excerpts(words.data, words.starts[first], words.starts[end])
 
     start, end = anchors.first_window, anchors.first_window + anchors.n_windows - 1 + min_words
     seed_start, seed_end = anchors.position, anchors.position + anchor_words

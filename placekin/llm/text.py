@@ -66,6 +66,13 @@ def cuts(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(np.unique([0, *inner, len(offsets) - 1]).tolist()))
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span, copied a slice at a time because an index is eight times as large."""
+    offsets = offsets_of(ends - starts)
+    parts = (data[ranges(starts[part], ends[part] - starts[part])] for part in cuts(offsets, SLICE_BYTES // 8))
+    return binary_array(np.concatenate([data[:0], *parts]), offsets)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column holds about ``size`` bytes at most."""
     for batch in batches:
