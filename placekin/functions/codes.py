@@ -41,6 +41,11 @@ def dataset_id(indicator: Column | str) -> Column:
     return F.substring_index(indicator, ":", 1)
 
 
+def indicator_bucket(n_buckets: int, indicator: Column | str = "indicator_id") -> Column:
+    """A number below ``n_buckets`` that depends only on the indicator."""
+    return F.pmod(F.xxhash64(indicator), F.lit(n_buckets)).cast("int")
+
+
 def name_stem(object_key: Column | str) -> Column:
     """A file's name up to its first dot, which names the indicator where the file does not."""
     return F.substring_index(F.substring_index(object_key, "/", -1), ".", 1)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.config import JobConfig
+from placekin.functions.codes import indicator_bucket
 from placekin.functions.text import is_filled
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
 from placekin.jobs.serving import sync_configured
 from placekin.operators.cells import accepted, rejected
-from placekin.operators.indicators import divide, indicator_bucket, indicators_of, of_indicators
+from placekin.operators.indicators import divide, indicators_of, of_indicators
 from placekin.operators.similarity import panel_tiles, weighted_distances
 from placekin.operators.versions import current_files, from_files
 from placekin.options import DEFAULT_SCORING, ScoringOptions

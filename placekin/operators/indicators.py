@@ -52,11 +52,6 @@ def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
     return of_keys(rows, indicators.select("indicator_id"))
 
 
-def indicator_bucket(n_buckets: int) -> Column:
-    """A number below ``n_buckets`` that depends only on the indicator."""
-    return F.pmod(F.xxhash64("indicator_id"), F.lit(n_buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class Share:
     """The rows of some indicators, of which none has more than ``max_rows``."""

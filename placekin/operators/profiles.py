@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.functions.codes import calendar_year, locale_class
+from placekin.functions.codes import calendar_year, indicator_bucket, locale_class
 from placekin.functions.numbers import order_key
-from placekin.operators.indicators import indicator_bucket
 from placekin.operators.neighbours import LandmarkSearch, first_rows
 from placekin.operators.standardize import varying
 from placekin.operators.tile import Tile

@@ -16,6 +16,8 @@ PANEL = ["indicator_id", "locale_class"]
 CLASS = ["locale_class"]
 # Two places of one panel.
 PAIR = ["indicator_id", "locale", "comp_locale"]
+# A hash of the indicator. A table that has this column is stored in a folder for each of its values.
+BUCKET = "bucket"
 
 DISTANCES_TABLE = "distances_over_time"
 DISTANCE_COLUMNS = ["locale", "comp_locale", "distance", "interval_id", "indicator_id"]

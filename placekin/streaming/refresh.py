@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.config import JobConfig
+from placekin.functions.codes import indicator_bucket
 from placekin.jobs.adjacency import adjacency_rows, export_folder, parse_csv_files
 from placekin.jobs.intake import parse_once, report_hidden_files
 from placekin.jobs.scoring import result_tables
 from placekin.jobs.serving import deliver, sync_configured
 from placekin.joins import lookup
 from placekin.operators.cells import accepted, rejected, usable
-from placekin.operators.indicators import indicator_bucket, indicators_of, of_indicators
+from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions
-from placekin.schema import ADJACENCY_TABLE, CELL, REJECTS_TABLE
+from placekin.schema import ADJACENCY_TABLE, BUCKET, CELL, REJECTS_TABLE
 from placekin.scratch import materialize
 from placekin.sinks.exports import export_csv
-from placekin.sinks.revisions import BUCKET, RevisedTables
+from placekin.sinks.revisions import RevisedTables
 from placekin.sources.files import stream_lines
 from placekin.sources.tsv import parse_tsv
 from placekin.streaming.runner import run_available

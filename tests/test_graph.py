@@ -18,6 +18,7 @@ from placekin.graph.forest import spanning_forest
 from placekin.graph.medoids import choose_representatives
 from placekin.plans import networks
 from placekin.plans.statements import expand
+from placekin.scratch import materialize
 from tests import samples
 from tests.comparing import assert_same_rows, connect
 
@@ -139,11 +140,13 @@ def test_a_large_panel_of_ties_is_shrunk_in_few_passes(spark):
     assert passes.call_count <= 3
 
 
-@pytest.mark.parametrize("max_scores", [10_000, 5])
-def test_representatives(spark, max_scores):
+def test_representatives(spark):
     edges = mixed_graphs() + random_edges("UNDEFINED", 7, 1, lambda draw: math.nan)
     scores = edges + list({(*edge[:2], place, place, math.nan) for edge in edges for place in edge[2:4]})
-    assert_swap_optimal(choose_representatives(spark.createDataFrame(scores, EDGE), max_scores=max_scores), scores)
+    rows = spark.createDataFrame(scores, EDGE)
+    in_task, by_joins = (materialize(choose_representatives(rows, max_scores=n), "chosen") for n in (10_000, 5))
+    assert_swap_optimal(in_task, scores)
+    assert_same_rows(by_joins, in_task)
 
 
 @pytest.mark.parametrize("max_nodes", [10_000, 5])

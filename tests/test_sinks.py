@@ -1,4 +1,5 @@
 import json
+import re
 import uuid
 
 import pytest
@@ -6,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from placekin import cli
+from placekin import cli, filesystem
+from placekin.scratch import discard, materialize
 from placekin.sinks.exports import export_csv, export_json
 from placekin.sinks.revisions import RevisedTables
 from placekin.sinks.tables import ConnectorTables, FolderTables
@@ -55,6 +57,25 @@ def test_a_rewrite_that_fails_leaves_the_table_and_a_smaller_one_stays_readable(
     assert_same_rows(tables.read(spark, "t"), [(0,), (1,)])
 
 
+def test_a_reader_of_one_indicator_opens_only_its_bucket(spark, tmp_path):
+    tables = FolderTables(str(tmp_path), n_buckets=16)
+    tables.append("t", spark.createDataFrame(ROWS, SCHEMA))
+    assert_same_rows(tables.read(spark, "t"), ROWS)
+    one = tables.read(spark, "t", "J")
+    assert_same_rows(one, ROWS[3:])
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", one._jdf.queryExecution().executedPlan().toString())
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    scratch, stored = materialize(spark.range(3), "numbers"), FolderTables(str(tmp_path)).rewrite("t", spark.range(3))
+    file = scratch.inputFiles()[0]
+    discard(scratch)
+    with pytest.raises(ValueError, match="only a scratch table"):
+        discard(stored)
+    filesystem.remove_temporary_folder(spark, str(tmp_path))
+    assert not filesystem.exists(spark, file) and stored.count() == 3
+
+
 def test_connector_gets_the_rows_and_options(spark, tmp_path):
     class Recorder(DataSource, DataSourceWriter):
         def writer(self, schema, overwrite):
