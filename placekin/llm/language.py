@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return restore(predicted.select("*", "prediction.*"), docs, ["lang_pred", "score"])
 
 
-def _broadcast(rows: DataFrame, model: LanguageModel):
+def _broadcast(rows: DataFrame, model: LanguageModel) -> Broadcast:
     """Send the model as plain arrays, which executors can read without this package."""
     return rows.sparkSession.sparkContext.broadcast((model.trie.steps, model.trie.piece_at, model.log_probabilities))
 
