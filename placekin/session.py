@@ -31,10 +31,13 @@ def is_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of Spark's SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change some of Spark's SQL settings for the length of a block.
+
+    A setting that already has its value is left alone, so blocks that overlap in threads leave no trace.
+    """
+    before = {name: value for name in settings if (value := spark.conf.get(name, None)) != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
