@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
-from placekin.scratch import materialize
+from placekin.scratch import discard, materialize
 
 LINKS_PER_TASK = 2_000_000
 
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / LINKS_PER_TASK))
     while not _are_stars(links.coalesce(n_tasks)):
         halfway = materialize(_large_star(links.coalesce(n_tasks)).coalesce(n_tasks), "links")
-        links = materialize(_small_star(halfway).distinct().coalesce(n_tasks), "links")
+        spent, links = links, materialize(_small_star(halfway).distinct().coalesce(n_tasks), "links")
+        discard(spent, halfway)
     return links.distinct()
 
 
