@@ -32,25 +32,25 @@ PLACE_BITS = 36
 RERANK_ROWS = 500_000
 
 
-def earliest_holders(strings: DataFrame, threshold: int, shard_bytes: int) -> DataFrame:
+def earliest_holders(shards: Shards, threshold: int, key_type: str) -> DataFrame:
     """For every window of ``threshold`` bytes of every string, the smallest ``holder`` of an equal window.
 
     Args:
-        strings: Rows with a ``key`` of any type, the bytes ``text`` and a number ``holder`` that is never null.
+        shards: Rows with a ``key``, the bytes ``text`` and a number ``holder`` that is never null. Each
+            pass stores them anew with their ranks, and discards the table that it read.
         threshold: The length of a window, over eight.
-        shard_bytes: The text whose ranks a task handles at once.
+        key_type: The type of ``key``, which is only passed on.
 
     Returns:
         ``key``, ``holder`` and the list ``earliest``, with an entry for each window of the string.
     """
-    shards = Shards.of(strings.select("key", "text", "holder"), shard_bytes)
-    step, n_ranked = Doubling(FIRST_LENGTH, threshold), shards.table.count() * shard_bytes
+    step, n_ranked = Doubling(FIRST_LENGTH, threshold), shards.table.agg(F.sum("n_bytes")).first()[0]
     while n_ranked and not step.is_last:
         advanced = shards.receive(_sorted(shards, step, n_ranked), step.advance, "packed binary, n_ranked long")
         previous, shards = shards, Shards(materialize(advanced, "suffix-ranks"))
         discard(previous.table)
         step, n_ranked = step.following, shards.table.agg(F.sum("n_ranked")).first()[0]
-    columns = f"key {strings.schema['key'].dataType.simpleString()}, holder long, earliest array<long>"
+    columns = f"key {key_type}, holder long, earliest array<long>"
     if not n_ranked:
         return shards.map(step.finish, columns).drop("shard")
     return shards.receive(_sorted(shards, step, n_ranked), step.finish, columns).drop("shard")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placekin.llm.text import run_heads, text_slices
+from placekin.llm.text import bytes_and_offsets, run_heads, text_slices
 from placekin.scratch import materialize
 
 SHARD_BYTES = 2 << 20
+COMPRESSION_LEVEL = 4
 
 # Columns by name, for the output of a task.
 Columns = dict[str, np.ndarray | pa.Array]
@@ -26,7 +27,8 @@ Columns = dict[str, np.ndarray | pa.Array]
 
 def pack(rows: pa.RecordBatch) -> bytes:
     """A batch as one compressed value."""
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", COMPRESSION_LEVEL), use_threads=False)
+    sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_batch(rows)
     return sink.getvalue().to_pybytes()
@@ -48,10 +50,11 @@ class Shards:
         """Store rows with a ``text`` in their present order. A longer text is never split."""
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"packed": [pack(part)]}) for part in text_slices(batches, shard_bytes))
+            for part in text_slices(batches, shard_bytes):
+                yield pa.record_batch({"packed": [pack(part)], "n_bytes": bytes_and_offsets(part["text"])[1][-1:]})
 
-        numbered = rows.mapInArrow(cut, "packed binary").withColumn("shard", F.monotonically_increasing_id())
-        return cls(materialize(numbered, "shards"))
+        packed = rows.mapInArrow(cut, "packed binary, n_bytes long")
+        return cls(materialize(packed.withColumn("shard", F.monotonically_increasing_id()), "shards"))
 
     def map(self, function: Callable[[pa.RecordBatch], Columns], columns: str) -> DataFrame:
         """The ``columns`` that ``function`` makes of the rows of each shard, after the shard's number."""

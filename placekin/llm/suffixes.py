@@ -22,7 +22,7 @@ from placekin.llm.doubling import FIRST_LENGTH, earliest_holders
 from placekin.llm.frames import LARGEST_LONG, id_and_text
 from placekin.llm.shards import SHARD_BYTES, Columns, Shards, bundled, unbundled
 from placekin.llm.spans import SPANS, covered, maximal_runs, spans_by_document
-from placekin.llm.text import binary_array, bytes_and_offsets, offsets_of, ranges, run_heads
+from placekin.llm.text import binary_array, bytes_and_offsets, excerpts, offsets_of, run_heads
 from placekin.llm.winnowing import HALF, LOW_HALF, Anchors, mix, span_hashes
 from placekin.scratch import discard, materialize
 
@@ -59,17 +59,19 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, shard_bytes: int
     shards = Shards.of(id_and_text(docs), shard_bytes)
     sizes = {"min_bytes": min_bytes, "n_buckets": max(1, math.ceil(shards.table.count() / SHARDS_PER_BUCKET))}
 
-    offers = shards.map(partial(_offer, **sizes), "bucket long, route array<int>, key array<long>, holder array<long>")
-    compared = offers.groupBy("bucket").applyInArrow(_compare, "shard long, bucket long, status array<byte>")
-    statuses = materialize(compared, "piece-statuses")
+    offers = shards.map(partial(_offer, **sizes), "bucket int, route array<int>, key array<long>, holder array<long>")
+    buckets = offers.repartitionById(sizes["n_buckets"], "bucket").groupBy("bucket")
+    statuses = materialize(buckets.applyInArrow(_compare, "shard long, bucket int, status array<byte>"), "statuses")
     combined = materialize(shards.receive(statuses, partial(_combine, **sizes), COMBINED_COLUMNS), "pieces")
-    discard(statuses)
 
     # Pieces of one anchor have many prefixes in common, which are sorted only once if they lie together.
     contested = combined.select("shard", F.inline("contested")).repartition("route").sortWithinPartitions("route")
-    windows = earliest_holders(contested.withColumn("key", F.struct("shard", "starts")), min_bytes, shard_bytes // 2)
-    matches = materialize(_matched_spans(windows, min_bytes), "matches")
-    repeats = matches.union(combined.select("shard", F.inline("later_copies")))
+    pieces = Shards.of(contested.select(F.struct("shard", "starts").alias("key"), "text", "holder"), shard_bytes // 2)
+    later_copies = materialize(combined.select("shard", F.inline("later_copies")), "later-copies")
+    discard(statuses, combined)
+
+    windows = earliest_holders(pieces, min_bytes, "struct<shard: long, starts: array<int>>")
+    repeats = materialize(_matched_spans(windows, min_bytes), "matches").union(later_copies)
     columns = f"doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS}"
     return shards.receive(repeats, _cut, columns).drop("shard")
 
@@ -153,7 +155,7 @@ def _combine(docs: pa.RecordBatch, statuses: pa.Table, min_bytes: int, n_buckets
     contested = {
         "starts": pa.LargeListArray.from_arrays(np.append(firsts, len(chosen)), pieces.start[chosen]),
         "route": pieces.route[distinct],
-        "text": binary_array(data[ranges(start, end - start)], offsets_of(end - start)),
+        "text": excerpts(data, start, end),
         "holder": pieces.holder[distinct],
     }
     return {"later_copies": _one_list(dict(zip(("start", "end"), runs))), "contested": _one_list(contested)}

@@ -11,6 +11,7 @@ import pytest
 from placekin.llm import doubling
 from placekin.llm.frames import read_table
 from placekin.llm.queries import byte_dedup
+from placekin.llm.shards import Shards
 from placekin.llm.suffixes import remove_repeated_bytes
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, prose, repetitive_rows, with_clashing_columns
@@ -43,7 +44,7 @@ def test_matches_brute_force_on_odd_rows(spark, length, shard_bytes):
 def test_doubling_alone_finds_the_earliest_holder_of_every_window(spark):
     docs = [(number // 2, (text or "").encode()) for number, (_, text) in enumerate(repetitive_rows(1))]
     strings = frame(spark, [(key, *doc) for key, doc in enumerate(docs)], "key long, holder long, text binary")
-    found = sorted(doubling.earliest_holders(strings, 70, 5_000).collect())
+    found = sorted(doubling.earliest_holders(Shards.of(strings, 5_000), 70, "long").collect())
     assert [row.earliest for row in found] == earliest_by_window(docs, 70)
 
 
