@@ -30,16 +30,24 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of the bytes of each span, none of which is empty."""
-    eights, sizes = eight_bytes(data), ends - starts
+    """A well-mixed 64-bit hash of the bytes of each span. The spans are in order, and none is empty."""
+    hashes = np.empty(len(starts), np.uint64)
+    for part in (slice(first, first + STRETCH) for first in range(0, len(starts), STRETCH)):
+        begin, end = starts[part][0], ends[part][-1]
+        hashes[part] = _folded(eight_bytes(data[begin:end]).copy(), starts[part] - begin, ends[part] - begin)
+    for span in np.flatnonzero(ends - starts > FOLDED_BYTES):
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
+def _folded(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mix each span's size and first eight bytes with the further ones, from its end backwards."""
+    sizes = ends - starts
     spare_bits = (64 - 8 * np.minimum(sizes, 8)).astype(np.uint64)
     hashes = mix(mix(eights[starts] << spare_bits) + sizes.astype(np.uint64))
-    unfinished = np.flatnonzero(sizes <= FOLDED_BYTES)
-    for done in range(8, FOLDED_BYTES, 8):
-        unfinished = unfinished[sizes[unfinished] > done]
-        hashes[unfinished] = mix(hashes[unfinished] + eights[ends[unfinished] - done])
-    for span in np.flatnonzero(sizes > FOLDED_BYTES):
-        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    for done in range(8, min(sizes.max(), FOLDED_BYTES), 8):
+        longer = slice(None) if done < sizes.min() else np.flatnonzero(sizes > done)
+        hashes[longer] = mix(hashes[longer] + eights[ends[longer] - done])
     return hashes
 
 
