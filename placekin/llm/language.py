@@ -4,6 +4,9 @@ All languages share one fixed vocabulary of pieces, and each has its own probabi
 The likelihood of a word is the sum, over all ways of cutting it into pieces, of the product of their
 probabilities. No piece spans two words, so a text's likelihood is the product over its words, and
 each distinct word is worked out only once per batch. Words are lower-cased runs of letters.
+
+The learned languages compete with an *unknown* one, in which all pieces are equally likely. Without
+it, gibberish and languages that were never learned would be given to the least unlike one with certainty.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,6 +30,11 @@ NOT_LETTERS = r"[^\p{L}\p{M}]+"
 MAX_LANGUAGES = 512
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
+# The share of a language's words that are spelt like unknown ones, so that a few names or codes decide nothing.
+FOREIGN_WORDS = 0.05
+# The share of texts that are expected to be in none of the learned languages.
+UNKNOWN_TEXTS = 0.1
+PREDICTION = ["lang_pred", "score", "known_score"]
 # The text whose words are pooled, and the bytes times languages of one lattice.
 BATCH_BYTES = 16 << 20
 LATTICE_CELLS = 256 << 10
@@ -46,25 +54,34 @@ class LanguageModel:
     trie: PieceTrie
     log_probabilities: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language."""
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """How much likelier each text (a row) is in each language (a column) than in the unknown one."""
         terms, n_languages = Terms.of(texts, NOT_LETTERS), len(self.languages)
+        with_unknown = np.hstack([self.log_probabilities, _even_odds(self.trie, 1)])
         of_words = np.empty((len(terms.vocabulary), n_languages))
-        for part in cuts(bytes_and_offsets(terms.vocabulary)[1], LATTICE_CELLS // n_languages):
-            of_words[part] = Lattice.of(terms.vocabulary[part], self.trie).log_likelihoods(self.log_probabilities)
+        for part in cuts(bytes_and_offsets(terms.vocabulary)[1], LATTICE_CELLS // (n_languages + 1)):
+            likelihoods = Lattice.of(terms.vocabulary[part], self.trie).log_likelihoods(with_unknown)
+            native = np.log1p(-FOREIGN_WORDS) + likelihoods[:, :-1] - likelihoods[:, -1:]
+            of_words[part] = np.logaddexp(native, np.log(FOREIGN_WORDS))
         return np.column_stack([segment_sums(column[terms.ids], terms.first) for column in of_words.T])
 
+    def log_posteriors(self, texts: pa.Array) -> np.ndarray:
+        """The log-probability of each language for each text. What they leave belongs to the unknown one."""
+        joint = self.log_ratios(texts) + np.log((1 - UNKNOWN_TEXTS) / len(self.languages))
+        return joint - np.logaddexp.reduce(joint, axis=1, keepdims=True, initial=np.log(UNKNOWN_TEXTS))
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its probability, all languages being equally likely before."""
-        labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """The fields of ``PREDICTION`` for each text; see :func:`identify_languages`."""
+        labels, (scores, known_scores) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         # With many languages, fewer words are pooled, so that their likelihoods take the same memory.
         batch_bytes = BATCH_BYTES // max(1, len(self.languages) // 16)
         for part in cuts(bytes_and_offsets(texts)[1], batch_bytes) if self.languages else ():
-            likelihoods = self.log_likelihoods(texts[part])
+            posteriors = self.log_posteriors(texts[part])
             has_letter = pc.match_substring_regex(texts[part].fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-            labels[part] = np.where(has_letter, np.array(self.languages, object)[likelihoods.argmax(1)], UNDETERMINED)
-            scores[part] = has_letter / np.exp(likelihoods - likelihoods.max(1, keepdims=True)).sum(1)
-        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            labels[part] = np.where(has_letter, np.array(self.languages, object)[posteriors.argmax(1)], UNDETERMINED)
+            scores[part] = has_letter * np.exp(posteriors.max(1))
+            known_scores[part] = has_letter * np.minimum(np.exp(posteriors).sum(1), 1)
+        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores, known_scores], PREDICTION)
 
 
 def train_language_model(labelled: DataFrame, pieces: Sequence[bytes], iterations: int = 4) -> LanguageModel:
@@ -87,7 +104,7 @@ def train_language_model(labelled: DataFrame, pieces: Sequence[bytes], iteration
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
 
     trie = PieceTrie.of(pieces)
-    model = LanguageModel(languages, trie, np.full((len(trie), len(languages)), -np.log(len(trie))))
+    model = LanguageModel(languages, trie, _even_odds(trie, len(languages)))
     for _ in range(iterations if languages else 0):
         counts = _expected_counts(words, model)
         probabilities = (1 - SMOOTHING) * counts / counts.sum(axis=0) + SMOOTHING / len(trie)
@@ -96,20 +113,28 @@ def train_language_model(labelled: DataFrame, pieces: Sequence[bytes], iteration
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score`` to every document, from its whole text alone.
+    """Add ``lang_pred``, ``score`` and ``known_score`` to every document, from its whole text alone.
+
+    ``lang_pred`` is the likeliest learned language, the first in sorted order of equally likely ones, and
+    ``score`` its probability. ``known_score`` is the probability that the text is in any learned language:
+    high for a word that two of them share, and low for gibberish and for other languages.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text under a model without
-    languages. Of equally likely languages, the first in sorted order wins.
+    A text that is null or has no letter gets ``und`` and scores of 0, as does every text under a model
+    without languages.
     """
     languages, arrays = model.languages, _broadcast(docs, model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, known_score double")
     def predict(texts: pa.Array) -> pa.Array:
         return _rebuild(languages, arrays.value).predict(texts)
 
     # Marked so, the function runs once per row even if a filter on its result follows.
     predicted = carry(docs, prediction=predict.asNondeterministic()(text_or_empty()))
-    return restore(predicted.select("*", "prediction.*"), docs, ["lang_pred", "score"])
+    return restore(predicted.select("*", "prediction.*"), docs, PREDICTION)
+
+
+def _even_odds(trie: PieceTrie, n_languages: int) -> np.ndarray:
+    return np.full((len(trie), n_languages), -np.log(len(trie)))
 
 
 def _broadcast(rows: DataFrame, model: LanguageModel) -> Broadcast:

@@ -2,13 +2,14 @@
 
 import math
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from placekin.llm.frames import read_table
-from placekin.llm.language import identify_languages, train_language_model
+from placekin.llm.language import LanguageModel, identify_languages, train_language_model
 from placekin.llm.lattice import MAX_RUN_BYTES, Lattice, PieceTrie, load_pieces
 from placekin.llm.queries import language_predictions
 from tests.llm.corpora import SYLLABLES, frame, prose, with_clashing_columns
@@ -65,6 +66,27 @@ def test_unseen_short_texts_are_identified(model):
     assert np.mean(np.array(predicted) == labels) > 0.98
 
 
+def test_gibberish_and_other_languages_score_low_but_keep_a_learned_label(model):
+    # Three made-up sentences in languages that were not learned, and made-up gibberish.
+    texts = ["Это совсем другой язык.", "これは別の言語です", "Tämä on kirjoitettu toisella kielellä", "xqzj kvvw " * 9_000]
+    for prediction in model.predict(pa.array(texts)).to_pylist():
+        assert prediction["lang_pred"] in SYLLABLES
+        assert 0 <= prediction["score"] <= prediction["known_score"] < 0.5
+
+
+def test_names_and_a_long_code_do_not_make_a_text_unknown(model):
+    draw = random.Random(3)
+    code = "".join(draw.choices(string.ascii_letters, k=5_000))
+    (prediction,) = model.predict(pa.array([f"{prose(draw, 8, 'de')} Иван Xqzj {code}"])).to_pylist()
+    assert prediction == {"lang_pred": "de", "score": pytest.approx(1), "known_score": pytest.approx(1)}
+
+
+def test_a_text_that_fits_several_languages_is_known_but_uncertain(model):
+    alike = LanguageModel(["a", "b", "c"], model.trie, model.log_probabilities[:, [0, 0, 0]])
+    (prediction,) = alike.predict(pa.array([prose(random.Random(4), 20, model.languages[0])])).to_pylist()
+    assert prediction == {"lang_pred": "a", "score": pytest.approx(1 / 3), "known_score": pytest.approx(1)}
+
+
 def test_odd_rows_have_defined_results(spark, model):
     draw = random.Random(2)
     mostly_french = f"{prose(draw, 50_000)} {prose(draw, 150_000, 'fr')}"
@@ -81,7 +103,7 @@ def test_a_model_without_languages_determines_nothing(spark):
     empty = frame(spark, [], LABELLED)
     model = train_language_model(empty, PIECES)
     assert identify_languages(empty, model).collect() == []
-    assert identify_languages(frame(spark, [(1, "the")]), model).collect() == [(1, "the", "und", 0.0)]
+    assert identify_languages(frame(spark, [(1, "the")]), model).collect() == [(1, "the", "und", 0.0, 0.0)]
 
 
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
