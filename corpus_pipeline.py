@@ -4,26 +4,36 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns that they were given, further ones included. An empty table stays empty.
 """
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placekin import filesystem
 from placekin.llm.decontamination import flag_contaminated
 from placekin.llm.frames import carry, read_table, restore
-from placekin.llm.language import UNDETERMINED
-from placekin.llm.queries import in_training_order, with_languages, with_secrets
+from placekin.llm.language import identify_languages, train_language_model
+from placekin.llm.lattice import load_pieces
+from placekin.llm.queries import in_training_order, with_secrets
 from placekin.llm.simhash import drop_near_duplicates
 from placekin.scratch import discard, materialize
+from placekin.session import build_session
+
+log = logging.getLogger(__name__)
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_KNOWN_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no learned language is likelier than not.
+    """Drop the documents without a letter, and those that are probably in none of the learned languages.
 
     The model learns from the stage's own input, so nothing stays if no document has a ``lang``.
     """
-    predicted = with_languages(_with_inputs(docs, "doc_id", "text", "lang"))
-    return restore(predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)), docs)
+    labelled = _with_inputs(docs, "text", "lang")
+    predicted = identify_languages(labelled, train_language_model(labelled, load_pieces()))
+    return restore(predicted.where(F.col("known_score") >= MIN_KNOWN_SCORE), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +73,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each reading what the one before wrote as Parquet."""
-    docs, written = read_table(spark, sf_dir, "documents"), []
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the training mix of a data folder as Parquet files that follow each other in training order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to create")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session("corpus pipeline")
+    if filesystem.exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    # The last stage writes straight to the output, because reading it back would lose the order of its files.
+    *earlier, (_, last) = STAGES
+    last(spark, _run_stages(spark, args.data_dir, earlier), args.data_dir).write.parquet(args.output)
+
+
+def _run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    docs, written = read_table(spark, data_dir, "documents"), []
+    for name, stage in stages:
+        docs = materialize(stage(spark, docs, data_dir), name)
         discard(*written)
         written = [docs]
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s wrote %d rows", name, docs.count())
     return docs
 
 
 def _with_inputs(docs: DataFrame, *names: str) -> DataFrame:
     """Show an operator only these columns, so that those it adds cannot replace any of the others."""
     return carry(docs, **{name: F.col(name) for name in names})
+
+
+if __name__ == "__main__":
+    main()
