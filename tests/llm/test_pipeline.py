@@ -1,11 +1,14 @@
-"""The pipeline on documents with one planted case for each stage. The password is made up."""
+"""The pipeline on documents with one planted case for each stage. The password and the gibberish are made up."""
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from placekin.llm.language import PREDICTION
 from placekin.llm.mixing import ADDED_COLUMNS
+from placekin.session import changed_settings
 from tests.llm.corpora import BENCHMARK, DOCUMENTS, SYLLABLES, frame, prose, with_clashing_columns, write_table
 
 DRAW = random.Random(0)
@@ -19,6 +22,8 @@ PLANTED = [
     (104, CLEAN[0][1].upper(), "en", "src1"),
     (105, f"{prose(DRAW, 30)} {QUESTION}", "en", "src2"),
     (106, f"{prose(DRAW, 30)} password = madeup123", None, "src3"),
+    (107, "Это совсем другой язык.", None, "src0"),
+    (108, "xqzj kvvw pqqz jjxk wqzx", "en", "src0"),
     (None, prose(DRAW, 40, "de"), "de", "src3"),
     CLEAN[1],
 ]
@@ -31,9 +36,9 @@ def data_dir(spark, tmp_path):
 
 
 def test_each_stage_acts_on_its_case_only_and_keeps_the_columns(spark, data_dir, tmp_path):
-    docs = with_clashing_columns(frame(spark, ROWS, DOCUMENTS), "score", "lang_pred", "contaminated", "redacted")
+    docs = with_clashing_columns(frame(spark, ROWS, DOCUMENTS), *PREDICTION, "contaminated", "redacted")
     types, left = docs.dtypes, [row[0] for row in ROWS]
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [[100, 101], [1, 103, 104], [105], []]):
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [[100, 101, 107, 108], [1, 103, 104], [105], []]):
         stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         for doc_id in dropped:
@@ -55,6 +60,18 @@ def test_the_run_repeats_small_sources_and_holds_no_planted_case(spark, data_dir
     assert not any("madeup123" in use.text for use in uses)
 
 
+def test_the_command_writes_files_in_training_order_and_refuses_a_used_folder(spark, data_dir, tmp_path):
+    write_table(tmp_path, "documents", ROWS[: len(CLEAN)], DOCUMENTS)
+    arguments = [data_dir, str(tmp_path / "mix")]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        corpus_pipeline.main(arguments)
+    files = sorted((tmp_path / "mix").glob("part-*"))
+    positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
+    assert len(files) > 1 and positions == sorted(positions)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 def test_an_empty_table_stays_empty(spark, data_dir, tmp_path):
     write_table(tmp_path, "documents", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, data_dir).collect() == []
