@@ -57,6 +57,14 @@ def test_a_rewrite_that_fails_leaves_the_table_and_a_smaller_one_stays_readable(
     assert_same_rows(tables.read(spark, "t"), [(0,), (1,)])
 
 
+def test_a_rewrite_refuses_to_overwrite_the_rows_of_another_writer(spark, tmp_path):
+    tables = FolderTables(str(tmp_path))
+    spark.range(9).write.parquet(str(tmp_path / "t"))
+    with pytest.raises(FileExistsError, match="another writer"):
+        tables.rewrite("t", spark.range(2))
+    assert tables.read(spark, "t").count() == 9
+
+
 def test_a_reader_of_one_indicator_opens_only_its_bucket(spark, tmp_path):
     tables = FolderTables(str(tmp_path), n_buckets=16)
     tables.append("t", spark.createDataFrame(ROWS, SCHEMA))
