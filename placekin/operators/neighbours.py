@@ -74,34 +74,51 @@ class LandmarkSearch:
 
     Some members serve as landmarks, each with a *ball* of the members nearest to it. A member is compared
     with the ball of its nearest landmark, and then with the neighbours' neighbours that the ball lacks.
-    Landmarks and balls both grow with the square root of the group, so the pairs that are scored grow
-    with its power 1.5. The same steps run at every size; a group that fits one ball needs one landmark.
+    Landmarks and balls both grow with the square root of the group, so the pairs of these steps grow
+    with its power 1.5. A group that fits one ball needs one landmark, and its result is exact.
+
+    In every other group, some *trial* members are compared with all. Their true neighbours tell how many
+    landmarks a member must probe to reach ``recall``, and all members of the group then probe that many.
+    That number has no limit, so a group without any pattern can cost more than scoring all its pairs.
 
     Attributes:
         ball_factor: A ball holds this many times the square root of the group's size.
         overlap: In how many balls a member of a large group lies, on average.
+        recall: The share of their true neighbours that the search must find for the trial members of a group.
+        n_trials: The trial members per group. With the defaults, a recall of 0.9 in the whole group lies
+            more than three standard errors below theirs.
     """
 
     tiling: Tiling
     cost: Cost
     ball_factor: float = 16.0
     overlap: float = 8.0
+    recall: float = 0.95
+    n_trials: int = 400
 
     def nearest(self, cells: DataFrame, count: int) -> DataFrame:
         """Most rows of :func:`nearest`, each with its true cost, and the same in every run."""
         cells = materialize(cells.select(*self._key, *self.tiling.axes, self.tiling.value), "cells")
-        costs = materialize(self._landmark_costs(cells), "landmark-costs")
+        members = materialize(self._members(cells), "members")
+        costs = materialize(self._landmark_costs(cells, members), "landmark-costs")
         home = F.min(F.struct("cost", "landmark"))["landmark"].alias("landmark")
         homes = materialize(costs.groupBy(self._key).agg(home), "homes")
         in_stratum = Window.partitionBy(*self._ball, "stratum").orderBy("cost", self.tiling.member)
         inside = costs.withColumn("rank", F.row_number().over(in_stratum)).where(F.col("rank") <= F.col("quota"))
         balls = materialize(inside.select(homes.columns), "balls")
-        discard(costs)
 
         first = materialize(self._best(self._compare(cells, homes, balls, count), count), "neighbours")
         further = materialize(self._second_neighbours(first, homes).subtract(balls), "candidates")
         second = self._compare(cells, lookup(homes, further, self._ball, "left_semi"), further, count)
-        return self._best(first.drop("rank").unionByName(second), count)
+        found = self._best(first.drop("rank").unionByName(second), count)
+
+        beyond_one_ball = members.where(F.col("size") > F.col("quota"))
+        if not beyond_one_ball.isEmpty():
+            # A member may lie in no ball. Counting it to its home's puts every pair within reach.
+            cover = balls.union(homes).distinct()
+            found = self._widen(cells, beyond_one_ball, costs, cover, found, count)
+        discard(costs)
+        return found
 
     @property
     def _key(self) -> list[str]:
@@ -111,22 +128,31 @@ class LandmarkSearch:
     def _ball(self) -> list[str]:
         return [*self.tiling.group, "landmark"]
 
+    @property
+    def _pair(self) -> list[str]:
+        return [*self._key, self.tiling.partner]
+
     def _best(self, shortlists: DataFrame, count: int) -> DataFrame:
         return _merge_shortlists(shortlists, self.tiling, count)
 
-    def _landmark_costs(self, cells: DataFrame) -> DataFrame:
-        """Every member's ``cost`` to each ``landmark`` as a sort key, its ``stratum`` and that one's ``quota``."""
-        tiling, group, cost = self.tiling, list(self.tiling.group), self.cost
+    def _members(self, cells: DataFrame) -> DataFrame:
+        """Every member with its number of cells and the plan for its group."""
+        group, size = list(self.tiling.group), F.count("*")
         members = cells.groupBy(self._key).agg(F.count("*").alias("n_cells"))
-        size, draw = F.count("*"), F.xxhash64(F.lit("landmark"), tiling.member)
         ball_size, n_strata = self.ball_factor * F.sqrt(size), F.ceil(size / STRATUM_MEMBERS)
         plans = members.groupBy(group).agg(
+            size.alias("size"),
             F.greatest(F.ceil(self.overlap * (size / ball_size - 1)), F.lit(0)).alias("last_slot"),
             n_strata.alias("n_strata"),
             F.ceil(ball_size / n_strata).alias("quota"),
             F.avg("n_cells").alias("usual_cells"),
         )
-        members = materialize(lookup(members, plans, group), "members")
+        return lookup(members, plans, group)
+
+    def _landmark_costs(self, cells: DataFrame, members: DataFrame) -> DataFrame:
+        """Every member's ``cost`` to each ``landmark`` as a sort key, its ``stratum`` and that one's ``quota``."""
+        tiling, group, cost = self.tiling, list(self.tiling.group), self.cost
+        draw = F.xxhash64(F.lit("landmark"), tiling.member)
         # A member with few values seems near to all, which makes it a poor landmark.
         preference = F.struct(F.col("n_cells") < F.col("usual_cells"), draw, tiling.member)
         slots = members.groupBy(*group, F.pmod(draw, F.col("last_slot") + 1).alias("slot"))
@@ -158,3 +184,43 @@ class LandmarkSearch:
             links = lookup(neighbours, reached, self._key, "inner")
             reached = links.select(*tiling.group, F.col(tiling.partner).alias(tiling.member), "landmark").distinct()
         return reached
+
+    def _widen(
+        self, cells: DataFrame, members: DataFrame, costs: DataFrame, cover: DataFrame, found: DataFrame, count: int
+    ) -> DataFrame:
+        """Improve ``found`` in the groups of ``members``, by as many probes as their trial members call for."""
+        tiling, group = self.tiling, list(self.tiling.group)
+        draw = [F.xxhash64(F.lit("trial"), tiling.member), tiling.member]
+        trials = materialize(first_rows(members, group, draw, self.n_trials).select(self._key), "trials")
+        whole_groups = lookup(cells, trials.select(group).distinct(), group, "left_semi")
+        tiles = tiling.between(_sides(lookup(cells, trials, self._key, "left_semi"), whole_groups))
+        truth = self._best(_shortlists(tiles, self.cost, count, for_both_sides=False), count)
+        truth, found = (materialize(rows.drop("rank"), "neighbours") for rows in (truth, found))
+
+        routes = self._in_probing_order(lookup(costs, trials, self._key, "left_semi"))
+        needs = materialize(self._probes_needed(truth, found, routes, cover, count), "probe-counts")
+        known = found.unionByName(truth)
+        if not needs.isEmpty():
+            probes = self._in_probing_order(lookup(costs, needs, group, "inner"))
+            seekers = materialize(probes.where(F.col("probe") <= F.col("n_probes")).select(cover.columns), "probes")
+            candidates = materialize(lookup(cover, needs, group, "left_semi"), "candidates")
+            known = known.unionByName(self._compare(cells, seekers, candidates, count))
+        return self._best(known.groupBy(self._pair).agg(F.min("cost").alias("cost")), count)
+
+    def _in_probing_order(self, costs: DataFrame) -> DataFrame:
+        return costs.withColumn("probe", F.row_number().over(Window.partitionBy(self._key).orderBy("cost", "landmark")))
+
+    def _probes_needed(
+        self, truth: DataFrame, found: DataFrame, routes: DataFrame, cover: DataFrame, count: int
+    ) -> DataFrame:
+        """For each group whose trial members fall short of ``recall``, the fewest probes with which they reach it."""
+        holders = cover.withColumnRenamed(self.tiling.member, self.tiling.partner)
+        wanted = lookup(routes.select(*self._key, "landmark", "probe"), truth, self._key, "inner")
+        reached = lookup(wanted, holders, holders.columns, "left_semi").select(*self._pair, "probe")
+        # A partner that ties with the last true neighbour is as good as that one.
+        limits = truth.groupBy(self._key).agg(F.max(order_key("cost")).alias("limit"))
+        hits = lookup(found, limits, self._key, "inner").where(order_key("cost") <= F.col("limit"))
+        ways = reached.unionByName(hits.select(*self._pair, F.lit(0).alias("probe")))
+        earliest = first_rows(ways.groupBy(self._pair).agg(F.min("probe").alias("probe")), self._key, ["probe"], count)
+        enough = F.get(F.sort_array(F.collect_list("probe")), F.ceil(self.recall * F.count("*")).cast("int") - 1)
+        return earliest.groupBy(*self.tiling.group).agg(enough.alias("n_probes")).where(F.col("n_probes") > 0)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placekin.operators.neighbours import LandmarkSearch
@@ -76,6 +77,21 @@ def test_landmark_search_finds_most_related_indicators(spark):
     assert 0.9 <= (found.cosine >= np.sort(cosines)[own, -10] - 1e-9).sum() / (10 * len(vectors)) < 1
 
 
+def test_a_large_catalogue_without_any_pattern_keeps_its_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(10_000, 51))
+    indicator, state = np.indices(vectors.shape).reshape(2, -1).astype(str)
+    cells = pa.table({"indicator_id": indicator, "locale": state, "mean_zscore": vectors.ravel()})
+    found = related_indicators(spark.createDataFrame(cells).selectExpr("'US:ST' AS locale_class", "*")).toPandas()
+
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    # The highest cosine of an indicator is that with itself.
+    tenth = np.concatenate([np.sort(part @ directions.T)[:, -11].copy() for part in np.split(directions, 10)])
+    own, other = found.indicator_id.astype(int), found.comp_indicator_id.astype(int)
+    assert len({*zip(own, other)}) == len(found) == 10 * len(vectors) and (own != other).all()
+    assert np.allclose(found.cosine, (directions[own] * directions[other]).sum(axis=1))
+    assert (found.cosine >= tenth[own] - 1e-9).mean() >= 0.93
+
+
 def test_the_pairs_that_are_scored_grow_more_slowly_than_the_square(spark):
     def n_scored(n_members):
         scored = spark.sparkContext.accumulator(0)
