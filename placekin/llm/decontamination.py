@@ -6,7 +6,8 @@ Each hit aligns a document with an item, and the tokens around it are then compa
 Everything is written in Spark's built-in functions.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,7 +18,14 @@ from placekin.joins import lookup
 from placekin.llm.frames import carry, document_key, id_and_text, restore
 from placekin.scratch import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+log = logging.getLogger(__name__)
+
+# The scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = (
+    r"฀-໿က-႟ក-៿々-ヿㇰ-ㇿ㐀-鿿豈-﫿ｦ-ﾟ"
+    r"\x{20000}-\x{3FFFF}"
+)
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 # A seed is a row of four numbers, so this many make a broadcast of some 100 MB.
 BROADCAST_SEEDS = 2_000_000
 
@@ -33,8 +41,8 @@ class OverlapRule:
     Attributes:
         min_matches: The tokens that must agree in a stretch where document and item are aligned.
         max_substitutions: The tokens that may differ between them.
-        min_item_tokens: An item with fewer than ``min_matches`` tokens must occur whole, and one with
-            fewer than this many is too short to tell from chance, and ignored.
+        min_item_tokens: An item with fewer tokens must occur whole. Any other that is shorter than the
+            window may differ in the same share of its tokens as a window, rounded down.
         masks: The seeds' shapes; ``0`` marks an ignored position.
     """
 
@@ -46,8 +54,7 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if not all(mask.strip("0") == mask and set(mask) <= {"0", "1"} and mask for mask in self.masks):
             raise ValueError("a mask consists of ones and zeros, and starts and ends with a one")
-        cases = [(self.window, changed) for changed in combinations(range(self.window), self.max_substitutions)]
-        if not all(self._is_hit(*case) for case in [*cases, (self.min_item_tokens, ())]):
+        if not self._hits_all(self.window):
             raise ValueError("these masks would miss some overlaps; add one, or use lighter ones")
 
     @property
@@ -55,6 +62,22 @@ class OverlapRule:
         """The longest stretch over which the matches of an overlap may be spread."""
         return self.min_matches + self.max_substitutions
 
+    def needed(self, length: int) -> int:
+        """The tokens that must agree with an item of ``length`` tokens, up to a window's."""
+        return length if length < self.min_item_tokens else length - length * self.max_substitutions // self.window
+
+    def masks_for(self, length: int) -> dict[str, int]:
+        """Masks that hit every overlap with such an item, each with the step at which it is laid on the item."""
+        if self._hits_all(length):
+            return dict.fromkeys(self.masks, 1)
+        # With more pieces than substitutions, one piece is always intact.
+        piece = length // (length - self.needed(length) + 1)
+        return {"1" * piece: piece}
+
+    def _hits_all(self, length: int) -> bool:
+        cases = combinations(range(length), length - self.needed(length))
+        return all(self._is_hit(length, changed) for changed in cases)
+
     def _is_hit(self, length: int, changed: Sequence[int]) -> bool:
         placements = ((mask, start) for mask in self.masks for start in range(length - len(mask) + 1))
         return any(all(start + one not in changed for one in _ones(mask)) for mask, start in placements)
@@ -70,6 +93,9 @@ def find_overlaps(
     is named by ``doc_id`` and the columns of ``document_key``, the item by ``item_id``. Of items with
     the same tokens, only the smallest id is reported.
 
+    In a script without spaces, each letter with its marks is a token. An item of very few tokens can
+    occur by chance, and one without any cannot occur; a warning counts both kinds.
+
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
@@ -77,16 +103,23 @@ def find_overlaps(
         broadcast_seeds: A benchmark with more seeds is joined by a shuffle, with the same result.
     """
     tokenized = id_and_text(benchmark, "item_id").withColumn("tokens", _tokens(F.col("text")))
-    distinct = tokenized.where(F.size("tokens") >= rule.min_item_tokens).groupBy("tokens").agg(F.min("item_id"))
+    lengths = dict(tokenized.groupBy(_length(rule)).count().collect())
+    if n_empty := lengths.pop(0, 0):
+        log.warning("%d benchmark items have no letter or digit, and match nothing", n_empty)
+    if n_short := sum(count for length, count in lengths.items() if length < rule.min_item_tokens):
+        log.warning("%d benchmark items have under %d tokens, and may match by chance", n_short, rule.min_item_tokens)
+    distinct = tokenized.where(F.size("tokens") > 0).groupBy("tokens").agg(F.min("item_id"))
     numbered = distinct.toDF("tokens", "item_id").withColumn("item_no", F.monotonically_increasing_id())
     items = materialize(numbered, "benchmark-items")
-    item_seeds = _seeds(items.withColumn("n_item", F.size("tokens")), rule, "item_position", "item_no", "n_item")
+    masks = _item_masks(sorted(lengths), rule)
+    item_seeds = _seeds(items.withColumn("n_item", F.size("tokens")), masks, "item_position", "item_no", "n_item")
     if item_seeds.count() <= broadcast_seeds:
         item_seeds = F.broadcast(item_seeds)
 
     key = document_key()
     texts = id_and_text(docs).withColumns(key)
-    hits = _seeds(texts.withColumn("tokens", _tokens(F.col("text"))), rule, "position", *key).join(item_seeds, "seed")
+    words, everywhere = texts.withColumn("tokens", _tokens(F.col("text"))), dict.fromkeys(masks, F.lit(True))
+    hits = _seeds(words, everywhere, "position", *key).join(item_seeds, "seed")
     suspects = lookup(texts, materialize(_alignments(hits, rule), "alignments"), list(key), "inner")
     return _verified(suspects, items, rule)
 
@@ -116,14 +149,31 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule, position: str, *kept: str) -> DataFrame:
-    """One ``seed`` for every mask at every position of ``tokens`` where it fits."""
+def _length(rule: OverlapRule) -> Column:
+    return F.least(F.size("tokens"), F.lit(rule.window))
+
+
+def _item_masks(lengths: Iterable[int], rule: OverlapRule) -> dict[str, Column]:
+    """Where each mask is laid on the items. The light ones hit often, so only items that need them get them."""
+    masks = dict.fromkeys(rule.masks, F.lit(False))
+    for length in lengths:
+        for mask, step in rule.masks_for(length).items():
+            applies = (F.least("n_item", F.lit(rule.window)) == length) & (F.col("item_position") % step == 0)
+            masks[mask] = masks.get(mask, F.lit(False)) | applies
+    return masks
+
+
+def _seeds(rows: DataFrame, masks: Mapping[str, Column], position: str, *kept: str) -> DataFrame:
+    """One ``seed`` for every mask at every position of ``tokens`` where it fits and its condition holds."""
     hashed = rows.select(*kept, F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes"))
     placed = hashed.withColumn(position, F.explode(F.sequence(F.lit(0), F.size("hashes"))))
     start, hashes = F.col(position), F.col("hashes")
     seeds = (
-        F.when(start + len(mask) <= F.size(hashes), F.xxhash64(F.lit(n), *(hashes[start + one] for one in _ones(mask))))
-        for n, mask in enumerate(rule.masks)
+        F.when(
+            applies & (start + len(mask) <= F.size(hashes)),
+            F.xxhash64(F.lit(n), *(hashes[start + one] for one in _ones(mask))),
+        )
+        for n, (mask, applies) in enumerate(masks.items())
     )
     return placed.select(*kept, position, F.explode(F.array(*seeds)).alias("seed")).dropna(subset="seed")
 
@@ -148,7 +198,7 @@ def _verified(suspects: DataFrame, items: DataFrame, rule: OverlapRule) -> DataF
 
     equal = F.zip_with("words", F.slice("tokens", F.col("first") + 1, length), lambda left, right: left == right)
     agreeing = F.array_compact(F.transform(equal, lambda is_equal, index: F.when(is_equal, start + index)))
-    needed = F.least(F.size("tokens"), F.lit(rule.min_matches))
+    needed = F.get(F.lit([rule.needed(size) for size in range(rule.window + 1)]), _length(rule))
     compared = excerpts.select(*names, "item_id", agreeing.alias("agreeing"), needed.alias("needed"))
 
     def opens_overlap(position: Column, index: Column) -> Column:

@@ -1,5 +1,6 @@
 """Spaced seeds against comparing every alignment."""
 
+import math
 import random
 from itertools import combinations
 
@@ -20,11 +21,11 @@ def tokens_of(text):
 
 
 def overlaps(words, item):
-    agreeing, needed = {}, min(13, len(item))
+    agreeing, needed = {}, len(item) if len(item) < 8 else min(13, math.ceil(13 / 16 * len(item)))
     for i, word in enumerate(words):
         for j in (j for j, token in enumerate(item) if token == word) if word in item else ():
             agreeing.setdefault(i - j, []).append(i)
-    return len(item) >= 8 and any(b - a < 16 for found in agreeing.values() for a, b in zip(found, found[needed - 1 :]))
+    return any(b - a < 16 for found in agreeing.values() for a, b in zip(found, found[needed - 1 :]))
 
 
 def brute_force(rows, benchmark):
@@ -58,6 +59,28 @@ def test_no_placement_of_three_substitutions_escapes(spark):
     assert not regex.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_short_items_are_found_with_their_share_of_substitutions_and_no_more(spark, caplog):
+    items, cases = [(0, "?!")], []
+    for length, allowed in enumerate([0] * 7 + [1] * 3 + [2] * 5, 1):
+        item = [f"n{length}w{n}" for n in range(length)]
+        items.append((length, " ".join(item)))
+        for changed in [*combinations(range(length), allowed), *combinations(range(length), allowed + 1)]:
+            text = " ".join("x" if i in changed else token for i, token in enumerate(item))
+            cases.append((f"so {text} then", [length] if len(changed) == allowed else []))
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    flagged = flag_contaminated(docs, frame(spark, items, BENCHMARK))
+    assert [(row.text, row.item_ids) for row in sorted(flagged.collect())] == cases
+    assert "1 benchmark items have no letter" in caplog.text and "7 benchmark items have under 8" in caplog.text
+
+
+def test_items_in_unspaced_scripts_are_found_inside_a_clause(spark):
+    # These questions are made up for the test.
+    items = [(1, "世界上最高的山峰叫什么名字"), (2, "いちばんたかいやまはどれ"), (3, "ภูเขาลูกไหนสูงที่สุด")]
+    texts = ["请问世界上最大的山峰叫什么名字呢", "ではいちばんたかいやまはどれですか", "ถามว่าภูเขาลูกไหนสูงที่สุดครับ", "世界上最长的河流在哪里"]
+    flagged = flag_contaminated(frame(spark, list(enumerate(texts))), frame(spark, items, BENCHMARK))
+    assert [row.item_ids for row in sorted(flagged.collect())] == [[1], [2], [3], []]
+
+
 def test_locates_an_overlap_at_the_end_of_a_very_long_text(spark):
     text = " ".join([prose(random.Random(0), 300_000), *ITEM[:10], "x", *ITEM[11:]])
     found = find_overlaps(frame(spark, [(1, text)]), frame(spark, [(7, " ".join(ITEM))], BENCHMARK))
