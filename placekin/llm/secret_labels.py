@@ -3,6 +3,7 @@
 The rules label the corpus's own candidates: what they find is a secret, and the rest is taken to be
 harmless. That alone would teach the network nothing but the rules, so random values in the publicly
 documented formats of credentials, and harmless look-alikes, are set into contexts of the same corpus.
+So are short passwords, and the ordinary settings that they must be told from.
 """
 
 import random
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.frames import bounded_sample, text_or_empty
-from placekin.llm.secrets import CANDIDATE, rule_findings, screened, snippets_at
+from placekin.llm.secrets import MIN_VALUE_CHARS, candidates, rule_findings, screened, snippets_at
 from placekin.scratch import materialize
 
 FINDING_COLUMNS = "before string, value string, after string, is_secret boolean"
@@ -42,6 +43,11 @@ TOKEN_FORMATS = [
 NEUTRAL_FRAMES = ["{}", "{}", "{}", "{}.", '"{}"', "({})", "value: {}", 'x = "{}"']
 SECRET_FRAMES = ["Bearer {}", "key={}", "auth: {}", 'credential = "{}"', '"private_key": "{}"', "pwd={}"]
 HARMLESS_FRAMES = ["id={}", "name: {}", 'path = "{}"', '"type": "{}"', "https://example.org/{}", "{}@example.org"]
+# Short values are candidates only after a name, or in a URL.
+PASSWORD_ALPHABETS = [ALPHANUMERIC, ALPHANUMERIC + "!#$%&*+-.?@^_~;,=:", string.ascii_lowercase + string.digits]
+PASSWORD_NAMES = "pwd pwd pw pass db_pass password passphrase secret auth key credential".split()
+ASSIGNMENTS = ["{name}={{}}", "{name}={{}}", "{name}: {{}}", '{name} = "{{}}"', '"{name}": "{{}}",', "a=1;{name}={{}};"]
+SCHEMES = ["postgres", "mysql", "redis", "amqp", "mongodb", "ftp", "https"]
 # Ordinary words of code and documentation, from which harmless identifiers are put together.
 CODE_WORDS = """get set user name file path data value index config server client request response handler manager
     service test build release version table column report image page item list count total error message update
@@ -76,9 +82,13 @@ def generated_findings(
     vocabularies = [CODE_WORDS, sorted(word for word in seen if word.isascii() and word.isalpha()) or CODE_WORDS]
     for number in range(count):
         is_secret = number % 2 == 0
-        value = _credential(draw) if is_secret else _look_alike(draw, draw.choice(vocabularies))
-        frames = draw.choice([NEUTRAL_FRAMES, NEUTRAL_FRAMES, SECRET_FRAMES if is_secret else HARMLESS_FRAMES])
-        opening, closing = draw.choice(frames).split("{}")
+        if number % 6 < 2:
+            value, frame = _password(draw) if is_secret else _setting(draw, draw.choice(vocabularies))
+        else:
+            value = _credential(draw) if is_secret else _look_alike(draw, draw.choice(vocabularies))
+            frames = draw.choice([NEUTRAL_FRAMES, NEUTRAL_FRAMES, SECRET_FRAMES if is_secret else HARMLESS_FRAMES])
+            frame = draw.choice(frames)
+        opening, closing = frame.split("{}")
         filler = (" ".join(draw.choices(CODE_WORDS, k=draw.randrange(6))) for _ in range(2))
         before, after = draw.choice(contexts) if contexts and draw.random() < 0.7 else filler
         yield f"{before.rstrip()} {opening}".lstrip(), value, f"{closing} {after.lstrip()}".rstrip(), is_secret
@@ -89,6 +99,48 @@ def _credential(draw: random.Random) -> str:
     return prefix + "".join(draw.choices(alphabet, k=draw.randint(shortest, longest)))
 
 
+def _password(draw: random.Random) -> tuple[str, str]:
+    """A short or punctuated password, and its frame."""
+    value = "".join(draw.choices(draw.choice(PASSWORD_ALPHABETS), k=draw.randint(MIN_VALUE_CHARS, 16)))
+    word, user, host = draw.choices(CODE_WORDS, k=3)
+    if draw.random() < 0.15:
+        value = f"{draw.choice([word, word.capitalize()])}{draw.randint(100, 9999)}{draw.choice(['', '!', '#'])}"
+    if draw.random() < 0.25:
+        return value, f"{draw.choice(SCHEMES)}://{user}:{{}}@{host}"
+    return value, _assignment(draw, draw.choice(PASSWORD_NAMES))
+
+
+def _setting(draw: random.Random, vocabulary: Sequence[str]) -> tuple[str, str]:
+    """A short or punctuated value that is harmless, and its frame."""
+    (first, second), number = draw.choices(vocabulary, k=2), draw.randrange(100)
+    word = first if len(first) >= MIN_VALUE_CHARS else first + second
+    if draw.random() < 0.1:
+        return word, f"{draw.choice(SCHEMES)}://{{}}{draw.choice(['', ':' + _password(draw)[0]])}@{second}"
+    shapes = [
+        word,
+        word.capitalize() + draw.choice(["", "!", "?"]),
+        word.upper(),
+        first + draw.choice("_-./") + second,
+        f"{first}@{second}.org",
+        f"/{first}/{second}.txt",
+        f"{number}&{first}={second}",
+        f"{first}({second}",
+        f"{draw.randrange(20)}.{number}.{draw.randrange(100, 999)}",
+        f"{draw.randrange(24):02}:{draw.randrange(60):02}:{draw.randrange(60):02}",
+        f"{draw.randrange(1000, 9999)}/{first}",
+        str(draw.randrange(10**5, 10**9)),
+    ]
+    value = draw.choice(shapes)
+    if draw.random() < 0.2:
+        name = draw.choice([second, second.upper(), second.capitalize()])
+        value = f"{draw.choice([number % 10, first])}{draw.choice(';&,')}{name}={value}"
+    return value, _assignment(draw, draw.choice(vocabulary))
+
+
+def _assignment(draw: random.Random, name: str) -> str:
+    return draw.choice(ASSIGNMENTS).format(name=draw.choice([name, name, name.upper(), name.capitalize()]))
+
+
 def _look_alike(draw: random.Random, vocabulary: Sequence[str]) -> str:
     words, number = draw.choices(vocabulary, k=draw.randint(2, 6)), str(draw.randrange(10 ** draw.randint(1, 5)))
     day = f"{draw.randint(1990, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
@@ -115,7 +167,6 @@ def _label_by_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             is_ruled = bytearray(len(text))
             for start, end in spans:
                 is_ruled[start:end] = b"\1" * (end - start)
-            candidates = (match.span() for match in CANDIDATE.finditer(text))
-            spans |= {(start, end): False for start, end in candidates if not any(is_ruled[start:end])}
+            spans |= {(start, end): False for start, end in candidates(text) if not any(is_ruled[start:end])}
             rows += [(*snippet, label) for span, label in spans.items() for snippet in snippets_at(text, *span)]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, FINDING_TYPE))

@@ -1,13 +1,14 @@
 """Find credentials in documents, by fixed rules and by a character network, and redact them.
 
 The rules' findings always stand. Beyond them, every *candidate* is judged with its context by the
-network: any longer run of token characters that is not a plain word.
+network: any longer run of token characters that is not a plain word, and any value of six characters
+or more that follows ``=`` or ``:`` or stands in the user part of a URL.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,14 @@ KINDS = [*RULES, LEARNED]
 CANDIDATE = re.compile(
     r"(?<![\w+/-])(?=[\w+/-]{12})(?=\d|.[a-z_+/-]*+[A-Z\d])[\w+/-]+(?:\.[\w+/-]{8,})*={0,2}", re.ASCII
 )
+MIN_VALUE_CHARS = 6
+USER_PART = re.compile(r"://([^\s/:]*)(?::([^\s/]*))?@")
+# What follows a separator, in quotes or up to the next space. A URL is judged by its parts instead.
+OPENING = r"""(?<=[:=])(?!(?<=:)//)[\x20\t]*+(?!["']?[a-z][a-z0-9+:]{0,30}://)"""
+VALUE = re.compile(OPENING + r"""(?:"([^\s"]*+)"|'([^\s']*+)'|["']?(\S+))""")
+# The same for the single fields of a value that is a list of settings itself.
+FIELD = re.compile(OPENING + r"""(?:"([^\s"]*+)"|'([^\s']*+)'|([^\s:=&;,"']++=*+)(?![\w:]))""")
+CLOSING_MARKS = ".,;)]}\"'"
 # Every text with a finding or a candidate matches this, and it runs at the speed of a finite automaton.
 SCREEN = r"[:=]|AKIA|[0-9a-f]{24}|[\w+/-][A-Z\d]|\d[\w+/-]"
 AFTER_SEPARATOR = re.compile(r"""[:=]\x20*["']?\Z""")
@@ -52,6 +61,21 @@ def rule_findings(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for kind, start, end, least in spans if end - start >= least]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """The start and end of everything that the network judges, in order; one span may lie inside another."""
+    users = list(USER_PART.finditer(text))
+    values = {match.span(group) for match in users for group in (1, 2)}
+    passwords = {match.start(2) for match in users}
+    for match in chain(VALUE.finditer(text), FIELD.finditer(text)):
+        start, end = match.span(match.lastindex)
+        if match[3] and (length := len(match[3].rstrip(CLOSING_MARKS))) >= MIN_VALUE_CHARS:
+            end = start + length
+        if start not in passwords:
+            values.add((start, end))
+    runs = {match.span() for match in CANDIDATE.finditer(text)}
+    return sorted(runs | {(start, end) for start, end in values if end - start >= MIN_VALUE_CHARS})
+
+
 def snippets_at(text: str, start: int, end: int) -> list[Snippet]:
     """What the network sees of a span: its even parts, each with the text around it."""
     bounds = np.linspace(start, end, -(-(end - start) // PART_CHARS) + 1).astype(int).tolist()
@@ -74,14 +98,15 @@ class SecretModel:
     Attributes:
         network: Gives a logit per snippet.
         slope, intercept: Turn a logit into calibrated log-odds.
-        thresholds: The least probability of a finding, for a value in running text and for one that
-            follows ``=`` or ``:``. They are set apart so that neither kind's recall hides the other's.
+        thresholds: The least probability of a finding, for a long token in running text, for one that
+            follows ``=`` or ``:``, and for a short or punctuated value. They are set apart so that no
+            kind's recall hides another's.
     """
 
     network: CharNet
     slope: float
     intercept: float
-    thresholds: tuple[float, float]
+    thresholds: tuple[float, float, float]
 
     def probabilities(self, snippets: Sequence[Snippet]) -> np.ndarray:
         """How likely each snippet's value is a secret."""
@@ -93,8 +118,7 @@ class SecretModel:
         is_ruled = np.zeros(len(text), bool)
         for _, start, end in ruled:
             is_ruled[start:end] = True
-        candidates = [match.span() for match in CANDIDATE.finditer(text)]
-        spans = ruled + [(LEARNED, start, end) for start, end in candidates if not is_ruled[start:end].all()]
+        spans = ruled + [(LEARNED, start, end) for start, end in candidates(text) if not is_ruled[start:end].all()]
 
         probabilities = np.zeros(len(spans))
         parts = ((n, snippet) for n, (_, start, end) in enumerate(spans) for snippet in snippets_at(text, start, end))
@@ -104,7 +128,7 @@ class SecretModel:
         found = [
             (kind, start, end, float(probability))
             for (kind, start, end), probability in zip(spans, probabilities)
-            if kind != LEARNED or probability >= self.thresholds[_is_assigned(text, start)]
+            if kind != LEARNED or probability >= self.thresholds[_threshold_no(text, start, end)]
         ]
         return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
 
@@ -138,9 +162,9 @@ def train_secret_model(
     logits = network.logits(held_out)
     slope, intercept = platt_scaling(logits, labels)
     probabilities = sigmoid(slope * logits + intercept)
-    assigned = np.array([_is_assigned(snippet.before, len(snippet.before)) for snippet in held_out])
-    bare, keyed = (recall_threshold(probabilities[labels & group], min_recall) for group in (~assigned, assigned))
-    return SecretModel(network, slope, intercept, (bare, keyed))
+    groups = np.array([_threshold_no(left + middle, len(left), len(left + middle)) for left, middle, _ in held_out])
+    bare, keyed, short = (recall_threshold(probabilities[labels & (groups == n)], min_recall) for n in range(3))
+    return SecretModel(network, slope, intercept, (bare, keyed, short))
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -166,8 +190,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return restore(scanned.select("*", "scan.*"), docs, ["secrets", "redacted"])
 
 
-def _is_assigned(text: str, start: int) -> bool:
-    return AFTER_SEPARATOR.search(text, max(0, start - CONTEXT_CHARS), start) is not None
+def _threshold_no(text: str, start: int, end: int) -> int:
+    if not CANDIDATE.fullmatch(text[start:end]):
+        return 2
+    return 1 if AFTER_SEPARATOR.search(text, max(0, start - CONTEXT_CHARS), start) else 0
 
 
 def _split(rows: Sequence, is_held_out: bool) -> tuple[list[Snippet], np.ndarray]:

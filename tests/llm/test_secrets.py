@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from placekin.llm.charnet import CharNet, Snippet, platt_scaling, recall_threshold, sigmoid
 from placekin.llm.queries import secret_report
 from placekin.llm.secret_labels import FINDING_COLUMNS, generated_findings, labelled_findings
-from placekin.llm.secrets import CANDIDATE, rule_findings, scan_secrets, screened, train_secret_model
+from placekin.llm.secrets import candidates, rule_findings, scan_secrets, screened, train_secret_model
 from tests.llm.corpora import TEXTS, frame, prose, with_clashing_columns, write_table
 
 HEX = "0123456789abcdef" * 2
@@ -47,7 +47,7 @@ def test_rules(text, expected):
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(["token", "=", " ", "abcdefabcdef", "A", "7", "/", ".", ACCESS, "é"])).map("".join))
 def test_the_screen_passes_every_text_with_a_finding_or_candidate(text):
-    assert list(screened(pa.array([text]))) or not (rule_findings(text) or CANDIDATE.search(text))
+    assert list(screened(pa.array([text]))) or not (rule_findings(text) or candidates(text))
 
 
 def test_gradients_match_finite_differences():
@@ -107,6 +107,37 @@ def test_the_network_adds_to_the_rules_and_leaves_harmless_values(spark, model):
     assert scan_secrets(frame(spark, []), model).collect() == []
 
 
+def test_short_and_punctuated_credentials_are_redacted(spark, model):
+    # The passwords and addresses are made up for the test.
+    cases = {
+        "pwd=Xk29fLq81": "pwd=[SECRET]",
+        "postgres://app:Xk2!9fLq81@db": "postgres://app:[SECRET]@db",
+        "url=mysql://service:q7@Lm2#x@db/main": "url=mysql://service:[SECRET]@db/main",
+        'set {"pass": "r8$Kp;2w"} first': 'set {"pass": "[SECRET]"} first',
+        "password=Xk29fL!q81&z, then": "password=[SECRET], then",
+        "status: release, version=1.20.300 at https://example.org/index": None,
+    }
+    found = scan_secrets(frame(spark, list(enumerate(cases))), model)
+    assert dict(found.select("text", "redacted").collect()) == cases
+
+
+def test_recall_through_the_whole_scan(spark, model):
+    examples = list(generated_findings([], 6_000, random.Random(7)))
+    docs = frame(spark, [(n, "".join(example[:3])) for n, example in enumerate(examples)])
+    found = dict(scan_secrets(docs, model).select("doc_id", "secrets").collect())
+    short, long, harmless = [], [], []
+    for n, (before, value, _, is_secret) in enumerate(examples):
+        hidden = {place for finding in found[n] for place in range(finding.start, finding.end)}
+        is_hidden = [place in hidden for place, char in enumerate(value, len(before)) if char.isalnum()]
+        if is_secret:
+            (short if len(value) < 16 else long).append(all(is_hidden))
+        elif not rule_findings(value):
+            harmless.append(any(is_hidden))
+    assert np.mean(short) >= 0.97
+    assert np.mean(long) >= 0.97
+    assert np.mean(harmless) <= 0.02
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="too few labelled findings"):
         train_secret_model(frame(spark, [("", HEX, None, True), (None, None, None, None)], FINDING_COLUMNS))
