@@ -14,7 +14,7 @@ from placekin.llm.lattice import load_pieces
 from placekin.llm.mixing import curriculum, schedules_in_turn
 from placekin.llm.search import build_index, search
 from placekin.llm.secret_labels import labelled_findings
-from placekin.llm.secrets import LEARNED, RULES, scan_secrets, train_secret_model
+from placekin.llm.secrets import KINDS, LEARNED, RULES, scan_secrets, train_secret_model
 from placekin.llm.simhash import near_duplicate_groups
 from placekin.llm.substrings import remove_repeated_passages
 from placekin.llm.suffixes import remove_repeated_bytes
@@ -61,11 +61,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the rules found."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the rules found.
+
+    A rule's span is its whole match, so that of an assignment includes the name.
+    """
     secrets = F.col("secrets")
 
+    def sortable(one: Column) -> Column:
+        span = F.concat_ws(":", one.kind, one.match_start, one.end).alias("span")
+        return F.struct(one.match_start, F.array_position(F.lit(KINDS), one.kind), one.end, span)
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return F.array_join(F.sort_array(F.transform(findings, sortable))["span"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(secrets, lambda finding: finding.kind == kind)).cast("long").alias(f"n_{kind}")

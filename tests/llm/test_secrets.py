@@ -145,8 +145,16 @@ def test_training_needs_both_labels(spark):
 
 def test_query_digests_only_the_findings_of_the_rules(spark, tmp_path):
     data_dir = write_table(tmp_path, "documents", [(1, f"token={HEX} {ACCESS} sk-{RANDOM_KEY}"), (2, None)], TEXTS)
-    ruled = "assign:6:38,hex:6:38,access:39:59"
+    ruled = "assign:0:38,hex:6:38,access:39:59"
     assert sorted(secret_report(spark, data_dir).collect()) == [
         (1, 1, 1, 1, hashlib.sha256(ruled.encode()).hexdigest(), f"{ruled},learned:60:99", 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
+
+
+def test_query_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    data_dir = write_table(tmp_path, "documents", [(1, f"é😀 {HEX}api_key' : '{ACCESS}' token=short")], TEXTS)
+    (report,) = secret_report(spark, data_dir).collect()
+    ruled = ["hex:3:36", "assign:35:67", "access:47:67"]
+    assert [span for span in report.spans.split(",") if not span.startswith("learned")] == ruled
+    assert report[1:5] == (1, 1, 1, hashlib.sha256(",".join(ruled).encode()).hexdigest())
