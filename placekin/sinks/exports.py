@@ -25,10 +25,11 @@ def with_array_literals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: array_literal(name) for name in lists})
 
 
-def export_csv(rows: DataFrame, folder: str, header: bool = True) -> DataFrame:
+def export_csv(rows: DataFrame, folder: str, header: bool = True, gzipped: bool = False) -> DataFrame:
     """Publish ``rows`` as CSV, lists as array literals, and return a scan of the files."""
+    options = {"header": header, "compression": "gzip" if gzipped else "none"}
     # A quoted field may hold a line break. Every task writes its own file, so the scan is still parallel.
-    return rewrite(with_array_literals(rows), folder, "csv", **CSV_DIALECT, header=header, multiLine=True)
+    return rewrite(with_array_literals(rows), folder, "csv", **CSV_DIALECT, **options, multiLine=True)
 
 
 def export_json(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import gzip
 import json
 import re
 import uuid
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from placekin import cli, filesystem
+from placekin.plans.scores import similarity_csv_export
 from placekin.scratch import discard, materialize
 from placekin.sinks.exports import export_csv, export_json
 from placekin.sinks.revisions import RevisedTables
@@ -38,6 +40,22 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert '" ""quoted"", "' in "".join(file.read_text("utf-8") for file in (tmp_path / "csv").rglob("*.csv"))
 
 
+def test_exported_scores_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
+    rows = samples.random_panel("I", samples.states(30), [f"STUDY>breakdown:{number}" for number in range(40)])
+    data_dir = samples.write_tables(tmp_path, {"observations": [(*row, 1) for row in rows]})
+    assert similarity_csv_export(spark, data_dir, str(tmp_path)).count() == 30 * 30
+    stored = [file.read_bytes() for file in (tmp_path / "scores_csv").glob("part-*")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert all(text.startswith("locale,comp_locale,") for text in texts)
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 10
+
+
+def test_an_export_replaces_one_that_was_compressed_differently(spark, tmp_path):
+    for count, gzipped in ((3, False), (2, True), (4, False)):
+        rows = spark.range(count, numPartitions=2)
+        assert_same_rows(export_csv(rows, str(tmp_path / "csv"), gzipped=gzipped), rows)
+
+
 def test_a_plain_reader_finds_only_the_last_export(spark, tmp_path):
     folder = tmp_path / "json"
     samples.write_lines(folder / "_notes.txt", ["not the job's"])
