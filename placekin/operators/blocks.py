@@ -69,6 +69,26 @@ class Block(NamedTuple):
         return cls(members, labels, np.frombuffer(row["matrix"].as_buffer()).reshape(-1, len(members)))
 
 
+def bundle_cells(cells: pa.StructArray, axes: Sequence[str]) -> bytes:
+    """The cells of one member in little more than the bytes of their values."""
+    table = pa.Table.from_struct_array(cells).sort_by([(axis, "ascending") for axis in axes])
+    columns = dict(zip(table.column_names, table.columns))
+    table = pa.table(columns | {axis: columns[axis].dictionary_encode() for axis in axes})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unbundle_cells(rows: pa.Table, member: str) -> pa.Table:
+    """The cells of all ``rows``, each of which has the ``bundle`` of one member."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    parts = [pa.ipc.open_stream(bundle.as_buffer(), options=options).read_all() for bundle in rows["bundle"]]
+    plain = pa.schema({field.name: getattr(field.type, "value_type", field.type) for field in parts[0].schema})
+    owners = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    return pa.concat_tables(parts).cast(plain).append_column(member, rows[member].take(owners))
+
+
 def cut_into_blocks(
     members: Labels, axes: Mapping[str, Labels], values: np.ndarray, count_blocks: Callable[[int, int], int]
 ) -> list[Block]:

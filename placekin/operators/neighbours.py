@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from placekin.functions.numbers import order_key
 from placekin.joins import lookup
+from placekin.operators.groups import split_groups
+from placekin.operators.indicators import MAX_ORDINARY_ROWS
 from placekin.operators.tile import Tile
 from placekin.operators.tiling import Tiles, Tiling
 from placekin.options import ORDER_SCALE
+from placekin.partitions import spread
 from placekin.scratch import discard, materialize
 
 # The cost between the left and right members of a tile; NaN where two cannot be compared.
@@ -75,7 +78,7 @@ class LandmarkSearch:
     Some members serve as landmarks, each with a *ball* of the members nearest to it. A member is compared
     with the ball of its nearest landmark, and then with the neighbours' neighbours that the ball lacks.
     Landmarks and balls both grow with the square root of the group, so the pairs of these steps grow
-    with its power 1.5. A group that fits one ball needs one landmark, and its result is exact.
+    with its power 1.5. A group that fits one ball is that ball, and its result is exact.
 
     In every other group, some *trial* members are compared with all. Their true neighbours tell how many
     landmarks a member must probe to reach ``recall``, and all members of the group then probe that many.
@@ -100,6 +103,17 @@ class LandmarkSearch:
         """Most rows of :func:`nearest`, each with its true cost, and the same in every run."""
         cells = materialize(cells.select(*self._key, *self.tiling.axes, self.tiling.value), "cells")
         members = materialize(self._members(cells), "members")
+        is_large = (F.col("size") > F.col("quota")) | (F.col("size") * F.col("usual_cells") > MAX_ORDINARY_ROWS)
+        small, large = split_groups(cells, members.where(is_large).select(*self.tiling.group).distinct())
+        single_balls = self.tiling.within_small(spread(small, self.tiling.group, cells.count()))
+        found = nearest(single_balls, self.cost, count)
+        if large is None:
+            return found
+        search = replace(self, tiling=replace(self.tiling, bundled=True))
+        bundles = materialize(self.tiling.bundle(large), "bundles")
+        return found.unionByName(search._by_landmarks(bundles, members.where(is_large), count))
+
+    def _by_landmarks(self, cells: DataFrame, members: DataFrame, count: int) -> DataFrame:
         costs = materialize(self._landmark_costs(cells, members), "landmark-costs")
         home = F.min(F.struct("cost", "landmark"))["landmark"].alias("landmark")
         homes = materialize(costs.groupBy(self._key).agg(home), "homes")

@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placekin.joins import lookup
-from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, cut_into_blocks
+from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, bundle_cells, cut_into_blocks, unbundle_cells
 from placekin.operators.tile import Tile
+from placekin.partitions import spread
 from placekin.scratch import materialize
 
 # Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
@@ -52,6 +53,7 @@ class Tiling:
         value: The numeric column. A member has at most one value per combination of the axes.
         max_members: The most members that a block is planned to hold.
         max_values: The most matrix entries, gaps included, that a block is planned to hold.
+        bundled: Whether the cells come as the rows of :meth:`bundle`.
     """
 
     group: Sequence[str]
@@ -60,12 +62,29 @@ class Tiling:
     value: str
     max_members: int = 512
     max_values: int = 1_000_000
+    bundled: bool = False
 
     @property
     def partner(self) -> str:
         """The output column that names the second member of a pair."""
         return f"comp_{self.member}"
 
+    def bundle(self, cells: DataFrame) -> DataFrame:
+        """One row per member, with its cells as a compressed ``bundle`` and the ``width`` of its group.
+
+        A member that takes part in many comparisons is much cheaper to copy in this form.
+        """
+        key, axes = [*self.group, self.member], self.axes
+
+        @F.arrow_udf("binary")
+        def compress(lists: pa.Array) -> pa.Array:
+            return pa.array([bundle_cells(own.values, axes) for own in lists], pa.binary())
+
+        own_cells = compress(F.collect_list(F.struct(*axes, self.value))).alias("bundle")
+        bundles = spread(cells, key, cells.count()).groupBy(key).agg(own_cells)
+        width = F.approx_count_distinct(F.xxhash64(*axes), CENSUS_ERROR).alias("width")
+        return lookup(bundles, cells.groupBy(*self.group).agg(width), self.group)
+
     def within(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
         """Tiles that cover every unordered pair of a group once, self-pairs included.
 
@@ -127,14 +146,18 @@ class Tiling:
             return F.greatest(F.approx_count_distinct(F.when(side, F.xxhash64(*columns)), CENSUS_ERROR), F.lit(1))
 
         def needed(side: Column) -> Column:
-            members, width = distinct(side, self.member), distinct(side, *self.axes)
+            members = distinct(side, self.member)
+            width = F.max("width") if self.bundled else distinct(side, *self.axes)
             size = F.least(BLOCK_GROWTH * F.sqrt(members), F.lit(self.max_members), self.max_values / width)
             return F.ceil(members / F.greatest(size, F.lit(1)))
 
         counts = census.groupBy(*self.group).agg(*(needed(side).alias(name) for name, side in sides.items()))
-        return counts.where(F.greatest(F.lit(1), *sides) > 1)
+        counts = counts.where(F.greatest(F.lit(1), *sides) > 1)
+        # Bundles are counted without being read. Knowing the size of the counts, Spark need not shuffle them to join.
+        return materialize(counts, "block-counts") if self.bundled else counts
 
     def _cut(self, cells: pa.Table, count_blocks: Callable[[int, int], int]) -> list[Block]:
+        cells = unbundle_cells(cells, self.member) if self.bundled else cells
         axes = {axis: Labels.of(cells[axis]) for axis in self.axes}
         return cut_into_blocks(Labels.of(cells[self.member]), axes, cells[self.value].to_numpy(), count_blocks)
 
@@ -164,7 +187,8 @@ class Tiling:
             ]
             return pa.Table.from_pylist(records, arrow_schema)
 
-        narrow = cells.select(*self.group, *carried, self.member, *self.axes, self.value)
+        content = ["bundle"] if self.bundled else [*self.axes, self.value]
+        narrow = cells.select(*self.group, *carried, self.member, *content)
         return Tiles(self, narrow.groupBy(*keys).applyInArrow(pack, schema))
 
 

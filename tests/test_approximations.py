@@ -139,3 +139,8 @@ def test_catalog_counts_are_within_five_percent(spark, request, data):
     truth = {row[:3]: row[3:] for row in connect(data_dir).sql(expand(sql)).fetchall()}
     estimates = {row[:3]: row[3:] for row in preparation.approx_catalog_counts(spark, data_dir).collect()}
     assert estimates == {scope: pytest.approx(counts, rel=0.05) for scope, counts in truth.items()}
+
+
+def test_a_single_ball_with_too_many_cells_for_a_task_stays_exact(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("placekin.operators.neighbours.MAX_ORDINARY_ROWS", 30)
+    assert_matches_sql(peer_lists.approx_nearest_peers(spark, odd_dir), statement("nearest_peers"), odd_dir)
