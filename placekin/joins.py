@@ -1,8 +1,11 @@
-"""A join for keys of which one may hold a large share of the rows."""
+"""Joins for keys of which one may hold a large share of the rows, and for rows that should be shuffled only once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from placekin.partitions import spread
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,3 +20,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     left, right = (side.selectExpr("*", f"xxhash64({texts}) AS key_hash") for side in (rows, table))
     found = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in keys]
     return left.join(right, ["key_hash", *keys], how).select(*rows.columns, *found)
+
+
+def lookup_within(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], unit: Sequence[str], n_rows: int
+) -> DataFrame:
+    """Left-join about ``n_rows`` rows with ``tables``, each given with its unique key, in a single shuffle.
+
+    Every key must include the columns ``unit``, and the rows of one unit must fit a task. They stay
+    together, so that later groupings within a unit need no shuffle either.
+    """
+    entries = [f"entry_{number}" for number in range(len(tables))]
+    together = rows.withColumn("is_row", F.lit(True))
+    for entry, (table, keys) in zip(entries, tables):
+        found = F.struct([name for name in table.columns if name not in keys]).alias(entry)
+        together = together.unionByName(table.dropna(subset=keys).select(*keys, found), allowMissingColumns=True)
+    together = spread(together, unit, n_rows)
+    for entry, (_, keys) in zip(entries, tables):
+        same_key = Window.partitionBy(F.xxhash64(*keys), *keys)
+        together = together.withColumn(entry, F.first(entry, ignorenulls=True).over(same_key))
+    return together.where("is_row").select(*rows.columns, *(f"{entry}.*" for entry in entries))

@@ -9,11 +9,12 @@ by ridge regression, with every training cell predicted from the others.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.concurrency import for_each_table
-from placekin.joins import lookup
+from placekin.joins import lookup, lookup_within
+from placekin.partitions import spread
 from placekin.schema import CELL, CROSS_SECTION, PLACE, SERIES
 from placekin.scratch import materialize
 
@@ -31,9 +32,21 @@ def is_held_out() -> Column:
     return F.md5(F.concat_ws("\t", *CELL)).startswith("0")
 
 
-def _with_effects(cells: DataFrame, sums: dict[str, DataFrame], leave_own_out: bool) -> DataFrame:
+def _sums(scope: str) -> dict[str, Column]:
+    return {f"{scope}_count": F.count("*"), f"{scope}_total": F.sum("zscore")}
+
+
+def _with_own_sums(training: DataFrame) -> DataFrame:
+    """Every training cell with the sums of its scopes. All lie within its place, so one shuffle serves them."""
+    cells = spread(training, PLACE, training.count())
     for scope, key in SCOPES.items():
-        cells = lookup(cells, sums[scope], key).fillna(0, [f"{scope}_count", f"{scope}_total"])
+        whole = Window.partitionBy(F.xxhash64(*key), *key)
+        cells = cells.withColumns({name: figure.over(whole) for name, figure in _sums(scope).items()})
+    return cells
+
+
+def _with_effects(cells: DataFrame, leave_own_out: bool) -> DataFrame:
+    cells = cells.fillna(0, [name for scope in SCOPES for name in _sums(scope)])
     own_count, own_total = (1, F.col("zscore")) if leave_own_out else (0, 0.0)
 
     def shrunk_mean(scope: str, around: Column) -> Column:
@@ -69,17 +82,21 @@ class MissingCellModel:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from cells with a ``zscore``."""
-        count, total = F.count("*"), F.sum("zscore")
         sums = {
-            scope: training.groupBy(key).agg(count.alias(f"{scope}_count"), total.alias(f"{scope}_total"))
+            scope: training.groupBy(key).agg(*(figure.alias(name) for name, figure in _sums(scope).items()))
             for scope, key in SCOPES.items()
         }
         sums = for_each_table(sums, lambda scope, rows: materialize(rows, f"{scope}-sums"))
-        return cls(sums, materialize(_ridge_weights(_with_effects(training, sums, leave_own_out=True)), "weights"))
+        examples = _with_effects(_with_own_sums(training), leave_own_out=True)
+        return cls(sums, materialize(_ridge_weights(examples), "weights"))
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add the place's mean training z-score as ``baseline``, and the model's ``predicted``."""
-        known = lookup(_with_effects(cells, self.sums, leave_own_out=False), self.weights, ["indicator_id"])
+        # A place that training never saw has no effects to weigh, so the weights can travel with the places.
+        sums = self.sums | {"place": lookup(self.sums["place"], self.weights, ["indicator_id"])}
+        tables = [(sums[scope], key) for scope, key in SCOPES.items()]
+        n_rows = sum(rows.count() for rows in (cells, *self.sums.values()))
+        known = _with_effects(lookup_within(cells, tables, PLACE, n_rows), leave_own_out=False)
         baseline = F.coalesce(F.try_divide("place_total", "place_count"), F.lit(0.0))
         predicted = F.col("level") + F.col("series_weight") * F.col("series") + F.col("period_weight") * F.col("period")
         return known.fillna(PRIOR).select(*cells.columns, baseline.alias("baseline"), predicted.alias("predicted"))
@@ -89,13 +106,18 @@ def absent_cells(cells: DataFrame) -> DataFrame:
     """The keys of the cells that some place of an indicator reports and another does not.
 
     Places are hashed into blocks and the cross-sections copied to each, which spreads the grid of a
-    large indicator over many tasks.
+    large indicator over many tasks. The places of a block are compared as lists, so that only the
+    absent cells become rows.
     """
     places, sections = cells.select(PLACE).distinct(), cells.select(CROSS_SECTION).distinct()
-    blocks = places.groupBy("indicator_id").agg(F.ceil(F.count("*") / GRID_BLOCK).alias("n_blocks"))
-    own_block = F.pmod(F.xxhash64("locale"), F.col("n_blocks")).alias("block")
-    each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    places = lookup(places, blocks, ["indicator_id"]).select(*PLACE, own_block)
-    sections = lookup(sections, blocks, ["indicator_id"]).select(*CROSS_SECTION, each_block)
-    grid = sections.join(places.hint("merge"), ["indicator_id", "block"]).select(CELL)
-    return grid.join(cells.select(CELL).hint("merge"), CELL, "left_anti")
+    counts = places.groupBy("indicator_id").agg(F.ceil(F.count("*") / GRID_BLOCK).alias("n_blocks"))
+    counts, n_blocks = materialize(counts.where(F.col("n_blocks") > 1), "grids"), F.coalesce("n_blocks", F.lit(1))
+    own_block = F.pmod(F.xxhash64("locale"), n_blocks).alias("block")
+    each_block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block")
+    reported = lookup(cells.select(CELL), counts, ["indicator_id"]).select(*CELL, own_block)
+    expected = lookup(sections, counts, ["indicator_id"]).select(*CROSS_SECTION, each_block)
+    unit, names = ["indicator_id", "block"], F.collect_list("locale")
+    members = lookup(places, counts, ["indicator_id"]).groupBy("indicator_id", own_block).agg(names.alias("members"))
+    grid = spread(reported.unionByName(expected, allowMissingColumns=True), unit, cells.count())
+    present = lookup(grid.groupBy(*CROSS_SECTION, "block").agg(names.alias("present")), members, unit, "inner")
+    return present.withColumn("locale", F.explode(F.array_except("members", "present"))).select(CELL)
