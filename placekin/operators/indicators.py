@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
 from placekin.joins import lookup
+from placekin.partitions import spread
 from placekin.scratch import materialize
 
 # The longest list of indicators or files that is handed to a scan as a filter.
@@ -31,7 +32,11 @@ def indicators_of(rows: DataFrame) -> DataFrame:
 
 def divide(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """The rows whose value is listed in the one column of ``keys``, None if that is empty, and all other rows."""
-    listed = [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)]
+    return _divide(rows, keys, [key for (key,) in keys.take(MAX_PUSHED_KEYS + 1)])
+
+
+def _divide(rows: DataFrame, keys: DataFrame, listed: list[str]) -> tuple[DataFrame | None, DataFrame]:
+    """``listed`` holds all of ``keys``, or more of them than a filter can take."""
     if not listed:
         return None, rows
     if len(listed) <= MAX_PUSHED_KEYS:
@@ -54,10 +59,11 @@ def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Share:
-    """The rows of some indicators, of which none has more than ``max_rows``."""
+    """The rows of some indicators, of which none has more than ``max_rows``; ordinary ones have ``n_rows`` in all."""
 
     rows: DataFrame
     max_rows: float = math.inf
+    n_rows: int = 0
 
     @property
     def ordinary(self) -> bool:
@@ -66,7 +72,7 @@ class Share:
 
     def partitioned(self) -> DataFrame:
         """The rows, with those of an ordinary indicator brought together."""
-        return self.rows.repartition("indicator_id") if self.ordinary else self.rows
+        return spread(self.rows, ["indicator_id"], self.n_rows) if self.ordinary else self.rows
 
     def attach(self, cells: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
         """Give every cell of this share the ``aggregates`` of its group.
@@ -86,8 +92,13 @@ def split_by_volume(rows: DataFrame, census: DataFrame) -> list[Share]:
     """The ordinary indicators of ``rows``, and those with too many rows in ``census``, if any."""
     max_rows = int(rows.sparkSession.conf.get(ORDINARY_ROWS_SETTING, str(MAX_ORDINARY_ROWS)))
     counts = census.where(is_filled("indicator_id")).groupBy("indicator_id").count()
-    large, ordinary = divide(rows, counts.where(F.col("count") > max_rows).drop("count"))
-    return [Share(ordinary, max_rows)] + ([] if large is None else [Share(large)])
+    # The ordinary indicators are totalled under a null id, which sorts first.
+    name = F.when(F.col("count") > max_rows, F.col("indicator_id")).alias("indicator_id")
+    totals = counts.groupBy(name).agg(F.sum("count"))
+    sizes = dict(totals.orderBy("indicator_id").take(MAX_PUSHED_KEYS + 2))
+    n_ordinary = sizes.pop(None, 0)
+    large, ordinary = _divide(rows, totals.select("indicator_id").dropna(), list(sizes))
+    return [Share(ordinary, max_rows, n_ordinary)] + ([] if large is None else [Share(large)])
 
 
 def per_share(shares: Iterable[Share], compute: Callable[[Share], DataFrame]) -> DataFrame:
