@@ -22,6 +22,7 @@ N_INDICATORS, INDICATOR_ROWS, TASK_ROWS = 96, 64, 400
 N_TASKS = N_INDICATORS * INDICATOR_ROWS / TASK_ROWS
 QUERIES = [
     "locale_similarity_row_weighted",
+    "weighting_impact",
 ]
 
 
