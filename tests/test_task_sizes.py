@@ -72,3 +72,10 @@ def test_large_indicators_are_all_found_when_they_are_too_many_for_a_filter(spar
 def test_query_takes_as_many_tasks_as_its_rows_call_for(spark, data_dir, task_counts, name):
     assert_matches_sql(named_queries()[name](spark, data_dir), statement(name), data_dir)
     assert max(task_counts, default=0) >= 0.8 * N_TASKS
+
+
+def test_a_resumable_run_sizes_its_tasks(spark, data_dir, task_counts, tmp_path):
+    store = RevisedTables(spark, str(tmp_path))
+    score_open_indicators(load_observations(spark, data_dir), store, n_waves=1)
+    assert_matches_sql(store.current("weighted_distances"), statement("locale_similarity"), data_dir)
+    assert max(task_counts, default=0) >= N_TASKS
