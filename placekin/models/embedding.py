@@ -4,7 +4,6 @@ They are found by subspace iteration on the tiled matrix. The vectors are centre
 which so stays sparse.
 """
 
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.joins import lookup
-from placekin.models.features import Arrays, ProfileMatrix, Summary, profile_entries, uniform_draws
+from placekin.models.features import Arrays, Conclusion, ProfileMatrix, profile_entries, uniform_draws
 from placekin.options import NEGLIGIBLE
 from placekin.schema import CLASS
+from placekin.scratch import discard
 
 AXES = ("x", "y")
 # Iterating more directions than are wanted makes the first two converge much sooner.
@@ -38,7 +38,6 @@ class _Estimate(NamedTuple):
         mean, product_mean: What centres the vectors and their products.
         axes, variances: The combinations of the vectors that are the axes, longest first.
         next_basis: The orthonormal combinations of the products.
-        residual: How far the first two axes of the estimate before were from true ones.
     """
 
     mean: np.ndarray
@@ -46,11 +45,9 @@ class _Estimate(NamedTuple):
     axes: np.ndarray
     variances: np.ndarray
     next_basis: np.ndarray
-    residual: float
 
     @classmethod
-    def of(cls, summary: Summary) -> Self:
-        moments = summary.sums[1:].reshape(2 * DIRECTIONS + 1, -1)
+    def of(cls, moments: np.ndarray) -> Self:
         means = moments[0, 1:] / moments[0, 0]
         scatter = moments[1:, 1:] - moments[0, 0] * np.outer(means, means)
         # A direction that centring leaves next to nothing of is the same for all places.
@@ -60,31 +57,37 @@ class _Estimate(NamedTuple):
         variances, rotation = np.linalg.eigh(basis.T @ (mixed + mixed.T) @ basis / 2)
         axes = basis @ rotation[:, ::-1]
         next_basis = axes @ _whitening(axes.T @ products @ axes)
-        return cls(*np.split(means, 2), axes, variances[::-1], next_basis, np.sqrt(summary.sums[0]))
+        return cls(*np.split(means, 2), axes, variances[::-1], next_basis)
 
-    @property
-    def has_converged(self) -> bool:
-        return self.residual <= TOLERANCE * (self.variances[0] + NEGLIGIBLE) + NEGLIGIBLE**1.5
+    @classmethod
+    def among(cls, arrays: Arrays) -> Self:
+        return cls(*(arrays[name] for name in cls._fields))
+
+
+def _conclude(sums: np.ndarray) -> Conclusion:
+    """The next estimate, and whether the first two axes of the one before were near enough to true ones."""
+    residual, estimate = np.sqrt(sums[0]), _Estimate.of(sums[1:].reshape(2 * DIRECTIONS + 1, -1))
+    return estimate._asdict(), residual <= TOLERANCE * (estimate.variances[0] + NEGLIGIBLE) + NEGLIGIBLE**1.5
 
 
 def _start(name: str, arrays: Arrays) -> Arrays:
     return {"vectors": uniform_draws(arrays, DIRECTIONS) - 0.5, "residual": np.array([np.inf])}
 
 
-def _iterate(estimates: dict[str, _Estimate], name: str, arrays: Arrays) -> Arrays:
-    estimate, wanted = estimates[name], slice(len(AXES))
+def _iterate(name: str, arrays: Arrays) -> Arrays:
+    estimate, wanted = _Estimate.among(arrays), slice(len(AXES))
     vectors, products = arrays["vectors"] - estimate.mean, arrays["product"] - estimate.product_mean
     residual = products @ estimate.axes[:, wanted] - vectors @ estimate.axes[:, wanted] * estimate.variances[wanted]
     return {"vectors": products @ estimate.next_basis, "residual": residual}
 
 
-def _moments(name: str, arrays: Arrays) -> Summary:
+def _moments(arrays: Arrays) -> np.ndarray:
     columns = np.column_stack([np.ones(len(arrays["vectors"])), arrays["vectors"], arrays["product"]])
-    return Summary(np.append((arrays["residual"] ** 2).sum(), columns.T @ columns))
+    return np.append((arrays["residual"] ** 2).sum(), columns.T @ columns)
 
 
-def _coordinates(estimates: dict[str, _Estimate], name: str, arrays: Arrays) -> dict:
-    estimate, columns = estimates[name], {"locale": arrays["locale"].tolist()}
+def _coordinates(name: str, arrays: Arrays) -> dict:
+    estimate, columns = _Estimate.among(arrays), {"locale": arrays["locale"].tolist()}
     for axis, combination, variance in zip(AXES, estimate.axes.T, estimate.variances):
         variance = variance if variance >= NEGLIGIBLE else 0.0
         columns[axis] = (arrays["vectors"] - estimate.mean) @ combination * np.sqrt(variance) + 0.0
@@ -110,17 +113,18 @@ def embed_places(profiles: DataFrame, max_iterations: int = 1_000) -> DataFrame:
         RuntimeError: If the axes of some class have not converged after ``max_iterations``.
     """
     entries = profile_entries(profiles)
-    matrix, update = ProfileMatrix.of(entries.withColumn("weight", F.lit(1))), _start
+    matrix, estimates = ProfileMatrix.of(entries.withColumn("weight", F.lit(1))), None
     for _ in range(max_iterations):
-        matrix = matrix.multiply(update)
-        estimates = {name: _Estimate.of(summary) for name, summary in matrix.summarise(_moments).items()}
-        if all(estimate.has_converged for estimate in estimates.values()):
+        matrix = matrix.multiply(_start if estimates is None else _iterate, estimates)
+        if estimates is not None:
+            discard(estimates)
+        estimates = matrix.pool(_moments, _conclude)
+        if estimates.where(~F.col("settled")).isEmpty():
             break
-        update = partial(_iterate, estimates)
     else:
         raise RuntimeError(f"the principal axes of a class still moved after {max_iterations} iterations")
 
     columns = "locale string, x double, x_variance double, y double, y_variance double"
-    placed = lookup(matrix.per_place(partial(_coordinates, estimates), columns), _total_variance(entries), CLASS)
+    placed = lookup(matrix.per_place(_coordinates, columns, estimates), _total_variance(entries), CLASS)
     shares = (F.coalesce(F.try_divide(f"{axis}_variance", "total"), F.lit(0.0)).alias(f"{axis}_share") for axis in AXES)
     return placed.select("locale", "locale_class", *AXES, *shares)

@@ -27,6 +27,8 @@ BLOCK_SIZE = 1_024
 
 # Arrays by name, each with a row for every place of a block.
 Arrays = dict[str, np.ndarray]
+# The arrays that all blocks of a class share, and whether its iteration may end.
+Conclusion = tuple[Mapping[str, np.ndarray], bool]
 
 
 def profile_entries(profiles: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ class ProfileMatrix:
     """The stored tiles, and for every block of places the arrays that an iteration keeps.
 
     Functions of a block get its class and its arrays. These start as ``locale``, ``weight``, ``norm`` (the
-    squared length of the place's row) and ``draw`` (a hash of its code).
+    squared length of the place's row) and ``draw`` (a hash of its code). Given the result of :meth:`pool` as
+    ``pooled``, they also hold the arrays of the block's class.
     """
 
     tiles: DataFrame
@@ -64,7 +67,7 @@ class ProfileMatrix:
         blocks = _as_lists(places, PLACE_BLOCK, ["locale", "weight", "norm", "draw"])
         return cls(materialize(tiles, "tiles"), materialize(blocks, "blocks"))
 
-    def multiply(self, update: Callable[[str, Arrays], Arrays]) -> Self:
+    def multiply(self, update: Callable[[str, Arrays], Arrays], pooled: DataFrame | None = None) -> Self:
         """Keep the arrays from ``update``, with ``A Aᵀ`` times their ``vectors`` as ``product``, in place of these."""
 
         def advance(name: str, arrays: Arrays) -> dict:
@@ -72,10 +75,10 @@ class ProfileMatrix:
             return {"state": [_pack(state)], "vectors": [_pack({"product": state["vectors"]})]}
 
         fixed = [name for name in self.blocks.columns if name not in ("state", "vectors")]
-        updated = self._map(advance, "state binary, vectors binary", fixed)
+        updated = self._map(advance, "state binary, vectors binary", fixed, pooled)
         loadings = self._apply(updated, over="locale", onto="feature")
         products = self._apply(loadings, over="feature", onto="locale")
-        blocks = materialize(updated.drop("vectors").join(products, PLACE_BLOCK), "blocks")
+        blocks = materialize(updated.drop("vectors").join(products.hint("merge"), PLACE_BLOCK), "blocks")
         discard(self.blocks)
         return replace(self, blocks=blocks)
 
@@ -94,11 +97,33 @@ class ProfileMatrix:
             for name, own in by_class
         }
 
-    def per_place(self, function: Callable[[str, Arrays], Mapping], columns: str) -> DataFrame:
+    def pool(self, measure: Callable[[Arrays], np.ndarray], conclude: Callable[[np.ndarray], Conclusion]) -> DataFrame:
+        """Like :meth:`summarise` for sums that are too many to collect, and so stay on the executors.
+
+        Returns a stored row per class with what ``conclude`` makes of its sums, and whether it is ``settled``.
+        """
+
+        def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0.0
+            for block in _rows(blocks):
+                total = total + np.frombuffer(block["sums"].as_py())
+            arrays, settled = conclude(total)
+            key = {name: pa.repeat(block[name], 1) for name in CLASS}
+            yield pa.record_batch(key | {"pooled": [_pack(arrays)], "settled": [bool(settled)]})
+
+        sums = self.per_place(lambda name, arrays: {"sums": [measure(arrays).tobytes()]}, "sums binary")
+        pooled = sums.groupBy(CLASS).applyInArrow(add_up, "locale_class string, pooled binary, settled boolean")
+        return materialize(pooled, "pooled")
+
+    def per_place(
+        self, function: Callable[[str, Arrays], Mapping], columns: str, pooled: DataFrame | None = None
+    ) -> DataFrame:
         """The rows with these ``columns`` that ``function`` makes of each block, after their class."""
-        return self._map(function, columns, CLASS)
+        return self._map(function, columns, CLASS, pooled)
 
-    def _map(self, function: Callable[[str, Arrays], Mapping], columns: str, kept: list[str]) -> DataFrame:
+    def _map(
+        self, function: Callable[[str, Arrays], Mapping], columns: str, kept: list[str], pooled: DataFrame | None
+    ) -> DataFrame:
         schema = StructType([*(self.blocks.schema[name] for name in kept), *StructType.fromDDL(columns)])
         arrow_schema = to_arrow_schema(schema)
 
@@ -106,11 +131,13 @@ class ProfileMatrix:
             for row in _rows(batches):
                 arrays = {name: np.array(row[name].values) for name in ("locale", "weight", "norm", "draw")}
                 arrays |= _unpack(row["state"]) | _unpack(row["vectors"]) if "state" in row else {}
+                arrays |= _unpack(row["pooled"]) if "pooled" in row else {}
                 result = function(row["locale_class"].as_py(), arrays)
                 n_rows = len(next(iter(result.values())))
                 yield pa.record_batch({name: pa.repeat(row[name], n_rows) for name in kept} | result, arrow_schema)
 
-        return self.blocks.mapInArrow(apply, schema)
+        blocks = self.blocks if pooled is None else lookup(self.blocks, pooled.hint("merge"), CLASS)
+        return blocks.mapInArrow(apply, schema)
 
     def _apply(self, vectors: DataFrame, over: str, onto: str) -> DataFrame:
         """Multiply each tile by the vectors of its block on one side, and add up by its block on the other."""
@@ -128,7 +155,8 @@ class ProfileMatrix:
             key = {name: pa.repeat(tile[name], 1) for name in target}
             yield pa.record_batch(key | {"vectors": [_pack({"product": total})]})
 
-        joined = self.tiles.join(vectors.select(*source, "vectors"), source)
+        # A broadcast would collect one side again in every pass.
+        joined = self.tiles.join(vectors.select(*source, "vectors").hint("merge"), source)
         return joined.groupBy(target).applyInArrow(add_up, f"locale_class string, {onto}_block long, vectors binary")
 
 

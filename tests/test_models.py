@@ -108,6 +108,16 @@ def test_embedding_finds_the_principal_axes(spark, planted):
     assert_principal_axes(planted, embed_places(spark.createDataFrame(planted)))
 
 
+def test_embedding_keeps_the_figures_of_its_classes_on_the_executors(spark, planted, monkeypatch):
+    profiles = planted.query("locale_class in ('TALL', 'WIDE')")
+    rows = spark.createDataFrame(profiles)
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(rows), action, lambda *_: pytest.fail("rows were collected"))
+        placed = embed_places(rows)
+    assert_principal_axes(profiles, placed)
+
+
 def test_axes_that_have_not_converged_are_not_returned(spark, planted):
     with pytest.raises(RuntimeError, match="still moved"):
         embed_places(spark.createDataFrame(planted), max_iterations=1)
