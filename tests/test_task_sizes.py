@@ -23,6 +23,7 @@ N_TASKS = N_INDICATORS * INDICATOR_ROWS / TASK_ROWS
 QUERIES = [
     "locale_similarity_row_weighted",
     "weighting_impact",
+    "peer_changes_after_refresh",
 ]
 
 
