@@ -80,3 +80,9 @@ def test_a_resumable_run_sizes_its_tasks(spark, data_dir, task_counts, tmp_path)
     score_open_indicators(load_observations(spark, data_dir), store, n_waves=1)
     assert_matches_sql(store.current("weighted_distances"), statement("locale_similarity"), data_dir)
     assert max(task_counts, default=0) >= N_TASKS
+
+
+def test_the_daily_refresh_sizes_its_tasks(spark, data_dir, task_counts, tmp_path):
+    tables = SimilarityRefresh(spark, str(tmp_path)).compute(load_observations(spark, data_dir))
+    assert_matches_sql(tables["weighted_distances"], statement("locale_similarity"), data_dir)
+    assert max(task_counts, default=0) >= N_TASKS
