@@ -24,6 +24,7 @@ QUERIES = [
     "locale_similarity_row_weighted",
     "weighting_impact",
     "peer_changes_after_refresh",
+    "peer_backtest",
 ]
 
 
