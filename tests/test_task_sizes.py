@@ -87,3 +87,11 @@ def test_the_daily_refresh_sizes_its_tasks(spark, data_dir, task_counts, tmp_pat
     tables = SimilarityRefresh(spark, str(tmp_path)).compute(load_observations(spark, data_dir))
     assert_matches_sql(tables["weighted_distances"], statement("locale_similarity"), data_dir)
     assert max(task_counts, default=0) >= N_TASKS
+
+
+def test_a_refresh_after_rewrites_sizes_its_tasks(spark, data_dir, task_counts, tmp_path):
+    store = RevisedTables(spark, str(tmp_path))
+    listing = spark.sql("SELECT 1L AS file_id, 'a.tsv' AS object_key, TIMESTAMP_NTZ '2024-03-01' AS last_modified")
+    refresh_to_listing(load_observations(spark, data_dir), listing, store)
+    assert_matches_sql(store.current("weighted_distances"), statement("locale_similarity"), data_dir)
+    assert max(task_counts, default=0) >= N_TASKS
