@@ -25,6 +25,7 @@ QUERIES = [
     "weighting_impact",
     "peer_changes_after_refresh",
     "zscore_row_weighted",
+    "pair_convergence",
     "peer_backtest",
 ]
 
