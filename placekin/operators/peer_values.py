@@ -1,53 +1,76 @@
 """A place's values beside those of its nearest peers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.numbers import exact_mean
-from placekin.joins import lookup
-from placekin.schema import CELL, CROSS_SECTION, PAIR, PLACE
+from placekin.joins import lookup, lookup_within
+from placekin.schema import CELL, CROSS_SECTION, PAIR, PLACE, SERIES
 from placekin.scratch import materialize
 
 PEER = ["indicator_id", "comp_locale"]
 # How many places of an indicator have their peers' values gathered together.
 COHORT_PLACES = 10_000
+# A cohort with more cells than this is sliced by cross-section.
+SLICE_CELLS = 50_000
 # Below this total, a pair's squared gaps are noise and have no meaningful shares.
 NEGLIGIBLE_SQUARES = 1e-12
 
 
-def _followers(peers: DataFrame, cohort_places: int) -> DataFrame:
-    """Per place and ``cohort``, those that have it as a peer; a listed place also follows itself, without a rank.
+def _divisions(sizes: DataFrame, peers: DataFrame, cohort_places: int) -> DataFrame:
+    """``n_cohorts`` and ``n_slices`` of the indicators that have more than one of either.
 
     One place may be the peer of all others, so the followers are hashed into cohorts of bounded size.
     """
+    lists = peers.groupBy("indicator_id").agg(F.count_if(F.col("peer_rank") == 1).alias("n_lists"))
+    n_cohorts = F.floor(F.coalesce("n_lists", F.lit(0)) / cohort_places) + 1
+    n_slices = F.ceil(F.col("count") / n_cohorts / SLICE_CELLS)
+    divided = lookup(sizes, lists, ["indicator_id"]).where(n_cohorts * n_slices > 1)
+    return divided.select("indicator_id", n_cohorts.alias("n_cohorts"), n_slices.alias("n_slices"))
+
+
+def _links(peers: DataFrame) -> DataFrame:
+    """Who follows whom as a peer; a listed place also follows itself, without a rank."""
     ends = peers.select("indicator_id", F.explode(F.array("locale", "comp_locale")).alias("locale")).distinct()
-    n_lists = F.count_if(F.col("peer_rank") == 1)
-    n_cohorts = peers.groupBy("indicator_id").agg((F.floor(n_lists / cohort_places) + 1).alias("n_cohorts"))
-    links = peers.unionByName(ends.withColumn("comp_locale", F.col("locale")), allowMissingColumns=True)
-    cohort = F.pmod(F.xxhash64("locale"), F.col("n_cohorts")).alias("cohort")
-    followers = F.collect_list(F.struct("locale", "peer_rank")).alias("followers")
-    return lookup(links, n_cohorts, ["indicator_id"]).groupBy(*PEER, cohort).agg(followers)
+    return peers.unionByName(ends.withColumn("comp_locale", F.col("locale")), allowMissingColumns=True)
 
 
 def _own_and_peer_values(cells: DataFrame, peers: DataFrame, cohort_places: int) -> DataFrame:
     """For every cell that a place or one of its peers has, its own ``value`` and a summary of theirs.
 
-    A cell is shuffled once per cohort and only then copied to the followers there, so the copies
-    are summarised in the task that makes them.
+    A cell is shuffled once per cohort and only then meets the followers there, so the copies
+    are summarised in the task that makes them. Both inputs are read several times.
     """
-    itself = F.array(F.struct(F.col("comp_locale").alias("locale"), F.lit(None).cast("int").alias("peer_rank")))
-    values = cells.select(*CROSS_SECTION, F.col("locale").alias("comp_locale"), "value")
-    gathering = [*CROSS_SECTION, "cohort"]
-    offers = (
-        lookup(values, _followers(peers, cohort_places), PEER)
-        # A place that is on no list needs no company, and is a cohort of its own.
-        .withColumn("cohort", F.coalesce("cohort", F.xxhash64("comp_locale")))
-        .repartition(*gathering)
-        .sortWithinPartitions(F.xxhash64(*gathering))
-        .select(*gathering, "value", F.inline(F.coalesce("followers", itself)))
+    divisions = materialize(_divisions(cells.groupBy("indicator_id").count(), peers, cohort_places), "divisions")
+
+    def divided(rows: DataFrame) -> DataFrame:
+        return lookup(rows, divisions, ["indicator_id"]).fillna(1, ["n_cohorts", "n_slices"])
+
+    def cohort_of(place: str) -> Column:
+        return F.pmod(F.xxhash64(place), F.col("n_cohorts"))
+
+    links = divided(_links(peers)).withColumn("cohort", cohort_of("locale"))
+    routes = materialize(links.where(F.col("n_cohorts") > 1).select(*PEER, "cohort").distinct(), "routes")
+    followers = (
+        links.groupBy(*PEER, "cohort", "n_slices")
+        .agg(F.collect_list(F.struct("locale", "peer_rank")).alias("followers"))
+        .select(*PEER, "cohort", "followers", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
+    )
+    values = lookup(divided(cells.select(*CROSS_SECTION, F.col("locale").alias("comp_locale"), "value")), routes, PEER)
+    placed = values.select(
+        *CROSS_SECTION,
+        "comp_locale",
+        "value",
+        F.coalesce("cohort", cohort_of("comp_locale")).alias("cohort"),
+        F.pmod(F.xxhash64(*CROSS_SECTION), F.col("n_slices")).alias("slice"),
     )
+    gathering = ["indicator_id", "cohort", "slice"]
+    followed = lookup_within(placed, [(followers, [*gathering, "comp_locale"])], gathering, cells.count())
+    itself = F.array(F.struct(F.col("comp_locale").alias("locale"), F.lit(None).cast("int").alias("peer_rank")))
+    offers = followed.select(*CROSS_SECTION, "cohort", "slice", "value", F.inline(F.coalesce("followers", itself)))
     own, theirs = F.when(F.isnull("peer_rank"), F.col("value")), F.when(F.isnotnull("peer_rank"), F.col("value"))
-    summaries = offers.groupBy(*CELL, "cohort").agg(
+    summaries = offers.groupBy(*CELL, "cohort", "slice").agg(
+        F.count("*").alias("n_rows"),
         F.max(own).alias("value"),
         F.count(theirs).alias("n_peers"),
         exact_mean(theirs).alias("peer_mean"),
@@ -55,18 +78,19 @@ def _own_and_peer_values(cells: DataFrame, peers: DataFrame, cohort_places: int)
         F.max(theirs).alias("peer_max"),
         F.min("peer_rank").alias("peer_rank"),
     )
-    return summaries.drop("cohort")
+    return summaries.drop("cohort", "slice")
 
 
 def benchmark_against_peers(cells: DataFrame, peers: DataFrame, cohort_places: int = COHORT_PLACES) -> DataFrame:
     """Every cell beside the count, mean and range of the same cell among the place's peers."""
+    cells = materialize(cells.select(*CELL, "value"), "cells")
     summaries = _own_and_peer_values(cells, materialize(peers, "peers"), cohort_places)
-    return summaries.where(F.isnotnull("value")).drop("peer_rank")
+    return summaries.where(F.isnotnull("value")).drop("n_rows", "peer_rank")
 
 
 def impute_from_peers(cells: DataFrame, peers: DataFrame, cohort_places: int = COHORT_PLACES) -> DataFrame:
     """The mean of the peers' values for every cell that a place lacks and a peer has."""
-    peers = materialize(peers, "peers")
+    cells, peers = materialize(cells.select(*CELL, "value"), "cells"), materialize(peers, "peers")
     missing = _own_and_peer_values(cells, peers, cohort_places).where(F.isnull("value"))
     return lookup(missing, peers, [*PLACE, "peer_rank"]).select(
         *CELL,
@@ -77,15 +101,21 @@ def impute_from_peers(cells: DataFrame, peers: DataFrame, cohort_places: int = C
 
 
 def gaps_to_nearest_peer(standardised: DataFrame, peers: DataFrame) -> DataFrame:
-    """Per dimension, how a place's z-scores differ from its nearest peer's, and the share of it all."""
-    nearest = materialize(peers.where(F.col("peer_rank") == 1).select(PAIR), "peers")
-    cells = materialize(standardised.select(*CELL, "zscore"), "zscores")
-    theirs = cells.withColumnsRenamed({"locale": "comp_locale", "zscore": "comp_zscore"}).hint("merge")
-    gap = F.col("zscore") - F.col("comp_zscore")
-    by_dimension = (
-        lookup(lookup(cells, nearest, PLACE, "inner"), theirs, [*CROSS_SECTION, "comp_locale"], "inner")
-        .groupBy(*PAIR, "dimension_id")
-        .agg(F.count("*").alias("n_intervals"), F.avg(gap).alias("mean_gap"), F.sum(gap * gap).alias("squared_gap"))
+    """Per dimension, how a place's z-scores differ from its nearest peer's, and the share of it all.
+
+    ``standardised`` is counted before it is read, so it should be a stored table.
+    """
+    nearest = materialize(peers.where(F.col("peer_rank") == 1).select(*PAIR, "peer_rank"), "peers")
+    cells = standardised.select(*CELL, F.col("zscore").alias("value"))
+    gap = F.col("value") - F.col("peer_min")
+    by_dimension = materialize(
+        _own_and_peer_values(cells, nearest, COHORT_PLACES)
+        .where(F.col("n_rows") > 1)
+        .groupBy(SERIES)
+        .agg(F.count("*").alias("n_intervals"), F.avg(gap).alias("mean_gap"), F.sum(gap * gap).alias("squared_gap")),
+        "gaps",
     )
-    total = F.sum("squared_gap").over(Window.partitionBy(PLACE))
-    return by_dimension.withColumn("gap_share", F.when(total >= NEGLIGIBLE_SQUARES, F.col("squared_gap") / total))
+    named = lookup_within(by_dimension, [(nearest.select(PAIR), PLACE)], PLACE, by_dimension.count())
+    total = F.sum("squared_gap").over(Window.partitionBy(F.xxhash64(*PLACE), *PLACE))
+    share = F.when(total >= NEGLIGIBLE_SQUARES, F.col("squared_gap") / total).alias("gap_share")
+    return named.select(*PAIR, "dimension_id", "n_intervals", "mean_gap", "squared_gap", share)
