@@ -26,6 +26,7 @@ QUERIES = [
     "peer_changes_after_refresh",
     "zscore_row_weighted",
     "pair_convergence",
+    "rolling_similarity",
     "peer_backtest",
 ]
 
