@@ -99,7 +99,8 @@ def clean_cells(observations: DataFrame) -> DataFrame:
 
 def local_cells(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING) -> DataFrame:
     """One row per cell that takes part in scoring."""
-    return merge_repeats(scorable(observations, options))
+    shares = split_by_volume(scorable(observations, options), observations)
+    return per_share(shares, lambda share: merge_repeats(share.partitioned()))
 
 
 def analyse_cells(observations: DataFrame, analysis: Analysis) -> DataFrame:
