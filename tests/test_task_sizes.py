@@ -27,6 +27,7 @@ QUERIES = [
     "zscore_row_weighted",
     "pair_convergence",
     "rolling_similarity",
+    "yearly_change",
     "peer_backtest",
 ]
 
