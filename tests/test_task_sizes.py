@@ -99,3 +99,9 @@ def test_a_refresh_after_rewrites_sizes_its_tasks(spark, data_dir, task_counts,
     refresh_to_listing(load_observations(spark, data_dir), listing, store)
     assert_matches_sql(store.current("weighted_distances"), statement("locale_similarity"), data_dir)
     assert max(task_counts, default=0) >= N_TASKS
+
+
+def test_score_quantiles_size_their_tasks(spark, data_dir, task_counts):
+    quantiles = named_queries()["approx_score_quantiles"](spark, data_dir).collect()
+    assert [row.n_pairs for row in quantiles] == [6] * 5 * N_INDICATORS
+    assert max(task_counts, default=0) >= N_TASKS
