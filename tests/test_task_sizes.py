@@ -30,6 +30,7 @@ QUERIES = [
     "yearly_change",
     "correlation_by_dimension",
     "distances_over_time",
+    "score_components",
     "peer_backtest",
 ]
 
