@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from placekin.functions.text import is_filled
 from placekin.joins import lookup
 from placekin.partitions import spread
+from placekin.schema import CELL
 from placekin.scratch import materialize
 
 # The longest list of indicators or files that is handed to a scan as a filter.
@@ -59,7 +60,7 @@ def of_indicators(rows: DataFrame, indicators: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Share:
-    """The rows of some indicators, of which none has more than ``max_rows``; ordinary ones have ``n_rows`` in all."""
+    """The rows of some indicators, which have about ``n_rows`` in all and none more than ``max_rows``."""
 
     rows: DataFrame
     max_rows: float = math.inf
@@ -71,8 +72,11 @@ class Share:
         return self.max_rows < math.inf
 
     def partitioned(self) -> DataFrame:
-        """The rows, with those of an ordinary indicator brought together."""
-        return spread(self.rows, ["indicator_id"], self.n_rows) if self.ordinary else self.rows
+        """The rows, with those of an ordinary indicator, or of one cell of a large one, brought together.
+
+        Few rows repeat a cell, so merging them before the shuffle would hold all that a task reads in memory.
+        """
+        return spread(self.rows, ["indicator_id"] if self.ordinary else CELL, self.n_rows)
 
     def attach(self, cells: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
         """Give every cell of this share the ``aggregates`` of its group.
@@ -98,7 +102,8 @@ def split_by_volume(rows: DataFrame, census: DataFrame) -> list[Share]:
     sizes = dict(totals.orderBy("indicator_id").take(MAX_PUSHED_KEYS + 2))
     n_ordinary = sizes.pop(None, 0)
     large, ordinary = _divide(rows, totals.select("indicator_id").dropna(), list(sizes))
-    return [Share(ordinary, max_rows, n_ordinary)] + ([] if large is None else [Share(large)])
+    n_large = sum(sizes.values()) if len(sizes) <= MAX_PUSHED_KEYS else totals.dropna().groupBy().sum().first()[0]
+    return [Share(ordinary, max_rows, n_ordinary)] + ([] if large is None else [Share(large, n_rows=n_large)])
 
 
 def per_share(shares: Iterable[Share], compute: Callable[[Share], DataFrame]) -> DataFrame:

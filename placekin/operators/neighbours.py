@@ -64,7 +64,8 @@ def _merge_shortlists(shortlists: DataFrame, tiling: Tiling, count: int) -> Data
 
 def nearest(tiles: Tiles, cost: Cost, count: int) -> DataFrame:
     """Every member's ``count`` nearest others, with ``cost`` and ``rank``; ties go to the smaller name."""
-    return _merge_shortlists(_shortlists(tiles, cost, count, for_both_sides=True), tiles.tiling, count)
+    tiling, shortlists = tiles.tiling, _shortlists(tiles, cost, count, for_both_sides=True)
+    return _merge_shortlists(spread(shortlists, [*tiling.group, tiling.member], tiles.n_rows), tiling, count)
 
 
 def _sides(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ BATCH_BYTES = 8 << 20
 def share_tiles(share: Share, options: ScoringOptions, tiling: Tiling = PANEL_TILING) -> Tiles:
     """Standardise some indicators and lay them out for comparing all places of one kind."""
     cells = standardise(share, options)
-    return tiling.within_small(cells) if share.ordinary else tiling.within(cells, with_locale_class(share.rows))
+    if share.ordinary:
+        return tiling.within_small(cells, share.n_rows)
+    return tiling.within(cells, with_locale_class(share.rows), share.n_rows)
 
 
 def panel_tiles(
@@ -71,7 +73,10 @@ def stored_zscores_and_tiles(observations: DataFrame, tiling: Tiling = PANEL_TIL
     """Standardise once, for results that need both the z-scores and :func:`panel_tiles`."""
     shares = scoring_shares(observations)
     parts = [materialize(standardise(share, DEFAULT_SCORING), "zscores") for share in shares]
-    tiles = (tiling.within_small(part) if share.ordinary else tiling.within(part) for share, part in zip(shares, parts))
+    tiles = (
+        (tiling.within_small if share.ordinary else tiling.within)(part, n_rows=share.n_rows)
+        for share, part in zip(shares, parts)
+    )
     return reduce(DataFrame.unionByName, parts), reduce(Tiles.union, tiles)
 
 

@@ -27,13 +27,15 @@ from pyspark.sql.types import StructType
 from placekin.joins import lookup
 from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, bundle_cells, cut_into_blocks, unbundle_cells
 from placekin.operators.tile import Tile
-from placekin.partitions import spread
+from placekin.partitions import count_tasks, spread
 from placekin.scratch import materialize
 
 # Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
 BLOCK_GROWTH = 8
 # The relative error of the counts by which a large group's blocks are planned.
 CENSUS_ERROR = 0.13
+# The rows that a tile of a large group counts for when tasks are sized. It has up to 16 MB and 262,144 pairs.
+TILE_ROWS = 62_500
 # A block's number, negative on the left side of ``between``, and the range of blocks that it meets.
 PLACEMENT = ("block", "first_partner", "last_partner")
 
@@ -85,19 +87,26 @@ class Tiling:
         width = F.approx_count_distinct(F.xxhash64(*axes), CENSUS_ERROR).alias("width")
         return lookup(bundles, cells.groupBy(*self.group).agg(width), self.group)
 
-    def within(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
+    def within(self, cells: DataFrame, census: DataFrame | None = None, n_rows: int = 0) -> "Tiles":
         """Tiles that cover every unordered pair of a group once, self-pairs included.
 
         Args:
             cells: The values to compare.
             census: Rows with the keys of ``cells``, repeats allowed, if they are cheaper to count.
+            n_rows: About how many cells there are. Without it, Spark's settings size the tasks.
         """
         counts = self._block_counts(cells if census is None else census, n_blocks=F.lit(True))
-        return self.within_counted(lookup(cells, counts, self.group), F.coalesce("n_blocks", F.lit(1)))
-
-    def within_counted(self, cells: DataFrame, n_blocks: Column) -> "Tiles":
+        n_blocks, n_tiles = F.coalesce("n_blocks", F.lit(1)), 0
+        if count_tasks(cells.sparkSession, n_rows) > 1:
+            # Tiles grow with the square of the blocks, so the cells alone do not tell how many tasks they need.
+            counts = materialize(counts, "block-counts")
+            n_tiles = int(counts.agg(F.sum(n_blocks * (n_blocks + 1) / 2)).first()[0] or 0)
+        tiles = self.within_counted(lookup(cells, counts, self.group), n_blocks, n_rows)
+        return replace(tiles, n_rows=n_rows + n_tiles * TILE_ROWS)
+
+    def within_counted(self, cells: DataFrame, n_blocks: Column, n_rows: int = 0) -> "Tiles":
         """:meth:`within` for a caller that already knows how many blocks each group needs."""
-        return self._pack_hashed(cells, self._block(n_blocks), F.lit(0), n_blocks - 1)
+        return self._pack_hashed(cells, self._block(n_blocks), F.lit(0), n_blocks - 1, n_rows)
 
     def between(self, cells: DataFrame, census: DataFrame | None = None) -> "Tiles":
         """Tiles that pair the members whose cells have ``is_left`` set with those of the other cells."""
@@ -111,14 +120,14 @@ class Tiling:
             last_partner=F.when(is_left, n_right - 1).otherwise(-1),
         )
 
-    def within_small(self, cells: DataFrame) -> "Tiles":
+    def within_small(self, cells: DataFrame, n_rows: int = 0) -> "Tiles":
         """:meth:`within` for groups that each fit a task, which cuts them without a census or a shuffle."""
 
         def place(group: pa.Table) -> PlacedBlocks:
             blocks = self._cut(group, self._count_blocks)
             return ((block, number, range(len(blocks))) for number, block in enumerate(blocks))
 
-        return self._pack(cells, self.group, place)
+        return replace(self._pack(cells, self.group, place), n_rows=n_rows)
 
     def between_small(self, cells: DataFrame) -> "Tiles":
         """:meth:`between` for groups that each fit a task."""
@@ -161,7 +170,9 @@ class Tiling:
         axes = {axis: Labels.of(cells[axis]) for axis in self.axes}
         return cut_into_blocks(Labels.of(cells[self.member]), axes, cells[self.value].to_numpy(), count_blocks)
 
-    def _pack_hashed(self, cells: DataFrame, block: Column, first_partner: Column, last_partner: Column) -> "Tiles":
+    def _pack_hashed(
+        self, cells: DataFrame, block: Column, first_partner: Column, last_partner: Column, n_rows: int = 0
+    ) -> "Tiles":
         def place(rows: pa.Table) -> PlacedBlocks:
             number, first, last = (rows[name][0].as_py() for name in PLACEMENT)
             (whole,) = self._cut(rows, lambda members, width: 1)
@@ -169,7 +180,10 @@ class Tiling:
 
         keys = [*self.group, *PLACEMENT]
         placed = cells.withColumns(dict(zip(PLACEMENT, (block, first_partner, last_partner))))
-        return self._pack(placed, [F.xxhash64(*keys), *keys], place, *PLACEMENT)
+        if not n_rows:
+            return self._pack(placed, [F.xxhash64(*keys), *keys], place, *PLACEMENT)
+        placed = spread(placed.withColumn("block_hash", F.xxhash64(*keys)), ["block_hash"], n_rows)
+        return self._pack(placed, ["block_hash", *keys], place, "block_hash", *PLACEMENT)
 
     def _pack(
         self, cells: DataFrame, keys: Sequence[Column | str], place: Callable[[pa.Table], PlacedBlocks], *carried: str
@@ -194,14 +208,18 @@ class Tiling:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Packed blocks, each knowing the range of blocks that it has to meet."""
+    """Packed blocks, each knowing the range of blocks that it has to meet.
+
+    They are compared in at least as many tasks as ``n_rows`` rows call for.
+    """
 
     tiling: Tiling
     blocks: DataFrame
+    n_rows: int = 0
 
     def union(self, other: Self) -> Self:
         """These tiles together with those of other groups."""
-        return replace(self, blocks=self.blocks.unionByName(other.blocks))
+        return replace(self, blocks=self.blocks.unionByName(other.blocks), n_rows=self.n_rows + other.n_rows)
 
     def stored(self) -> Self:
         """The same tiles from a scratch table, for use in more than one result."""
@@ -238,7 +256,8 @@ class Tiles:
         meetings = self.blocks.withColumn("other", F.explode(F.sequence("first_partner", "last_partner")))
         corners = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
         tile_key = [*group, *corners]
-        pairs = _spread(meetings.withColumns(corners), tile_key).groupBy(tile_key).applyInArrow(compare, schema)
+        by_tile = _spread(meetings.withColumns(corners), tile_key, self.n_rows)
+        pairs = by_tile.groupBy(tile_key).applyInArrow(compare, schema)
         return pairs.withColumnsRenamed({"member": tiling.member, "partner": tiling.partner})
 
 
@@ -252,6 +271,8 @@ def _unpack_tile(packed: pa.Table, axes: Sequence[str]) -> Tile | None:
     return Tile.diagonal(left, rows[0]) if left is right else Tile.of(left, right, rows[0])
 
 
-def _spread(meetings: DataFrame, tile_key: Sequence[str]) -> DataFrame:
+def _spread(meetings: DataFrame, tile_key: Sequence[str], n_rows: int) -> DataFrame:
     """A tile's work far exceeds its bytes. Naming the number of partitions keeps Spark from merging them by size."""
-    return meetings.repartition(int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile_key)
+    spark = meetings.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count_tasks(spark, n_rows))
+    return meetings.repartition(n_tasks, *tile_key)

@@ -3,22 +3,25 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # A stage that groups and sorts its cells several times holds up to 1 KB for each of them.
 TASK_ROWS = 500_000
 TASK_ROWS_SETTING = "spark.placekin.rowsPerTask"
 
 
-def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def count_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The tasks that ``n_rows`` rows call for: one, or the same number for every core."""
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    n_cores = spark.sparkContext.defaultParallelism
+    return 1 if n_tasks <= 1 else math.ceil(n_tasks / n_cores) * n_cores
+
+
+def spread(rows: DataFrame, keys: Sequence[Column | str], n_rows: int) -> DataFrame:
     """Bring the rows of each key together, in as many tasks as about ``n_rows`` rows call for.
 
     Spark would size the tasks by compressed bytes. Cells repeat their long ids, and take many times
     that size in memory.
     """
-    spark = rows.sparkSession
-    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
-    if n_tasks <= 1:
-        return rows.repartition(*keys)
-    n_cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(n_tasks / n_cores) * n_cores, *keys)
+    n_tasks = count_tasks(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)

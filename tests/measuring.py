@@ -7,6 +7,19 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``, a step on each line."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+def tasks_by(plan: str, *keys: str) -> int:
+    """The most tasks that ``plan`` fixes for a shuffle by exactly ``keys``; 0 if it leaves them to Spark."""
+    columns = "".join(rf"{key}#\d+L?, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", plan)), default=0)
+
+
 def shuffles_of(rows: DataFrame, *patterns: str) -> int:
     """How many shuffles in the plan of ``rows`` carry a column for each of the ``patterns``."""
     with redirect_stdout(io.StringIO()) as plan:
