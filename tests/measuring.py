@@ -20,6 +20,11 @@ def tasks_by(plan: str, *keys: str) -> int:
     return max(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", plan)), default=0)
 
 
+def filtering_joins(plan: str) -> set[str]:
+    """The methods by which ``plan`` keeps or drops the rows of listed keys."""
+    return set(re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", plan))
+
+
 def shuffles_of(rows: DataFrame, *patterns: str) -> int:
     """How many shuffles in the plan of ``rows`` carry a column for each of the ``patterns``."""
     with redirect_stdout(io.StringIO()) as plan:
