@@ -17,6 +17,7 @@ from placekin.operators.indicators import indicators_of, of_indicators
 from placekin.operators.similarity import tag_with_locale
 from placekin.operators.versions import with_file_time
 from placekin.options import DEFAULT_SCORING, ScoringOptions
+from placekin.partitions import in_ranges
 from placekin.schema import ADJACENCY_TABLE, BUCKET, CELL, REJECTS_TABLE
 from placekin.scratch import materialize
 from placekin.sinks.exports import export_csv
@@ -65,7 +66,7 @@ class IndicatorRefresh(ABC):
     def _refresh(self, batch: DataFrame, token: str) -> None:
         tables = self.take_in(batch)
         bucketed = tables[ROWS_TABLE].withColumn(BUCKET, indicator_bucket(ARCHIVE_BUCKETS))
-        laid_out = bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "indicator_id")
+        laid_out = in_ranges(bucketed, [BUCKET, "indicator_id"], bucketed.count())
         self.archive.commit(tables | {ROWS_TABLE: laid_out}, token)
 
         touched = materialize(indicators_of(self.archive.appended(ROWS_TABLE, token, bucketed.schema)), "touched")
