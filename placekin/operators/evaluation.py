@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.functions.codes import calendar_year
 from placekin.functions.text import is_filled
-from placekin.joins import lookup
+from placekin.joins import broadcast_if_short, lookup
 from placekin.operators.cells import merge_repeats, scorable, with_locale_class, yearly
 from placekin.operators.peer_values import benchmark_against_peers
 from placekin.operators.peers import nearest_peers
 from placekin.operators.similarity import panel_tiles
 from placekin.options import NATIONAL_LOCALE, NEGLIGIBLE, PEER_COUNT
-from placekin.schema import FIELD, PANEL, PLACE
+from placekin.partitions import spread
+from placekin.schema import CELL, FIELD, PANEL, PLACE
 from placekin.scratch import materialize
 
 
@@ -23,10 +25,11 @@ def backtest_peers(observations: DataFrame, count: int = PEER_COUNT) -> DataFram
     the other places that there are, because both predictions are then the same by construction.
     """
     rows = yearly(scorable(observations))
-    # The labels of yearly intervals sort like their years.
-    latest = materialize(rows.groupBy("indicator_id").agg(F.max("interval_id").alias("interval_id")), "latest-years")
+    # Spark would sort all rows to find the greatest label, but not to find the greatest number.
+    last_year = F.format_string("Y1:%04d", F.max(calendar_year("interval_id"))).alias("interval_id")
+    latest = broadcast_if_short(materialize(rows.groupBy("indicator_id").agg(last_year), "latest-years"))
     past, held_out = (lookup(rows, latest, latest.columns, how) for how in ("left_anti", "left_semi"))
-    cells = materialize(merge_repeats(held_out), "held-out")
+    cells = materialize(merge_repeats(spread(held_out, CELL, held_out.count())), "held-out")
     fields = cells.groupBy(FIELD).agg(F.sum("value").alias("total"), F.count("*").alias("n_places"))
     predictions = benchmark_against_peers(cells, nearest_peers(panel_tiles(past), count)).where(F.col("n_peers") > 0)
 
