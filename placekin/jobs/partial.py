@@ -13,6 +13,7 @@ from placekin.functions.text import is_filled
 from placekin.jobs.intake import parse_once
 from placekin.jobs.scoring import result_tables
 from placekin.jobs.serving import sync_configured
+from placekin.joins import broadcast_if_short
 from placekin.operators.cells import accepted, rejected
 from placekin.operators.indicators import divide, indicators_of, of_indicators
 from placekin.operators.similarity import panel_tiles, weighted_distances
@@ -71,7 +72,7 @@ def refresh_to_listing(
     Only indicators with rows in a version that starts or ceases to count are scored again; one that
     is left without rows disappears.
     """
-    counted = from_files(observations, materialize(current_files(listing), "current-files"))
+    counted = from_files(observations, broadcast_if_short(materialize(current_files(listing), "current-files")))
     sources = materialize(counted.select("indicator_id", "file_id").dropna().distinct(), "sources")
     changes = sources
     if store.revisions():
