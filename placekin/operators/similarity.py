@@ -291,10 +291,9 @@ def rolling_scores(
     """
     names = ["n_intervals", "adjusted_correlation", "weighted_distance"]
     rows = yearly(observations)
-    # Years have four digits, which bounds the collected set.
-    end_years = (
-        scorable(rows, options).groupBy("indicator_id").agg(F.collect_set(calendar_year("interval_id")).alias("ends"))
-    )
+    # Years have four digits, which bounds the collected list. Spark sorts to collect many lists, so repeats go first.
+    intervals = scorable(rows, options).select("indicator_id", "interval_id").distinct()
+    end_years = intervals.groupBy("indicator_id").agg(F.collect_list(calendar_year("interval_id")).alias("ends"))
 
     def compare(tile: Tile) -> Iterator[dict]:
         labels, codes = tile.axes["interval_id"]
