@@ -1,11 +1,14 @@
 """Z-scores: every value against all places in the same indicator, interval and dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.operators.cells import Analysis, merge_repeats, scorable
 from placekin.operators.indicators import Share, per_share, split_by_volume
 from placekin.options import DEFAULT_SCORING, ScoringOptions
+from placekin.partitions import spread
 from placekin.schema import CELL, CROSS_SECTION, PLACE
 
 
@@ -89,9 +92,18 @@ def zscores(observations: DataFrame, options: ScoringOptions = DEFAULT_SCORING)
     return per_share(scoring_shares(observations, options), lambda share: standardise(share, options))
 
 
-def analyse_zscores(observations: DataFrame, analysis: Analysis) -> DataFrame:
-    """Run ``analysis`` on the :func:`zscores`. Ordinary indicators are shuffled once in all."""
-    return per_share(scoring_shares(observations), lambda share: analysis(standardise(share, DEFAULT_SCORING)))
+def analyse_zscores(observations: DataFrame, analysis: Analysis, group: Sequence[str] = ()) -> DataFrame:
+    """Run ``analysis`` on the :func:`zscores`. Ordinary indicators are shuffled once in all.
+
+    Args:
+        group: The columns within which ``analysis`` works, to size its tasks for large indicators too.
+    """
+
+    def analyse(share: Share) -> DataFrame:
+        cells = standardise(share, DEFAULT_SCORING)
+        return analysis(spread(cells, group, share.n_rows) if group and not share.ordinary else cells)
+
+    return per_share(scoring_shares(observations), analyse)
 
 
 def varying(standardised: DataFrame) -> DataFrame:

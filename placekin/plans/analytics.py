@@ -10,7 +10,7 @@ from placekin.operators.cells import analyse_cells, clean_cells
 from placekin.operators.score_reports import across_indicators
 from placekin.operators.similarity import score_edges, stored_zscores_and_tiles
 from placekin.operators.standardize import analyse_zscores, varying, zscores
-from placekin.schema import CELL
+from placekin.schema import CELL, SERIES
 from placekin.scratch import materialize, new_folder
 from placekin.sinks.tables import FolderTables
 from placekin.sources.tables import load_observations
@@ -23,7 +23,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each value, and the place's standing among the others, changed from the year before."""
-    return analyse_zscores(load_observations(spark, data_dir), series.year_on_year)
+    return analyse_zscores(load_observations(spark, data_dir), series.year_on_year, SERIES)
 
 
 def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
