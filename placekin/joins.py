@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placekin.partitions import spread
+from placekin.partitions import count_tasks, spread
 
 # The longest list of indicators or files that is sent to every executor: about 100 MB there.
 MAX_BROADCAST_KEYS = 1_000_000
+# The most portions that the rows of one key are dealt into: one for each bit of a long.
+MAX_PORTIONS = 64
 
 
 def broadcast_if_short(keys: DataFrame) -> DataFrame:
@@ -33,6 +35,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["key_hash", *keys], how).select(*rows.columns, *found)
 
 
+def with_aggregates(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], deal_by: Sequence[str], n_rows: int
+) -> DataFrame:
+    """Give about ``n_rows`` rows the named ``aggregates`` of their key, in as many tasks as they call for.
+
+    The rows of a key are dealt into portions by the columns ``deal_by``, so a hot key fills no task.
+    Its aggregates are combined on the map side, and copied only to the portions that have rows.
+    """
+    n_portions = min(count_tasks(rows.sparkSession, n_rows), MAX_PORTIONS)
+    if n_portions == 1:
+        return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(*deal_by), n_portions).cast("int"))
+    # Spark would sort the rows to collect their portions as a set.
+    figures = dealt.groupBy(*keys).agg(*aggregates, F.bit_or(F.expr("shiftleft(1L, portion)")).alias("portions"))
+    copies = figures.withColumn("portion", F.explode(F.sequence(F.lit(0), F.lit(n_portions - 1))))
+    copies = copies.where(F.bit_get("portions", "portion") == 1).drop("portions")
+    on, key_hash = ["key_hash", *keys, "portion"], F.xxhash64(*keys, "portion")
+    left, right = (spread(side.withColumn("key_hash", key_hash), on, n_rows) for side in (dealt, copies))
+    return left.join(right, on, "left").select(*rows.columns, *(name for name in right.columns if name not in on))
+
+
 def lookup_within(
     rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], unit: Sequence[str], n_rows: int
 ) -> DataFrame:

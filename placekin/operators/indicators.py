@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placekin.functions.text import is_filled
-from placekin.joins import broadcast_if_short, lookup
+from placekin.joins import broadcast_if_short, lookup, with_aggregates
 from placekin.partitions import spread
 from placekin.schema import CELL
 from placekin.scratch import materialize
@@ -82,14 +82,14 @@ class Share:
         """Give every cell of this share the ``aggregates`` of its group.
 
         A window would send a hot group of a large indicator to one task. There the groups are
-        combined on the map side and joined back, which Spark broadcasts or splits as sizes demand.
+        combined on the map side and joined back in tasks of even size.
         """
         if self.ordinary:
             # Ids share long prefixes, so a leading hash makes the sort much cheaper.
             whole = Window.partitionBy(F.xxhash64(*group), *group)
             return cells.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
-        figures = cells.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return lookup(cells, figures, group)
+        figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return with_aggregates(cells, group, figures, CELL, self.n_rows)
 
 
 def split_by_volume(rows: DataFrame, census: DataFrame) -> list[Share]:
