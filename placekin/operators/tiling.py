@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placekin.joins import lookup
+from placekin.joins import broadcast_if_short, lookup
 from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, bundle_cells, cut_into_blocks, unbundle_cells
 from placekin.operators.tile import Tile
 from placekin.partitions import count_tasks, spread
@@ -101,6 +101,7 @@ class Tiling:
             # Tiles grow with the square of the blocks, so the cells alone do not tell how many tasks they need.
             counts = materialize(counts, "block-counts")
             n_tiles = int(counts.agg(F.sum(n_blocks * (n_blocks + 1) / 2)).first()[0] or 0)
+            counts = broadcast_if_short(counts)
         tiles = self.within_counted(lookup(cells, counts, self.group), n_blocks, n_rows)
         return replace(tiles, n_rows=n_rows + n_tiles * TILE_ROWS)
 
