@@ -23,8 +23,9 @@ from placekin.operators.indicators import Share
 from placekin.operators.measures import PairMeasures, common_counts, euclidean, pearson
 from placekin.operators.standardize import scoring_shares, standardise
 from placekin.operators.tile import Tile
-from placekin.operators.tiling import Tiles, Tiling
+from placekin.operators.tiling import CENSUS_ERROR, Tiles, Tiling
 from placekin.options import DEFAULT_SCORING, ScoringOptions
+from placekin.partitions import count_tasks
 from placekin.schema import DISTANCE_COLUMNS, PAIR, PANEL, SCORE_COLUMNS
 from placekin.scratch import materialize
 
@@ -51,13 +52,24 @@ SCORE_MEASURES = ("adjusted_correlation", "compared_intervals", "compared_dimens
 
 # The size at which a tile's pairs are handed back to Spark.
 BATCH_BYTES = 8 << 20
+# The pairs that count for one row when tasks are sized. A step that groups pairs may sort those of a task.
+PAIRS_PER_ROW = 4
+
+
+def _rows_with_pairs(share: Share) -> int:
+    """The rows that ordinary indicators count for in tiles. One with many places has far more pairs than cells."""
+    if count_tasks(share.rows.sparkSession, share.n_rows) == 1:
+        return share.n_rows
+    places = share.rows.groupBy("indicator_id").agg(F.approx_count_distinct("locale", CENSUS_ERROR).alias("n_places"))
+    n_pairs = places.agg(F.sum(F.col("n_places") ** 2 / 2)).first()[0] or 0
+    return share.n_rows + int(n_pairs / PAIRS_PER_ROW)
 
 
 def share_tiles(share: Share, options: ScoringOptions, tiling: Tiling = PANEL_TILING) -> Tiles:
     """Standardise some indicators and lay them out for comparing all places of one kind."""
     cells = standardise(share, options)
     if share.ordinary:
-        return tiling.within_small(cells, share.n_rows)
+        return tiling.within_small(cells, _rows_with_pairs(share))
     return tiling.within(cells, with_locale_class(share.rows), share.n_rows)
 
 
@@ -74,7 +86,9 @@ def stored_zscores_and_tiles(observations: DataFrame, tiling: Tiling = PANEL_TIL
     shares = scoring_shares(observations)
     parts = [materialize(standardise(share, DEFAULT_SCORING), "zscores") for share in shares]
     tiles = (
-        (tiling.within_small if share.ordinary else tiling.within)(part, n_rows=share.n_rows)
+        tiling.within_small(part, _rows_with_pairs(share))
+        if share.ordinary
+        else tiling.within(part, n_rows=share.n_rows)
         for share, part in zip(shares, parts)
     )
     return reduce(DataFrame.unionByName, parts), reduce(Tiles.union, tiles)
