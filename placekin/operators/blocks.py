@@ -1,6 +1,7 @@
 """Some members of a group as a matrix, and that matrix as a single Spark row."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -69,6 +70,19 @@ class Block(NamedTuple):
         return cls(members, labels, np.frombuffer(row["matrix"].as_buffer()).reshape(-1, len(members)))
 
 
+def side_by_side(parts: Sequence[Block]) -> Block:
+    """One block with the members of all ``parts``, no two of which share a member."""
+    labels = {axis: reduce(Labels.followed_by, (part.axes[axis] for part in parts)) for axis in parts[0].axes}
+    axes, rows = distinct_rows(labels)
+    members = Labels.of(*(part.members for part in parts))
+    row_lists = np.split(rows, np.cumsum([len(part.matrix) for part in parts]))
+    column_lists = np.split(members.codes, np.cumsum([len(part.members) for part in parts]))
+    matrix = np.full((rows.max() + 1, len(members.names)), np.nan)
+    for part, own_rows, own_columns in zip(parts, row_lists, column_lists):
+        matrix[np.ix_(own_rows, own_columns)] = part.matrix
+    return Block(members.names, axes, matrix)
+
+
 def bundle_cells(cells: pa.StructArray, axes: Sequence[str]) -> bytes:
     """The cells of one member in little more than the bytes of their values."""
     table = pa.Table.from_struct_array(cells).sort_by([(axis, "ascending") for axis in axes])

@@ -25,13 +25,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placekin.joins import broadcast_if_short, lookup
-from placekin.operators.blocks import PACKED_COLUMNS, Block, Labels, bundle_cells, cut_into_blocks, unbundle_cells
+from placekin.operators.blocks import (
+    PACKED_COLUMNS,
+    Block,
+    Labels,
+    bundle_cells,
+    cut_into_blocks,
+    side_by_side,
+    unbundle_cells,
+)
 from placekin.operators.tile import Tile
 from placekin.partitions import count_tasks, spread
 from placekin.scratch import materialize
 
 # Blocks of this many times sqrt(n) members spread even a mid-sized group over several tasks.
 BLOCK_GROWTH = 8
+# The slices in which a block of a large group is packed. One has at most about a sixteenth of a task's rows.
+BLOCK_SLICES = 32
 # The relative error of the counts by which a large group's blocks are planned.
 CENSUS_ERROR = 0.13
 # The rows that a tile of a large group counts for when tasks are sized. It has up to 16 MB and 262,144 pairs.
@@ -181,10 +191,25 @@ class Tiling:
 
         keys = [*self.group, *PLACEMENT]
         placed = cells.withColumns(dict(zip(PLACEMENT, (block, first_partner, last_partner))))
-        if not n_rows:
+        if count_tasks(cells.sparkSession, n_rows) == 1:
             return self._pack(placed, [F.xxhash64(*keys), *keys], place, *PLACEMENT)
-        placed = spread(placed.withColumn("block_hash", F.xxhash64(*keys)), ["block_hash"], n_rows)
-        return self._pack(placed, ["block_hash", *keys], place, "block_hash", *PLACEMENT)
+        # The cells of one block can fill a task, and the more blocks there are, the more of them hash to the same.
+        # Slices are small enough to even out, and meet as a block only once they are matrices.
+        slice_hash = F.xxhash64(*keys, F.pmod(F.xxhash64(*keys, self.member), BLOCK_SLICES))
+        placed = spread(placed.withColumn("slice_hash", slice_hash), ["slice_hash"], n_rows)
+        slices = self._pack(placed, ["slice_hash", *keys], place, "slice_hash", *PLACEMENT).blocks
+        return self._join_slices(slices, keys, n_rows)
+
+    def _join_slices(self, slices: DataFrame, keys: Sequence[str], n_rows: int) -> "Tiles":
+        """Turn the packed slices of each key into one packed block."""
+        axes, arrow_schema = self.axes, to_arrow_schema(slices.schema)
+
+        def join(packed: pa.Table) -> pa.Table:
+            block = side_by_side([Block.unpack(row, axes) for row in _rows(packed)])
+            return pa.Table.from_pylist([{key: packed[key][0].as_py() for key in keys} | block.pack()], arrow_schema)
+
+        by_block = spread(slices.withColumn("block_hash", F.xxhash64(*keys)), ["block_hash"], n_rows)
+        return Tiles(self, by_block.groupBy("block_hash", *keys).applyInArrow(join, slices.schema))
 
     def _pack(
         self, cells: DataFrame, keys: Sequence[Column | str], place: Callable[[pa.Table], PlacedBlocks], *carried: str
@@ -262,9 +287,13 @@ class Tiles:
         return pairs.withColumnsRenamed({"member": tiling.member, "partner": tiling.partner})
 
 
+def _rows(packed: pa.Table) -> list[dict[str, pa.Scalar]]:
+    return [{name: packed[name][index] for name in packed.column_names} for index in range(len(packed))]
+
+
 def _unpack_tile(packed: pa.Table, axes: Sequence[str]) -> Tile | None:
     """None if a side is missing, because no member was hashed to its block."""
-    rows = [{name: packed[name][index] for name in packed.column_names} for index in range(len(packed))]
+    rows = _rows(packed)
     blocks = {row["block"].as_py(): Block.unpack(row, axes) for row in rows}
     left, right = (blocks.get(rows[0][side].as_py()) for side in ("left_block", "right_block"))
     if left is None or right is None:
