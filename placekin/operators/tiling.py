@@ -42,6 +42,8 @@ from placekin.scratch import materialize
 BLOCK_GROWTH = 8
 # The slices in which a block of a large group is packed. One has at most about a sixteenth of a task's rows.
 BLOCK_SLICES = 32
+# The most copies that are made of a packed row at once. A task may hold all its copies in memory to shuffle them.
+MAX_COPIES = 8
 # The relative error of the counts by which a large group's blocks are planned.
 CENSUS_ERROR = 0.13
 # The rows that a tile of a large group counts for when tasks are sized. It has up to 16 MB and 262,144 pairs.
@@ -106,14 +108,16 @@ class Tiling:
             n_rows: About how many cells there are. Without it, Spark's settings size the tasks.
         """
         counts = self._block_counts(cells if census is None else census, n_blocks=F.lit(True))
-        n_blocks, n_tiles = F.coalesce("n_blocks", F.lit(1)), 0
+        n_blocks, n_tiles, n_partners = F.coalesce("n_blocks", F.lit(1)), 0, 0
         if count_tasks(cells.sparkSession, n_rows) > 1:
             # Tiles grow with the square of the blocks, so the cells alone do not tell how many tasks they need.
             counts = materialize(counts, "block-counts")
-            n_tiles = int(counts.agg(F.sum(n_blocks * (n_blocks + 1) / 2)).first()[0] or 0)
+            sizes = counts.agg(F.sum(n_blocks * (n_blocks + 1) / 2), F.max(n_blocks)).first()
+            n_tiles, n_partners = (int(size or 0) for size in sizes)
             counts = broadcast_if_short(counts)
         tiles = self.within_counted(lookup(cells, counts, self.group), n_blocks, n_rows)
-        return replace(tiles, n_rows=n_rows + n_tiles * TILE_ROWS)
+        n_rows += n_tiles * TILE_ROWS
+        return Tiles(self, self._share_partners(tiles.blocks, n_partners, MAX_COPIES, n_rows), n_rows)
 
     def within_counted(self, cells: DataFrame, n_blocks: Column, n_rows: int = 0) -> "Tiles":
         """:meth:`within` for a caller that already knows how many blocks each group needs."""
@@ -211,6 +215,18 @@ class Tiling:
         by_block = spread(slices.withColumn("block_hash", F.xxhash64(*keys)), ["block_hash"], n_rows)
         return Tiles(self, by_block.groupBy("block_hash", *keys).applyInArrow(join, slices.schema))
 
+    def _share_partners(self, blocks: DataFrame, n_partners: int, at_most: int, n_rows: int) -> DataFrame:
+        """Repeat blocks that have up to ``n_partners`` over several tasks, each row with ``at_most`` of them.
+
+        Otherwise one task would copy a block to all its tiles, whose number grows with the group.
+        """
+        if n_partners <= at_most:
+            return blocks
+        wider = self._share_partners(blocks, n_partners, at_most * MAX_COPIES, n_rows // MAX_COPIES)
+        rows = wider.withColumn("first_partner", F.explode(F.sequence("first_partner", "last_partner", F.lit(at_most))))
+        rows = rows.withColumn("last_partner", F.least("last_partner", F.col("first_partner") + at_most - 1))
+        return spread(rows, [*self.group, *PLACEMENT], n_rows)
+
     def _pack(
         self, cells: DataFrame, keys: Sequence[Column | str], place: Callable[[pa.Table], PlacedBlocks], *carried: str
     ) -> "Tiles":
@@ -236,7 +252,8 @@ class Tiling:
 class Tiles:
     """Packed blocks, each knowing the range of blocks that it has to meet.
 
-    They are compared in at least as many tasks as ``n_rows`` rows call for.
+    A block with many partners has several rows, each with a part of the range. The blocks are compared
+    in at least as many tasks as ``n_rows`` rows call for.
     """
 
     tiling: Tiling
